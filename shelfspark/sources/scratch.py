@@ -1,0 +1,66 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfspark.session import is_local
+
+_temporary_paths: ContextVar[list[str] | None] = ContextVar("temporary_paths", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not is_local(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        folder = tempfile.mkdtemp(prefix="shelfspark-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def fresh_path(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/shelfspark/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write rows as a Parquet table and return a scan of it.
+
+    Use it for a result that is read several times. Readers prune columns, and Spark chooses joins
+    from the table's measured size.
+    """
+    spark = rows.sparkSession
+    path = fresh_path(spark, "table")
+    rows.write.parquet(path, partitionBy=partition_by)
+    if (made := _temporary_paths.get()) is not None:
+        made.append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of a loop's state with a reliable checkpoint."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the tables that ``materialize`` wrote in it, and only those."""
+    made: list[str] = []
+    token = _temporary_paths.set(made)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(token)
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
