@@ -1,29 +1,41 @@
-"""Themes for browsing, learned from the words of the authors' biographies."""
+"""Themes for browsing, learned from the words of the authors' biographies.
+
+Short texts share too few words for k-means to work on the words themselves. So each author is first
+placed along the few directions in which word use varies most (latent semantic analysis), and those
+places are clustered. Only the model, whose size is fixed by the vocabulary, leaves the executors.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.catalog import Catalog
+from shelfspark.operators.winners import top_per_group
 from shelfspark.plans.integrity import bios_with_author
 from shelfspark.schema import ENCYCLOPEDIA_SOURCE
+from shelfspark.session import run_together
 from shelfspark.sources.scratch import materialize
 
-# The model's size: its vocabulary is the most widespread words that can tell authors apart.
-_VOCABULARY_SIZE = 4096
+# The model's vocabulary is this many of the most widespread words that can tell authors apart.
+_VOCABULARY_SIZE = 20_000
 # A word that more than this share of the authors have says nothing about a theme.
 _MAX_WORD_SHARE = 0.5
+_POWER_STEPS = 5
+_KMEANS_STARTS = 4
 _WORDS_PER_THEME = 6
-_SEED = 7
 
 
 def cluster_author_bios(catalog: Catalog, themes: int) -> DataFrame:
-    """Group the authors who have a biography into at most ``themes`` themes, by k-means on TF-IDF.
+    """Group the authors who have a biography into at most ``themes`` themes.
 
     Returns (aid, name, theme, theme_words, verified). Themes are numbered from 1, largest first,
     and ``theme_words`` are the words that set one apart. Both are null for an author whose texts
@@ -31,16 +43,17 @@ def cluster_author_bios(catalog: Catalog, themes: int) -> DataFrame:
     does not name the author; such a page is ignored if there is anything better.
     """
     authors = materialize(_author_words(catalog))
-    weights = _word_weights(authors)
-    if len(weights) < 2:
-        found = authors.select(
-            "aid",
-            F.lit(None).cast("int").alias("theme"),
-            F.lit(None).cast("array<string>").alias("theme_words"),
-        )
+    vocabulary = materialize(_vocabulary(authors))
+    if vocabulary.isEmpty():
+        no_theme = {"theme": "int", "theme_words": "array<string>"}
+        themed = authors.withColumns({name: F.lit(None).cast(to) for name, to in no_theme.items()})
     else:
-        found = _themes(_vectors(authors, weights), list(weights), themes)
-    return authors.join(found, "aid", "left").select("aid", "name", "theme", "theme_words", "verified")
+        space = _learn_space(authors, vocabulary, themes)
+        members = materialize(_cluster(materialize(space.placed(authors)), themes))
+        themed = authors.join(members.select("aid", "theme"), "aid", "left")
+        # One row per theme.
+        themed = themed.join(F.broadcast(_theme_words(members, vocabulary)), "theme", "left")
+    return themed.select("aid", "name", "theme", "theme_words", "verified")
 
 
 def _author_words(catalog: Catalog) -> DataFrame:
@@ -49,52 +62,100 @@ def _author_words(catalog: Catalog) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all(F.lower("b_text"), F.lit(r"[\p{L}\p{M}]{2,}"), 0))
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     texts = F.collect_list(F.struct(trusted.alias("trusted"), words.alias("words")))
-    best = F.filter("texts", lambda text: text["trusted"] == F.col("verified"))["words"]
+    best = F.flatten(F.filter("texts", lambda text: text["trusted"] == F.col("verified"))["words"])
     return (
         bios_with_author(catalog)
         .groupBy("aid", "name")
         .agg(F.max(trusted).alias("verified"), texts.alias("texts"))
-        .select("aid", "name", "verified", F.array_except(F.flatten(best), stop_words).alias("words"))
+        .select("aid", "name", "verified", F.array_except(best, stop_words).alias("words"))
     )
 
 
-def _word_weights(authors: DataFrame) -> dict[str, float]:
-    """The vocabulary, with each word's inverse document frequency."""
-    total = authors.count()
-    vocabulary = (
+def _vocabulary(authors: DataFrame) -> DataFrame:
+    """(word, share): the model's words, with the share of the authors who have each."""
+    return (
         authors.select(F.explode("words").alias("word"))
         .groupBy("word")
         .count()
-        .where(F.col("count").between(2, _MAX_WORD_SHARE * total))
-        .orderBy(F.desc("count"), "word")
-        .take(_VOCABULARY_SIZE)
+        .withColumn("share", F.col("count") / authors.count())
+        .where((F.col("count") > 1) & (F.col("share") <= _MAX_WORD_SHARE))
+        .orderBy(F.desc("share"), "word")
+        .limit(_VOCABULARY_SIZE)
+        .drop("count")
     )
-    return {word: np.log(total / count) for word, count in vocabulary}
 
 
-def _vectors(authors: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """(aid, features) for the authors who have a word of the vocabulary."""
-    presence = CountVectorizerModel.from_vocabulary(list(weights), "words", "present")
-    weighting = ElementwiseProduct(
-        scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="features"
-    )
-    worded = authors.where(F.exists("words", lambda word: word.isin(*weights)))
-    return materialize(weighting.transform(presence.transform(worded)).select("aid", "features"))
-
-
-def _themes(vectors: DataFrame, vocabulary: list[str], themes: int) -> DataFrame:
-    model = KMeans(k=themes, distanceMeasure="cosine", seed=_SEED).fit(vectors)
-    centres = np.array(model.clusterCenters())
-    sizes = np.array(model.summary.clusterSizes[: len(centres)])
-    numbers = np.argsort(np.argsort(-sizes, kind="stable")) + 1
-    lifts = centres - np.average(centres, axis=0, weights=sizes)
-    words = [
-        [vocabulary[index] for index in np.argsort(-lift)[:_WORDS_PER_THEME] if centre[index] > 0]
-        for centre, lift in zip(centres, lifts)
-    ]
-    cluster = F.col("prediction")
-    return model.transform(vectors).select(
-        "aid",
-        F.lit(numbers.tolist())[cluster].alias("theme"),
-        F.lit(words)[cluster].alias("theme_words"),
+@dataclass(frozen=True)
+class _Space:
+    """A few directions in the space of words weighted by inverse document frequency."""
+
+    words: pa.Array
+    weights: np.ndarray
+    directions: np.ndarray
+
+    def placed(self, authors: DataFrame) -> DataFrame:
+        """(aid, words, place) for the authors who have a known word."""
+        return authors.select("aid", "words", self._place().alias("place")).dropna()
+
+    def _place(self) -> Column:
+        vocabulary, weights, directions = self.words, self.weights, self.directions
+
+        @F.arrow_udf("array<double>")
+        def place(word_lists: pa.Array) -> pa.Array:
+            found = pc.index_in(pc.list_flatten(word_lists), vocabulary)
+            owners = pc.list_parent_indices(word_lists).filter(found.is_valid()).to_numpy()
+            ids = found.drop_null().to_numpy()
+            lengths = np.sqrt(np.bincount(owners, weights[ids] ** 2, len(word_lists)))
+            scaled = weights[ids] / lengths[owners]
+            sums = [np.bincount(owners, scaled * axis[ids], len(lengths)) for axis in directions.T]
+            offsets = np.arange(len(lengths) + 1) * len(sums)
+            values = np.column_stack(sums).ravel().astype(float)
+            return pa.ListArray.from_arrays(offsets, values, mask=pa.array(lengths == 0))
+
+        # Keeps Spark from running the function a second time for the filter on its result.
+        return place.asNondeterministic()("words")
+
+
+def _learn_space(authors: DataFrame, vocabulary: DataFrame, dimensions: int) -> _Space:
+    """The leading singular vectors of the author-by-word matrix, by subspace iteration."""
+    known = vocabulary.toArrow().sort_by("word")
+    start = np.random.default_rng(0).normal(size=(len(known), min(dimensions, len(known))))
+    space = _Space(known["word"].combine_chunks(), -np.log(known["share"].to_numpy()), start)
+    sums = [F.sum(F.col("place")[axis]) for axis in range(start.shape[1])]
+    for _ in range(_POWER_STEPS):
+        uses = space.placed(authors).select(F.explode("words").alias("word"), "place")
+        pulls = uses.join(F.broadcast(vocabulary), "word", "left_semi").groupBy("word").agg(*sums)
+        pulled = np.column_stack(pulls.toArrow().sort_by("word").columns[1:])
+        space = replace(space, directions=np.linalg.qr(pulled * space.weights[:, None])[0])
+    return space
+
+
+def _cluster(placed: DataFrame, themes: int) -> DataFrame:
+    """(aid, words, theme) from the best of several k-means runs, since one can get stuck."""
+    has_direction = F.exists("place", lambda coordinate: coordinate != 0)
+    placed = placed.where(has_direction).withColumn("features", array_to_vector(F.col("place")))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=themes, distanceMeasure="cosine", seed=seed).fit(placed)
+
+    models = run_together(placed.sparkSession, fit, range(_KMEANS_STARTS))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    numbers = np.argsort(np.argsort(-np.array(best.summary.clusterSizes), kind="stable")) + 1
+    theme = F.lit(numbers.tolist())[F.col("prediction")]
+    return best.transform(placed).select("aid", "words", theme.alias("theme"))
+
+
+def _theme_words(members: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(theme, theme_words): the words whose share in a theme most exceeds their overall share."""
+    sizes = members.groupBy("theme").agg(F.count("*").alias("size"))
+    uses = (
+        members.select("theme", F.explode("words").alias("word"))
+        .join(F.broadcast(vocabulary), "word")
+        .groupBy("theme", "word", "share")
+        .count()
+        .join(sizes, "theme")
     )
+    lift = F.col("count") / F.col("size") - F.col("share")
+    best = top_per_group(uses, "theme", [lift.desc(), F.asc("word")], _WORDS_PER_THEME)
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    return best.groupBy("theme").agg(ranked["word"].alias("theme_words"))

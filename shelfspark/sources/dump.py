@@ -133,8 +133,8 @@ def write_dump(catalog: Catalog, folder: str) -> None:
 def _blocks(rows: DataFrame, table: Table) -> DataFrame:
     """The table's lines, with a header before and an end mark after those of each partition."""
     opens_partition = F.monotonically_increasing_id() % (1 << TICK_SLICE_BITS) == 0
-    encoded = rows.select(dump_text.encode_row(table).alias("line"), opens_partition.alias("opens"))
-    header = F.when(F.col("opens"), dump_text.header_line(table))
-    end_mark = F.when(F.col("opens"), dump_text.END_MARK)
-    lines = encoded.select(F.posexplode(F.array(header, "line", end_mark)).alias("section", "line"))
+    header, end_mark = F.lit(dump_text.header_line(table)), F.lit(dump_text.END_MARK)
+    framed = F.when(opens_partition, F.array(header, "row", end_mark))
+    sections = F.posexplode(framed.otherwise(F.array(F.lit(None), "row"))).alias("section", "line")
+    lines = rows.select(dump_text.encode_row(table).alias("row")).select(sections)
     return lines.dropna().sortWithinPartitions("section").select("line")
