@@ -57,6 +57,14 @@ class Catalog:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
+    @property
+    def links(self) -> DataFrame:
+        """``work_authors`` with each link once, for questions that count works or authors.
+
+        Parquet enforces no key, so a table that another tool wrote may hold a link twice.
+        """
+        return self.work_authors.distinct()
+
     def tables(self) -> dict[str, DataFrame]:
         """All eight tables, parents first."""
         return {name: self[name] for name in TABLES}

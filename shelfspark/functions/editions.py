@@ -23,10 +23,10 @@ def clean_isbn(raw: Column) -> Column:
     return F.when(is_valid_isbn(isbn), isbn)
 
 
-def check_character(isbn: Column) -> Column:
-    """The tenth character that the first nine digits of a valid ISBN call for."""
-    total = sum((F.ascii(isbn.substr(place, 1)) - ord("0")) * place for place in range(1, 10))
-    return F.substring(F.lit("0123456789X"), F.pmod(total, F.lit(11)) + 1, 1)
+def check_character(digits: Column) -> Column:
+    """The tenth character of an ISBN, from its first nine digits as one number."""
+    total = sum((digits / 10 ** (9 - place)).cast("int") % 10 * place for place in range(1, 10))
+    return F.substring(F.lit("0123456789X"), total % 11 + 1, 1)
 
 
 def publisher_of(isbn: Column) -> Column:

@@ -47,7 +47,8 @@ def match_author_records(catalog: Catalog) -> DataFrame:
 
     shared = keyed.groupBy("key").count().where(F.col("count") > 1)
     kinds = F.when(F.min("kind") == F.max("kind"), F.min("kind")).otherwise("both")
-    grounds = skew_join(keyed, shared, "key", "left_semi").groupBy("aid").agg(kinds.alias("evidence"))
+    matched = skew_join(keyed, shared, "key", "left_semi")
+    grounds = matched.groupBy("aid").agg(kinds.alias("evidence"))
     return (
         catalog.authors.join(persons, "aid", "left")
         .join(grounds, "aid", "left")
@@ -65,7 +66,7 @@ def _name_words(name: Column) -> Column:
     """The name's words without case, accents or punctuation; ``Vale, Ada`` reads ``Ada Vale``."""
     natural = F.regexp_replace(F.lower(name), r"\A([^,]+),([^,]+)\z", "$2 $1")
     unaccented = F.translate(natural, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    letters = F.regexp_replace(unaccented, r"[̀-ͯ'’]", "")
+    letters = F.regexp_replace(unaccented, r"[\u0300-\u036f'’]", "")
     return F.regexp_extract_all(letters, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 

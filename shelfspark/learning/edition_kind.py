@@ -51,9 +51,11 @@ def _chances(training: DataFrame, wanted: DataFrame) -> DataFrame:
     if not total or digital in (0, total):
         return wanted.withColumn("p_digital", F.lit(digital / total if total else 0.5))
 
-    encoder = RFormula(formula=f"label ~ {' + '.join(_FEATURES)}", handleInvalid="keep").fit(training)
+    formula = "label ~ " + " + ".join(_FEATURES)
+    encoder = RFormula(formula=formula, handleInvalid="keep").fit(training)
     learner = LogisticRegression(
         weightCol="count", regParam=1 / (_PRIOR_VARIANCE * total), standardization=False, tol=1e-5
     )
     scored = learner.fit(encoder.transform(training)).transform(encoder.transform(wanted))
-    return materialize(scored.select(*_FEATURES, vector_to_array("probability")[1].alias("p_digital")))
+    chance = vector_to_array(F.col("probability"))[1]
+    return materialize(scored.select(*_FEATURES, chance.alias("p_digital")))

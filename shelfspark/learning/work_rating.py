@@ -59,7 +59,9 @@ def _author_features(links: DataFrame, works: DataFrame, mean: float) -> DataFra
     The work's own label is left out, so the feature means the same for training and unseen works.
     """
     credits = skew_join(links, works.select("wid", (F.col("label") - mean).alias("lift")), "wid")
-    records = credits.groupBy("aid").agg(F.sum("lift").alias("total"), F.count("lift").alias("rated"))
+    records = credits.groupBy("aid").agg(
+        F.sum("lift").alias("total"), F.count("lift").alias("rated")
+    )
     others_total = F.zeroifnull("total") - F.zeroifnull("lift")
     others = F.col("rated") - F.col("lift").isNotNull().cast("long")
     return (

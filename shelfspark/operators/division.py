@@ -11,12 +11,13 @@ from shelfspark.operators.joins import skew_join
 def divide(links: DataFrame, divisor: DataFrame, owner: str, item: str) -> DataFrame:
     """The owners linked to every item of ``divisor``; all linked owners if it is empty.
 
-    Neither input may hold a row twice.
+    A link may be repeated, but an item of the divisor may not.
     """
     wanted = divisor.count()
     if wanted == 0:
         return links.select(owner).distinct()
-    found = skew_join(links, divisor.select(item), item, "left_semi").groupBy(owner).count()
+    matches = skew_join(links, divisor.select(item), item, "left_semi")
+    found = matches.groupBy(owner).agg(F.count_distinct(item).alias("count"))
     return found.where(F.col("count") == wanted).select(owner)
 
 
@@ -26,5 +27,5 @@ def divide_each(
     """Divide by many sets at once: (label, owner, item_count) where an owner has a whole set."""
     sizes = divisors.groupBy(label).agg(F.count("*").alias("item_count"))
     found = skew_join(links, divisors, item).groupBy(label, owner)
-    found = found.agg(F.count("*").alias("item_count"))
+    found = found.agg(F.count_distinct(item).alias("item_count"))
     return skew_join(found, sizes, [label, "item_count"], "left_semi")

@@ -6,8 +6,11 @@ executor costs one step at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +18,9 @@ from shelfspark.operators.joins import matching, skew_join, union_all
 from shelfspark.sources.scratch import fresh_path, materialize
 
 
-def linked_components(members: DataFrame, group: str, member: str) -> DataFrame:
+def linked_components(
+    members: DataFrame, group: str, member: str, edges_at_once: int = 1_000_000
+) -> DataFrame:
     """(member, root, size) for each member connected to another by a chain of shared groups.
 
     ``root`` is the lowest member of the component. A group is tied together by one edge from each
@@ -24,38 +29,66 @@ def linked_components(members: DataFrame, group: str, member: str) -> DataFrame:
     lowest = members.groupBy(group).agg(F.min(member).alias("a"), F.max(member).alias("highest"))
     shared = lowest.where(F.col("a") != F.col("highest"))
     edges = skew_join(members, shared, group).select("a", F.col(member).alias("b"))
-    labels = _component_labels(edges)
-    components = labels.groupBy("label").agg(F.min("node").alias("root"), F.count("*").alias("size"))
-    return skew_join(labels, components, "label").select(F.col("node").alias(member), "root", "size")
+    labels = _component_labels(edges, edges_at_once)
+    roots = labels.groupBy("label").agg(F.min("node").alias("root"), F.count("*").alias("size"))
+    return skew_join(labels, roots, "label").select(F.col("node").alias(member), "root", "size")
 
 
-def _component_labels(edges: DataFrame) -> DataFrame:
+def _component_labels(edges: DataFrame, edges_at_once: int) -> DataFrame:
     """(node, label), with one label per connected component, by randomised contraction.
 
-    In each step a node takes the name of whichever of itself and its neighbours has the lowest
-    hash, and edges within a name vanish. The graph shrinks by a constant factor in expectation, so
-    even a path needs only a logarithmic number of steps (Bögeholz, Brand and Todor, ICDE 2020).
+    In each step a node takes the name of the node with the lowest hash that it is seen to be
+    connected to, and edges within a name vanish. A node's neighbours alone shrink the graph by a
+    constant factor in expectation, so even a path needs only a logarithmic number of steps
+    (Bögeholz, Brand and Todor, ICDE 2020). Each task also follows the edges that it holds.
     """
     renamings = []
     edges = _simplified(edges)
+    schema = "node {0}, label {0}, hash bigint".format(edges.schema["a"].dataType.simpleString())
     while not renamings or not edges.isEmpty():
-        seed = F.lit(len(renamings))
-        a_hash, b_hash = F.xxhash64(seed, "a"), F.xxhash64(seed, "b")
-        choices = edges.select(
-            F.explode(F.array("a", "b")).alias("node"),
-            F.when(a_hash < b_hash, F.col("a")).otherwise(F.col("b")).alias("label"),
-            F.least(a_hash, b_hash).alias("hash"),
-        )
+        hashes = [F.xxhash64(F.lit(len(renamings)), end).alias(f"{end}_hash") for end in "ab"]
+        choices = edges.select("*", *hashes).mapInArrow(_lowest_in_reach(edges_at_once), schema)
         names = materialize(choices.groupBy("node").agg(F.min_by("label", "hash").alias("label")))
         renamings.append(names)
-        for end in ("a", "b"):
-            edges = _renamed(edges, end, names)
-        edges = _simplified(edges)
+        edges = _simplified(_renamed(_renamed(edges, "a", names), "b", names))
 
     labels = renamings.pop()
     for names in reversed(renamings):
-        labels = _renamed(names, "label", labels)
-    return materialize(labels)
+        labels = materialize(_renamed(names, "label", labels))
+    return labels
+
+
+def _lowest_in_reach(edges_at_once: int) -> Callable:
+    """A task that labels the components of its edges, holding only so many edges at a time."""
+
+    def label(edges: pa.Table) -> pa.Table:
+        nodes = pa.chunked_array(edges["a"].chunks + edges["b"].chunks).combine_chunks()
+        nodes = nodes.dictionary_encode()
+        ends = nodes.indices.to_numpy()
+        hashes = np.empty(len(nodes.dictionary), np.int64)
+        hashes[ends] = np.concatenate([edges["a_hash"], edges["b_hash"]])
+
+        # Nodes go by their rank in hash order. Roots hook onto lower ones until no edge joins two.
+        by_rank = np.argsort(hashes)
+        a, b = np.argsort(by_rank)[ends].reshape(2, -1)
+        root = np.arange(len(hashes))
+        while (a != b).any():
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root[root] != root).any():
+                root = root[root]
+            a, b = root[a], root[b]
+        lowest = by_rank[root]
+        columns = [nodes.dictionary.take(by_rank), nodes.dictionary.take(lowest), hashes[lowest]]
+        return pa.table(columns, ["node", "label", "hash"])
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            held = [first]
+            while sum(map(len, held)) < edges_at_once and (more := next(batches, None)) is not None:
+                held.append(more)
+            yield from label(pa.Table.from_batches(held)).to_batches(len(first))
+
+    return task
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import matching, skew_join, union_all
 from shelfspark.operators.winners import last_by
-from shelfspark.sources.scratch import checkpoint, materialize
+from shelfspark.sources.scratch import materialize
 
 CROWD_SIZE = 64
+# The most steps between two looks at the error.
+_UNCHECKED_STEPS = 6
 
 
 class _Neighbourhoods:
@@ -66,32 +68,43 @@ def pagerank(
     group: str,
     member: str,
     damping: float = 0.85,
-    tolerance: float = 0.009,
+    tolerance: float = 0.01,
     crowd_size: int = CROWD_SIZE,
 ) -> DataFrame:
     """(member, degree, score) for each member that has a neighbour. Scores average 1.
 
-    Every score is within the fraction ``tolerance`` of its exact value: that holds once no node's
-    equation is off by more than ``tolerance * (1 - damping)``, which is the stopping rule.
-    Chebyshev weights, which suit an undirected graph, get there in about a quarter of the steps
-    of plain iteration.
+    The loop stops once every score is certain to be within the fraction ``tolerance`` of its exact
+    value. Chebyshev weights, which suit an undirected graph, get there in about a quarter of the
+    steps of plain iteration.
     """
-    graph = _Neighbourhoods(members.select(group, member).toDF("group", "node"), crowd_size)
-    ones = members.select(F.col(member).alias("node"), F.lit(1).alias("value")).distinct()
+    members = members.select(group, member).toDF("group", "node")
+    graph = _Neighbourhoods(members.distinct(), crowd_size)
+    ones = members.select("node", F.lit(1).alias("value")).distinct()
     degrees = graph.terms(ones).groupBy("node").agg(F.sum("value").alias("degree"))
-    state = checkpoint(degrees.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)}))
+    state = materialize(degrees.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)}))
 
-    allowed = tolerance * (1 - damping)
+    allowed = tolerance / (1 + tolerance)
     shrink_per_step = damping / (1 + sqrt(1 - damping**2))
     weight, steps = None, 1
     while True:
         for _ in range(steps):
             weight = _next_weight(weight, damping)
-            state = checkpoint(_step(graph, state, damping, weight))
-        worst = state.agg(F.max("residual")).first()[0] or 0.0
-        if worst <= allowed:
+            state = materialize(_step(graph, state, damping, weight))
+        error = _error_bound(state, damping)
+        if error <= allowed:
             return state.select("node", "degree", "previous").toDF(member, "degree", "score")
-        steps = ceil(log(allowed / worst, shrink_per_step))
+        steps = min(ceil(log(allowed / error, shrink_per_step)), _UNCHECKED_STEPS)
+
+
+def _error_bound(state: DataFrame, damping: float) -> float:
+    """A bound on the relative error of the ``previous`` scores, from their residuals.
+
+    If no residual exceeds ``(1 - damping) * (a + b * degree)``, then no score is off by more than
+    ``a * exact + b * degree``. Allowing for the degree keeps a hub from prolonging the loop.
+    """
+    spread = state.select(F.max(F.try_divide("degree", F.abs("previous")))).scalar()
+    worst = state.select(F.col("residual") / (1 + F.col("degree") / spread)).toDF("share")
+    return 2 * (worst.agg(F.max("share")).first()[0] or 0.0) / (1 - damping)
 
 
 def _next_weight(weight: float | None, damping: float) -> float:

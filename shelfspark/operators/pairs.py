@@ -44,6 +44,21 @@ def pairs_within(members: DataFrame, group: str, member: str, side: int = TILE_S
     return tiles.where(F.col("first") < F.col("second")).select(group, "first", "second")
 
 
+def repeat_rows(rows: DataFrame, times: str, side: int = TILE_SIDE) -> DataFrame:
+    """Each row as often as its column ``times`` says, which is at least once.
+
+    A row is shuffled as one piece per ``side`` copies, and only then multiplied.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = rows
+    # Cut in two stages, so that no array gets long.
+    for size in (side * side, side):
+        left = F.explode(F.sequence(times, F.lit(1), F.lit(-size)))
+        pieces = pieces.withColumn(times, left).withColumn(times, F.least(times, F.lit(size)))
+    copies = F.explode(F.sequence(F.lit(1), times))
+    return pieces.repartition(partitions).withColumn(times, copies).drop(times)
+
+
 def pair_with_each(rows: DataFrame, partners: DataFrame, side: int = TILE_SIDE) -> DataFrame:
     """Each row once with every partner. The two inputs have different column names.
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.operators.joins import Keys, as_list, matching
+from shelfspark.operators.joins import Keys, as_list, matching, union_all
 
 
 def first_by(rows: DataFrame, key: Keys, order: Keys) -> DataFrame:
@@ -44,10 +44,9 @@ def top_per_group(rows: DataFrame, key: Keys, order: Sequence[Column], count: in
 def first_new(offers: DataFrame, stored: DataFrame, key: Keys, order: Keys = ()) -> DataFrame:
     """The rows that an insert ignoring conflicts adds: stored rows win, then the first offer.
 
-    Leave out ``order`` if no key is offered twice. The stored keys are narrowed to the offered
-    ones first, so a small batch scans a large table without shuffling it.
+    Leave out ``order`` if the offers of a key are all alike. The stored keys are narrowed to the
+    offered ones first, so a small batch scans a large table without shuffling it.
     """
-    key = as_list(key)
-    taken = matching(stored.select(key), offers, key)
-    winners = first_by(offers, key, order) if order else offers
-    return winners.join(taken.distinct(), key, "left_anti")
+    taken = matching(stored.select(as_list(key)), offers, key).withColumn("_new", F.lit(False))
+    contest = union_all([offers.withColumn("_new", F.lit(True)), taken])
+    return first_by(contest, key, ["_new", *as_list(order)]).where("_new").drop("_new")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +43,14 @@ class Cascade:
         reached = [direct.withColumn("direct", F.lit(True)), *self._orphaned(table)]
         return union_all(reached).groupBy(key).agg((F.count("direct") > 0).alias("direct"))
 
-    def _orphaned(self, table: Table) -> list[DataFrame]:
-        """For each parent of a table, the rows that lose it."""
+    def _orphaned(self, table: Table) -> Iterator[DataFrame]:
+        """The rows of a table that lose a parent. One that loses two is given with the first."""
         rows = self._catalog[table.name]
-        return [
-            skew_join(rows, self._removed_parents[parent], parent.key, "left_semi")
-            for parent in table.parents
-        ]
+        for index, parent in enumerate(table.parents):
+            lost = skew_join(rows, self._removed_parents[parent], parent.key, "left_semi")
+            for earlier in table.parents[:index]:
+                lost = skew_join(lost, self._removed_parents[earlier], earlier.key, "left_anti")
+            yield lost
 
     def keys(self, table: Table) -> list[DataFrame]:
         """Sets of keys such that a row of the table is removed if it holds a key of any of them."""
@@ -62,7 +65,6 @@ class Cascade:
         rows = self._removed_parents.get(table)
         if rows is None:
             rows = union_all(self._orphaned(table)).select(*table.key, F.lit(False).alias("direct"))
-            rows = rows.distinct() if len(table.parents) > 1 else rows
         return rows.select(
             F.lit(table.name).alias("table_name"),
             key_text(table.key).alias("row_key"),

@@ -13,6 +13,7 @@ from shelfspark.operators.pairs import pairs_within
 
 def coauthor_pairs(links: DataFrame) -> DataFrame:
     """For each two co-authors, the number of works of both and of either."""
+    links = links.distinct()
     pairs = pairs_within(links, "wid", "aid").groupBy("first", "second").count()
     pairs = pairs.toDF("aid_1", "aid_2", "shared_works")
     output = links.groupBy("aid").count()

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.editions import clean_isbn, format_kind
+from shelfspark.functions.evaluation import computed_once
 from shelfspark.functions.json_text import (
     MEMBERS,
     is_json_object,
@@ -102,7 +103,7 @@ def good_responses(responses: DataFrame, *feeds: str) -> DataFrame:
 def parse_bodies(good: DataFrame, feed: str) -> DataFrame:
     """Replace the body of one feed's good responses by its typed columns."""
     columns = FEEDS[feed].columns(F.col("parsed"))
-    parsed = good.withColumn("parsed", F.from_json("body", FEEDS[feed].body_schema))
+    parsed = good.withColumn("parsed", computed_once(F.from_json("body", FEEDS[feed].body_schema)))
     return parsed.withColumns(columns).select(*_ENVELOPE, *columns)
 
 
@@ -167,7 +168,7 @@ class Documents:
         return self[feed].select(F.col("request_key").alias(key), *columns)
 
     def misses(self, wanted: DataFrame) -> DataFrame:
-        """The wanted requests that have no document: ``not_fetched``, ``bad_body`` or ``failed``."""
+        """The wanted requests without a document: ``not_fetched``, ``bad_body`` or ``failed``."""
         fates = self._requests.select(
             *REQUEST, "fetch_seq", _miss_reason(F.col("answered")).alias("reason")
         )

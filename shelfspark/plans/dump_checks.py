@@ -62,16 +62,15 @@ def check_value_limits(rows: DataFrame) -> DataFrame:
 
 
 def check_unique(rows: DataFrame) -> DataFrame:
-    """One row per key that several rows have. Fields compare as text; a key with a null is skipped."""
+    """One row per key that several rows have, compared as text. A key with a null is skipped."""
 
     def keys(table: Table) -> Column:
         text = {field.name: value for field, value in dumped_fields(table).items()}
-        return F.array(
-            [
-                F.struct(F.lit(rule).alias("rule"), F.array([text[c] for c in columns]).alias("key"))
-                for rule, columns in table.unique_rules.items()
-            ]
-        )
+        found = []
+        for rule, columns in table.unique_rules.items():
+            key = F.array([text[name] for name in columns])
+            found.append(F.struct(F.lit(rule).alias("rule"), key.alias("key")))
+        return F.array(found)
 
     return (
         rows.select("table_name", F.inline(for_complete_rows(keys)))

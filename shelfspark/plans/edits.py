@@ -5,8 +5,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +30,23 @@ def is_edit(op: str, *tables: str) -> Column:
     return (F.col("op") == op) & F.col("table_name").isin(*(tables or OPERATIONS[op]))
 
 
-def edits_of(edits: DataFrame, table: str, ops: Sequence[str]) -> DataFrame:
-    """The parsed edits of some operations on one table."""
-    return parse_edits(edits.where((F.col("table_name") == table) & F.col("op").isin(*ops)))
+def work_inserts(edits: DataFrame) -> DataFrame:
+    """The parsed inserts on works."""
+    return parse_edits(edits.where(is_edit("insert", "works")))
+
+
+def edition_upserts(edits: DataFrame, works: DataFrame) -> DataFrame:
+    """The parsed inserts and updates on editions, checked against the stored works."""
+    chosen = edits.where(is_edit("insert", "editions") | is_edit("update", "editions"))
+    return _refuse_unknown_works(parse_edits(chosen), works)
+
+
+def rating_inserts(edits: DataFrame, works: DataFrame) -> DataFrame:
+    """The parsed inserts on ratings. Any stored work can be rated, even one with an overlong id."""
+    parsed = parse_edits(edits.where(is_edit("insert", "ratings")))
+    reason = F.coalesce("invalid", F.when(~F.col("fit"), "value_does_not_fit"))
+    parsed = parsed.withColumns({"wid": F.col("row_key"), "reason": reason})
+    return _refuse_unknown_works(parsed, works)
 
 
 def parse_edits(edits: DataFrame) -> DataFrame:
@@ -62,7 +74,7 @@ def parse_edits(edits: DataFrame) -> DataFrame:
         .withColumns(values)
         .withColumn("wid", F.when(is_edit("delete", "works"), wid).otherwise(F.col("wid")))
         .withColumn("reason", F.coalesce("invalid", _refusal()))
-        .drop("members", "fit")
+        .drop("members")
     )
 
 
@@ -84,7 +96,8 @@ def _refusal() -> Column:
     def overlong(field: schema.Field) -> Column:
         return too_long(F.col(field.name), field)
 
-    work, edition, rating = (F.col("table_name") == name for name in OPERATIONS["insert"])
+    table = F.col("table_name")
+    work, edition, rating = table == "works", table == "editions", table == "ratings"
     lacks_value = (F.col("sets_wid") & F.col("wid").isNull()) | (work & F.col("title").isNull())
     overflows = (
         overlong(schema.WID)
@@ -100,7 +113,7 @@ def _refusal() -> Column:
     )
 
 
-def refuse_unknown_works(parsed: DataFrame, works: DataFrame) -> DataFrame:
+def _refuse_unknown_works(parsed: DataFrame, works: DataFrame) -> DataFrame:
     """Give the reason ``unknown_work`` to sound edits that set a wid which is not stored."""
     unknown = F.when(F.col("sets_wid") & ~F.col("known"), "unknown_work")
     flagged = flag_matching(parsed, works, "wid", "known")
@@ -118,7 +131,8 @@ def refused(parsed: DataFrame) -> DataFrame:
 
 def inserted_works(parsed: DataFrame, works: DataFrame) -> DataFrame:
     """The works that inserts add: stored rows win, then the first sound insert."""
-    return first_new(sound(parsed).select(*schema.WORKS.columns, "edit_id"), works, "wid", "edit_id")
+    offers = sound(parsed).select(*schema.WORKS.columns, "edit_id")
+    return first_new(offers, works, "wid", "edit_id")
 
 
 def inserted_ratings(parsed: DataFrame, last_rid: int) -> Numbered:

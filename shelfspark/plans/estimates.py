@@ -23,11 +23,12 @@ _MERGE_GROUPS = 64
 def works_per_year(editions: DataFrame) -> DataFrame:
     """For each year, the exact number of ISBNs and an estimate of the distinct works."""
     # Hashed first, because the sketch skips empty strings.
-    works = F.hll_sketch_agg(F.xxhash64("wid"), _DISTINCT_SKETCH_BITS)
+    works = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("wid"), _DISTINCT_SKETCH_BITS))
     return (
-        editions.groupBy(year_of(F.col("publish_date")).alias("year"))
-        .agg(F.count("*").alias("isbn_count"), F.hll_sketch_estimate(works).alias("work_estimate"))
-        .where(F.col("year").isNotNull())
+        editions.withColumn("year", year_of(F.col("publish_date")))
+        .groupBy("year")
+        .agg(F.count("year").alias("isbn_count"), works.alias("work_estimate"))
+        .where(F.col("isbn_count") > 0)
     )
 
 
@@ -62,7 +63,8 @@ def dominant_keys(columns: Mapping[str, DataFrame], share: float) -> DataFrame:
     tracked = ceil(35 / share)
     cutoff = 0.75 * share
     values = union_all(
-        rows.toDF("value").withColumn("source_column", F.lit(name)) for name, rows in columns.items()
+        rows.toDF("value").withColumn("source_column", F.lit(name))
+        for name, rows in columns.items()
     )
     frequent = F.expr(f"approx_top_k_estimate(sketch, {ceil(2 / cutoff)})")
     return (

@@ -133,7 +133,7 @@ def new_authors(credits: DataFrame, stored: DataFrame) -> DataFrame:
 
 def new_links(credits: DataFrame, stored: DataFrame) -> DataFrame:
     """The links between works and authors that are not stored yet."""
-    offers = _cut_to_fit(credits.select("wid", "aid"), schema.WORK_AUTHORS).distinct()
+    offers = _cut_to_fit(credits.select("wid", "aid"), schema.WORK_AUTHORS)
     return first_new(offers, stored, schema.WORK_AUTHORS.key)
 
 
@@ -160,7 +160,8 @@ def new_bios(credits: DataFrame, texts: DataFrame, stored: DataFrame, last_bid:
         "credit_pos",
         (F.col("source") == schema.ENCYCLOPEDIA_SOURCE).alias("comes_second"),
     )
-    numbered, last = number_rows(offers, ["list_pos", "credit_pos", "comes_second"], "bid", last_bid)
+    order = ["list_pos", "credit_pos", "comes_second"]
+    numbered, last = number_rows(offers, order, "bid", last_bid)
     ids = numbered.select("aid", "source", "bid", F.col("aid").alias("requested"))
     winners = first_new(_cut_to_fit(ids, schema.BIOS), stored, schema.BIOS.unique, "bid")
     rows = winners.join(texts.withColumnRenamed("aid", "requested"), ["requested", "source"])

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfspark.catalog import Catalog
 from shelfspark.functions.editions import check_character, is_valid_isbn
+from shelfspark.functions.evaluation import computed_once
 from shelfspark.functions.text import key_text, plain
 from shelfspark.operators.joins import skew_join, union_all
 from shelfspark.schema import ENCYCLOPEDIA_SOURCE, TABLES, Table
+from shelfspark.sources.scratch import materialize
 
 
 class InvalidIsbnError(ValueError):
@@ -28,7 +30,9 @@ def orphans(catalog: Catalog) -> DataFrame:
             key_text(parent.key).alias("missing_key"),
         )
 
-    return union_all(lacking(table, parent) for table in TABLES.values() for parent in table.parents)
+    return union_all(
+        lacking(table, parent) for table in TABLES.values() for parent in table.parents
+    )
 
 
 def with_isbn_validity(editions: DataFrame) -> DataFrame:
@@ -52,7 +56,8 @@ def wrong_check_digits(editions: DataFrame) -> DataFrame:
     isbn = F.col("isbn10")
     return (
         editions.where(is_valid_isbn(isbn))
-        .select("isbn10", "wid", check_character(isbn).alias("expected"))
+        .withColumn("digits", computed_once(isbn.substr(1, 9).try_cast("int")))
+        .select("isbn10", "wid", check_character(F.col("digits")).alias("expected"))
         .where(~isbn.endswith(F.col("expected")))
     )
 
@@ -80,7 +85,7 @@ def works_without_one_rating(catalog: Catalog) -> DataFrame:
 def duplicate_works(catalog: Catalog) -> DataFrame:
     """The works of one author whose titles differ only in case and spacing, and which to keep."""
     titles = catalog.works.select("wid", plain(F.col("title")).alias("plain_title"))
-    links = skew_join(catalog.work_authors, titles, "wid")
+    links = skew_join(catalog.links, titles, "wid")
     group = ["aid", "plain_title"]
     repeated = (
         links.groupBy(group)
@@ -102,7 +107,7 @@ def suspect_bios(catalog: Catalog) -> DataFrame:
 
     Whole texts are compared through their SHA-256 digests, so that they need not be shuffled.
     """
-    bios = (
+    bios = materialize(
         bios_with_author(catalog)
         .where(F.col("source") == ENCYCLOPEDIA_SOURCE)
         .select("aid", "names_author", F.sha2("b_text", 256).alias("digest"))

@@ -8,7 +8,7 @@ is present at some moment therefore depends only on the nearest earlier such edi
 An ISBN has no such shortcut: an insert counts only if the ISBN is absent, and the insert or move
 that counted decides which work's deletion takes the ISBN along. But once an event is known to
 count, the next one that counts is fixed. So every event points to that successor, and the events
-that count are the path from the stored state, which ``walk`` finds in a logarithmic number of steps.
+that count are the path from the stored state, which ``walk`` finds in logarithmically many steps.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ class Replay:
     """The net effect of a log.
 
     Attributes:
-        outcomes: each edit as logged, with its ``outcome`` and, if invalid or refused, a ``reason``.
+        outcomes: each edit as logged, with its ``outcome``, and a ``reason`` if it was rejected.
         removed: per table, sets of keys; a stored row goes if it holds a key of any of them.
         added: per table, the rows to add after that.
         last_rid: the last rating id issued.
@@ -199,7 +199,7 @@ def _successors(events: DataFrame) -> DataFrame:
 
 
 def _edition_histories(events: DataFrame) -> DataFrame:
-    """For each edited ISBN: its last values, whether it ends ``alive``, and whether it ever died."""
+    """For each edited ISBN: its last values, whether it ends ``alive`` and whether it ever died."""
     tick, alive = F.col("tick"), F.col("alive")
     sets_date = (tick == _START) | (F.col("sets_date") & (F.col("outcome") == "applied"))
     return events.groupBy("isbn10").agg(

@@ -13,6 +13,8 @@ from shelfspark.operators.joins import matching, not_in, skew_join, union_all
 from shelfspark.operators.ordering import number_rows
 from shelfspark.operators.pairs import pair_with_each
 
+EDITION_TYPES = ["None", "Digital", "Physical", "Both"]
+
 
 def works_published_after(catalog: Catalog, date_text: str) -> DataFrame:
     """Titles whose first publication date comes after ``date_text``, compared as text."""
@@ -98,10 +100,8 @@ def editions_with_kinds(catalog: Catalog) -> DataFrame:
 
 
 def edition_type() -> Column:
-    """``Both``, ``Digital``, ``Physical`` or ``None``, for a row of ``editions_with_kinds``."""
-    digital, physical = F.col("digital"), F.col("physical")
-    either = F.when(digital & physical, "Both").when(digital, "Digital").when(physical, "Physical")
-    return either.otherwise("None")
+    """Which of ``EDITION_TYPES`` a row of ``editions_with_kinds`` has."""
+    return F.lit(EDITION_TYPES)[F.col("digital").cast("int") + 2 * F.col("physical").cast("int")]
 
 
 def edition_coverage(catalog: Catalog) -> DataFrame:
@@ -121,7 +121,7 @@ def credits_of(catalog: Catalog, *wids: str) -> DataFrame:
 
 def shared_authors(catalog: Catalog, first_wid: str, second_wid: str) -> DataFrame:
     """The authors of both works."""
-    return credits_of(catalog, first_wid).join(credits_of(catalog, second_wid), "aid", "left_semi")
+    return credits_of(catalog, first_wid).intersect(credits_of(catalog, second_wid))
 
 
 def either_authors(catalog: Catalog, first_wid: str, second_wid: str) -> DataFrame:
@@ -132,7 +132,7 @@ def either_authors(catalog: Catalog, first_wid: str, second_wid: str) -> DataFra
 def other_works(catalog: Catalog, aid: str, except_wid: str) -> DataFrame:
     """An author's works except one."""
     others = (F.col("aid") == aid) & (F.col("wid") != except_wid)
-    return catalog.work_authors.where(others).select("wid")
+    return catalog.links.where(others).select("wid")
 
 
 def works_not_in(catalog: Catalog, **lists: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from shelfspark.functions.text import plain
 from shelfspark.operators.joins import skew_join
 from shelfspark.operators.winners import top_per_group
 from shelfspark.plans.ratings import current_ratings
-from shelfspark.plans.reports import edition_type, editions_with_kinds
+from shelfspark.plans.reports import EDITION_TYPES, edition_type, editions_with_kinds
+from shelfspark.sources.scratch import materialize
 
 
 def author_profiles(catalog: Catalog) -> DataFrame:
@@ -30,7 +31,7 @@ def author_profiles(catalog: Catalog) -> DataFrame:
     works = catalog.works.join(isbns, "wid", "left").join(voted, "wid", "left")
     stars = F.sum(F.col("avg_rating") * F.col("cnt")).cast("double")
     output = (
-        skew_join(catalog.work_authors, works, "wid")
+        skew_join(catalog.links, works, "wid")
         .groupBy("aid")
         .agg(
             F.count("*").alias("work_count"),
@@ -51,7 +52,7 @@ def author_profiles(catalog: Catalog) -> DataFrame:
 def work_cards(catalog: Catalog) -> DataFrame:
     """One self-contained record per work: author names, current rating and edition figures."""
     credits = skew_join(catalog.work_authors, catalog.authors, "aid")
-    by_aid = F.sort_array(F.collect_list(F.struct("aid", "name")))
+    by_aid = F.sort_array(F.collect_set(F.struct("aid", "name")))
     names = credits.groupBy("wid").agg(by_aid["name"].alias("author_names"))
     figures = (
         editions_with_kinds(catalog)
@@ -76,27 +77,42 @@ def work_cards(catalog: Catalog) -> DataFrame:
 
 
 def parse_publish_dates(editions: DataFrame) -> DataFrame:
-    """Year, month and day of each edition. An unrecognised date gives at most its year."""
+    """Year, month and day of each edition. An unrecognised date gives at most its year.
+
+    Editions share few different date texts, so each text is parsed only once.
+    """
     text, parts, recognised = F.col("publish_date"), F.col("parts"), F.col("recognised")
     month, day = F.get(parts, 0), F.get(parts, 1)
-    return (
-        editions.withColumns({"year": year_of(text), "parts": written_month_and_day(text)})
+    dates = materialize(
+        editions.select(text)
+        .distinct()
+        .withColumns({"year": year_of(text), "parts": written_month_and_day(text)})
         .withColumn("recognised", parts.isNotNull() & in_calendar(F.col("year"), month, day))
         .withColumns({"month": F.when(recognised, month), "day": F.when(recognised, day)})
-        .select("isbn10", "year", "month", "day", "recognised")
+        .drop("parts")
     )
+    parsed = skew_join(editions, dates, "publish_date", "left").fillna({"recognised": False})
+    return parsed.select("isbn10", "year", "month", "day", "recognised")
 
 
 def formats_by_decade(catalog: Catalog) -> DataFrame:
-    """ISBNs and distinct works per decade and edition type, with ``all`` for totals."""
+    """ISBNs and distinct works per decade and edition type, with ``all`` for totals.
+
+    Editions are first counted per work and decade, with a column for each type. Distinct works are
+    then a plain count, which shuffles far less than a cube with a distinct count.
+    """
     decade = (F.floor(year_of(F.col("publish_date")) / 10) * 10).cast("string")
-    cell = ["decade", "edition_type"]
+    decades = F.explode(F.array(F.coalesce(decade, F.lit("unknown")), F.lit("all")))
+    per_type = [F.count_if(edition_type() == name).alias(name) for name in EDITION_TYPES]
     return (
         editions_with_kinds(catalog)
-        .withColumns({"decade": F.coalesce(decade, F.lit("unknown")), "edition_type": edition_type()})
-        .cube(cell)
-        .agg(F.count("*").alias("isbn_count"), F.count_distinct("wid").alias("work_count"))
-        .fillna("all", cell)
+        .withColumn("decade", decades)
+        .groupBy("wid", "decade")
+        .agg(F.count("*").alias("all"), *per_type)
+        .unpivot("decade", ["all", *EDITION_TYPES], "edition_type", "isbns")
+        .where(F.col("isbns") > 0)
+        .groupBy("decade", "edition_type")
+        .agg(F.sum("isbns").alias("isbn_count"), F.count("*").alias("work_count"))
     )
 
 
@@ -127,8 +143,9 @@ def top_works_per_author(catalog: Catalog, min_votes: int, count: int) -> DataFr
     qualifies = F.isnotnull("avg_rating") & (F.col("cnt") >= min_votes)
     works = catalog.works.join(current_ratings(catalog.ratings).where(qualifies), "wid")
     order = [F.desc("avg_rating"), F.desc("cnt"), F.asc("wid")]
-    best = top_per_group(skew_join(catalog.work_authors, works, "wid"), "aid", order, count)
-    return best.join(catalog.authors, "aid").select("aid", "rank", "wid", "title", "avg_rating", "cnt")
+    best = top_per_group(skew_join(catalog.links, works, "wid"), "aid", order, count)
+    of_stored_authors = best.join(catalog.authors, "aid", "left_semi")
+    return of_stored_authors.select("aid", "rank", "wid", "title", "avg_rating", "cnt")
 
 
 def more_by_author(catalog: Catalog, count: int) -> DataFrame:
@@ -140,7 +157,7 @@ def more_by_author(catalog: Catalog, count: int) -> DataFrame:
     works = catalog.works.join(current_ratings(catalog.ratings), "wid", "left")
     works = works.select("wid", F.coalesce("cnt", F.lit(0)).alias("votes"))
     order = [F.desc("votes"), F.asc("other_wid")]
-    rivals = skew_join(catalog.work_authors, works, "wid").withColumnRenamed("wid", "other_wid")
+    rivals = skew_join(catalog.links, works, "wid").withColumnRenamed("wid", "other_wid")
     leaders = top_per_group(rivals, "aid", order, count + 1)
     candidates = (
         skew_join(catalog.work_authors, leaders, "aid")

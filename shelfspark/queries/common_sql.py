@@ -33,6 +33,8 @@ def rating_values(json: str, count: str, average: str) -> str:
             AND ({stars} IS NULL OR coalesce(abs({rounded}) < 10, false)) AS fit"""
 
 
+LINKS = "(SELECT DISTINCT * FROM work_authors)"
+
 CURRENT_RATINGS = """
 current_ratings AS (
     SELECT * FROM ratings QUALIFY row_number() OVER (PARTITION BY wid ORDER BY rid DESC) = 1

@@ -18,7 +18,7 @@ roots(node, root) USING KEY (node) AS (
 COAUTHOR_PAIRS = """
 WITH output AS (SELECT aid, list(wid) AS wids FROM work_authors GROUP BY aid),
 pairs AS (
-    SELECT a.aid AS aid_1, b.aid AS aid_2, count(*) AS shared_works
+    SELECT a.aid AS aid_1, b.aid AS aid_2, count(DISTINCT wid) AS shared_works
     FROM work_authors a JOIN work_authors b USING (wid) WHERE a.aid < b.aid GROUP BY ALL
 )
 SELECT pairs.*, len(list_distinct(a.wids || b.wids)) AS either_works

@@ -1,6 +1,6 @@
 """The results of ``integrity``, in DuckDB SQL."""
 
-from shelfspark.queries.common_sql import DUMP, plain
+from shelfspark.queries.common_sql import DUMP, LINKS, plain
 
 CHECK_UNIQUE = f"""
 WITH {DUMP},
@@ -69,7 +69,7 @@ FROM works LEFT JOIN ratings USING (wid) GROUP BY wid HAVING rating_rows <> 1
 DUPLICATE_WORKS = f"""
 SELECT aid, wid, {plain("title")} AS plain_title,
     count(*) OVER twins AS group_size, min(wid) OVER twins AS keep_wid
-FROM work_authors JOIN works USING (wid)
+FROM {LINKS} JOIN works USING (wid)
 WINDOW twins AS (PARTITION BY aid, plain_title) QUALIFY group_size > 1
 """
 

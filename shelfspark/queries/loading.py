@@ -8,7 +8,7 @@ from shelfspark.operators.profile import count_rows
 from shelfspark.plans.ingest import RatingMode
 from shelfspark.plans.summaries import stored_formats
 from shelfspark.plans.views import define_views
-from shelfspark.queries.outputs import output_folder, output_store
+from shelfspark.queries.outputs import output_folder, store_to_load
 from shelfspark.schema import TABLES
 from shelfspark.sources.folder import DataFolder
 from shelfspark.sources.store import Snapshot, Store
@@ -19,7 +19,7 @@ from shelfspark.workflows.publishing import create_catalog
 def ingest_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the listed works into all eight tables, and report each one's outcome."""
     data = DataFolder(spark, data_dir)
-    return load(output_store(data, out_dir), data["load_list"], data["responses"]).written(REPORT)
+    return load(store_to_load(data, out_dir), data["load_list"], data["responses"]).written(REPORT)
 
 
 def ingest_first_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,8 +40,7 @@ def ingest_resume(
     run knows nothing but what the store saved.
     """
     data = DataFolder(spark, data_dir)
-    store = output_store(data, out_dir)
-    before = store.latest()
+    store = store_to_load(data, out_dir)
 
     def run() -> BatchedLoad:
         return BatchedLoad(store, data["load_list"], data["responses"], name="load_list")
@@ -52,7 +51,7 @@ def ingest_resume(
         stopped.write_batch(ends[0]).commit()
         stopped.write_batch(ends[1], outputs=["works"])
     after = run().finish(max(batches - 1, 1))
-    return count_rows("table_name", rows_before=before.tables(), rows_after=after.tables())
+    return count_rows("table_name", rows_before=data.tables(), rows_after=after.tables())
 
 
 def _load_only(
@@ -63,7 +62,7 @@ def _load_only(
     rating_mode: RatingMode = RatingMode.APPEND,
 ) -> Snapshot:
     data = DataFolder(spark, data_dir)
-    store = output_store(data, out_dir, [name for name in outputs if name in TABLES])
+    store = store_to_load(data, out_dir, [name for name in outputs if name in TABLES])
     return load(store, data["load_list"], data["responses"], outputs, rating_mode)
 
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from shelfspark.schema import TABLES
 from shelfspark.sources.folder import DataFolder
 from shelfspark.sources.scratch import fresh_path
 from shelfspark.sources.store import Store
+from shelfspark.workflows.loading import drop_repeated_links
 
 
 def output_folder(data: DataFolder, out_dir: str | None) -> str:
@@ -15,6 +16,14 @@ def output_folder(data: DataFolder, out_dir: str | None) -> str:
     return out_dir or fresh_path(data.spark, "output")
 
 
-def output_store(data: DataFolder, out_dir: str | None, tables: Iterable[str] = TABLES) -> Store:
+def output_store(data: DataFolder, out_dir: str | None, tables: Collection[str] = TABLES) -> Store:
     """The store at ``out_dir``. If it is new, it starts from these tables of the input folder."""
     return Store(data.spark, output_folder(data, out_dir)).start_from(data, tables)
+
+
+def store_to_load(data: DataFolder, out_dir: str | None, tables: Collection[str] = TABLES) -> Store:
+    """``output_store`` with each link once, which is what a load promises to leave."""
+    store = output_store(data, out_dir, tables)
+    if "work_authors" in tables and store.latest().version == 1:
+        drop_repeated_links(store)
+    return store

@@ -51,7 +51,7 @@ SELECT isbn10 AS edition_isbn10, wid AS work_id, publish_date, edition_type FROM
 
 EITHER_AUTHORS_BAG = "SELECT aid FROM work_authors WHERE wid IN ('BK1W', 'BK2W')"
 EITHER_AUTHORS = f"{EITHER_AUTHORS_BAG} GROUP BY aid"
-SHARED_AUTHORS = f"{EITHER_AUTHORS} HAVING count(*) = 2"
+SHARED_AUTHORS = f"{EITHER_AUTHORS} HAVING count(DISTINCT wid) = 2"
 
 OTHER_WORKS = "SELECT wid FROM work_authors WHERE aid = 'BK1A' EXCEPT SELECT 'BK1W'"
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators.profile import count_rows
-from shelfspark.queries.outputs import output_store
+from shelfspark.queries.outputs import output_store, store_to_load
 from shelfspark.sources.folder import DataFolder
 from shelfspark.streaming import catalog, responses
 
@@ -19,7 +19,7 @@ def stream_ingest_catalog(
 ) -> DataFrame:
     """Load works as their ids are listed, and report how many ISBNs each one added."""
     data = DataFolder(spark, data_dir)
-    store = output_store(data, out_dir)
+    store = store_to_load(data, out_dir)
     job = catalog.ingest_catalog(store, data.stream("load_list"), data["responses"])
     return job.catch_up()[catalog.STREAMED_WORKS]
 

@@ -1,10 +1,10 @@
 """The exact results of ``summaries`` for its default parameters, in DuckDB SQL."""
 
-from shelfspark.queries.common_sql import CURRENT_RATINGS, EDITION_TYPES, plain, year_of
+from shelfspark.queries.common_sql import CURRENT_RATINGS, EDITION_TYPES, LINKS, plain, year_of
 
 AUTHOR_PROFILES = f"""
 WITH {CURRENT_RATINGS}, {EDITION_TYPES},
-links AS (FROM work_authors SEMI JOIN works USING (wid)),
+links AS (FROM {LINKS} SEMI JOIN works USING (wid)),
 isbns AS (FROM links JOIN edition_types USING (wid)),
 voted AS (FROM links JOIN current_ratings USING (wid) WHERE cnt > 0 AND avg_rating IS NOT NULL)
 SELECT aid, name,
@@ -20,7 +20,7 @@ FROM authors a
 WORK_CARDS = f"""
 WITH {CURRENT_RATINGS}, {EDITION_TYPES},
 names AS (
-    SELECT wid, list(name ORDER BY aid) AS names FROM work_authors JOIN authors USING (aid)
+    SELECT wid, list(name ORDER BY aid) AS names FROM {LINKS} JOIN authors USING (aid)
     GROUP BY wid
 )
 SELECT wid, title, coalesce(names, []) AS author_names, avg_rating, count(isbn10) AS isbn_count,
@@ -87,13 +87,13 @@ WITH {CURRENT_RATINGS}
 SELECT aid,
     (row_number() OVER (PARTITION BY aid ORDER BY avg_rating DESC, cnt DESC, wid))::INT AS rank,
     wid, title, avg_rating, cnt
-FROM authors JOIN work_authors USING (aid) JOIN works USING (wid) JOIN current_ratings USING (wid)
+FROM authors JOIN {LINKS} USING (aid) JOIN works USING (wid) JOIN current_ratings USING (wid)
 WHERE avg_rating IS NOT NULL AND cnt >= 5 QUALIFY rank <= 3
 """
 
 MORE_BY_AUTHOR = f"""
 WITH {CURRENT_RATINGS},
-links AS (FROM work_authors SEMI JOIN works USING (wid)),
+links AS (FROM {LINKS} SEMI JOIN works USING (wid)),
 related AS (
     SELECT DISTINCT a.wid, b.wid AS other_wid, coalesce(cnt, 0) AS votes
     FROM links a JOIN links b USING (aid) LEFT JOIN current_ratings r ON r.wid = b.wid

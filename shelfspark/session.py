@@ -28,7 +28,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. Without ``master``, spark-submit chooses it."""
-    builder = SparkSession.builder.appName("shelfspark").config(map={**SETTINGS, **(settings or {})})
+    chosen = {**SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("shelfspark").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

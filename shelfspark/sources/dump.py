@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.catalog import Catalog
 from shelfspark.functions import dump_text
+from shelfspark.functions.evaluation import computed_once
 from shelfspark.operators.joins import union_all
 from shelfspark.operators.ordering import TICK_SLICE_BITS, with_nearest
 from shelfspark.schema import SERIAL_TABLES, TABLES, Table
@@ -21,8 +22,8 @@ from shelfspark.sources.scratch import checkpoint, materialize
 # Block bounds are broadcast only below these counts of headers and end marks.
 _MAX_MARKERS = 200_000
 _MAX_MARKERS_PER_FILE = 128
-# Beyond them, one task sorts at most 2**18 consecutive lines of a file.
-_LINE_SLICE_BITS = 18
+# Beyond them, one task sorts at most 2**16 consecutive lines of a file.
+_LINE_SLICE_BITS = 16
 
 TableNames = Mapping[str, str]
 
@@ -33,28 +34,27 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     A large file is still read in parallel: each split numbers its own lines, and adds the number
     of lines in the splits before it.
     """
-    split = ["file_name", "split_start"]
+    split, text = ["file_name", "split_start"], F.col("value")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     lines = materialize(
         spark.read.text(path, lineSep="\n").select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("tick"),
-            "value",
+            without_return.alias("line"),
         )
     )
     in_file = Window.partitionBy("file_name").orderBy("split_start")
-    shifts = (
+    shift = F.sum("lines").over(in_file) - F.col("last_tick")
+    # Spark reports file names as they appear in a URI, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    splits = materialize(
         lines.groupBy(split)
         .agg(F.count("*").alias("lines"), F.max("tick").alias("last_tick"))
-        .select(*split, (F.sum("lines").over(in_file) - F.col("last_tick")).alias("shift"))
+        .select(*split, shift.alias("shift"), name.alias("name"))
     )
-    text = F.col("value")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.join(shifts, split).select(
-        # Spark reports file names as they appear in a URI, where a plus sign stands for itself.
-        F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        (F.col("tick") + F.col("shift")).alias("line_no"),
-        without_return.alias("line"),
+    return lines.join(splits, split).select(
+        F.col("name").alias("file_name"), (F.col("tick") + F.col("shift")).alias("line_no"), "line"
     )
 
 
@@ -71,7 +71,7 @@ def dump_rows(lines: DataFrame, table_names: TableNames | None = None) -> DataFr
         "line_no",
         table_name.alias("table_name"),
         "line",
-        dump_text.decode_row(F.col("line")).alias("fields"),
+        computed_once(dump_text.decode_row(F.col("line"))).alias("fields"),
     )
 
 
@@ -84,10 +84,12 @@ def _with_block(lines: DataFrame) -> DataFrame:
     lines = lines.withColumn("marker", dump_text.block_marker(F.col("line")))
     is_marker = F.col("marker").isNotNull()
     markers = checkpoint(lines.where(is_marker).select("file_name", "line_no", "marker"))
-    total, per_file = markers.groupBy("file_name").count().agg(F.sum("count"), F.max("count")).first()
+    counts = markers.groupBy("file_name").count()
+    total, per_file = counts.agg(F.sum("count"), F.max("count")).first()
     if total and (total > _MAX_MARKERS or per_file > _MAX_MARKERS_PER_FILE):
         before = {"block": F.col("marker")}
-        return with_nearest(lines, "file_name", "line_no", _LINE_SLICE_BITS, before).where(~is_marker)
+        placed = with_nearest(lines, "file_name", "line_no", _LINE_SLICE_BITS, before)
+        return placed.where(~is_marker)
 
     # The usual case: few blocks, so the lines find theirs without being shuffled.
     in_file = Window.partitionBy("file_name").orderBy("line_no")

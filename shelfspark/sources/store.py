@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.catalog import Catalog, conform, empty_table
-from shelfspark.operators.joins import matching, not_matching, union_all
+from shelfspark.operators.joins import skew_join, union_all
 from shelfspark.operators.ordering import Numbered
 from shelfspark.schema import TABLES, Table
 from shelfspark.sources.files import Files
@@ -146,18 +146,19 @@ class Transaction:
         self.append(name, rows)
 
     def delete(self, name: str, *keys: DataFrame) -> None:
-        """Drop the rows that match a row of any of ``keys`` in all of that DataFrame's columns.
+        """Drop the rows that hold one of some keys; only the files with such a row are rewritten.
 
-        Only the files that hold such a row are rewritten.
+        Each of ``keys`` lists distinct values of some columns of the table.
         """
         entry = self._tables.get(name)
         if not entry or not entry["paths"]:
             return
         stored = self._store.scan(**entry)
         located = stored.withColumn("_file", F.col("_metadata.file_path"))
-        hits = union_all(matching(located, key, key.columns).select("_file") for key in keys)
+        hits = union_all(skew_join(located, key, key.columns, "left_semi") for key in keys)
         # At most one name per file of the table, which Spark has listed already.
-        touched = {self._store.relative(row[0]) for row in hits.distinct().collect()}
+        files = hits.select("_file").distinct().collect()
+        touched = {self._store.relative(row[0]) for row in files}
         if not touched:
             return
         if name in TABLES and (serial := TABLES[name].serial):
@@ -166,7 +167,7 @@ class Transaction:
         entry["paths"] = sorted(set(map(self._store.relative, stored.inputFiles())) - touched)
         kept = self._store.scan(entry["schema"], sorted(touched))
         for key in keys:
-            kept = not_matching(kept, key, key.columns)
+            kept = skew_join(kept, key, key.columns, "left_anti")
         self.append(name, kept)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:

@@ -76,7 +76,7 @@ def load_editions(store: Store, responses: DataFrame) -> StreamJob:
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         stored = transaction.base
-        unfit = batch.where(F.col("reason").isNotNull()).drop("isbn10").distinct()
+        unfit = batch.where(F.col("reason").isNotNull()).drop("isbn10")
         known = stored.get(EDITION_REJECTS, like=unfit)
         transaction.append(EDITION_REJECTS, first_new(unfit, known, [*order, "isbn_pos"]))
 
@@ -85,7 +85,8 @@ def load_editions(store: Store, responses: DataFrame) -> StreamJob:
         settled = matching(stored.editions, sound, "isbn10").join(claims, "isbn10", "left_anti")
         open_offers = skew_join(sound, settled, "isbn10", "left_anti")
         winners = keep_winners(transaction, EDITION_CLAIMS, open_offers, ["isbn10"], order)
-        transaction.upsert("editions", winners, ["isbn10"])
+        transaction.delete("editions", claims.select("isbn10").join(winners, "isbn10", "left_semi"))
+        transaction.append("editions", winners)
 
     return StreamJob("load_editions", store, offers, apply)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfspark.operators.joins import matching, union_all
 from shelfspark.operators.winners import first_by, last_by
 from shelfspark.sources.scratch import materialize, temporary_tables
 from shelfspark.sources.store import Snapshot, Store, Transaction
@@ -75,13 +76,12 @@ def keep_winners(
 
     The outcome depends neither on arrival order nor on repeats.
     """
-    key = list(key)
-    best = (last_by if latest else first_by)(rows, key, order)
-    rank, held = F.struct(*order), F.col("_held")
-    stored = transaction.base.get(name, like=rows)
-    rivals = stored.join(rows.select(key).distinct(), key, "left_semi")
-    contest = best.join(rivals.select(*key, rank.alias("_held")), key, "left")
-    wins = held.isNull() | (rank > held if latest else rank < held)
-    winners = materialize(contest.where(wins).select(rows.columns))
+    rivals = matching(transaction.base.get(name, like=rows), rows, key).select(*key, *order)
+    # A stored row and its redelivery tie on the order, and the stored one must win.
+    contest = union_all(
+        [rows.withColumn("_tie", F.lit(0)), rivals.withColumn("_tie", F.lit(1 if latest else -1))]
+    )
+    best = (last_by if latest else first_by)(contest, key, [*order, "_tie"])
+    winners = materialize(best.where(F.col("_tie") == 0).drop("_tie"))
     transaction.upsert(name, winners, key)
     return winners

@@ -42,7 +42,7 @@ def latest_ratings(store: Store, responses: DataFrame) -> StreamJob:
 
 
 def fetch_health(store: Store, responses: DataFrame) -> StreamJob:
-    """Keep in ``FETCH_HEALTH`` the good, unusable, throttled and failed responses per feed and hour.
+    """Count in ``FETCH_HEALTH`` each hour's good, unusable, throttled and failed responses by feed.
 
     ``COUNTED_RESPONSES`` has one narrow row per response counted, so a redelivery adds nothing.
     """
@@ -62,7 +62,7 @@ def fetch_health(store: Store, responses: DataFrame) -> StreamJob:
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         counted = transaction.base.get(COUNTED_RESPONSES, like=batch)
-        transaction.append(COUNTED_RESPONSES, first_new(batch.distinct(), counted, "fetch_seq"))
+        transaction.append(COUNTED_RESPONSES, first_new(batch, counted, "fetch_seq"))
         fresh = transaction.preview().written(COUNTED_RESPONSES)
         counts = fresh.groupBy(hour).agg(
             *[F.count_if(F.col("verdict") == name).alias(f"{name}_count") for name in _VERDICTS]

@@ -25,7 +25,7 @@ RATING_CHANGES = "rating_changes"
 def _commit_edits(
     transaction: Transaction, parsed: DataFrame, change: Callable[[DataFrame], None]
 ) -> Snapshot:
-    """Validate all edits first; then quarantine the refused ones and let ``change`` use the rest."""
+    """Validate all edits first, then quarantine the refused and let ``change`` use the rest."""
 
     def quarantine(edits: DataFrame) -> None:
         refused = edit_plans.refused(edits)
@@ -45,7 +45,7 @@ def insert_works(store: Store, edits: DataFrame) -> Snapshot:
     def change(parsed: DataFrame) -> None:
         transaction.append("works", edit_plans.inserted_works(parsed, transaction.base.works))
 
-    return _commit_edits(transaction, edit_plans.edits_of(edits, "works", ["insert"]), change)
+    return _commit_edits(transaction, edit_plans.work_inserts(edits), change)
 
 
 def upsert_editions(store: Store, edits: DataFrame) -> Snapshot:
@@ -57,8 +57,7 @@ def upsert_editions(store: Store, edits: DataFrame) -> Snapshot:
         edited = materialize(edit_plans.edited_editions(parsed, stored.editions))
         transaction.upsert("editions", edited, ["isbn10"])
 
-    parsed = edit_plans.edits_of(edits, "editions", ["insert", "update"])
-    return _commit_edits(transaction, edit_plans.refuse_unknown_works(parsed, stored.works), change)
+    return _commit_edits(transaction, edit_plans.edition_upserts(edits, stored.works), change)
 
 
 def append_ratings(store: Store, edits: DataFrame) -> Snapshot:
@@ -70,8 +69,7 @@ def append_ratings(store: Store, edits: DataFrame) -> Snapshot:
         added = edit_plans.inserted_ratings(parsed, stored.last_id(RATINGS))
         transaction.append_numbered(RATINGS, added)
 
-    parsed = edit_plans.edits_of(edits, "ratings", ["insert"])
-    return _commit_edits(transaction, edit_plans.refuse_unknown_works(parsed, stored.works), change)
+    return _commit_edits(transaction, edit_plans.rating_inserts(edits, stored.works), change)
 
 
 def write_cascade(transaction: Transaction, requests: DataFrame) -> Cascade:
@@ -131,6 +129,7 @@ def refresh_ratings(store: Store, responses: DataFrame) -> Snapshot:
     is_new = F.col("rid").isNull()
     with temporary_tables(store.spark):
         transaction.replace("ratings", ratings.where(~is_new))
-        numbered = number_rows(ratings.where(is_new), "wid", "rid", transaction.base.last_id(RATINGS))
+        last_rid = transaction.base.last_id(RATINGS)
+        numbered = number_rows(ratings.where(is_new), "wid", "rid", last_rid)
         transaction.append_numbered(RATINGS, numbered)
     return transaction.commit()

@@ -119,6 +119,16 @@ def write_load(
         _LoadWriter(transaction, verdicts, documents, outputs, rating_mode).write()
 
 
+def drop_repeated_links(store: Store) -> None:
+    """Keep one copy of each link in a table that another tool wrote. A load never repeats one."""
+    transaction = store.begin()
+    key = schema.WORK_AUTHORS.key
+    repeated = transaction.base.work_authors.groupBy(*key).count().where(F.col("count") > 1)
+    if not repeated.isEmpty():
+        transaction.upsert("work_authors", repeated, key)
+        transaction.commit()
+
+
 def load(
     store: Store,
     load_list: DataFrame,
@@ -167,7 +177,8 @@ class BatchedLoad:
         """The list positions that cut the remaining works into at most so many similar batches."""
         shares = [(index + 1) / batches for index in range(batches)]
         remaining = self._remaining(self._store.latest())
-        cuts, end = remaining.agg(F.percentile_approx("list_pos", shares), F.max("list_pos")).first()
+        bounds = remaining.agg(F.percentile_approx("list_pos", shares), F.max("list_pos"))
+        cuts, end = bounds.first()
         return [] if end is None else sorted({min(cut, end) for cut in cuts[:-1]} | {end})
 
     def write_batch(self, end: int, outputs: Collection[str] = ALL_OUTPUTS) -> Transaction:

@@ -43,7 +43,8 @@ def compact(store: Store) -> Snapshot:
 
     def rewrite(name: str) -> None:
         has_lookup = name in TABLES and TABLES[name].lookup
-        rows = _laid_out(stored[name], TABLES[name]) if has_lookup else stored[name].hint("rebalance")
+        rows = stored[name]
+        rows = _laid_out(rows, TABLES[name]) if has_lookup else rows.hint("rebalance")
         transaction.replace(name, rows)
 
     run_together(store.spark, rewrite, stored.table_names)

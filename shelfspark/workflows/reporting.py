@@ -75,8 +75,11 @@ def save_reports(catalog: Catalog, asked: ReportParameters, folder: str) -> dict
     """
     define_author_view(catalog, asked.aid)
     answers = standard_reports(catalog, asked)
-    saved = run_together(catalog.spark, lambda name: save(answers[name], f"{folder}/{name}"), answers)
-    return dict(zip(answers, saved))
+
+    def save_one(name: str) -> DataFrame:
+        return save(answers[name], f"{folder}/{name}")
+
+    return dict(zip(answers, run_together(catalog.spark, save_one, answers)))
 
 
 def split_by_isbn_rule(editions: DataFrame, folder: str, strict: bool = False) -> DataFrame:

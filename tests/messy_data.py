@@ -17,10 +17,11 @@ WIDS = [f"BK{n}W" for n in range(1, 41)] + ["", "bk1w", "É1W", "W" * 21, "BK1W
 AIDS = [f"BK{n}A" for n in range(1, 26)] + ["", "a|b", "A" * 21]
 ISBNS = [f"{n * 7919 % 10**9:09d}{'0123456789X'[n % 11]}" for n in range(60)]
 MALFORMED_ISBNS = ["000079190x", "0-00-079190-X", "123", "", "0000079191\n", "０００００７９１９１"]
-NAMES = ["Orvaneth Quellmick", "Ada Vale", "ADA VALE", "Bo  Reed ", "Éa Moss", "", "Ōno 𝒵", "C. Dune"]
-TITLES = ["Ash", "ash", " ASH  ", "Ash  Tree", "ash tree", "Élan", "", "a\tb\\n\r\n", "\\N", "𝒵", "ｚ"]
+NAMES = "Orvaneth Quellmick|Ada Vale|ADA VALE|Bo  Reed |Éa Moss||Ōno 𝒵|C. Dune".split("|")
+TITLES = "Ash|ash| ASH  |Ash  Tree|ash tree|Élan||a\tb\\n\r\n|\\N|𝒵|ｚ".split("|")
 DATES = [
-    *["1987", "2000", "2000-01-01", "2000-01-02", "Mar 05, 1987", "MARCH 1987", "1987-3", "1987 12"],
+    *["1987", "2000", "2000-01-01", "2000-01-02"],
+    *["Mar 05, 1987", "MARCH 1987", "1987-3", "1987 12"],
     *["1987 sep 3", "1987?", "c1987", "[undated]", "", "February 30, 1987", "Feb 29, 2000", "0000"],
     *["1900-02-29", "19870305", " 2011 May ", "Sept 1987", "1987-13", "1987-00", "0987", "1987\n"],
     *["May  1987", "1987 5 3", "１９８７", "12345 1999", "1582-10-10", None, None],
@@ -84,7 +85,7 @@ class _Maker:
             + [(aid, pick(NAMES[1:])) for aid in some(AIDS[2:], 0.6)],
             "works": [(wid, pick(TITLES), pick(DATES)) for wid in some(WIDS, 0.6)],
             "work_authors": sorted(links),
-            "bios": [(aid, 3 * n + 1, pick(BIOS), source) for n, (aid, source) in enumerate(sources)],
+            "bios": [(aid, 3 * n + 1, pick(BIOS), by) for n, (aid, by) in enumerate(sources)],
             "ratings": [
                 (2 * n + 1, pick(WIDS), pick([None, 0, 5, 9, 2**31 - 1]), pick(averages))
                 for n in range(45)
@@ -106,10 +107,11 @@ class _Maker:
         def entry():
             isbns = many(lambda: rarely(pick([*MALFORMED_ISBNS, None]), pick(ISBNS), 0.25), 3)
             date, form = self.sized(DATES, 50), self.sized(FORMATS, 30)
-            return rarely(None, members(0.9, isbn_10=isbns, publish_date=date, physical_format=form))
+            fields = members(0.9, isbn_10=isbns, publish_date=date, physical_format=form)
+            return rarely(None, fields)
 
         def page():
-            text = pick([" \x1f Life.　\n", "​Life", " \n", "", None, "A life."])
+            text = pick(["\u00a0\x1f Life.\u3000\n", "\u200bLife", " \n", "", None, "A life."])
             return rarely(None, members(extract=text))
 
         own_key = rarely(pick([None, pick(WIDS), f"/works/{pick(WIDS[:5])}"]), f"/works/{key}", 0.3)
@@ -157,7 +159,8 @@ class _Maker:
                 payload = self.numbers("cnt", "avg_rating")
             elif name == "works":
                 title = rarely(None, self.sized(TITLES, 255))
-                payload = json.dumps(self.members(0.9, title=title, first_publish_date=date, wid="?"))
+                fields = self.members(0.9, title=title, first_publish_date=date, wid="?")
+                payload = json.dumps(fields)
             else:
                 wid = rarely(None, pick(wids))
                 payload = json.dumps(self.members(0.75, wid=wid, publish_date=date, cnt=2**40))

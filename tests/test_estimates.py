@@ -17,7 +17,8 @@ def folder(request) -> str:
 
 
 def values(folder: str, sql: str) -> list:
-    return sorted(value for (value,) in duckdb_over(folder).execute(sql).fetchall() if value is not None)
+    rows = duckdb_over(folder).execute(sql).fetchall()
+    return sorted(value for (value,) in rows if value is not None)
 
 
 def test_works_per_year(spark, folder):
@@ -27,7 +28,8 @@ def test_works_per_year(spark, folder):
     exact = duckdb_over(folder).execute(sql).fetchall()
     estimated = sorted(summaries.approx_works_per_year(spark, folder).collect())
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
-    assert [row[2] for row in estimated] == pytest.approx([row[2] for row in exact], rel=0.05, abs=2)
+    close_enough = pytest.approx([row[2] for row in exact], rel=0.05, abs=2)
+    assert [row[2] for row in estimated] == close_enough
 
 
 def test_quantiles(spark, folder):

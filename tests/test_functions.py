@@ -26,7 +26,7 @@ def test_only_one_whole_json_object_is_accepted(spark):
     invalid = [
         *[None, "", "null", "[]", '[{"a":1}]', '"{}"', "<html>", '{"a":1', '{"a":"b', "{'a':1}"],
         *['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1},', '{"a":1,}'],
-        *['{"a":NaN}', '{"a":01}', '{"a":"x\ty"}', '{"a":"\\q"}', '{"a":1}/**/', '﻿{"a":1}'],
+        *['{"a":NaN}', '{"a":01}', '{"a":"x\ty"}', '{"a":"\\q"}', '{"a":1}/**/', '\ufeff{"a":1}'],
         '{"a":1},{"_seal":"0"}]',
     ]
     check(spark, is_json_object, dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
@@ -41,7 +41,8 @@ def test_isbn_cleaning_repairs_only_a_final_x(spark):
 
 
 def test_check_character(spark):
-    check(spark, check_character, {"1234567890": "X", "0000000010": "9", "1111111111": "1"})
+    cases = {"123456789": "X", "000000001": "9", "111111111": "1", "999999999": "9"}
+    check(spark, lambda digits: check_character(digits.cast("int")), cases)
 
 
 def test_format_kind_goes_by_keywords(spark):
@@ -53,7 +54,7 @@ def test_format_kind_goes_by_keywords(spark):
 def test_text_helpers(spark):
     check(spark, key_id, {"/works/W1": "W1", "W1": "W1", "/works/": "", None: None})
     check(spark, plain, {"  The   ÉLAN ": "the élan", "a\t b": "a\t b", "  ": ""})
-    check(spark, strip, {"\x1c\x85  a b\n　": "a b", "​a": "​a", " \n": ""})
+    check(spark, strip, {"\x1c\x85  a b\n\u3000": "a b", "\u200ba": "\u200ba", " \n": ""})
 
 
 def test_year_is_the_first_run_of_exactly_four_digits(spark):

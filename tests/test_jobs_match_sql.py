@@ -3,7 +3,7 @@
 import pytest
 
 from shelfspark.cli import named_jobs
-from tests.helpers import assert_matches_sql, sql_of
+from tests.helpers import assert_matches_sql, sql_of, write_folder
 
 JOBS = {name: job for name, job in named_jobs().items() if sql_of(job)}
 
@@ -21,3 +21,25 @@ def test_on_messy_tables(spark, messy_dir, many_partitions, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(spark, JOBS[name], empty_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "author_profiles",
+        "cascade_delete",
+        "coauthor_pairs",
+        "divide_all_names",
+        "divide_by_author_name",
+        "duplicate_works",
+        "load_work_authors",
+        "more_by_author",
+        "other_works",
+        "shared_authors",
+        "top_works_per_author",
+        "work_cards",
+    ],
+)
+def test_with_every_link_stored_twice(spark, messy, tmp_path, name):
+    folder = write_folder(tmp_path, {**messy, "work_authors": 2 * messy["work_authors"]})
+    assert_matches_sql(spark, JOBS[name], folder)

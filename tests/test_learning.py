@@ -44,7 +44,8 @@ def test_edition_kind_beats_publisher_shares_without_seeing_test_labels(sample):
     assert fmean((label - chance) ** 2 for _, label, chance in tested) < baseline
 
     trained_on = ~F.substring("isbn10", 9, 1).isin("0", "1")
-    blind = predict_edition_kind(changed(sample, digital_editions=sample.digital_editions.where(trained_on)))
+    hidden = changed(sample, digital_editions=sample.digital_editions.where(trained_on))
+    blind = predict_edition_kind(hidden)
     assert predictions(blind.collect()) == pytest.approx(predictions(rows), abs=1e-9)
 
 
@@ -65,7 +66,8 @@ def test_work_rating_beats_the_mean_without_seeing_test_labels(sample):
     assert error < 0.95 * fmean((label - mean) ** 2 for label, _ in tested) ** 0.5
 
     altered = F.when(F.col("rid") % 5 == 0, Decimal("1.00")).otherwise(F.col("avg_rating"))
-    blind = predict_work_rating(changed(sample, ratings=sample.ratings.withColumn("avg_rating", altered)))
+    hidden = changed(sample, ratings=sample.ratings.withColumn("avg_rating", altered))
+    blind = predict_work_rating(hidden)
     assert predictions(blind.collect()) == pytest.approx(predictions(rows), abs=1e-9)
 
 
@@ -73,9 +75,10 @@ def test_work_rating_beats_the_mean_without_seeing_test_labels(sample):
 def test_models_answer_for_every_row_of_odd_tables(spark, request, folder):
     folder = request.getfixturevalue(folder)
     data = DataFolder(spark, folder)
-    kinds, ratings = models.predict_edition_kind(spark, folder), models.predict_work_rating(spark, folder)
-    assert_same_rows(kinds.where("p_digital BETWEEN 0 AND 1").select("isbn10"), data.editions.select("isbn10"))
-    assert_same_rows(ratings.where("predicted BETWEEN 1 AND 5").select("wid"), data.works.select("wid"))
+    kinds = models.predict_edition_kind(spark, folder).where("p_digital BETWEEN 0 AND 1")
+    ratings = models.predict_work_rating(spark, folder).where("predicted BETWEEN 1 AND 5")
+    assert_same_rows(kinds.select("isbn10"), data.editions.select("isbn10"))
+    assert_same_rows(ratings.select("wid"), data.works.select("wid"))
     assert_same_rows(models.match_author_records(spark, folder).select("aid", "name"), data.authors)
     with_text = data.authors.join(data.bios.where("b_text != ''"), "aid", "left_semi")
     assert_same_rows(models.cluster_author_bios(spark, folder).select("aid", "name"), with_text)
@@ -91,7 +94,8 @@ def test_themes_recover_planted_topics(spark):
         words += ["any" + letter for letter in chance.sample("abcdefghijklmnopqrst", 3)]
         authors.append((f"{topic}-{number}", f"Writer {number}"))
         bios.append((f"{topic}-{number}", number, "The writer of " + " ".join(words), "OpenLib"))
-    bios.append(("sea-0", 1000, "Not them: " + " ".join("war" + x for x in "abcdefghijklm"), "Wikipedia"))
+    someone_else = " ".join("war" + letter for letter in "abcdefghijklm")
+    bios.append(("sea-0", 1000, f"Not them: {someone_else}", "Wikipedia"))
     authors.append(("mute", "Mute"))
     bios.append(("mute", 1001, "1987, 1988.", "Wikipedia"))
 
@@ -99,7 +103,8 @@ def test_themes_recover_planted_topics(spark):
     (mute,) = [row for row in rows if row.theme is None]
     assert (mute.aid, mute.verified) == ("mute", False)
     themed = [(row.aid.split("-")[0], row) for row in rows if row.theme]
-    assert sorted(theme for _, theme in {(topic, row.theme) for topic, row in themed}) == [1, 2, 3, 4]
+    pairings = {(topic, row.theme) for topic, row in themed}
+    assert sorted(theme for _, theme in pairings) == [1, 2, 3, 4]
     assert all(word.startswith(topic) for topic, row in themed for word in row.theme_words)
 
 

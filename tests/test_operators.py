@@ -19,7 +19,8 @@ MEMBERS = "team string, person string"
 
 def test_numbers_are_consecutive_across_slices(spark, many_partitions):
     rows = [(random.Random(n).choice(["hot", "hot", "hot", "a", "z", None]), n) for n in range(500)]
-    numbered, last = ordering.number_rows(frame(spark, "k string, n int", rows), ["k", "n"], "id", 2**40)
+    given = frame(spark, "k string, n int", rows)
+    numbered, last = ordering.number_rows(given, ["k", "n"], "id", after=2**40)
     in_order = sorted(rows, key=lambda row: (row[0] or "", row[1]))
     assert_same_rows(numbered, [(*row, place) for place, row in enumerate(in_order, 2**40 + 1)])
     assert last == 2**40 + 500
@@ -61,7 +62,8 @@ def test_runs_are_joined_across_slices(spark, many_partitions, longest_run):
 
 def test_the_first_offer_wins_as_a_whole_row(spark):
     rows = [("new", 2, "later"), ("new", 1, None), ("held", 0, "offer")]
-    offers, stored = frame(spark, "k string, n int, v string", rows), frame(spark, "k string", [("held",)])
+    offers = frame(spark, "k string, n int, v string", rows)
+    stored = frame(spark, "k string", [("held",)])
     assert_same_rows(first_new(offers, stored, "k", "n"), [("new", 1, None)])
 
 
@@ -76,7 +78,8 @@ def test_not_in_follows_the_null_rules_of_sql(spark, excluded, left):
 @pytest.mark.parametrize(("people", "teams"), [("", "xyz"), ("a", "xy"), ("ab", "x"), ("aq", "")])
 def test_division(spark, people, teams):
     links = frame(spark, MEMBERS, map(tuple, ["xa", "xb", "xc", "ya", "zc"]))
-    assert_same_rows(divide(links, frame(spark, "person string", zip(people)), "team", "person"), zip(teams))
+    divisor = frame(spark, "person string", zip(people))
+    assert_same_rows(divide(links, divisor, "team", "person"), zip(teams))
 
 
 def test_tiles_give_each_pair_exactly_once(spark):
@@ -90,16 +93,29 @@ def test_tiles_give_each_pair_exactly_once(spark):
     assert_same_rows(pairs.pair_with_each(rows, partners, side=4), product(numbers, people))
 
 
+def test_rows_are_repeated_exactly(spark):
+    counts = [1, 2, 3, 4, 9, 10, 100]
+    rows = frame(spark, "n int, times bigint", zip(counts, counts))
+    expected = [(n,) for n in counts for _ in range(n)]
+    assert_same_rows(pairs.repeat_rows(rows, "times", side=3), expected)
+
+
 def chain(prefix: str, length: int) -> list[tuple]:
     """Teams of two that link so many people in a line."""
-    return [(f"{prefix}{n}", f"{prefix}{n + step:04d}") for n in range(length - 1) for step in (0, 1)]
+    teams = range(length - 1)
+    return [(f"{prefix}{n}", f"{prefix}{n + step:04d}") for n in teams for step in (0, 1)]
 
 
-def test_components_of_a_long_chain_and_a_large_group(spark):
+@pytest.mark.parametrize("edges_at_once", [50, 1_000_000])
+def test_components_of_a_long_chain_and_a_large_group(
+    spark, many_partitions, configure, edges_at_once
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     rows = chain("a", 2000) + [("crowd", f"b{n:04d}") for n in range(1500)] + [("lone", "c")] * 2
     expected = [(f"a{n:04d}", "a0000", 2000) for n in range(2000)]
     expected += [(f"b{n:04d}", "b0000", 1500) for n in range(1500)]
-    assert_same_rows(graph.linked_components(frame(spark, MEMBERS, rows), "team", "person"), expected)
+    found = graph.linked_components(frame(spark, MEMBERS, rows), "team", "person", edges_at_once)
+    assert_same_rows(found, expected)
 
 
 def test_distances_take_the_shorter_way_about_a_ring(spark):

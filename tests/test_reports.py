@@ -114,4 +114,4 @@ def test_the_strict_isbn_check_writes_all_or_nothing(spark, catalog, messy_dir,
     assert split_by_isbn_rule(catalog.editions, str(tmp_path / "passed"), strict=True).count() == 4
 
     validate_isbn10(spark, messy_dir, out_dir=str(tmp_path / "split"))
-    assert sorted(path.name for path in tmp_path.glob("split/valid=*")) == ["valid=false", "valid=true"]
+    assert {path.name for path in tmp_path.glob("split/valid=*")} == {"valid=false", "valid=true"}

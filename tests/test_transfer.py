@@ -74,7 +74,8 @@ def test_restore_takes_other_table_names_and_the_higher_counter(spark, tmp_path)
         table_names={"book": "works", "score": "ratings", "life": "bios"},
     )
     assert (restored.last_id(BIOS), restored.last_id(RATINGS)) == (17, 40)
-    assert_same_rows(spark.sql("SELECT title, string(avg_rating) FROM admin_view"), [("Ash", "3.13")])
+    shown = spark.sql("SELECT title, string(avg_rating) FROM admin_view")
+    assert_same_rows(shown, [("Ash", "3.13")])
 
 
 def test_restore_keeps_all_constraints_and_quarantines_the_original_lines(spark, lines, tmp_path):
@@ -103,7 +104,7 @@ def test_a_second_database_copy_doubles_nothing(spark, messy):
         "bios": [*messy["bios"], ("A0", 0, "long 𝒵\x00 " * 20_000, "Wikipedia  ")],
         "works": [*messy["works"], ("W0", "overlong " * 5000, "")],
     }
-    database = Database(Database.embedded(spark, "twice").url, connections=3)
+    database = Database(Database.embedded(spark).url, connections=3)
     for _ in range(2):
         database.write_catalog(catalog_of(spark, **tables))
     assert_same_catalog(database.read_catalog(spark), tables)
