@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,3 +34,8 @@ def plain(text: Column) -> Column:
 def key_text(columns: Iterable[str]) -> Column:
     """A key of one or more columns as one text, for reports that span several tables."""
     return F.concat_ws("|", *columns)
+
+
+def looked_up(text: Column, values: Mapping[str, object]) -> Column:
+    """The value that a small fixed table has for the text, or null."""
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[text]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.limits import misfit
+from shelfspark.functions.text import looked_up
 from shelfspark.operators.winners import first_by
 from shelfspark.schema import RATINGS, STARS, TABLES, WORKS, Field, Table
 
@@ -41,8 +42,8 @@ def _field_problems(rows: DataFrame, problem: Callable[[Column, Field], Column])
         return F.array([problem(text, field) for field, text in dumped_fields(table).items()])
 
     found = F.posexplode(for_complete_rows(problems)).alias("place", "problem")
-    columns = F.map_from_arrays(F.lit(list(TABLES)), F.lit([t.columns for t in TABLES.values()]))
-    column_name = columns[F.col("table_name")][F.col("place")].alias("column_name")
+    columns = looked_up(F.col("table_name"), {name: TABLES[name].columns for name in TABLES})
+    column_name = columns[F.col("place")].alias("column_name")
     return (
         rows.select(*POSITION, "table_name", found)
         .where(F.col("problem").isNotNull())

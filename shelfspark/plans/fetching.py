@@ -67,10 +67,13 @@ def backfill_bios(catalog: Catalog, responses: DataFrame) -> DataFrame:
 
 
 def isbn_claims(editions: DataFrame, responses: DataFrame) -> DataFrame:
-    """(isbn10, wid, fetch_seq) for each claim to an ISBN; a stored claim has no fetch_seq."""
-    fetched = isbn_candidates(read_documents(responses, "editions"))
-    fetched = fetched.select("isbn10", F.col("request_key").alias("wid"), "fetch_seq")
-    return union_all([fetched.where(F.col("isbn10").isNotNull()), editions.select("isbn10", "wid")])
+    """(isbn10, wid, fetch_seq) for each claim to a fetched ISBN; a stored claim has no fetch_seq.
+
+    An ISBN that no document lists has only its stored owner, and so cannot be contested.
+    """
+    listed = isbn_candidates(read_documents(responses, "editions")).where(F.isnotnull("isbn10"))
+    fetched = materialize(listed.select("isbn10", F.col("request_key").alias("wid"), "fetch_seq"))
+    return union_all([fetched, matching(editions.select("isbn10", "wid"), fetched, "isbn10")])
 
 
 def isbn_claim_conflicts(editions: DataFrame, responses: DataFrame) -> DataFrame:

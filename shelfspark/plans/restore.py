@@ -8,12 +8,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.catalog import Catalog
 from shelfspark.functions.limits import misfit, stored_value
 from shelfspark.operators.joins import flag_matching, skew_join, union_all
 from shelfspark.operators.winners import first_new
 from shelfspark.plans.dump_checks import POSITION, dumped_fields
 from shelfspark.schema import BIOS, RATINGS, TABLES, Table
 from shelfspark.session import run_together
+from shelfspark.sources.dump import TableNames, data_lines, with_fields
 from shelfspark.sources.scratch import materialize
 
 
@@ -25,17 +27,17 @@ class JudgedDump:
     ``orphan``: a parent was not restored. Otherwise ``restored``.
     """
 
-    def __init__(self, rows: DataFrame):
-        self._rows = materialize(rows, partition_by="table_name")
+    def __init__(self, lines: DataFrame, table_names: TableNames | None = None):
+        self._lines = materialize(data_lines(lines, table_names), partition_by="table_name")
         self._judged: dict[Table, DataFrame] = {}
         while waiting := [table for table in TABLES.values() if table not in self._judged]:
             ready = [table for table in waiting if self._judged.keys() >= set(table.parents)]
-            self._judged.update(zip(ready, run_together(rows.sparkSession, self._judge, ready)))
+            self._judged.update(zip(ready, run_together(lines.sparkSession, self._judge, ready)))
 
     def _judge(self, table: Table) -> DataFrame:
         """The table's typed rows; ``defect`` is null for those to restore."""
         values = [stored_value(text, f).alias(f.name) for f, text in dumped_fields(table).items()]
-        typed = self._rows.where(F.col("table_name") == table.name).select(
+        typed = with_fields(self._lines.where(F.col("table_name") == table.name)).select(
             *POSITION, "table_name", "line", _row_defect(table).alias("defect"), *values
         )
         position = F.struct(POSITION)
@@ -50,14 +52,17 @@ class JudgedDump:
             rows = skew_join(rows, repeated, key, "left")
             rows = _fail(rows, position > F.col("first"), "duplicate").drop("first", "copies")
         for parent in table.parents:
-            rows = flag_matching(rows, self.restored(parent), parent.key, "has_parent")
+            rows = flag_matching(rows, self._restored(parent), parent.key, "has_parent")
             rows = _fail(rows, ~F.col("has_parent"), "orphan").drop("has_parent")
         return materialize(rows.withColumn("line", F.when(F.isnotnull("defect"), F.col("line"))))
 
-    def restored(self, table: Table) -> DataFrame:
-        """The typed rows of one table that passed every check."""
+    def _restored(self, table: Table) -> DataFrame:
         return self._judged[table].where(F.col("defect").isNull()).select(table.columns)
 
+    def restored(self) -> Catalog:
+        """The typed rows that passed every check."""
+        return Catalog(self._lines.sparkSession, lambda name: self._restored(TABLES[name]))
+
     def _all_rows(self) -> DataFrame:
         outcome = F.coalesce("defect", F.lit("restored")).alias("outcome")
         parts = self._judged.values()

@@ -18,7 +18,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hashing instead of sorting where every partition turns out to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load generates more classes than the default cache holds, and each batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -52,3 +56,8 @@ def run_together(
             for item in items
         ]
     return [future.result() for future in futures]
+
+
+def run_all(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``run_together`` for actions that differ."""
+    return run_together(spark, lambda action: action(), actions)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfspark.catalog import Catalog
 from shelfspark.functions import dump_text
 from shelfspark.functions.evaluation import computed_once
+from shelfspark.functions.text import looked_up
 from shelfspark.operators.joins import union_all
 from shelfspark.operators.ordering import TICK_SLICE_BITS, with_nearest
 from shelfspark.schema import SERIAL_TABLES, TABLES, Table
@@ -58,21 +59,25 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def dump_rows(lines: DataFrame, table_names: TableNames | None = None) -> DataFrame:
-    """(file_name, line_no, table_name, line, fields) for each data line of a catalogue table.
+def data_lines(lines: DataFrame, table_names: TableNames | None = None) -> DataFrame:
+    """(file_name, line_no, table_name, line) for each line in a block of a catalogue table.
 
     ``table_names`` maps a dump's names to the catalogue's, where they differ.
     """
     names = _names_in_dump(table_names)
-    table_name = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[F.col("block")]
     in_blocks = _with_block(lines).where(F.col("block").isin(*names))
-    return in_blocks.select(
-        "file_name",
-        "line_no",
-        table_name.alias("table_name"),
-        "line",
-        computed_once(dump_text.decode_row(F.col("line"))).alias("fields"),
-    )
+    table_name = looked_up(F.col("block"), names).alias("table_name")
+    return in_blocks.select("file_name", "line_no", table_name, "line")
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add to data lines their decoded ``fields``."""
+    return lines.withColumn("fields", computed_once(dump_text.decode_row(F.col("line"))))
+
+
+def dump_rows(lines: DataFrame, table_names: TableNames | None = None) -> DataFrame:
+    """(file_name, line_no, table_name, fields) for each data line; nothing is typed or checked."""
+    return with_fields(data_lines(lines, table_names)).drop("line")
 
 
 def _names_in_dump(table_names: TableNames | None) -> dict[str, str]:
@@ -104,20 +109,13 @@ def _with_block(lines: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(blocks), (F.col("file_name") == F.col("block_file")) & inside)
 
 
-def dumped_counters(lines: DataFrame, table_names: TableNames | None = None) -> dict[str, int]:
-    """The highest id counter that the dump records for each table with a serial column."""
-    tables = {
-        f"{dumped}_{TABLES[name].serial}": name
-        for dumped, name in _names_in_dump(table_names).items()
-        if TABLES[name].serial
-    }
+def dumped_counter(lines: DataFrame, table: Table, table_names: TableNames | None = None) -> int:
+    """The highest id counter that the dump records for a table's serial column, or 0."""
+    names = _names_in_dump(table_names)
+    own = [f"{dumped}_{table.serial}" for dumped in names if names[dumped] == table.name]
     counter, value = dump_text.counter_of(F.col("line"))
-    table_name = F.map_from_arrays(F.lit(list(tables)), F.lit(list(tables.values())))[counter]
-    highest = [
-        F.coalesce(F.max(F.when(table_name == table.name, value)), F.lit(0)).alias(table.name)
-        for table in SERIAL_TABLES
-    ]
-    return lines.where(F.col("line").startswith("SELECT ")).agg(*highest).first().asDict()
+    statements = lines.where(F.col("line").startswith("SELECT ") & counter.isin(own))
+    return statements.agg(F.max(value)).first()[0] or 0
 
 
 def write_dump(catalog: Catalog, folder: str) -> None:

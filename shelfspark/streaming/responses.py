@@ -61,7 +61,9 @@ def fetch_health(store: Store, responses: DataFrame) -> StreamJob:
     )
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        counted = transaction.base.get(COUNTED_RESPONSES, like=batch)
+        # Responses land roughly in order, so this bound lets the scan skip most older files.
+        recent = F.col("fetch_seq") >= batch.agg(F.min("fetch_seq")).first()[0]
+        counted = transaction.base.get(COUNTED_RESPONSES, like=batch).where(recent)
         transaction.append(COUNTED_RESPONSES, first_new(batch, counted, "fetch_seq"))
         fresh = transaction.preview().written(COUNTED_RESPONSES)
         counts = fresh.groupBy(hour).agg(

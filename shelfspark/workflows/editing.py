@@ -1,4 +1,8 @@
-"""Changing a store from the edit log or from rating polls. Each job is one commit."""
+"""Changing a store from the edit log or from rating polls. Each job is one commit.
+
+The ids of the edits that a job has dealt with commit with its rows, in ``HANDLED``. Running a job
+again with the same or a longer log therefore applies no edit twice.
+"""
 
 from __future__ import annotations
 
@@ -7,69 +11,75 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.operators.joins import skew_join
 from shelfspark.operators.ordering import number_rows
 from shelfspark.plans import edits as edit_plans
 from shelfspark.plans.cascade import Cascade, delete_requests
 from shelfspark.plans.ratings import refreshed_ratings
 from shelfspark.plans.replay import replay
 from shelfspark.schema import RATINGS, TABLES
-from shelfspark.session import run_together
+from shelfspark.session import run_all, run_together
 from shelfspark.sources.scratch import materialize, temporary_tables
 from shelfspark.sources.store import Snapshot, Store, Transaction
 
+HANDLED = "handled_edits"
 REFUSED = "refused_edits"
 OUTCOMES = "edit_outcomes"
 RATING_CHANGES = "rating_changes"
 
 
+def _unhandled(transaction: Transaction, edits: DataFrame) -> DataFrame:
+    return skew_join(edits, transaction.base.get(HANDLED, like=edits), "edit_id", "left_anti")
+
+
 def _commit_edits(
     transaction: Transaction, parsed: DataFrame, change: Callable[[DataFrame], None]
 ) -> Snapshot:
     """Validate all edits first, then quarantine the refused and let ``change`` use the rest."""
-
-    def quarantine(edits: DataFrame) -> None:
-        refused = edit_plans.refused(edits)
-        known = transaction.base.get(REFUSED, like=refused)
-        transaction.append(REFUSED, refused.join(known, "edit_id", "left_anti"))
-
     with temporary_tables(transaction.spark):
         validated = materialize(parsed)
-        run_together(transaction.spark, lambda step: step(validated), [quarantine, change])
+        run_all(
+            transaction.spark,
+            lambda: change(validated),
+            lambda: transaction.append(REFUSED, edit_plans.refused(validated)),
+            lambda: transaction.append(HANDLED, validated.select("edit_id")),
+        )
     return transaction.commit()
 
 
 def insert_works(store: Store, edits: DataFrame) -> Snapshot:
     """Apply the inserts on works, ignoring those whose wid is taken."""
     transaction = store.begin()
+    parsed = edit_plans.work_inserts(_unhandled(transaction, edits))
 
-    def change(parsed: DataFrame) -> None:
-        transaction.append("works", edit_plans.inserted_works(parsed, transaction.base.works))
+    def change(validated: DataFrame) -> None:
+        transaction.append("works", edit_plans.inserted_works(validated, transaction.base.works))
 
-    return _commit_edits(transaction, edit_plans.work_inserts(edits), change)
+    return _commit_edits(transaction, parsed, change)
 
 
 def upsert_editions(store: Store, edits: DataFrame) -> Snapshot:
     """Apply the inserts and updates on editions in order, under the ISBN and parent rules."""
     transaction = store.begin()
-    stored = transaction.base
+    parsed = edit_plans.edition_upserts(_unhandled(transaction, edits), transaction.base.works)
 
-    def change(parsed: DataFrame) -> None:
-        edited = materialize(edit_plans.edited_editions(parsed, stored.editions))
+    def change(validated: DataFrame) -> None:
+        edited = materialize(edit_plans.edited_editions(validated, transaction.base.editions))
         transaction.upsert("editions", edited, ["isbn10"])
 
-    return _commit_edits(transaction, edit_plans.edition_upserts(edits, stored.works), change)
+    return _commit_edits(transaction, parsed, change)
 
 
 def append_ratings(store: Store, edits: DataFrame) -> Snapshot:
     """Apply the inserts on ratings, with defaults for omitted columns and new ids."""
     transaction = store.begin()
-    stored = transaction.base
+    parsed = edit_plans.rating_inserts(_unhandled(transaction, edits), transaction.base.works)
 
-    def change(parsed: DataFrame) -> None:
-        added = edit_plans.inserted_ratings(parsed, stored.last_id(RATINGS))
+    def change(validated: DataFrame) -> None:
+        added = edit_plans.inserted_ratings(validated, transaction.base.last_id(RATINGS))
         transaction.append_numbered(RATINGS, added)
 
-    return _commit_edits(transaction, edit_plans.rating_inserts(edits, stored.works), change)
+    return _commit_edits(transaction, parsed, change)
 
 
 def write_cascade(transaction: Transaction, requests: DataFrame) -> Cascade:
@@ -86,23 +96,21 @@ def write_cascade(transaction: Transaction, requests: DataFrame) -> Cascade:
 def cascade_delete(store: Store, edits: DataFrame) -> DataFrame:
     """Apply the deletes with their cascades, and list the rows that were removed."""
     transaction = store.begin()
-    cascade = write_cascade(transaction, delete_requests(edits))
+    deletes = _unhandled(transaction, edits.where(edit_plans.is_edit("delete")))
+    transaction.append(HANDLED, deletes.select("edit_id").distinct())
+    cascade = write_cascade(transaction, delete_requests(deletes))
     transaction.commit()
     return cascade.removed_rows()
 
 
 def replay_edits(store: Store, edits: DataFrame) -> Snapshot:
-    """Apply every edit that the store has not seen, in order and across tables.
-
-    Outcomes are committed with the rows, so running again with the same or a longer log applies no
-    edit twice.
-    """
+    """Apply all edits in order and across tables. ``OUTCOMES`` has the fate of each."""
     transaction = store.begin()
-    seen = transaction.base.get(OUTCOMES, like=edits)
     with temporary_tables(store.spark):
-        effect = replay(transaction.base, edits.join(seen, "edit_id", "left_anti"))
+        effect = replay(transaction.base, _unhandled(transaction, edits))
         added = {
             **effect.added,
+            HANDLED: effect.outcomes.select("edit_id"),
             OUTCOMES: effect.outcomes.select("edit_id", "outcome"),
             REFUSED: edit_plans.refused(effect.outcomes),
         }
@@ -113,7 +121,7 @@ def replay_edits(store: Store, edits: DataFrame) -> Snapshot:
             if name in added:
                 transaction.append(name, added[name])
 
-        run_together(store.spark, change, [*TABLES, OUTCOMES, REFUSED])
+        run_together(store.spark, change, {*effect.removed, *added})
     transaction.set_last_id(RATINGS, effect.last_rid)
     return transaction.commit()
 

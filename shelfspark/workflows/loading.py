@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from shelfspark.plans.documents import FEEDS, Documents
 from shelfspark.plans.ingest import RatingMode
 from shelfspark.plans.integrity import require_valid_isbns
 from shelfspark.schema import TABLES, Table
-from shelfspark.session import run_together
+from shelfspark.session import run_all, run_together
 from shelfspark.sources.scratch import materialize, temporary_tables
 from shelfspark.sources.store import Snapshot, Store, Transaction
 
@@ -24,86 +25,78 @@ ALL_OUTPUTS = (*TABLES, REPORT, REJECTS)
 _FEEDS_WITHOUT_BIOS = ("works", "authors", "ratings", "editions")
 
 
+@dataclass(frozen=True)
 class _LoadWriter:
     """Writes what some judged works add. Tables that share an input are written from one copy."""
 
-    def __init__(
-        self,
-        transaction: Transaction,
-        verdicts: DataFrame,
-        documents: Documents,
-        outputs: Collection[str],
-        rating_mode: RatingMode,
-    ):
-        self.transaction = transaction
-        self.stored = transaction.base
-        self.verdicts = verdicts
-        self.accepted = ingest.accepted_works(verdicts)
-        self.documents = documents
-        self.outputs = set(outputs)
-        self.rating_mode = rating_mode
+    transaction: Transaction
+    verdicts: DataFrame
+    documents: Documents
+    outputs: Collection[str]
+    rating_mode: RatingMode
+
+    @property
+    def stored(self) -> Snapshot:
+        return self.transaction.base
+
+    @property
+    def accepted(self) -> DataFrame:
+        return ingest.accepted_works(self.verdicts)
 
     def write(self) -> None:
-        families = {
-            self._from_verdicts: {"works", REPORT, REJECTS},
-            self._from_credits: {"authors", "work_authors", "bios"},
-            self._from_summaries: {"ratings"},
-            self._from_isbns: {"editions", "digital_editions", "physical_editions"},
-        }
-        wanted = [family for family, names in families.items() if names & self.outputs]
-        run_together(self.stored.spark, lambda family: family(), wanted)
-
-    def _append(self, **builders) -> None:
+        run_all(self.stored.spark, self._works, self._authors, self._ratings, self._editions)
+
+    def _wanted(self, *names: str) -> list[str]:
+        return [name for name in names if name in self.outputs]
+
+    def _append(self, **plans: Callable[[], DataFrame]) -> None:
         def append(name: str) -> None:
-            self.transaction.append(name, builders[name]())
+            self.transaction.append(name, plans[name]())
 
-        run_together(self.stored.spark, append, builders.keys() & self.outputs)
+        run_together(self.stored.spark, append, self._wanted(*plans))
 
-    def _from_verdicts(self) -> None:
+    def _works(self) -> None:
         self._append(
             works=lambda: ingest.new_works(self.accepted, self.stored.works),
             load_report=lambda: ingest.load_report(self.verdicts),
             load_rejects=lambda: ingest.rejects(self.verdicts, self.documents),
         )
 
-    def _from_credits(self) -> None:
-        credits = materialize(ingest.author_credits(self.accepted, self.documents))
-
-        def bios() -> DataFrame:
-            texts = ingest.bio_offers(credits, self.documents)
-            last_bid = self.stored.last_id(schema.BIOS)
-            rows, last_bid = ingest.new_bios(credits, texts, self.stored.bios, last_bid)
-            self.transaction.set_last_id(schema.BIOS, last_bid)
-            return rows
-
-        self._append(
-            authors=lambda: ingest.new_authors(credits, self.stored.authors),
-            work_authors=lambda: ingest.new_links(credits, self.stored.work_authors),
-            bios=bios,
-        )
-
-    def _from_summaries(self) -> None:
-        last_rid = self.stored.last_id(schema.RATINGS)
-        ratings = ingest.new_ratings(
-            self.accepted, self.documents, self.stored.ratings, last_rid, self.rating_mode
-        )
-        self.transaction.append_numbered(schema.RATINGS, ratings)
-
-    def _from_isbns(self) -> None:
-        offers = materialize(ingest.isbn_offers(self.accepted, self.documents))
-
-        def editions() -> DataFrame:
+    def _authors(self) -> None:
+        if self._wanted("authors", "work_authors", "bios"):
+            credits = materialize(ingest.author_credits(self.accepted, self.documents))
+            self._append(
+                authors=lambda: ingest.new_authors(credits, self.stored.authors),
+                work_authors=lambda: ingest.new_links(credits, self.stored.work_authors),
+                bios=lambda: self._numbered_bios(credits),
+            )
+
+    def _numbered_bios(self, credits: DataFrame) -> DataFrame:
+        texts = materialize(ingest.bio_offers(credits, self.documents))
+        bios = ingest.new_bios(credits, texts, self.stored.bios, self.stored.last_id(schema.BIOS))
+        self.transaction.set_last_id(schema.BIOS, bios.last)
+        return bios.rows
+
+    def _ratings(self) -> None:
+        if self._wanted("ratings"):
+            last_rid = self.stored.last_id(schema.RATINGS)
+            ratings = ingest.new_ratings(
+                self.accepted, self.documents, self.stored.ratings, last_rid, self.rating_mode
+            )
+            self.transaction.append_numbered(schema.RATINGS, ratings)
+
+    def _editions(self) -> None:
+        if self._wanted("editions", "digital_editions", "physical_editions"):
+            offers = materialize(ingest.isbn_offers(self.accepted, self.documents))
             require_valid_isbns(offers)
-            return ingest.new_editions(offers, self.stored.editions)
-
-        def formats(kind: str, table: Table) -> DataFrame:
-            return ingest.new_formats(offers, kind, self.stored[table.name]).toDF(*table.columns)
-
-        self._append(
-            editions=editions,
-            digital_editions=lambda: formats("digital", schema.DIGITAL),
-            physical_editions=lambda: formats("physical", schema.PHYSICAL),
-        )
+            self._append(
+                editions=lambda: ingest.new_editions(offers, self.stored.editions),
+                digital_editions=lambda: self._formats(offers, "digital", schema.DIGITAL),
+                physical_editions=lambda: self._formats(offers, "physical", schema.PHYSICAL),
+            )
+
+    def _formats(self, offers: DataFrame, kind: str, table: Table) -> DataFrame:
+        return ingest.new_formats(offers, kind, self.stored[table.name]).toDF(*table.columns)
 
 
 def write_load(

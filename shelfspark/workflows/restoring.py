@@ -8,9 +8,9 @@ from shelfspark.catalog import Catalog
 from shelfspark.operators.ordering import number_rows
 from shelfspark.plans.restore import JudgedDump, rows_to_merge
 from shelfspark.plans.views import define_views
-from shelfspark.schema import SERIAL_TABLES, TABLES
+from shelfspark.schema import TABLES
 from shelfspark.session import run_together
-from shelfspark.sources.dump import TableNames, dump_rows, dumped_counters
+from shelfspark.sources.dump import TableNames, dumped_counter
 from shelfspark.sources.scratch import temporary_tables
 from shelfspark.sources.store import Snapshot, Store
 
@@ -19,20 +19,27 @@ QUARANTINE = "dump_quarantine"
 
 
 def restore_dump(store: Store, lines: DataFrame, table_names: TableNames | None = None) -> Snapshot:
-    """Make the dump's valid rows the whole catalogue, and define the views on it.
+    """Fill a new store with the dump's valid rows, and define the views on it.
 
     Ids continue after both the dumped counters and the restored rows. ``OUTCOMES`` has the fate of
     every dump row, and ``QUARANTINE`` the lines that failed.
     """
     transaction = store.begin()
+    if transaction.base.version > 0:
+        raise FileExistsError(f"{store.root} holds a catalogue already; merge the dump instead.")
+
     with temporary_tables(store.spark):
-        dump = JudgedDump(dump_rows(lines, table_names))
-        restored = Catalog(store.spark, lambda name: dump.restored(TABLES[name]))
-        tables = {**restored.tables(), OUTCOMES: dump.outcomes(), QUARANTINE: dump.quarantine()}
-        run_together(store.spark, lambda name: transaction.replace(name, tables[name]), tables)
-        counters = dumped_counters(lines, table_names)
-        for table in SERIAL_TABLES:
-            transaction.set_last_id(table, max(counters[table.name], restored.last_id(table)))
+        dump = JudgedDump(lines, table_names)
+        restored = dump.restored()
+        outputs = {**restored.tables(), OUTCOMES: dump.outcomes(), QUARANTINE: dump.quarantine()}
+
+        def write(name: str) -> None:
+            transaction.append(name, outputs[name])
+            if (table := TABLES.get(name)) and table.serial:
+                counter = dumped_counter(lines, table, table_names)
+                transaction.set_last_id(table, max(counter, restored.last_id(table)))
+
+        run_together(store.spark, write, outputs)
     snapshot = transaction.commit()
     define_views(snapshot)
     return snapshot
@@ -47,8 +54,8 @@ def merge_dump(
     """
     transaction = store.begin()
     stored = transaction.base
-    dump = JudgedDump(dump_rows(lines, table_names))
-    offered = Catalog(store.spark, lambda name: dump.restored(TABLES[name]))
+    dump = JudgedDump(lines, table_names)
+    offered = dump.restored()
 
     def merge(name: str) -> None:
         table = TABLES[name]

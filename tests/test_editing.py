@@ -108,10 +108,18 @@ def test_refused_edits_are_quarantined_once_with_their_reason(spark, messy_store
     assert_same_rows(refused.select("edit_id", "reason"), enumerate([why for _, why in reasons], 1))
 
 
-def test_inserting_works_again_changes_nothing(messy_store, edits):
-    first = editing.insert_works(messy_store, edits)
-    assert not first.written("works").isEmpty()
-    assert_same_rows(editing.insert_works(messy_store, edits).works, first.works)
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (editing.insert_works, "works"),
+        (editing.upsert_editions, "editions"),
+        (editing.append_ratings, "ratings"),
+    ],
+)
+def test_running_an_edit_job_again_changes_nothing(messy_store, edits, job, name):
+    first = job(messy_store, edits)
+    assert not first.written(name).isEmpty()
+    assert_same_rows(job(messy_store, edits)[name], first[name])
 
 
 def test_refresh_leaves_one_rating_per_work_with_its_own_id(spark, messy_dir, messy_store):

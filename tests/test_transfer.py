@@ -88,6 +88,11 @@ def test_restore_keeps_all_constraints_and_quarantines_the_original_lines(spark,
     assert_same_rows(restored[restoring.QUARANTINE], failed)
 
 
+def test_restore_refuses_a_store_that_holds_a_catalogue(messy_store, lines):
+    with pytest.raises(FileExistsError):
+        restoring.restore_dump(messy_store, lines)
+
+
 def test_merge_issues_new_ids_changes_no_stored_row_and_is_idempotent(messy_store, lines):
     before = messy_store.latest()
     merged, _ = restoring.merge_dump(messy_store, lines)
