@@ -1,8 +1,8 @@
 """Deciding which author records are the same person.
 
 Two records match if their names are alike *and* they have something in common: a work with the same
-title, or the same biography of their own. A name alone never suffices, since namesakes are common.
-Nor does an encyclopedia biography, since it is looked up by name and so is shared by namesakes.
+title, or nearly the same biography of their own. A name alone never suffices, since namesakes are
+common. Nor does an encyclopedia biography: it is looked up by name, so namesakes share it.
 
 Records are never compared in pairs. Each gets a few keys made of a form of its name and one piece
 of evidence, and records that share a key are joined, directly or through others.
@@ -11,16 +11,18 @@ of evidence, and records that share a key are joined, directly or through others
 from __future__ import annotations
 
 import unicodedata
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.catalog import Catalog
-from shelfspark.functions.text import plain, strip
+from shelfspark.functions.evaluation import computed_once
+from shelfspark.functions.text import plain
 from shelfspark.operators.graph import linked_components
 from shelfspark.operators.joins import matching, skew_join, union_all
 from shelfspark.schema import ENCYCLOPEDIA_SOURCE
-from shelfspark.sources.scratch import materialize
+from shelfspark.scratch import materialize
 
 # Each accented Latin letter with the letter under the accent.
 _BASE_LETTERS = {
@@ -30,6 +32,8 @@ _BASE_LETTERS = {
 }
 # One letter tells shorter words apart, as in Jon and Jan, so only longer ones may hold a typo.
 _MIN_TYPO_LENGTH = 6
+# Texts that share 80% of their word pairs agree in a band 96% of the time; at 20%, once in 400.
+_BANDS, _HASHES_PER_BAND = 8, 5
 
 
 def match_author_records(catalog: Catalog) -> DataFrame:
@@ -62,12 +66,15 @@ def match_author_records(catalog: Catalog) -> DataFrame:
     )
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
 def _name_words(name: Column) -> Column:
     """The name's words without case, accents or punctuation; ``Vale, Ada`` reads ``Ada Vale``."""
     natural = F.regexp_replace(F.lower(name), r"\A([^,]+),([^,]+)\z", "$2 $1")
     unaccented = F.translate(natural, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    letters = F.regexp_replace(unaccented, r"[\u0300-\u036f'’]", "")
-    return F.regexp_extract_all(letters, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return _words(F.regexp_replace(unaccented, r"[\u0300-\u036f'’]", ""))
 
 
 def _shared_name_forms(authors: DataFrame) -> DataFrame:
@@ -104,5 +111,22 @@ def _evidence(catalog: Catalog, candidates: DataFrame) -> DataFrame:
     credits = skew_join(matching(catalog.work_authors, candidates, "aid"), catalog.works, "wid")
     titles = credits.select("aid", F.lit("work").alias("kind"), plain(F.col("title")).alias("clue"))
     own = matching(catalog.bios, candidates, "aid").where(F.col("source") != ENCYCLOPEDIA_SOURCE)
-    texts = own.select("aid", F.lit("biography"), plain(strip(F.col("b_text"))))
-    return titles.union(texts).where(F.col("clue") != "")
+    worded = own.withColumn("words", _words(F.lower("b_text"))).where(F.size("words") > 1)
+    paired = worded.withColumn("pairs", computed_once(_word_pairs(F.col("words"))))
+    texts = paired.select("aid", F.lit("biography"), F.explode(_minhash_bands(F.col("pairs"))))
+    return titles.where(F.col("clue") != "").union(texts)
+
+
+def _word_pairs(words: Column) -> Column:
+    count = F.size(words) - 1
+    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.hash(a, b))
+
+
+def _minhash_bands(items: Column) -> Column:
+    """Short texts of which two similar sets probably share one, and two others almost never."""
+
+    def lowest(seed: int) -> Column:
+        return F.array_min(F.transform(items, lambda item: F.xxhash64(F.lit(seed), item)))
+
+    seeds = batched(range(_BANDS * _HASHES_PER_BAND), _HASHES_PER_BAND)
+    return F.array([F.xxhash64(*map(lowest, band)).cast("string") for band in seeds])

@@ -2,7 +2,8 @@
 
 Short texts share too few words for k-means to work on the words themselves. So each author is first
 placed along the few directions in which word use varies most (latent semantic analysis), and those
-places are clustered. Only the model, whose size is fixed by the vocabulary, leaves the executors.
+places are clustered. Words are hashed to a fixed number of *terms*, which bounds the size of the
+model without leaving any word out, and only the model leaves the executors.
 """
 
 from __future__ import annotations
@@ -15,44 +16,50 @@ import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.catalog import Catalog
+from shelfspark.functions.evaluation import computed_once
 from shelfspark.operators.winners import top_per_group
 from shelfspark.plans.integrity import bios_with_author
 from shelfspark.schema import ENCYCLOPEDIA_SOURCE
-from shelfspark.session import run_together
-from shelfspark.sources.scratch import materialize
+from shelfspark.scratch import materialize
 
-# The model's vocabulary is this many of the most widespread words that can tell authors apart.
-_VOCABULARY_SIZE = 20_000
-# A word that more than this share of the authors have says nothing about a theme.
-_MAX_WORD_SHARE = 0.5
+_TERMS = 2**17
+# A term that more than this share of the texts have says nothing about a theme.
+_MAX_TERM_SHARE = 0.5
+# Directions beyond one per theme, so that a weak theme is not crowded out by noise.
+_SPARE_DIRECTIONS = 4
 _POWER_STEPS = 5
-_KMEANS_STARTS = 4
+_CLUSTERS_PER_THEME = 4
 _WORDS_PER_THEME = 6
 
 
 def cluster_author_bios(catalog: Catalog, themes: int) -> DataFrame:
     """Group the authors who have a biography into at most ``themes`` themes.
 
-    Returns (aid, name, theme, theme_words, verified). Themes are numbered from 1, largest first,
+    Returns (aid, name, theme, theme_words, verified). Themes are numbered from 1, broadest first,
     and ``theme_words`` are the words that set one apart. Both are null for an author whose texts
     have no telling word. ``verified`` is false where the only text is an encyclopedia page that
     does not name the author; such a page is ignored if there is anything better.
     """
-    authors = materialize(_author_words(catalog))
-    vocabulary = materialize(_vocabulary(authors))
-    if vocabulary.isEmpty():
+    if themes < 2:
+        raise ValueError(f"There must be at least two themes, not {themes}.")
+    terms = F.array_distinct(F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(_TERMS))))
+    authors = materialize(_author_words(catalog).withColumn("terms", terms))
+    # A text that many authors share, such as a disambiguation page, is learned from only once.
+    texts = materialize(authors.select("terms").distinct())
+    shares = _term_shares(texts)
+    if len(shares) == 0:
         no_theme = {"theme": "int", "theme_words": "array<string>"}
         themed = authors.withColumns({name: F.lit(None).cast(to) for name, to in no_theme.items()})
     else:
-        space = _learn_space(authors, vocabulary, themes)
-        members = materialize(_cluster(materialize(space.placed(authors)), themes))
-        themed = authors.join(members.select("aid", "theme"), "aid", "left")
+        space = _learn_space(texts, shares, themes + _SPARE_DIRECTIONS)
+        assigned = _assign_themes(space.features(texts), space.features(authors), themes)
+        themed = materialize(authors.join(assigned, "aid", "left"))
         # One row per theme.
-        themed = themed.join(F.broadcast(_theme_words(members, vocabulary)), "theme", "left")
+        themed = themed.join(F.broadcast(_theme_words(themed)), "theme", "left")
     return themed.select("aid", "name", "theme", "theme_words", "verified")
 
 
@@ -71,91 +78,91 @@ def _author_words(catalog: Catalog) -> DataFrame:
     )
 
 
-def _vocabulary(authors: DataFrame) -> DataFrame:
-    """(word, share): the model's words, with the share of the authors who have each."""
-    return (
-        authors.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .withColumn("share", F.col("count") / authors.count())
-        .where((F.col("count") > 1) & (F.col("share") <= _MAX_WORD_SHARE))
-        .orderBy(F.desc("share"), "word")
-        .limit(_VOCABULARY_SIZE)
-        .drop("count")
-    )
+def _term_shares(texts: DataFrame) -> pa.Table:
+    """(term, share) for the terms that can tell texts apart; at most ``_TERMS`` rows."""
+    counts = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
+    shares = counts.where(F.col("count") > 1).withColumn("share", F.col("count") / texts.count())
+    return shares.where(F.col("share") <= _MAX_TERM_SHARE).toArrow().sort_by("term")
 
 
 @dataclass(frozen=True)
 class _Space:
-    """A few directions in the space of words weighted by inverse document frequency."""
+    """A few directions in the space of terms weighted by inverse document frequency."""
 
-    words: pa.Array
+    terms: pa.Array
     weights: np.ndarray
     directions: np.ndarray
 
-    def placed(self, authors: DataFrame) -> DataFrame:
-        """(aid, words, place) for the authors who have a known word."""
-        return authors.select("aid", "words", self._place().alias("place")).dropna()
-
-    def _place(self) -> Column:
-        vocabulary, weights, directions = self.words, self.weights, self.directions
+    def placed(self, texts: DataFrame) -> DataFrame:
+        """The texts that have a known term, with their ``place`` along the directions."""
+        known, weights, directions = self.terms, self.weights, self.directions
 
         @F.arrow_udf("array<double>")
-        def place(word_lists: pa.Array) -> pa.Array:
-            found = pc.index_in(pc.list_flatten(word_lists), vocabulary)
-            owners = pc.list_parent_indices(word_lists).filter(found.is_valid()).to_numpy()
+        def place(term_lists: pa.Array) -> pa.Array:
+            found = pc.index_in(pc.list_flatten(term_lists), known)
+            owners = pc.list_parent_indices(term_lists).filter(found.is_valid()).to_numpy()
             ids = found.drop_null().to_numpy()
-            lengths = np.sqrt(np.bincount(owners, weights[ids] ** 2, len(word_lists)))
+            lengths = np.sqrt(np.bincount(owners, weights[ids] ** 2, len(term_lists)))
             scaled = weights[ids] / lengths[owners]
             sums = [np.bincount(owners, scaled * axis[ids], len(lengths)) for axis in directions.T]
             offsets = np.arange(len(lengths) + 1) * len(sums)
             values = np.column_stack(sums).ravel().astype(float)
             return pa.ListArray.from_arrays(offsets, values, mask=pa.array(lengths == 0))
 
-        # Keeps Spark from running the function a second time for the filter on its result.
-        return place.asNondeterministic()("words")
+        return texts.withColumn("place", computed_once(place("terms"))).dropna(subset="place")
 
+    def features(self, texts: DataFrame) -> DataFrame:
+        """The texts whose place has a direction, with that place as the vector ``features``."""
+        placed = self.placed(texts).where(F.exists("place", lambda coordinate: coordinate != 0))
+        return placed.withColumn("features", array_to_vector(F.col("place")))
 
-def _learn_space(authors: DataFrame, vocabulary: DataFrame, dimensions: int) -> _Space:
-    """The leading singular vectors of the author-by-word matrix, by subspace iteration."""
-    known = vocabulary.toArrow().sort_by("word")
-    start = np.random.default_rng(0).normal(size=(len(known), min(dimensions, len(known))))
-    space = _Space(known["word"].combine_chunks(), -np.log(known["share"].to_numpy()), start)
+
+def _learn_space(texts: DataFrame, shares: pa.Table, dimensions: int) -> _Space:
+    """The leading singular vectors of the text-by-term matrix, by subspace iteration."""
+    start = np.random.default_rng(0).normal(size=(len(shares), min(dimensions, len(shares))))
+    space = _Space(shares["term"].combine_chunks(), -np.log(shares["share"].to_numpy()), start)
     sums = [F.sum(F.col("place")[axis]) for axis in range(start.shape[1])]
     for _ in range(_POWER_STEPS):
-        uses = space.placed(authors).select(F.explode("words").alias("word"), "place")
-        pulls = uses.join(F.broadcast(vocabulary), "word", "left_semi").groupBy("word").agg(*sums)
-        pulled = np.column_stack(pulls.toArrow().sort_by("word").columns[1:])
+        uses = space.placed(texts).select(F.explode("terms").alias("term"), "place")
+        pulls = uses.groupBy("term").agg(*sums).toArrow()
+        pulled = np.column_stack(pulls.take(pc.index_in(space.terms, pulls["term"])).columns[1:])
         space = replace(space, directions=np.linalg.qr(pulled * space.weights[:, None])[0])
     return space
 
 
-def _cluster(placed: DataFrame, themes: int) -> DataFrame:
-    """(aid, words, theme) from the best of several k-means runs, since one can get stuck."""
-    has_direction = F.exists("place", lambda coordinate: coordinate != 0)
-    placed = placed.where(has_direction).withColumn("features", array_to_vector(F.col("place")))
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=themes, distanceMeasure="cosine", seed=seed).fit(placed)
-
-    models = run_together(placed.sparkSession, fit, range(_KMEANS_STARTS))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    numbers = np.argsort(np.argsort(-np.array(best.summary.clusterSizes), kind="stable")) + 1
-    theme = F.lit(numbers.tolist())[F.col("prediction")]
-    return best.transform(placed).select("aid", "words", theme.alias("theme"))
-
-
-def _theme_words(members: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(theme, theme_words): the words whose share in a theme most exceeds their overall share."""
-    sizes = members.groupBy("theme").agg(F.count("*").alias("size"))
-    uses = (
-        members.select("theme", F.explode("words").alias("word"))
-        .join(F.broadcast(vocabulary), "word")
-        .groupBy("theme", "word", "share")
-        .count()
-        .join(sizes, "theme")
-    )
-    lift = F.col("count") / F.col("size") - F.col("share")
-    best = top_per_group(uses, "theme", [lift.desc(), F.asc("word")], _WORDS_PER_THEME)
+def _assign_themes(texts: DataFrame, authors: DataFrame, themes: int) -> DataFrame:
+    """(aid, theme). K-means often gets stuck with one centre per theme, so it is given more."""
+    learner = KMeans(k=themes * _CLUSTERS_PER_THEME, distanceMeasure="cosine", maxIter=10, seed=0)
+    model = learner.fit(materialize(texts.select("features")))
+    theme = F.lit(_merged(model, themes))[F.col("prediction")]
+    return model.transform(authors).select("aid", theme.alias("theme"))
+
+
+def _merged(model: KMeansModel, themes: int) -> list[int]:
+    """Each cluster's theme number, after merging those that lose least by it (Ward's method)."""
+    centres = np.array(model.clusterCenters())
+    sizes = np.array(model.summary.clusterSizes[: len(centres)])
+
+    groups = [[cluster] for cluster in range(len(centres))]
+    while len(groups) > themes:
+        sums = np.array([sizes[group] @ centres[group] for group in groups])
+        apart = np.linalg.norm(sums, axis=1)
+        first, second = np.triu_indices(len(groups), k=1)
+        together = np.linalg.norm(sums[first] + sums[second], axis=1)
+        cheapest = np.argmin(apart[first] + apart[second] - together)
+        groups[first[cheapest]] += groups.pop(second[cheapest])
+    groups.sort(key=lambda group: -sizes[group].sum())
+    numbers = {cluster: number for number, group in enumerate(groups, 1) for cluster in group}
+    return [numbers[cluster] for cluster in range(len(centres))]
+
+
+def _theme_words(authors: DataFrame) -> DataFrame:
+    """(theme, theme_words): the words that a theme's authors have most in excess of its size."""
+    uses = authors.withColumn("word", F.explode("words")).groupBy("theme", "word").count()
+    sizes = authors.groupBy("theme").agg((F.count("*") / authors.count()).alias("share"))
+    # Both the window and the sizes have one row per theme.
+    totals = uses.withColumn("total", F.sum("count").over(Window.partitionBy("word")))
+    order = [(F.col("count") - F.col("total") * F.col("share")).desc(), F.asc("word")]
+    best = top_per_group(totals.join(F.broadcast(sizes), "theme"), "theme", order, _WORDS_PER_THEME)
     ranked = F.sort_array(F.collect_list(F.struct("rank", "word")))
     return best.groupBy("theme").agg(ranked["word"].alias("theme_words"))

@@ -13,7 +13,7 @@ from shelfspark.functions.editions import publisher_of
 from shelfspark.learning.features import date_features
 from shelfspark.operators.joins import skew_join
 from shelfspark.plans.reports import editions_with_kinds
-from shelfspark.sources.scratch import materialize
+from shelfspark.scratch import materialize
 
 _FEATURES = ["publisher", "era", "undated"]
 # Prior variance of each coefficient, in log odds. It keeps rarely seen publishers near the average.

@@ -11,7 +11,7 @@ from shelfspark.catalog import Catalog
 from shelfspark.learning.features import clamp, date_features
 from shelfspark.operators.joins import skew_join
 from shelfspark.plans.ratings import current_ratings
-from shelfspark.sources.scratch import materialize
+from shelfspark.scratch import materialize
 
 _LOWEST, _HIGHEST = 1.0, 5.0
 _FEATURES = ["author_lift", "log_authors", "log_isbns", "era", "undated"]

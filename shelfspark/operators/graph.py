@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import matching, skew_join, union_all
-from shelfspark.sources.scratch import fresh_path, materialize
+from shelfspark.scratch import fresh_path, materialize
 
 
 def linked_components(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import Keys, as_list
-from shelfspark.sources.scratch import materialize
+from shelfspark.scratch import materialize
 
 # monotonically_increasing_id keeps a row's place within its partition in the lowest 33 bits.
 TICK_SLICE_BITS = 33

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import matching, skew_join, union_all
 from shelfspark.operators.winners import last_by
-from shelfspark.sources.scratch import materialize
+from shelfspark.scratch import materialize
 
 CROWD_SIZE = 64
 # The most steps between two looks at the error.

@@ -12,8 +12,8 @@ from shelfspark.functions.text import key_text
 from shelfspark.operators.joins import skew_join, union_all
 from shelfspark.plans.edits import is_edit
 from shelfspark.schema import AUTHORS, EDITIONS, TABLES, WORKS, Table
+from shelfspark.scratch import materialize
 from shelfspark.session import run_together
-from shelfspark.sources.scratch import materialize
 
 
 def delete_requests(edits: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from shelfspark.functions.json_text import (
 from shelfspark.functions.text import key_id, non_empty, strip
 from shelfspark.operators.joins import skew_join
 from shelfspark.operators.winners import first_by
-from shelfspark.sources.scratch import materialize
+from shelfspark.scratch import materialize
 
 REQUEST = ["feed", "request_key"]
 _ENVELOPE = ["request_key", "fetch_seq", "fetched_at"]

@@ -20,7 +20,7 @@ from shelfspark.plans.documents import (
     read_feed,
 )
 from shelfspark.schema import ENCYCLOPEDIA_SOURCE
-from shelfspark.sources.scratch import materialize
+from shelfspark.scratch import materialize
 
 
 def pending_fetches(load_list: DataFrame, responses: DataFrame) -> DataFrame:

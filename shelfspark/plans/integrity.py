@@ -11,7 +11,7 @@ from shelfspark.functions.evaluation import computed_once
 from shelfspark.functions.text import key_text, plain
 from shelfspark.operators.joins import skew_join, union_all
 from shelfspark.schema import ENCYCLOPEDIA_SOURCE, TABLES, Table
-from shelfspark.sources.scratch import materialize
+from shelfspark.scratch import materialize
 
 
 class InvalidIsbnError(ValueError):

@@ -24,7 +24,7 @@ from shelfspark.operators.joins import flag_matching, matching, skew_join, union
 from shelfspark.operators.ordering import TICK_SLICE_BITS, number_rows, with_nearest, with_ticks
 from shelfspark.plans.edits import LOGGED, is_edit, parse_edits
 from shelfspark.schema import RATINGS
-from shelfspark.sources.scratch import materialize
+from shelfspark.scratch import materialize
 
 # The tick of the stored state, before every edit.
 _START = -1

@@ -13,10 +13,10 @@ from shelfspark.functions.limits import misfit, stored_value
 from shelfspark.operators.joins import flag_matching, skew_join, union_all
 from shelfspark.operators.winners import first_new
 from shelfspark.plans.dump_checks import POSITION, dumped_fields
-from shelfspark.schema import BIOS, RATINGS, TABLES, Table
+from shelfspark.schema import BIOS, GENERATIONS, RATINGS, TABLES, Table
+from shelfspark.scratch import materialize
 from shelfspark.session import run_together
 from shelfspark.sources.dump import TableNames, data_lines, with_fields
-from shelfspark.sources.scratch import materialize
 
 
 class JudgedDump:
@@ -30,9 +30,8 @@ class JudgedDump:
     def __init__(self, lines: DataFrame, table_names: TableNames | None = None):
         self._lines = materialize(data_lines(lines, table_names), partition_by="table_name")
         self._judged: dict[Table, DataFrame] = {}
-        while waiting := [table for table in TABLES.values() if table not in self._judged]:
-            ready = [table for table in waiting if self._judged.keys() >= set(table.parents)]
-            self._judged.update(zip(ready, run_together(lines.sparkSession, self._judge, ready)))
+        for tables in GENERATIONS:
+            self._judged.update(zip(tables, run_together(lines.sparkSession, self._judge, tables)))
 
     def _judge(self, table: Table) -> DataFrame:
         """The table's typed rows; ``defect`` is null for those to restore."""

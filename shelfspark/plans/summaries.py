@@ -16,7 +16,7 @@ from shelfspark.operators.joins import skew_join
 from shelfspark.operators.winners import top_per_group
 from shelfspark.plans.ratings import current_ratings
 from shelfspark.plans.reports import EDITION_TYPES, edition_type, editions_with_kinds
-from shelfspark.sources.scratch import materialize
+from shelfspark.scratch import materialize
 
 
 def author_profiles(catalog: Catalog) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.operators.profile import count_rows
 from shelfspark.plans import dump_checks, integrity
-from shelfspark.queries.outputs import output_folder
+from shelfspark.queries.outputs import output_folder, output_store
 from shelfspark.sources.dump import dump_rows
 from shelfspark.sources.folder import DataFolder
+from shelfspark.workflows.repairing import drop_orphans
 from shelfspark.workflows.reporting import split_by_isbn_rule
 
 
@@ -40,6 +42,13 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphans(DataFolder(spark, data_dir))
 
 
+def repair_orphans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Remove the rows that have lost a parent, so that a strict database can take the catalogue."""
+    data = DataFolder(spark, data_dir)
+    repaired = drop_orphans(output_store(data, out_dir))
+    return count_rows("table_name", rows_before=data.tables(), rows_after=repaired.tables())
+
+
 def validate_isbn10(
     spark: SparkSession, data_dir: str, strict: bool = False, out_dir: str | None = None
 ) -> DataFrame:

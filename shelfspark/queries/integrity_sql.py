@@ -48,6 +48,22 @@ present(parent_table, missing_key) AS (
 SELECT * FROM wanted ANTI JOIN present USING (parent_table, missing_key)
 """
 
+_WITH_PARENTS = {
+    "authors": "",
+    "works": "",
+    "work_authors": "JOIN works USING (wid) JOIN authors USING (aid)",
+    "bios": "JOIN authors USING (aid)",
+    "ratings": "JOIN works USING (wid)",
+    "editions": "JOIN works USING (wid)",
+    "digital_editions": "JOIN editions USING (isbn10) JOIN works USING (wid)",
+    "physical_editions": "JOIN editions USING (isbn10) JOIN works USING (wid)",
+}
+REPAIR_ORPHANS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_before,
+        count(*) AS rows_after FROM {name} {joins}"""
+    for name, joins in _WITH_PARENTS.items()
+)
+
 VALIDATE_ISBN10 = """
 SELECT isbn10, wid, regexp_full_match(isbn10, '[0-9]{9}[0-9X]') AS valid FROM editions
 """

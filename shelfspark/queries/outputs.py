@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from shelfspark.schema import TABLES
+from shelfspark.scratch import fresh_path
 from shelfspark.sources.folder import DataFolder
-from shelfspark.sources.scratch import fresh_path
 from shelfspark.sources.store import Store
-from shelfspark.workflows.loading import drop_repeated_links
+from shelfspark.workflows.repairing import drop_repeated_links
 
 
 def output_folder(data: DataFolder, out_dir: str | None) -> str:

@@ -98,11 +98,9 @@ EDITIONS = Table("editions", (ISBN10, WID, PUBLISH_DATE), key=("isbn10",), paren
 DIGITAL = Table("digital_editions", (ISBN10, DIGITAL_FORM), key=("isbn10",), parents=(EDITIONS,))
 PHYSICAL = Table("physical_editions", (ISBN10, PHYSICAL_TYPE), key=("isbn10",), parents=(EDITIONS,))
 
-# Parents come before their children.
-TABLES = {
-    table.name: table
-    for table in (AUTHORS, WORKS, WORK_AUTHORS, BIOS, RATINGS, EDITIONS, DIGITAL, PHYSICAL)
-}
+# A table's parents are all in earlier generations.
+GENERATIONS = ((AUTHORS, WORKS), (WORK_AUTHORS, BIOS, RATINGS, EDITIONS), (DIGITAL, PHYSICAL))
+TABLES = {table.name: table for generation in GENERATIONS for table in generation}
 SERIAL_TABLES = tuple(table for table in TABLES.values() if table.serial)
 
 INPUT_SCHEMAS = {

@@ -17,8 +17,8 @@ from shelfspark.functions.text import looked_up
 from shelfspark.operators.joins import union_all
 from shelfspark.operators.ordering import TICK_SLICE_BITS, with_nearest
 from shelfspark.schema import SERIAL_TABLES, TABLES, Table
+from shelfspark.scratch import checkpoint, materialize
 from shelfspark.sources.files import Files
-from shelfspark.sources.scratch import checkpoint, materialize
 
 # Block bounds are broadcast only below these counts of headers and end marks.
 _MAX_MARKERS = 200_000

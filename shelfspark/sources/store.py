@@ -56,7 +56,8 @@ class Store:
     def start_from(self, folder: DataFolder, names: Iterable[str] = TABLES) -> Store:
         """Give an empty store a folder's tables as its first version, without copying them.
 
-        The folder is only ever read. A store that has a version already is left as it is.
+        The store reads those files from then on and never changes them; nor should anyone else.
+        ``publish`` makes a copy instead. A store that has a version already is left as it is.
         """
         transaction = self.begin()
         if transaction.base.version == 0:
@@ -164,7 +165,10 @@ class Transaction:
         if name in TABLES and (serial := TABLES[name].serial):
             # The id of a deleted row must not be issued again.
             self.properties.setdefault(f"last_{serial}", self.base.last_id(TABLES[name]))
-        entry["paths"] = sorted(set(map(self._store.relative, stored.inputFiles())) - touched)
+        listed = set(map(self._store.relative, stored.inputFiles()))
+        if unlisted := touched - listed:
+            raise RuntimeError(f"{min(unlisted)} was read for {name} but is not among its files.")
+        entry["paths"] = sorted(listed - touched)
         kept = self._store.scan(entry["schema"], sorted(touched))
         for key in keys:
             kept = skew_join(kept, key, key.columns, "left_anti")

@@ -25,8 +25,8 @@ EDITION_REJECTS = "edition_rejects"
 def ingest_catalog(store: Store, load_list: DataFrame, responses: DataFrame) -> StreamJob:
     """Load works as their ids join a streamed list, from responses that have all landed.
 
-    ``STREAMED_WORKS`` says for each id whether it was accepted and how many ISBNs it added. An id
-    that is in there already is skipped.
+    The list's files must land in list order. ``STREAMED_WORKS`` says for each id whether it was
+    accepted and how many ISBNs it added; an id that is in there already is skipped.
     """
     documents = Documents(responses)
 

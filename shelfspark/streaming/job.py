@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.operators.joins import matching, union_all
 from shelfspark.operators.winners import first_by, last_by
-from shelfspark.sources.scratch import materialize, temporary_tables
+from shelfspark.scratch import materialize, temporary_tables
 from shelfspark.sources.store import Snapshot, Store, Transaction
 
 

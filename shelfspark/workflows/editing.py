@@ -18,8 +18,8 @@ from shelfspark.plans.cascade import Cascade, delete_requests
 from shelfspark.plans.ratings import refreshed_ratings
 from shelfspark.plans.replay import replay
 from shelfspark.schema import RATINGS, TABLES
+from shelfspark.scratch import materialize, temporary_tables
 from shelfspark.session import run_all, run_together
-from shelfspark.sources.scratch import materialize, temporary_tables
 from shelfspark.sources.store import Snapshot, Store, Transaction
 
 HANDLED = "handled_edits"

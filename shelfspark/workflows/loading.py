@@ -14,8 +14,8 @@ from shelfspark.plans.documents import FEEDS, Documents
 from shelfspark.plans.ingest import RatingMode
 from shelfspark.plans.integrity import require_valid_isbns
 from shelfspark.schema import TABLES, Table
+from shelfspark.scratch import materialize, temporary_tables
 from shelfspark.session import run_all, run_together
-from shelfspark.sources.scratch import materialize, temporary_tables
 from shelfspark.sources.store import Snapshot, Store, Transaction
 
 REPORT = "load_report"
@@ -112,16 +112,6 @@ def write_load(
         _LoadWriter(transaction, verdicts, documents, outputs, rating_mode).write()
 
 
-def drop_repeated_links(store: Store) -> None:
-    """Keep one copy of each link in a table that another tool wrote. A load never repeats one."""
-    transaction = store.begin()
-    key = schema.WORK_AUTHORS.key
-    repeated = transaction.base.work_authors.groupBy(*key).count().where(F.col("count") > 1)
-    if not repeated.isEmpty():
-        transaction.upsert("work_authors", repeated, key)
-        transaction.commit()
-
-
 def load(
     store: Store,
     load_list: DataFrame,
@@ -168,6 +158,8 @@ class BatchedLoad:
 
     def batch_ends(self, batches: int) -> list[int]:
         """The list positions that cut the remaining works into at most so many similar batches."""
+        if batches < 1:
+            raise ValueError(f"A load needs at least one batch, not {batches}.")
         shares = [(index + 1) / batches for index in range(batches)]
         remaining = self._remaining(self._store.latest())
         bounds = remaining.agg(F.percentile_approx("list_pos", shares), F.max("list_pos"))

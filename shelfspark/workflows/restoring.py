@@ -9,9 +9,9 @@ from shelfspark.operators.ordering import number_rows
 from shelfspark.plans.restore import JudgedDump, rows_to_merge
 from shelfspark.plans.views import define_views
 from shelfspark.schema import TABLES
+from shelfspark.scratch import temporary_tables
 from shelfspark.session import run_together
 from shelfspark.sources.dump import TableNames, dumped_counter
-from shelfspark.sources.scratch import temporary_tables
 from shelfspark.sources.store import Snapshot, Store
 
 OUTCOMES = "dump_outcomes"

@@ -109,6 +109,7 @@ def test_themes_recover_planted_topics(spark):
 
 
 def test_records_match_on_a_similar_name_with_evidence(spark):
+    life = " ".join(f"word{number}" for number in range(60))
     records = [
         ("A1", "Adaline Valemont", "Ash", None, "A1", "work"),
         ("A2", " ADALINE  VALEMONT", "ash ", None, "A1", "work"),
@@ -120,6 +121,8 @@ def test_records_match_on_a_similar_name_with_evidence(spark):
         ("B2", "Jan Reed", "Ash", None, "B2", None),
         ("C1", "Cyril A. Dunmore", "Oak", None, "C1", None),
         ("C2", "Cyril B. Dunmore", "Oak", None, "C2", None),
+        ("E1", "Edda Moss", None, life, "E1", "biography"),
+        ("E2", "Edda Moss", None, f"{life} and a sequel", "E1", "biography"),
         ("D1", "", "Oak", None, "D1", None),
         ("D2", "", "Oak", None, "D2", None),
     ]
@@ -132,7 +135,7 @@ def test_records_match_on_a_similar_name_with_evidence(spark):
         + [(aid, 2, "One page for all namesakes.", "Wikipedia") for aid, *_ in records],
     )
     expected = [
-        (aid, name, person, 5 if person == "A1" else 1, evidence)
+        (aid, name, person, {"A1": 5, "E1": 2}.get(person, 1), evidence)
         for aid, name, _, _, person, evidence in records
     ]
     assert_same_rows(match_author_records(catalog), expected)

@@ -10,7 +10,7 @@ import pytest
 
 from shelfspark import DataFolder, Store
 from shelfspark.schema import TABLES
-from shelfspark.sources.scratch import materialize, shared_folder, temporary_tables
+from shelfspark.scratch import materialize, shared_folder, temporary_tables
 from shelfspark.workflows.publishing import compact, publish
 from tests.helpers import assert_same_catalog, assert_same_rows, frame, table
 
