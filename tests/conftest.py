@@ -18,6 +18,10 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Tiny tasks would otherwise spend their time clearing large memory pages.
+            "spark.buffer.pageSize": "1m",
+            # Lets sessions share the code that Spark generates.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -72,6 +76,12 @@ def messy_dir(messy, tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("messy"), messy, files=2)
 
 
+@pytest.fixture(scope="session")
+def doubled_links_dir(messy, tmp_path_factory) -> str:
+    tables = {**messy, "work_authors": 2 * messy["work_authors"]}
+    return write_folder(tmp_path_factory.mktemp("doubled"), tables)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"), {})

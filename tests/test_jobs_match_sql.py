@@ -1,45 +1,48 @@
 """Each named job gives the rows that its SQL statement gives in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfspark.cli import named_jobs
-from tests.helpers import assert_matches_sql, sql_of, write_folder
+from tests.helpers import assert_matches_sql, sql_of
 
 JOBS = {name: job for name, job in named_jobs().items() if sql_of(job)}
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(spark, JOBS[name], sample_dir)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_messy_tables(spark, messy_dir, many_partitions, name):
-    assert_matches_sql(spark, JOBS[name], messy_dir)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(spark, JOBS[name], empty_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "author_profiles",
-        "cascade_delete",
-        "coauthor_pairs",
-        "divide_all_names",
-        "divide_by_author_name",
-        "duplicate_works",
-        "load_work_authors",
-        "more_by_author",
-        "other_works",
-        "shared_authors",
-        "top_works_per_author",
-        "work_cards",
-    ],
-)
-def test_with_every_link_stored_twice(spark, messy, tmp_path, name):
-    folder = write_folder(tmp_path, {**messy, "work_authors": 2 * messy["work_authors"]})
-    assert_matches_sql(spark, JOBS[name], folder)
+COUNTING_LINKS = [
+    "author_profiles",
+    "cascade_delete",
+    "coauthor_pairs",
+    "divide_all_names",
+    "divide_by_author_name",
+    "duplicate_works",
+    "load_work_authors",
+    "more_by_author",
+    "other_works",
+    "shared_authors",
+    "top_works_per_author",
+    "work_cards",
+]
+CASES = [(folder, name) for name in JOBS for folder in ("sample_dir", "messy_dir", "empty_dir")]
+CASES += [("doubled_links_dir", name) for name in COUNTING_LINKS]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, running a few at a time, since one small job leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    started = {}
+    for item in selected:
+        folder, name = item.callspec.params["folder"], item.callspec.params["name"]
+        session = spark.newSession()
+        # The messy rows stay spread over all partitions, so that slices have seams.
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", folder != "messy_dir")
+        path = request.getfixturevalue(folder)
+        started[folder, name] = pool.submit(assert_matches_sql, session, JOBS[name], path)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("folder", "name"), CASES)
+def test_job_matches_its_sql(comparisons, folder, name):
+    comparisons[folder, name].result()

@@ -109,7 +109,7 @@ def test_a_second_database_copy_doubles_nothing(spark, messy):
         "bios": [*messy["bios"], ("A0", 0, "long 𝒵\x00 " * 20_000, "Wikipedia  ")],
         "works": [*messy["works"], ("W0", "overlong " * 5000, "")],
     }
-    database = Database(Database.embedded(spark).url, connections=3)
+    database = Database.embedded(spark)
     for _ in range(2):
         database.write_catalog(catalog_of(spark, **tables))
     assert_same_catalog(database.read_catalog(spark), tables)
