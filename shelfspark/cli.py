@@ -153,8 +153,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, job in named_jobs().items():
-            print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
+        jobs = named_jobs().items()
+        print("\n".join(f"{name:26}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs))
         return
 
     result = args.action(SparkSession.getActiveSession() or build_session(), args)

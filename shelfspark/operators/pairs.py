@@ -1,4 +1,4 @@
-"""Listing pairs, for the reports whose answer is the list of pairs itself.
+"""Listing pairs and copies of rows, for the reports whose answer is that list itself.
 
 Such an answer cannot be smaller than it is, but it can be spread: the pairs are cut into tiles of
 bounded size, and each tile is a join key of its own.

@@ -176,7 +176,7 @@ def new_ratings(
     offers = skew_join(accepted.select("wid", "list_pos"), summaries, "wid")
     offers = _cut_to_fit(offers, schema.RATINGS)
     if RatingMode(mode) is RatingMode.KEEP_FIRST:
-        offers = first_new(offers, stored, "wid", "list_pos")
+        offers = first_new(offers, stored.select("wid").distinct(), "wid", "list_pos")
     return number_rows(offers, "list_pos", "rid", last_rid)
 
 

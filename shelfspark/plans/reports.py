@@ -11,7 +11,7 @@ from shelfspark.catalog import Catalog
 from shelfspark.operators.division import divide, divide_each
 from shelfspark.operators.joins import matching, not_in, skew_join, union_all
 from shelfspark.operators.ordering import number_rows
-from shelfspark.operators.pairs import pair_with_each
+from shelfspark.operators.pairs import pair_with_each, repeat_rows
 
 EDITION_TYPES = ["None", "Digital", "Physical", "Both"]
 
@@ -28,8 +28,8 @@ def rating_by_id(catalog: Catalog, rid: int) -> DataFrame:
 
 def unrated_works(catalog: Catalog) -> DataFrame:
     """A work's title for each of its rating rows that has no average."""
-    unrated = catalog.ratings.where(F.col("avg_rating").isNull())
-    return skew_join(unrated, catalog.works, "wid").select("title")
+    unrated = catalog.ratings.where(F.col("avg_rating").isNull()).groupBy("wid").count()
+    return repeat_rows(catalog.works.join(unrated, "wid").select("title", "count"), "count")
 
 
 def isbn_count_per_work(catalog: Catalog) -> DataFrame:

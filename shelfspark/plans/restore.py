@@ -98,5 +98,5 @@ def rows_to_merge(offers: DataFrame, stored: DataFrame, table: Table) -> DataFra
     and a work takes the first offered rating only if it has none.
     """
     if table is RATINGS:
-        return first_new(offers, stored, "wid", "rid")
+        return first_new(offers, stored.select("wid").distinct(), "wid", "rid")
     return first_new(offers, stored, BIOS.unique if table is BIOS else table.key)

@@ -121,7 +121,7 @@ def dumped_counter(lines: DataFrame, table: Table, table_names: TableNames | Non
 def write_dump(catalog: Catalog, folder: str) -> None:
     """Write the catalogue to a new folder as dump files, in parallel and without a shuffle.
 
-    Each file holds whole blocks, so any of them can be restored alone. ``counters.sql`` records
+    Each file holds whole blocks, so the files can be read in any order. ``counters.sql`` records
     the last ids and is written last.
     """
     blocks = union_all(_blocks(catalog[name], table) for name, table in TABLES.items())

@@ -155,11 +155,7 @@ class Transaction:
         if not entry or not entry["paths"]:
             return
         stored = self._store.scan(**entry)
-        located = stored.withColumn("_file", F.col("_metadata.file_path"))
-        hits = union_all(skew_join(located, key, key.columns, "left_semi") for key in keys)
-        # At most one name per file of the table, which Spark has listed already.
-        files = hits.select("_file").distinct().collect()
-        touched = {self._store.relative(row[0]) for row in files}
+        touched = set(map(self._store.relative, _files_holding(stored, keys)))
         if not touched:
             return
         if name in TABLES and (serial := TABLES[name].serial):
@@ -198,3 +194,12 @@ class Transaction:
         path = self._store.manifest_path(snapshot.version)
         self._store.files.create_text(path, json.dumps(snapshot.manifest))
         return snapshot
+
+
+def _files_holding(stored: DataFrame, keys: Sequence[DataFrame]) -> list[str]:
+    """The files with a row that holds one of the keys; no more than Spark has listed already."""
+    # Spark spots a hot key by compressed size, and rows of only a key and a file name compress to
+    # almost nothing. Carrying each row's place along keeps the hot partition visible.
+    located = stored.select("*", "_metadata.file_path", "_metadata.row_index")
+    hits = union_all(skew_join(located, key, key.columns, "left_semi") for key in keys)
+    return [row.file_path for row in hits.groupBy("file_path").agg(F.min("row_index")).collect()]

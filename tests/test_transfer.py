@@ -7,7 +7,7 @@ import pytest
 from shelfspark import DataFolder, Store
 from shelfspark.plans.integrity import orphans
 from shelfspark.schema import BIOS, RATINGS
-from shelfspark.sources.database import Database
+from shelfspark.sources.database import Database, embedded_url
 from shelfspark.sources.dump import dump_rows, read_dump_files, write_dump
 from shelfspark.workflows import restoring
 from tests.helpers import assert_same_catalog, assert_same_rows, bag, catalog_of, table
@@ -109,7 +109,7 @@ def test_a_second_database_copy_doubles_nothing(spark, messy):
         "bios": [*messy["bios"], ("A0", 0, "long 𝒵\x00 " * 20_000, "Wikipedia  ")],
         "works": [*messy["works"], ("W0", "overlong " * 5000, "")],
     }
-    database = Database.embedded(spark)
+    database = Database(embedded_url(spark), connections=3)
     for _ in range(2):
         database.write_catalog(catalog_of(spark, **tables))
     assert_same_catalog(database.read_catalog(spark), tables)
