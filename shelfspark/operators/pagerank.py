@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import matching, skew_join, union_all
-from shelfspark.operators.winners import last_by
-from shelfspark.scratch import materialize
+from shelfspark.operators.winners import top_per_group
+from shelfspark.scratch import checkpoint, materialize, temporary_tables
 
 CROWD_SIZE = 64
+_HOMES_PER_NODE = 4
 # The most steps between two looks at the error.
 _UNCHECKED_STEPS = 6
 
@@ -19,9 +20,10 @@ _UNCHECKED_STEPS = 6
 class _Neighbourhoods:
     """Sums a value over the distinct neighbours of each node, without pairing up large groups.
 
-    A group of more than ``crowd_size`` nodes is a crowd, and a node's largest crowd is its home.
-    The neighbours at home are summed wholesale, as the home's total less the node's own value.
-    Only the neighbours outside it are listed, so that each neighbour still counts exactly once.
+    A group of more than ``crowd_size`` nodes is a crowd. A node's neighbours in its largest crowds
+    are summed wholesale: the whole of the first crowd, then what the second adds to it, and so on.
+    Each such part is a *home*, and all nodes with the same crowds share its one total. Only the
+    neighbours outside those crowds are listed, so that each neighbour counts exactly once.
     """
 
     def __init__(self, members: DataFrame, crowd_size: int):
@@ -34,35 +36,47 @@ class _Neighbourhoods:
         if crowded.isEmpty():
             listed = skew_join(members, others, "group")
         else:
-            homes = last_by(crowded, "node", ["count", "group"])
-            self._homes = materialize(homes.select("node", F.col("group").alias("home")))
-            residents = others.withColumnRenamed("group", "home")
-            self._residents = materialize(matching(residents, self._homes, "home"))
-            uncrowded = skew_join(members, self._homes, "node", "left_anti")
-            listed = union_all(
-                [skew_join(uncrowded, others, "group"), self._away_from_home(members, others)]
-            )
+            parts = materialize(_parts(members, crowded))
+            contents = materialize(_contents(parts.select("part").distinct(), others))
+            self._homes = parts.where("is_home")
+            self._residents = materialize(matching(contents, self._homes, "part"))
+            listed = skew_join(parts.where("not is_home"), contents, "part")
         listed = listed.where(F.col("node") != F.col("other"))
         self._listed = materialize(listed.select("node", "other").distinct())
 
-    def _away_from_home(self, members: DataFrame, others: DataFrame) -> DataFrame:
-        away = skew_join(members, self._homes, "node").where(F.col("group") != F.col("home"))
-        met = skew_join(away.select("home", "group").distinct(), others, "group")
-        strangers = skew_join(met, self._residents, ["home", "other"], "left_anti")
-        return skew_join(away, strangers, ["home", "group"])
-
     def terms(self, values: DataFrame) -> DataFrame:
         """From (node, value), rows of (node, value) that add up to the sum over its neighbours."""
         sent = values.withColumnRenamed("node", "other")
         terms = [skew_join(self._listed, sent, "other")]
         if self._homes is not None:
-            totals = skew_join(self._residents, sent, "other").groupBy("home")
-            terms.append(skew_join(self._homes, totals.agg(F.sum("value").alias("value")), "home"))
+            totals = skew_join(self._residents, sent, "other").groupBy("part")
+            terms.append(skew_join(self._homes, totals.agg(F.sum("value").alias("value")), "part"))
             own = values.join(self._homes, "node", "left_semi")
             terms.append(own.withColumn("value", -F.col("value")))
         return union_all(term.select("node", "value") for term in terms)
 
 
+def _parts(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """(node, part, is_home): each of a node's groups, less the crowds counted ahead of it."""
+    largest = top_per_group(crowded, "node", [F.desc("count"), F.asc("group")], _HOMES_PER_NODE)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "group")))["group"]
+    per_node = largest.groupBy("node").agg(in_order.alias("crowds"))
+    crowds = F.coalesce("crowds", F.array())
+    place = F.array_position(crowds, F.col("group")).cast("int")
+    ahead = F.when(place > 0, F.slice(crowds, 1, place - 1)).otherwise(crowds)
+    return skew_join(members, per_node, "node", "left").select(
+        "node", F.struct("group", ahead.alias("ahead")).alias("part"), (place > 0).alias("is_home")
+    )
+
+
+def _contents(parts: DataFrame, others: DataFrame) -> DataFrame:
+    """(part, other): the nodes of a part's group that are in none of the groups ahead of it."""
+    in_group = skew_join(parts.withColumn("group", F.col("part.group")), others, "group")
+    to_check = in_group.withColumn("group", F.explode("part.ahead"))
+    counted = skew_join(to_check, others, ["group", "other"], "left_semi")
+    return in_group.drop("group").join(counted, ["part", "other"], "left_anti")
+
+
 def pagerank(
     members: DataFrame,
     group: str,
@@ -78,12 +92,19 @@ def pagerank(
     steps of plain iteration.
     """
     members = members.select(group, member).toDF("group", "node")
-    graph = _Neighbourhoods(members.distinct(), crowd_size)
-    ones = members.select("node", F.lit(1).alias("value")).distinct()
-    degrees = graph.terms(ones).groupBy("node").agg(F.sum("value").alias("degree"))
-    state = materialize(degrees.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)}))
+    with temporary_tables(members.sparkSession):
+        graph = _Neighbourhoods(members.distinct(), crowd_size)
+        ones = members.select("node", F.lit(1).alias("value")).distinct()
+        degrees = graph.terms(ones).groupBy("node").agg(F.sum("value").alias("degree"))
+        scores = _converge(graph, degrees, damping, allowed=tolerance / (1 + tolerance))
+        return checkpoint(scores.toDF(member, "degree", "score"))
+
 
-    allowed = tolerance / (1 + tolerance)
+def _converge(
+    graph: _Neighbourhoods, degrees: DataFrame, damping: float, allowed: float
+) -> DataFrame:
+    """Each node with its degree and the first scores whose error bound is at most ``allowed``."""
+    state = materialize(degrees.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)}))
     shrink_per_step = damping / (1 + sqrt(1 - damping**2))
     weight, steps = None, 1
     while True:
@@ -92,7 +113,7 @@ def pagerank(
             state = materialize(_step(graph, state, damping, weight))
         error = _error_bound(state, damping)
         if error <= allowed:
-            return state.select("node", "degree", "previous").toDF(member, "degree", "score")
+            return state.select("node", "degree", "previous")
         steps = min(ceil(log(allowed / error, shrink_per_step)), _UNCHECKED_STEPS)
 
 

@@ -86,6 +86,12 @@ def test_a_work_with_very_many_authors_is_never_paired_up(spark):
     assert coauthors.coauthor_circles(links).agg(F.max("circle_size")).first()[0] == ROWS // 3
 
 
+def test_overlapping_huge_works_are_never_paired_up(spark):
+    links = generated(spark, 40_000, wid="string(id % 2)", aid="string(id DIV 2 + id % 2 * 10000)")
+    counts = coauthors.author_influence(links).groupBy("coauthor_count").count()
+    assert dict(counts.collect()) == {19_999: 20_000, 29_999: 10_000}
+
+
 @pytest.mark.parametrize(
     ("job", "pushed", "read"),
     [
