@@ -1,7 +1,7 @@
 """Listing pairs and copies of rows, for the reports whose answer is that list itself.
 
-Such an answer cannot be smaller than it is, but it can be spread: the pairs are cut into tiles of
-bounded size, and each tile is a join key of its own.
+Such an answer cannot be smaller than it is, but it can be spread: the pairs are cut into tiles,
+and each tile is a join key of its own.
 """
 
 from __future__ import annotations
@@ -16,6 +16,11 @@ from shelfspark.operators.joins import skew_join
 TILE_SIDE = 1024
 
 
+def _partitions(rows: DataFrame) -> int:
+    """An explicit partition count, so that Spark does not merge partitions before they grow."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _own_strip(columns: list[str], strips: Column) -> Column:
     return F.pmod(F.xxhash64(*columns), strips)
 
@@ -38,9 +43,9 @@ def pairs_within(members: DataFrame, group: str, member: str, side: int = TILE_S
             _every_strip(strips).alias(every),
         )
 
-    # The hint keeps the tiles apart: a broadcast would build them all where the rows were read.
-    seconds = spread("second", "_column", "_row").hint("merge")
-    tiles = spread("first", "_row", "_column").join(seconds, [group, "_row", "_column"])
+    tile = [group, "_row", "_column"]
+    firsts = spread("first", "_row", "_column").repartition(_partitions(members), *tile)
+    tiles = firsts.join(spread("second", "_column", "_row"), tile)
     return tiles.where(F.col("first") < F.col("second")).select(group, "first", "second")
 
 
@@ -49,14 +54,13 @@ def repeat_rows(rows: DataFrame, times: str, side: int = TILE_SIDE) -> DataFrame
 
     A row is shuffled as one piece per ``side`` copies, and only then multiplied.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = rows
     # Cut in two stages, so that no array gets long.
     for size in (side * side, side):
         left = F.explode(F.sequence(times, F.lit(1), F.lit(-size)))
         pieces = pieces.withColumn(times, left).withColumn(times, F.least(times, F.lit(size)))
     copies = F.explode(F.sequence(F.lit(1), times))
-    return pieces.repartition(partitions).withColumn(times, copies).drop(times)
+    return pieces.repartition(_partitions(rows)).withColumn(times, copies).drop(times)
 
 
 def pair_with_each(rows: DataFrame, partners: DataFrame, side: int = TILE_SIDE) -> DataFrame:
@@ -67,7 +71,7 @@ def pair_with_each(rows: DataFrame, partners: DataFrame, side: int = TILE_SIDE)
     columns = ceil(partners.count() / side)
     few = columns <= 1
     column_strips = F.lit(max(columns, 1))
-    row_strips = F.lit(1 if few else max(ceil(rows.count() / side), 1))
+    row_strips = F.lit(1 if few else _partitions(rows))
     left = rows.withColumn("_row", _own_strip(rows.columns, row_strips))
     left = left.withColumn("_column", _every_strip(column_strips))
     right = partners.withColumn("_column", _own_strip(partners.columns, column_strips))

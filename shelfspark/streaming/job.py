@@ -34,9 +34,14 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the job with a Spark trigger, such as ``processingTime="1 minute"``."""
+        location = f"{self.store.root}/streams/{self.name}"
+        has_run = self._progress in self.store.latest().properties
+        if has_run and not self.store.files.exists(location):
+            # Batch numbers would start again, and new rows would be skipped as already done.
+            raise FileNotFoundError(f"The job has run, but its checkpoint {location} is gone.")
         return (
             self.stream.writeStream.foreachBatch(self.commit_batch)
-            .option("checkpointLocation", f"{self.store.root}/streams/{self.name}")
+            .option("checkpointLocation", location)
             .trigger(**trigger)
             .start()
         )

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, batch sizes and restarts."""
 
+import shutil
 from dataclasses import replace
 
 import pytest
@@ -81,3 +82,10 @@ def test_a_failed_batch_shows_nothing_and_a_repeated_one_adds_nothing(spark, mes
 def test_a_stream_with_no_files_yet_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "responses.parquet").mkdir()
     assert streams.stream_ready_works(spark, str(tmp_path)).collect() == []
+
+
+def test_a_store_copied_without_its_checkpoint_refuses_to_go_on(spark, messy_dir, tmp_path):
+    streams.stream_latest_ratings(spark, messy_dir, out_dir=str(tmp_path / "store"))
+    shutil.copytree(tmp_path / "store", tmp_path / "copy", ignore=shutil.ignore_patterns("streams"))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        streams.stream_latest_ratings(spark, messy_dir, out_dir=str(tmp_path / "copy"))
