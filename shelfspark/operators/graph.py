@@ -1,7 +1,7 @@
 """Graph traversal as repeated joins. Every loop runs until it is done, however deep the graph.
 
 The state of a loop is written to the shared folder after each step, so plans stay short and a lost
-executor costs one step at most.
+executor costs one step at most. A step's state is removed once the next one is written.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import matching, skew_join, union_all
-from shelfspark.scratch import fresh_path, materialize
+from shelfspark.scratch import discard, fresh_path, materialize, temporary_tables
 
 
 def linked_components(
@@ -29,33 +30,43 @@ def linked_components(
     lowest = members.groupBy(group).agg(F.min(member).alias("a"), F.max(member).alias("highest"))
     shared = lowest.where(F.col("a") != F.col("highest"))
     edges = skew_join(members, shared, group).select("a", F.col(member).alias("b"))
-    labels = _component_labels(edges, edges_at_once)
-    roots = labels.groupBy("label").agg(F.min("node").alias("root"), F.count("*").alias("size"))
-    return skew_join(labels, roots, "label").select(F.col("node").alias(member), "root", "size")
+    roots = component_roots(edges, edges_at_once)
+    sizes = roots.groupBy("root").agg(F.count("*").alias("size"))
+    return skew_join(roots, sizes, "root").select(F.col("node").alias(member), "root", "size")
 
 
-def _component_labels(edges: DataFrame, edges_at_once: int) -> DataFrame:
-    """(node, label), with one label per connected component, by randomised contraction.
+def component_roots(edges: DataFrame, edges_at_once: int = 1_000_000) -> DataFrame:
+    """(node, root) for each end of the (a, b) edges; ``root`` is its component's lowest node.
 
-    In each step a node takes the name of the node with the lowest hash that it is seen to be
-    connected to, and edges within a name vanish. A node's neighbours alone shrink the graph by a
-    constant factor in expectation, so even a path needs only a logarithmic number of steps
-    (Bögeholz, Brand and Todor, ICDE 2020). Each task also follows the edges that it holds.
+    The graph is contracted at random. In each step a node takes the name of the node with the
+    lowest hash that it is seen to be connected to, and edges within a name vanish. A node's
+    neighbours alone shrink the graph by a constant factor in expectation, so even a path needs only
+    a logarithmic number of steps (Bögeholz, Brand and Todor, ICDE 2020). Each task also follows the
+    ``edges_at_once`` edges that it holds, so the step in which no more are left is the last.
+    Edges from a node to itself are ignored.
     """
-    renamings = []
-    edges = _simplified(edges)
     schema = "node {0}, label {0}, hash bigint".format(edges.schema["a"].dataType.simpleString())
-    while not renamings or not edges.isEmpty():
-        hashes = [F.xxhash64(F.lit(len(renamings)), end).alias(f"{end}_hash") for end in "ab"]
-        choices = edges.select("*", *hashes).mapInArrow(_lowest_in_reach(edges_at_once), schema)
-        names = materialize(choices.groupBy("node").agg(F.min_by("label", "hash").alias("label")))
-        renamings.append(names)
-        edges = _simplified(_renamed(_renamed(edges, "a", names), "b", names))
-
-    labels = renamings.pop()
-    for names in reversed(renamings):
-        labels = materialize(_renamed(names, "label", labels))
-    return labels
+    task = _lowest_in_reach(edges_at_once)
+    with temporary_tables(edges.sparkSession) as keep:
+        renamings = []
+        edges = _simplified(edges)
+        while edges.count() > edges_at_once:
+            hashes = {f"{end}_hash": F.xxhash64(F.lit(len(renamings)), end) for end in "ab"}
+            choices = edges.withColumns(hashes).mapInArrow(task, schema).groupBy("node")
+            names = materialize(choices.agg(F.min_by("label", "hash").alias("label")))
+            renamings.append(names)
+            before, edges = edges, _simplified(_renamed(_renamed(edges, "a", names), "b", names))
+            discard(before)
+
+        # With equal hashes, each component is named after its lowest node.
+        equal = {f"{end}_hash": F.lit(0).cast("long") for end in "ab"}
+        labels = edges.withColumns(equal).coalesce(1).mapInArrow(task, schema).drop("hash")
+        for names in reversed(renamings):
+            labels = materialize(_renamed(names, "label", labels))
+        if renamings:
+            lowest = labels.groupBy(F.col("label").alias("node")).agg(F.min("node").alias("label"))
+            labels = _renamed(labels, "label", lowest)
+        return keep(materialize(labels.select("node", F.col("label").alias("root"))))
 
 
 def _lowest_in_reach(edges_at_once: int) -> Callable:
@@ -69,7 +80,8 @@ def _lowest_in_reach(edges_at_once: int) -> Callable:
         hashes[ends] = np.concatenate([edges["a_hash"], edges["b_hash"]])
 
         # Nodes go by their rank in hash order. Roots hook onto lower ones until no edge joins two.
-        by_rank = np.argsort(hashes)
+        by_name = pc.sort_indices(nodes.dictionary).to_numpy()
+        by_rank = by_name[np.argsort(hashes[by_name], kind="stable")]
         a, b = np.argsort(by_rank)[ends].reshape(2, -1)
         root = np.arange(len(hashes))
         while (a != b).any():
@@ -125,6 +137,7 @@ def distances_from(members: DataFrame, group: str, member: str, start: str) -> D
         groups = skew_join(members, frontier, member, "left_semi")
         neighbours = matching(members, groups, group).select(member).distinct()
         reached = neighbours.join(union_all(recent), member, "left_anti")
+    discard(members)
     return spark.read.schema(f"{schema.toDDL()}, distance int").parquet(folder)
 
 
@@ -146,7 +159,8 @@ def resolve_pointers(pointers: DataFrame) -> DataFrame:
             (F.col("hops") + F.coalesce("next.hops", F.lit(0))).alias("hops"),
             F.coalesce("next.open", F.lit(False)).alias("open"),
         )
-        state = materialize(state.where("not open").unionByName(advanced))
+        before, state = state, materialize(state.where("not open").unionByName(advanced))
+        discard(before)
         was_open, still_open = still_open, state.where("open").count()
     ended = [F.when(~F.col("open"), F.col(name)).alias(name) for name in ("target", "hops")]
     return state.select("node", *ended)
@@ -165,5 +179,6 @@ def walk(pointers: DataFrame, starts: DataFrame, key: str) -> DataFrame:
         onward = jumps.select(key, F.col("node").alias("target"), F.col("target").alias("next"))
         advanced = skew_join(state, onward, [key, "target"])
         advanced = advanced.select(key, "node", F.col("next").alias("target"))
-        state = materialize(state.where(F.col("node").isNull()).unionByName(advanced))
+        before, state = state, materialize(state.where("node is null").unionByName(advanced))
+        discard(before)
     return state.select(key, F.col("target").alias("node"))

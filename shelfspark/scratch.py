@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.session import is_local
 
 _temporary_paths: ContextVar[list[str] | None] = ContextVar("temporary_paths", default=None)
+_path_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +46,15 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     rows.write.parquet(path, partitionBy=partition_by)
     if (made := _temporary_paths.get()) is not None:
         made.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _path_of[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        _remove(table.sparkSession, _path_of.pop(table))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -54,13 +64,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the tables that ``materialize`` wrote in it, and only those."""
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving the block, remove the tables that ``materialize`` wrote in it, and only those.
+
+    Yields a function that spares one of them, such as the result, for the enclosing block.
+    """
     made: list[str] = []
+    enclosing = _temporary_paths.get()
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.remove(_path_of[table])
+        if enclosing is not None:
+            enclosing.append(_path_of[table])
+        return table
+
     token = _temporary_paths.set(made)
     try:
-        yield
+        yield keep
     finally:
         _temporary_paths.reset(token)
-        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        for path in made:
+            _remove(spark, path)
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(own_path)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
