@@ -154,25 +154,30 @@ class LaterDocument:
         while left:
             pairs = patience_diff([self._lines[number] for number in left], earlier)
             pairs = [(left[index], other) for index, other in pairs]
-            removed = [copy for block in _blocks(pairs) for copy in self._remove(block)]
+            removed = [block for block in _blocks(pairs) if self._remove(block)]
             yield from removed
+            for block in {tuple(self._lines[b.start : b.stop]): b for b in removed}.values():
+                yield from filter(self._remove, self._repeats(block))
             aligned = {number for number, _ in pairs}
             left = [number for number in left if number not in aligned and not self.gone[number]]
             if not removed:
                 left = [number for number in left if self._chars[number] >= self._min_chars]
 
-    def _remove(self, block: range) -> Iterator[range]:
-        """Remove an aligned block and its repeats within this document, if it is long enough."""
-        if sum(self._chars[block.start : block.stop]) < self._min_chars or self.gone[block.start]:
-            return
+    def _remove(self, block: range) -> bool:
+        """Remove a block if it is long enough and still whole."""
+        own = slice(block.start, block.stop)
+        if sum(self._chars[own]) < self._min_chars or any(self.gone[own]):
+            return False
+        self.gone[own] = [True] * len(block)
+        return True
+
+    def _repeats(self, block: range) -> Iterator[range]:
+        """The other places where this document has the block's lines in a row."""
         lines = self._lines[block.start : block.stop]
         rarest = min(range(len(lines)), key=lambda index: len(self._places[lines[index]]))
-        for place in [block.start + rarest, *self._places[lines[rarest]]]:
+        for place in self._places[lines[rarest]]:
             start, stop = place - rarest, place - rarest + len(lines)
-            if start < 0 or self.gone[place] or self._lines[start:stop] != lines:
-                continue
-            if not any(self.gone[start:stop]):
-                self.gone[start:stop] = [True] * len(lines)
+            if start >= 0 and not self.gone[place] and self._lines[start:stop] == lines:
                 yield range(start, stop)
 
 
