@@ -7,7 +7,7 @@ code maps them into memory.
 from __future__ import annotations
 
 import os
-from itertools import batched, pairwise
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer
 
-from shelfspark.llm.arrays import Batches, list_array
+from shelfspark.llm.arrays import Batches, bounds_of, list_array
 from shelfspark.llm.words import split_words, text_chunks
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 
 _PUNCTUATION = ".,;:!?"
+# Lower-casing these changes nothing about how a word is normalised or where it ends.
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_WORDS_PER_CALL = 64
+_BYTES_AT_ONCE = 1 << 24
 _PROBE = " It's  Plain,\tplain TEXT!?\nÉté; 3.14 (maybe).\r\n"
 
 
@@ -37,7 +41,7 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int | None = Non
 
     def encode(batches: Batches) -> Batches:
         encoder = Encoder(tokenizer_file)
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _BYTES_AT_ONCE, max_rows=1 << 16):
             ids = pc.binary_join_element_wise(encoder.encode(chunk["text"]), ending, b"")
             yield chunk.append_column("ids", ids).drop_columns("text")
 
@@ -57,62 +61,88 @@ class Encoder:
     is handed the whole texts.
     """
 
-    def __init__(self, tokenizer_file: str, remembered_words: int = 600_000):
+    def __init__(self, tokenizer_file: str, remembered_words: int = 1_000_000):
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered_words = remembered_words
-        self._known: dict[str, bytes] = {}
+        self._forget()
         self.by_word = False
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             vocabulary = self._tokenizer.get_vocab()
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-            self.by_word = self._by_word(pa.array([_PROBE])).to_pylist() == self._each([_PROBE])
+            self.by_word = self._by_word(pa.array([_PROBE])) == self._each(pa.array([_PROBE]))
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         if self.by_word:
             return self._by_word(texts)
-        return pa.array(self._each(texts.fill_null("").to_pylist()), pa.binary())
+        return self._each(texts)
 
-    def _each(self, texts: list[str]) -> list[bytes]:
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
+            np.array(encoding.ids, ID_TYPE)
             for some in batched(texts, 16)
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ]
 
+    def _each(self, texts: pa.Array) -> pa.BinaryArray:
+        encoded = self._ids(texts.fill_null("").to_pylist())
+        return pa.array([ids.tobytes() for ids in encoded], pa.binary())
+
     def _by_word(self, texts: pa.Array) -> pa.BinaryArray:
-        words, bounds = split_words(texts)
-        words = words.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        chunks = text_chunks([pa.record_batch({"text": texts.cast(pa.string())})])
+        split = (split_words(chunk["text"]) for chunk in chunks)
+        coded = [(words.dictionary_encode(), bounds) for words, bounds in split]
+        ids = self._of_words(pa.concat_arrays([words.dictionary for words, _ in coded]))
+        starts = bounds_of([len(words.dictionary) for words, _ in coded])
+        joined = [
+            pc.binary_join(list_array(ids[start:].take(words.indices), bounds), b"")
+            for start, (words, bounds) in zip(starts, coded)
+        ]
+        return pa.concat_arrays(joined)
+
+    def _of_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        """Letters and closing punctuation are looked up apart: ``Word,`` is ``word`` and ``,``."""
+        rest = pc.utf8_ltrim(words, _LATIN_LETTERS)
+        plain = pc.equal(pc.ascii_ltrim(rest, _PUNCTUATION), "")
+        letters = pc.utf8_lower(pc.ascii_rtrim(words, _PUNCTUATION))
+        parts = pa.concat_arrays([pc.if_else(plain, letters, words), pc.if_else(plain, rest, "")])
+        ids = self._remembered(parts)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _remembered(self, words: pa.StringArray) -> pa.BinaryArray:
         if len(self._known) > self._remembered_words:
-            self._known.clear()
-        self._learn([word for word in distinct if word not in self._known])
-        ids = pa.array(list(map(self._known.get, distinct)), pa.binary())
-        return pc.binary_join(list_array(ids.take(words.indices), bounds), b"")
-
-    def _learn(self, words: list[str]) -> None:
-        known, parts = self._known, list(map(_letters_and_rest, words))
-        alone = list({rest for _, rest in parts if rest not in known} | {""})
-        groups = list(batched({part for part, _ in parts if part and part not in known}, 64))
-        # Runs of letters are encoded many to a call, and told apart again by their word ends.
-        for group, ids in zip(groups, self._each(list(map(" ".join, groups))), strict=True):
-            ends = ID_BYTES * (np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1)
+            self._forget()
+        # The known words come first, so they keep their codes.
+        before = len(self._known)
+        coded = pa.concat_arrays([self._known, words]).dictionary_encode()
+        self._known, new = coded.dictionary, coded.dictionary[before:]
+        letters = pc.utf8_is_alpha(new)
+        ids = [self._each(new.filter(pc.invert(letters))), self._together(new.filter(letters))]
+        places = np.argsort(np.argsort(np.array(letters), stable=True))
+        self._known_ids = pa.concat_arrays([self._known_ids, pa.concat_arrays(ids).take(places)])
+        return self._known_ids.take(coded.indices[before:])
+
+    def _together(self, words: pa.StringArray) -> pa.BinaryArray:
+        """Encode runs of letters many to a call, and tell them apart again by their word ends."""
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        groups = list_array(words, bounds)
+        encoded, sizes = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
+        for group, ids in zip(groups, self._ids(pc.binary_join(groups, " ").to_pylist())):
+            ends = np.flatnonzero(self._ends_word[ids])
             if len(ends) == len(group):
-                known.update(zip(group, [ids[a:b] for a, b in pairwise([0, *ends.tolist()])]))
+                encoded.append(ids)
+                sizes.append(np.diff(ends, prepend=-1))
             else:
-                alone += group
-        known.update(zip(alone, self._each(alone), strict=True))
-        known.update(zip(words, [known[letters] + known[rest] for letters, rest in parts]))
-
-
-def _letters_and_rest(word: str) -> tuple[str, str]:
-    """Two parts that are encoded apart, so that ``Word,`` and ``word`` share one entry."""
-    letters = word.rstrip(_PUNCTUATION)
-    # Beyond Latin-1 a letter may normalise to a mark, which would cling to the punctuation.
-    if not letters.isalpha() or (letters != word and letters[-1] > "\xff"):
-        return "", word
-    return letters.lower() if letters.isascii() else letters, word[len(letters) :]
+                alone = self._ids(group.as_py())
+                encoded += alone
+                sizes.append(list(map(len, alone)))
+        offsets = (ID_BYTES * bounds_of(np.concatenate(sizes))).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.concatenate(encoded))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
