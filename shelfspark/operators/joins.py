@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
 
+_NO_LIMIT = 2**31 - 1
+
 
 def as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -29,15 +31,13 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Keys, how: str = "inner") -
 
     Spark splits an oversized partition only if both inputs come straight from a shuffle and no
     later step counts on the join's partitioning. That rules out the common cases of joining to an
-    aggregate and of chaining joins on one key. Passing the keys through an expression that leaves
-    them unchanged gives this join shuffles of its own, and costs nothing if it is broadcast.
+    aggregate and of chaining joins on one key. A ``coalesce`` without a limit moves no row and lets
+    filters through, but promises no partitioning, so this join gets shuffles of its own.
 
     An inner join can split both sides. For other kinds, ``other`` must have few rows per key.
     """
-    keys = as_list(on)
-    unchanged = {key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys}
-    joined = rows.withColumns(unchanged).join(other.withColumns(unchanged), keys, how)
-    return joined.withColumns(unchanged)
+    joined = rows.coalesce(_NO_LIMIT).join(other.coalesce(_NO_LIMIT), as_list(on), how)
+    return joined.coalesce(_NO_LIMIT)
 
 
 def matching(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
@@ -66,12 +66,3 @@ def not_in(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
     values = other.select(column)
     certain = ~values.where(value.isNull()).exists() & (value.isNotNull() | ~values.exists())
     return not_matching(rows.where(certain), values, column)
-
-
-def padded(children: DataFrame, parents: DataFrame, on: Keys) -> DataFrame:
-    """``children`` plus one row of nulls for each parent that has none.
-
-    An inner join to the result equals a left join to ``children``. Spark cannot split the right
-    side of a left join, so this is the form to use where one parent may have very many children.
-    """
-    return union_all([children, not_matching(parents.select(as_list(on)), children, on)])

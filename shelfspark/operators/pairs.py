@@ -11,14 +11,15 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.joins import skew_join
+from shelfspark.operators.joins import skew_join, union_all
+from shelfspark.session import shuffle_partitions
 
 TILE_SIDE = 1024
 
 
 def _partitions(rows: DataFrame) -> int:
     """An explicit partition count, so that Spark does not merge partitions before they grow."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return shuffle_partitions(rows.sparkSession)
 
 
 def _own_strip(columns: list[str], strips: Column) -> Column:
@@ -49,6 +50,48 @@ def pairs_within(members: DataFrame, group: str, member: str, side: int = TILE_S
     return tiles.where(F.col("first") < F.col("second")).select(group, "first", "second")
 
 
+def tiles_by_key(
+    key: str,
+    few: DataFrame,
+    many: DataFrame,
+    parent: DataFrame | None = None,
+    sides: tuple[int, int] = (16, TILE_SIDE),
+) -> DataFrame:
+    """Cut each key's product of ``few`` and ``many`` rows into tiles of about ``sides`` rows.
+
+    A join would leave a key's whole product to one task, since Spark splits by the size of the
+    input. Here each tile is a row: the key; the arrays ``few``, ``many`` and ``parent``, which hold
+    the other columns; and ``few_strip``, which numbers the key's parts of ``few`` from 0. Each pair
+    of rows is in one tile, and the ``parent`` rows are in all. An array is empty only if the key has
+    no such rows. A filter on the key reaches all the inputs.
+    """
+    inputs = {"few": few, "many": many} | ({} if parent is None else {"parent": parent})
+    tagged = [
+        rows.select(key, F.struct(rows.drop(key).columns).alias(name))
+        for name, rows in inputs.items()
+    ]
+    side_of = dict(zip(("few", "many"), sides, strict=True))
+    counts = [F.ceil(F.count(name) / side).alias(f"{name}_strips") for name, side in side_of.items()]
+    large = union_all(tagged[:2]).groupBy(key).agg(*counts)
+    rows = skew_join(union_all(tagged), large.where("few_strips > 1 or many_strips > 1"), key, "left")
+
+    filled = F.lit(True)
+    for name in side_of:
+        strips = F.greatest(f"{name}_strips", F.lit(1))
+        own, every = F.array(_own_strip([name], strips)), F.sequence(F.lit(0), strips - 1)
+        placed = F.explode(F.when(F.col(name).isNull(), every).otherwise(own))
+        rows = rows.withColumn(f"{name}_strip", placed)
+        filled &= (F.size(name) > 0) | (strips == 1)
+    tile = [key, "few_strip", "many_strip"]
+    return (
+        rows.repartition(_partitions(few), *tile)
+        .groupBy(*tile, "few_strips", "many_strips")
+        .agg(*[F.collect_list(name).alias(name) for name in inputs])
+        .where(filled)
+        .select(key, *inputs, "few_strip")
+    )
+
+
 def repeat_rows(rows: DataFrame, times: str, side: int = TILE_SIDE) -> DataFrame:
     """Each row as often as its column ``times`` says, which is at least once.
 

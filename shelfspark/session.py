@@ -13,6 +13,10 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+CLUSTER_PARTITIONS = 8192
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -31,10 +35,23 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. Without ``master``, spark-submit chooses it."""
+    """A session with the recommended settings. Without ``master``, spark-submit chooses it.
+
+    On a cluster, shuffles start from ``CLUSTER_PARTITIONS`` unless their number has been set. Spark
+    merges small partitions afterwards, but cannot make more of too few.
+    """
     chosen = {**SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("shelfspark").config(map=chosen)
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    stated = [spark.conf.get(key, None) for key in (_INITIAL_PARTITIONS, _SHUFFLE_PARTITIONS)]
+    if not is_local(spark) and not any(stated):
+        spark.conf.set(_INITIAL_PARTITIONS, CLUSTER_PARTITIONS)
+    return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before Spark merges the small ones."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def is_local(spark: SparkSession) -> bool:
