@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from shelfspark.schema import STARS, VOTES
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default Spark takes a deeply nested text, or one with a very long number, for malformed.
+_NO_LENGTH_LIMITS = dict.fromkeys(("maxNumLen", "maxStringLen"), str(2**31 - 1))
+_NO_LIMITS = {**_NO_LENGTH_LIMITS, "maxNestingDepth": str(2**31 - 1)}
 _BLANKS = r"[ \t\r\n]*"
 
-# Unlike a struct, a map tells an omitted member from one that is null.
-MEMBERS = "map<string,string>"
+
+def read_json(text: Column, schema: str) -> Column:
+    """The members that ``schema`` declares, however deep or long the text's other values are."""
+    return F.from_json(text, schema, _NO_LIMITS)
 
 
 def is_json_object(text: Column, allow_empty: bool = True) -> Column:
@@ -26,33 +31,59 @@ def is_json_object(text: Column, allow_empty: bool = True) -> Column:
     opening = rf"\A{_BLANKS}\{{" + ("" if allow_empty else f'{_BLANKS}"')
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    found = F.get(F.from_json(sealed, "array<struct<_seal:string>>", _STRICT), 1)["_seal"]
-    return F.coalesce(text.rlike(opening) & (found == seal), F.lit(False))
+    elements = F.from_json(sealed, "array<struct<_seal:string>>", _STRICT | _NO_LIMITS)
+    return F.coalesce(text.rlike(opening) & (F.get(elements, 1)["_seal"] == seal), F.lit(False))
+
+
+def _value_at(text: Column, path: tuple[str, ...], sql_type: str, limits: dict[str, str]) -> Column:
+    schema = reduce(lambda inner, name: f"struct<{name}:{inner}>", reversed(path), sql_type)
+    return reduce(lambda parent, name: parent[name], path, F.from_json(text, schema, limits))
 
 
-def variant_text(value: Column) -> Column:
-    """The text of a variant that is a JSON string; null for a value of any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def string_at(text: Column, *path: str) -> Column:
+    """The JSON string at a path; null for a value of any other type.
+
+    Spark reads any value as its text. Only a variant tells the number 5 from the string "5", and it
+    is built recursively, so it is asked just about texts that could be another type of value.
+    """
+    written = _value_at(text, path, "string", _NO_LIMITS)
+    variant = _value_at(text, path, "variant", _NO_LENGTH_LIMITS)
+    doubtful = written.rlike(r"(?s)\A(\{.*\}|\[.*\]|true|false|-?[0-9][0-9.eE+-]*)\z")
+    return F.when(~doubtful | (F.schema_of_variant(variant) == "STRING"), written)
 
 
-def stars_at(text: Column, *path: str) -> Column:
-    """The number at a path, rounded to two places from its written digits and not from a double."""
-    schema = reduce(lambda inner, name: f"struct<{name}:{inner}>", reversed(path), STARS)
-    return reduce(lambda parent, name: parent[name], path, F.from_json(text, schema))
+def members_as_text(*names: str) -> str:
+    """The schema that reads these members of an object as they are written, and skips the rest."""
+    return f"struct<{', '.join(f'{name}:string' for name in names)}>"
+
+
+def has_member(text: Column, *path: str) -> Column:
+    """Whether a member is written at all, even as null. Never null for a text.
+
+    Unlike a struct, a map tells an omitted member from a null one. Where a sibling is nested too
+    deeply to be copied into a map, the text itself is searched for the name.
+    """
+    members = _value_at(text, path[:-1], "map<string,string>", _NO_LIMITS)
+    return F.coalesce(F.map_contains_key(members, path[-1]), text.rlike(f'"{path[-1]}"{_BLANKS}:'))
 
 
-def rating_values(members: Column, count: str, average: str, stars: Column) -> dict[str, Column]:
-    """``cnt``, ``avg_rating`` and whether both ``fit``, from the members of a JSON object.
+def rating_values(
+    text: Column, path: tuple[str, ...], members: Column, count: str, average: str
+) -> dict[str, Column]:
+    """``cnt``, ``avg_rating`` and whether both ``fit``, from the object at a path in a JSON text.
 
-    ``count`` and ``average`` name the members, and ``stars`` is ``stars_at`` the average. An
-    omitted count takes the column's default, while a null one stays null.
+    ``members`` is that object's ``count`` and ``average`` as text. An omitted count takes the
+    column's default, while a null one stays null. The average is rounded to two places from its
+    written digits and not from a double.
     """
     votes = members[count].try_cast(VOTES.sql_type)
+    counted = members[count].isNotNull() | (members.isNotNull() & has_member(text, *path, count))
     # Extreme exponents are settled by size alone, since exact arithmetic would expand them.
     size = F.abs(members[average].try_cast("double"))
-    stars = F.when(size < 0.001, F.lit(0).cast(STARS)).when(size < 10, stars)
+    rounded = _value_at(text, (*path, average), STARS, _NO_LIMITS)
+    stars = F.when(size < 0.001, F.lit(0).cast(STARS)).when(size < 10, rounded)
     return {
-        "cnt": F.when(F.map_contains_key(members, count), votes).otherwise(VOTES.default),
+        "cnt": F.when(counted, votes).otherwise(VOTES.default),
         "avg_rating": stars,
         "fit": members.isNotNull()
         & (members[count].isNull() | votes.isNotNull())

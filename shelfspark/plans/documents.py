@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from shelfspark.functions.editions import clean_isbn, format_kind
 from shelfspark.functions.evaluation import computed_once
 from shelfspark.functions.json_text import (
-    MEMBERS,
     is_json_object,
+    members_as_text,
     rating_values,
-    stars_at,
-    variant_text,
+    read_json,
+    string_at,
 )
 from shelfspark.functions.text import key_id, non_empty, strip
 from shelfspark.operators.joins import skew_join
@@ -51,13 +51,12 @@ def _work(body: Column) -> dict[str, Column]:
 
 
 def _author(body: Column) -> dict[str, Column]:
-    wrapped = F.try_variant_get(body["bio"], "$.value", "variant")
-    return {"name": body["name"], "bio": variant_text(F.coalesce(wrapped, body["bio"]))}
+    bio = F.coalesce(string_at(F.col("body"), "bio", "value"), string_at(F.col("body"), "bio"))
+    return {"name": body["name"], "bio": F.when(body["bio"].isNotNull(), bio)}
 
 
 def _rating(body: Column) -> dict[str, Column]:
-    stars = stars_at(F.col("body"), "summary", "average")
-    return rating_values(body["summary"], "count", "average", stars)
+    return rating_values(F.col("body"), ("summary",), body["summary"], "count", "average")
 
 
 def _edition_list(body: Column) -> dict[str, Column]:
@@ -78,8 +77,8 @@ FEEDS = {
         "authors array<struct<author:struct<key:string>>>",
         _work,
     ),
-    "authors": Feed("name string, bio variant", _author),
-    "ratings": Feed(f"summary {MEMBERS}", _rating),
+    "authors": Feed("name string, bio string", _author),
+    "ratings": Feed(f"summary {members_as_text('count', 'average')}", _rating),
     "editions": Feed(
         "entries array<struct<isbn_10:array<string>, publish_date:string, physical_format:string>>",
         _edition_list,
@@ -103,8 +102,8 @@ def good_responses(responses: DataFrame, *feeds: str) -> DataFrame:
 def parse_bodies(good: DataFrame, feed: str) -> DataFrame:
     """Replace the body of one feed's good responses by its typed columns."""
     columns = FEEDS[feed].columns(F.col("parsed"))
-    parsed = good.withColumn("parsed", computed_once(F.from_json("body", FEEDS[feed].body_schema)))
-    return parsed.withColumns(columns).select(*_ENVELOPE, *columns)
+    parsed = computed_once(read_json(F.col("body"), FEEDS[feed].body_schema))
+    return good.withColumn("parsed", parsed).withColumns(columns).select(*_ENVELOPE, *columns)
 
 
 def read_feed(responses: DataFrame, feed: str) -> DataFrame:
@@ -145,7 +144,7 @@ class Documents:
         )
         parsed = requests.withColumns(
             {
-                name: F.when(F.col("feed") == name, F.from_json("body", feed.body_schema))
+                name: F.when(F.col("feed") == name, read_json(F.col("body"), feed.body_schema))
                 for name, feed in feeds.items()
             }
         )

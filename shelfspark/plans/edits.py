@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from shelfspark import schema
 from shelfspark.functions.editions import is_valid_isbn
-from shelfspark.functions.json_text import MEMBERS, is_json_object, rating_values, stars_at
+from shelfspark.functions.json_text import (
+    has_member,
+    is_json_object,
+    members_as_text,
+    rating_values,
+    read_json,
+)
 from shelfspark.functions.limits import cut, too_long
 from shelfspark.operators.joins import flag_matching, matching
 from shelfspark.operators.ordering import Numbered, number_rows
@@ -22,6 +28,9 @@ OPERATIONS = {
     "update": ("editions",),
     "delete": ("works", "authors", "editions"),
 }
+_PAYLOAD = members_as_text(
+    "wid", "title", "first_publish_date", "publish_date", "cnt", "avg_rating"
+)
 LOGGED = ["edit_id", "op", "table_name", "row_key", "payload"]
 
 
@@ -42,11 +51,8 @@ def edition_upserts(edits: DataFrame, works: DataFrame) -> DataFrame:
 
 
 def rating_inserts(edits: DataFrame, works: DataFrame) -> DataFrame:
-    """The parsed inserts on ratings. Any stored work can be rated, even one with an overlong id."""
-    parsed = parse_edits(edits.where(is_edit("insert", "ratings")))
-    reason = F.coalesce("invalid", F.when(~F.col("fit"), "value_does_not_fit"))
-    parsed = parsed.withColumns({"wid": F.col("row_key"), "reason": reason})
-    return _refuse_unknown_works(parsed, works)
+    """The parsed inserts on ratings. An overlong wid is refused even if such a work is stored."""
+    return _refuse_unknown_works(parse_edits(edits.where(is_edit("insert", "ratings"))), works)
 
 
 def parse_edits(edits: DataFrame) -> DataFrame:
@@ -61,7 +67,7 @@ def parse_edits(edits: DataFrame) -> DataFrame:
     values = {
         "wid": cut(wid, schema.WID),
         **{field.name: cut(members[field.name], field) for field in texts},
-        **rating_values(members, "cnt", "avg_rating", stars_at(payload, "avg_rating")),
+        **rating_values(payload, (), members, "cnt", "avg_rating"),
         "sets_wid": _sets("wid"),
         "sets_date": _sets("publish_date"),
         "invalid": _invalid(),
@@ -70,7 +76,7 @@ def parse_edits(edits: DataFrame) -> DataFrame:
     return (
         edits.select(LOGGED)
         .distinct()
-        .withColumn("members", F.when(readable, F.from_json(payload, MEMBERS)))
+        .withColumn("members", F.when(readable, read_json(payload, _PAYLOAD)))
         .withColumns(values)
         .withColumn("wid", F.when(is_edit("delete", "works"), wid).otherwise(F.col("wid")))
         .withColumn("reason", F.coalesce("invalid", _refusal()))
@@ -80,7 +86,7 @@ def parse_edits(edits: DataFrame) -> DataFrame:
 
 def _sets(column: str) -> Column:
     """An insert sets every column; an update sets those that its payload names."""
-    named = F.coalesce(F.map_contains_key("members", column), F.lit(False))
+    named = F.col("members").isNotNull() & has_member(F.col("payload"), column)
     return (F.col("op") == "insert") | named
 
 

@@ -60,8 +60,8 @@ FROM history GROUP BY isbn10
 APPEND_RATINGS = f"""
 WITH {_READABLE},
 offers AS (
-    SELECT edit_id, row_key AS wid, {rating_values("payload", "$.cnt", "$.avg_rating")}
-    FROM readable WHERE op = 'insert' AND table_name = 'ratings'
+    SELECT edit_id, row_key[:20] AS wid, {rating_values("payload", "$.cnt", "$.avg_rating")}
+    FROM readable WHERE op = 'insert' AND table_name = 'ratings' AND {fits("row_key", 20)}
 )
 SELECT * FROM ratings UNION ALL
 SELECT (SELECT coalesce(max(rid), 0) FROM ratings) + row_number() OVER (ORDER BY edit_id),

@@ -104,3 +104,17 @@ def test_unusable_responses_are_set_aside(spark, messy, messy_dir, tmp_path):
     ]
     saved = spark.read.parquet(str(tmp_path / "aside"))
     assert_same_rows(saved.select("fetch_seq", "reason"), expected)
+
+
+@pytest.mark.parametrize(
+    "unused", ["[" * 1100 + "]" * 1100, "[" * 10**5 + "]" * 10**5, "7" * 1200], ids=len
+)
+def test_no_depth_or_length_makes_a_valid_body_unusable(spark, unused):
+    cases = {
+        f'{{"unused": {unused}, "name": "N", "bio": {{"value": "1984 on"}}}}': ("N", "1984 on"),
+        f'{{"bio": {unused}, "name": "N"}}': ("N", None),
+    }
+    assert list(map(parsed(spark, "authors", cases, "name", "bio").get, cases)) == [*cases.values()]
+    rating = f'{{"unused": {unused}, "summary": {{"also": {unused}, "count": 2, "average": 4.5}}}}'
+    found = parsed(spark, "ratings", [rating], "cnt", "avg_rating", "fit")
+    assert list(found.values()) == [(2, Decimal("4.50"), True)]

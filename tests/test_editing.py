@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 import pytest
 
 from shelfspark import DataFolder, Store
+from shelfspark.plans.edits import parse_edits
 from shelfspark.plans.integrity import orphans
 from shelfspark.schema import RATINGS
 from shelfspark.workflows import editing
@@ -129,3 +130,11 @@ def test_refresh_leaves_one_rating_per_work_with_its_own_id(spark, messy_dir, me
     assert max(row.rid for row in ratings) == refreshed.last_id(RATINGS)
     changes = refreshed[editing.RATING_CHANGES]
     assert_same_rows(refreshed.ratings.drop("rid"), changes.drop("rid", "change"))
+
+
+def test_a_deeply_nested_unused_member_does_not_spoil_an_edit(spark):
+    deep = "[" * 1100 + "]" * 1100
+    payloads = [f'{{"note": {deep}, "avg_rating": 4{count}}}' for count in ("", ', "cnt": null')]
+    log = [(n, None, "insert", "ratings", "W1", payload) for n, payload in enumerate(payloads)]
+    parsed = parse_edits(table(spark, "catalog_edits", log))
+    assert_same_rows(parsed.select("cnt", "avg_rating", "reason"), [(0, 4, None), (None, 4, None)])
