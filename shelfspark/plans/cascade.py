@@ -52,10 +52,14 @@ class Cascade:
                 lost = skew_join(lost, self._removed_parents[earlier], earlier.key, "left_anti")
             yield lost
 
-    def keys(self, table: Table) -> list[DataFrame]:
-        """Sets of keys such that a row of the table is removed if it holds a key of any of them."""
-        owners = [table] if table in self._removed_parents else table.parents
-        return [self._removed_parents[owner].select(*owner.key) for owner in owners]
+    def removals(self) -> Iterator[tuple[list[str], DataFrame]]:
+        """Sets of keys, each with the names of the tables that lose the rows holding one."""
+        for owner, removed in self._removed_parents.items():
+            names = [name for name, table in TABLES.items() if owner in self._owners(table)]
+            yield names, removed.select(*owner.key)
+
+    def _owners(self, table: Table) -> tuple[Table, ...]:
+        return (table,) if table in self._removed_parents else table.parents
 
     def removed_rows(self) -> DataFrame:
         """(table_name, row_key, cause) for each removed row."""

@@ -21,7 +21,7 @@ def stream_ingest_catalog(
     data = DataFolder(spark, data_dir)
     store = store_to_load(data, out_dir)
     job = catalog.ingest_catalog(store, data.stream("load_list"), data["responses"])
-    return job.catch_up()[catalog.STREAMED_WORKS]
+    return job.catch_up()[catalog.STREAMED_WORKS].drop("list_pos")
 
 
 def stream_load_editions(
@@ -74,4 +74,4 @@ def stream_ready_works(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Tell, as responses land in any order, when each work has the three documents of its load."""
     data = DataFolder(spark, data_dir)
     job = responses.ready_works(output_store(data, out_dir, []), data.stream("responses"))
-    return job.catch_up()[responses.READY_WORKS]
+    return responses.readiness_by_work(job.catch_up())

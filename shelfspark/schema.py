@@ -37,7 +37,7 @@ class Table:
         parents: tables whose key this table holds, in a column of the same name.
         unique: a second key, if any.
         serial: the column that takes increasing ids, if any.
-        lookup: the column by which the table's files are laid out, if any.
+        lookup: the column by which the table's files are laid out, if not by its key.
     """
 
     name: str

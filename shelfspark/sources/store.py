@@ -8,27 +8,34 @@ adds one small manifest that names the files of every table::
 
 Readers follow the highest manifest, and so see all of a job or none of it. Nothing is overwritten
 or removed. A store expects one writer at a time; a writer that was overtaken fails to commit.
+
+A change costs its own size: a delete writes only the deleted keys, and ``offer`` only the offered
+rows. Readers apply both, until the table is next compacted.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from copy import deepcopy
+from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfspark.catalog import Catalog, conform, empty_table
-from shelfspark.operators.joins import skew_join, union_all
+from shelfspark.operators.joins import Keys, as_list, skew_join, union_all
 from shelfspark.operators.ordering import Numbered
+from shelfspark.operators.winners import first_by, last_by
 from shelfspark.schema import TABLES, Table
 from shelfspark.sources.files import Files
 from shelfspark.sources.folder import DataFolder
 
+# A table in which appends and deletes have alternated this often is rewritten, to keep plans short.
+_MAX_LAYERS = 16
+
 
 class Store:
     """The versions of the tables under ``root``. A new store is an empty catalogue."""
@@ -56,13 +63,14 @@ class Store:
     def start_from(self, folder: DataFolder, names: Iterable[str] = TABLES) -> Store:
         """Give an empty store a folder's tables as its first version, without copying them.
 
-        The store reads those files from then on and never changes them; nor should anyone else.
-        ``publish`` makes a copy instead. A store that has a version already is left as it is.
+        The store reads the files that are there now, and none that land later. They must stay until
+        the store is compacted; ``publish`` makes a copy instead. A store that has a version already
+        is left as it is.
         """
         transaction = self.begin()
         if transaction.base.version == 0:
             for name in names:
-                transaction.declare(name, folder.path_of(name))
+                transaction.declare(name, *map(self.relative, sorted(folder[name].inputFiles())))
             transaction.commit()
         return self
 
@@ -77,6 +85,27 @@ class Store:
         paths = [f"{self.root}/{path}" if path.startswith("data/") else path for path in paths]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read(self, entry: Mapping) -> DataFrame:
+        """The rows of a table that has files, from its entry in a manifest.
+
+        Each of the ``earlier`` layers has files, and the keys ``removed`` from all files so far.
+        """
+        parts = []
+        for layer in [*entry.get("earlier", []), entry]:
+            if layer["paths"]:
+                parts.append(self.scan(entry["schema"], layer["paths"]))
+            for schema, paths in layer.get("removed", {}).items():
+                rows, keys = union_all(parts), self.scan(schema, paths)
+                parts = [skew_join(rows, keys, keys.columns, "left_anti").select(rows.columns)]
+        if rule := entry.get("winner"):
+            pick = last_by if rule["latest"] else first_by
+            return pick(union_all(parts), rule["key"], rule["order"])
+        return union_all(parts)
+
+
+def _has_files(entry: Mapping | None) -> bool:
+    return bool(entry and (entry["paths"] or entry.get("earlier")))
+
 
 class Snapshot(Catalog):
     """One committed version: the catalogue, side tables such as rejects, and job properties."""
@@ -91,8 +120,8 @@ class Snapshot(Catalog):
 
     def _read(self, name: str) -> DataFrame:
         entry = self.manifest["tables"].get(name)
-        if entry and entry["paths"]:
-            return self.store.scan(**entry)
+        if _has_files(entry):
+            return self.store.read(entry)
         return empty_table(self.spark, TABLES[name])
 
     def get(self, name: str, like: DataFrame) -> DataFrame:
@@ -123,52 +152,67 @@ class Transaction:
         self._store = base.store
         self._tables = deepcopy(base.manifest["tables"])
         self._written: dict[str, list[str]] = {}
+        self._deleting = Lock()
+
+    def declare(self, name: str, *files: str) -> None:
+        """Create a catalogue table that is empty, or that existing Parquet files serve as."""
+        self._tables[name] = {"schema": TABLES[name].ddl, "paths": list(files)}
 
-    def declare(self, name: str, *paths: str) -> None:
-        """Create a catalogue table that is empty, or that existing Parquet data serves as."""
-        self._tables[name] = {
-            "schema": TABLES[name].ddl,
-            "paths": [Files(self.spark, path).qualify(path) for path in paths],
-        }
+    def _write(self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> str:
+        path = f"data/{name}/{uuid4().hex}"
+        rows.write.options(**(options or {})).parquet(f"{self._store.root}/{path}")
+        return path
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if need be. Stored files are not touched."""
+    def append(self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> None:
+        """Add rows to a table, creating it if need be. ``options`` are the Parquet writer's."""
         if name in TABLES:
             rows = conform(rows, TABLES[name])
-        path = f"data/{name}/{uuid4().hex}"
-        rows.write.parquet(f"{self._store.root}/{path}")
+        path = self._write(name, rows, options)
         entry = self._tables.setdefault(name, {"schema": rows.schema.toDDL(), "paths": []})
         entry["paths"].append(path)
         self._written.setdefault(name, []).append(path)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def replace(self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._tables.pop(name, None)
-        self.append(name, rows)
+        self.append(name, rows, options)
+
+    def offer(
+        self, name: str, rows: DataFrame, key: Keys, order: Keys, latest: bool = False
+    ) -> None:
+        """Add to a table that shows only each key's first row in ``order``, or its latest.
 
-    def delete(self, name: str, *keys: DataFrame) -> None:
-        """Drop the rows that hold one of some keys; only the files with such a row are rewritten.
+        No stored row is read, and the outcome depends neither on arrival order nor on repeats.
+        """
+        self.append(name, (last_by if latest else first_by)(rows, key, order))
+        self._tables[name]["winner"] = {"key": key, "order": order, "latest": latest}
+
+    def delete(self, names: Keys, *keys: DataFrame) -> None:
+        """Drop the rows that hold one of some keys, from one table or several.
 
-        Each of ``keys`` lists distinct values of some columns of the table.
+        Each of ``keys`` lists distinct values of some columns. Rows appended later stay.
         """
-        entry = self._tables.get(name)
-        if not entry or not entry["paths"]:
-            return
-        stored = self._store.scan(**entry)
-        touched = set(map(self._store.relative, _files_holding(stored, keys)))
-        if not touched:
-            return
+        names = [name for name in as_list(names) if _has_files(self._tables.get(name))]
+        for values in keys if names else ():
+            schema = ", ".join(map(" ".join, values.dtypes))
+            path = self._write("deleted_keys", values)
+            if not self._store.scan(schema, [path]).isEmpty():
+                for name in names:
+                    self._record_delete(name, schema, path)
+
+    def _record_delete(self, name: str, schema: str, path: str) -> None:
         if name in TABLES and (serial := TABLES[name].serial):
             # The id of a deleted row must not be issued again.
             self.properties.setdefault(f"last_{serial}", self.base.last_id(TABLES[name]))
-        listed = set(map(self._store.relative, stored.inputFiles()))
-        if unlisted := touched - listed:
-            raise RuntimeError(f"{min(unlisted)} was read for {name} but is not among its files.")
-        entry["paths"] = sorted(listed - touched)
-        kept = self._store.scan(entry["schema"], sorted(touched))
-        for key in keys:
-            kept = skew_join(kept, key, key.columns, "left_anti")
-        self.append(name, kept)
+        with self._deleting:
+            entry = self._tables[name]
+            layers = entry.setdefault("earlier", [])
+            if entry["paths"]:
+                layers.append({"paths": entry["paths"], "removed": {}})
+                entry["paths"] = []
+            layers[-1]["removed"].setdefault(schema, []).append(path)
+            if len(layers) > _MAX_LAYERS:
+                entry.update(paths=[self._write(name, self._store.read(entry))], earlier=[])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Store rows in place of those with the same key."""
@@ -194,12 +238,3 @@ class Transaction:
         path = self._store.manifest_path(snapshot.version)
         self._store.files.create_text(path, json.dumps(snapshot.manifest))
         return snapshot
-
-
-def _files_holding(stored: DataFrame, keys: Sequence[DataFrame]) -> list[str]:
-    """The files with a row that holds one of the keys; no more than Spark has listed already."""
-    # Spark spots a hot key by compressed size, and rows of only a key and a file name compress to
-    # almost nothing. Carrying each row's place along keeps the hot partition visible.
-    located = stored.select("*", "_metadata.file_path", "_metadata.row_index")
-    hits = union_all(skew_join(located, key, key.columns, "left_semi") for key in keys)
-    return [row.file_path for row in hits.groupBy("file_path").agg(F.min("row_index")).collect()]

@@ -6,33 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.limits import cut, too_long
-from shelfspark.operators.joins import matching, skew_join
+from shelfspark.operators.joins import matching, skew_join, union_all
 from shelfspark.operators.winners import first_by, first_new
 from shelfspark.plans.cascade import delete_requests
 from shelfspark.plans.documents import Documents, isbn_candidates, read_feed
 from shelfspark.plans.ingest import accepted_works, listed_works
 from shelfspark.schema import PUBLISH_DATE, WID
+from shelfspark.scratch import materialize
 from shelfspark.sources.store import Store, Transaction
-from shelfspark.streaming.job import StreamJob, keep_winners
+from shelfspark.streaming.job import StreamJob
 from shelfspark.workflows.editing import write_cascade
-from shelfspark.workflows.loading import REPORT, write_load
+from shelfspark.workflows.loading import REPORT, ListOrderError, write_load
 
 STREAMED_WORKS = "streamed_works"
 EDITION_CLAIMS = "edition_claims"
 EDITION_REJECTS = "edition_rejects"
 
+_LAST_POSITION = "stream:ingest_catalog:list_pos"
+
 
 def ingest_catalog(store: Store, load_list: DataFrame, responses: DataFrame) -> StreamJob:
     """Load works as their ids join a streamed list, from responses that have all landed.
 
-    The list's files must land in list order. ``STREAMED_WORKS`` says for each id whether it was
-    accepted and how many ISBNs it added; an id that is in there already is skipped.
+    ``STREAMED_WORKS`` says for each id whether it was accepted and how many ISBNs it added; an id
+    that is listed again further down is skipped. The list's files must land in list order: a batch
+    with an entry that should have been loaded already fails with ``ListOrderError``.
     """
     documents = Documents(responses)
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         listed = listed_works(batch)
-        fresh = first_new(listed, transaction.base.get(STREAMED_WORKS, like=listed), "listed_wid")
+        known = matching(transaction.base.get(STREAMED_WORKS, like=listed), listed, "listed_wid")
+        known = known.select("listed_wid", F.col("list_pos").alias("loaded_at"))
+        fresh = listed.join(known, "listed_wid", "left")
+        fresh = fresh.where("loaded_at is null or list_pos < loaded_at").drop("loaded_at")
+        fresh = materialize(fresh)
+        _advance(transaction, *fresh.agg(F.min("list_pos"), F.max("list_pos")).first())
         write_load(transaction, fresh, documents)
         loaded = transaction.preview()
         report = _isbns_added(loaded.written(REPORT), loaded.written("editions"))
@@ -41,13 +50,22 @@ def ingest_catalog(store: Store, load_list: DataFrame, responses: DataFrame) ->
     return StreamJob("ingest_catalog", store, load_list, apply)
 
 
+def _advance(transaction: Transaction, first: int | None, last: int | None) -> None:
+    """Record how far down the list a batch goes, unless it starts above what is done."""
+    if first is None:
+        return
+    if first < (done := transaction.properties.get(_LAST_POSITION, first)):
+        raise ListOrderError(f"List position {first} arrived after {done} had been loaded.")
+    transaction.properties[_LAST_POSITION] = last
+
+
 def _isbns_added(report: DataFrame, new_editions: DataFrame) -> DataFrame:
     """Credit each work's new ISBNs to the first accepted id that led to that work."""
     accepted = accepted_works(report).withColumn("wid", cut(F.col("wid"), WID))
     counts = new_editions.groupBy("wid").agg(F.count("*").alias("isbns_added"))
     credited = first_by(accepted, "wid", "list_pos").join(counts, "wid")
     return (
-        report.select("listed_wid", (F.col("outcome") == "accepted").alias("accepted"))
+        report.select("listed_wid", "list_pos", (F.col("outcome") == "accepted").alias("accepted"))
         .join(credited.select("listed_wid", "isbns_added"), "listed_wid", "left")
         .fillna({"isbns_added": 0})
     )
@@ -81,10 +99,13 @@ def load_editions(store: Store, responses: DataFrame) -> StreamJob:
         transaction.append(EDITION_REJECTS, first_new(unfit, known, [*order, "isbn_pos"]))
 
         sound = batch.where(F.col("reason").isNull()).drop("isbn_pos", "raw_isbn", "reason")
-        claims = matching(stored.get(EDITION_CLAIMS, like=sound), sound, "isbn10")
+        claims = materialize(matching(stored.get(EDITION_CLAIMS, like=sound), sound, "isbn10"))
         settled = matching(stored.editions, sound, "isbn10").join(claims, "isbn10", "left_anti")
         open_offers = skew_join(sound, settled, "isbn10", "left_anti")
-        winners = keep_winners(transaction, EDITION_CLAIMS, open_offers, ["isbn10"], order)
+        # A claim and its redelivery tie on the order, and the claim must win.
+        contest = union_all([claims, open_offers.withColumn("new", F.lit(True))]).fillna(False)
+        winners = materialize(first_by(contest, "isbn10", [*order, "new"]).where("new").drop("new"))
+        transaction.offer(EDITION_CLAIMS, winners, "isbn10", order)
         transaction.delete("editions", claims.select("isbn10").join(winners, "isbn10", "left_semi"))
         transaction.append("editions", winners)
 

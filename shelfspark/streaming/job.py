@@ -6,17 +6,15 @@ keep what they need to remember in the store's tables instead, where it commits
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfspark.operators.joins import matching, union_all
-from shelfspark.operators.winners import first_by, last_by
 from shelfspark.scratch import materialize, temporary_tables
 from shelfspark.sources.store import Snapshot, Store, Transaction
+from shelfspark.workflows.publishing import compact
 
 
 @dataclass(frozen=True)
@@ -24,13 +22,15 @@ class StreamJob:
     """A stream, and how each of its batches changes a store.
 
     Spark's checkpoint lies in the store's folder, and every commit records its batch's number. A
-    batch that Spark delivers again after a stop is recognised by that number and skipped.
+    batch that Spark delivers again after a stop is recognised by that number and skipped. Batches
+    only add files, so the store is compacted after every ``compact_every`` of them.
     """
 
     name: str
     store: Store
     stream: DataFrame
     apply: Callable[[Transaction, DataFrame], None]
+    compact_every: int = 500
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the job with a Spark trigger, such as ``processingTime="1 minute"``."""
@@ -63,30 +63,9 @@ class StreamJob:
             self.apply(transaction, materialize(batch))
         transaction.properties[self._progress] = batch_id
         transaction.commit()
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            compact(self.store)
 
     @property
     def _progress(self) -> str:
         return f"stream:{self.name}"
-
-
-def keep_winners(
-    transaction: Transaction,
-    name: str,
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    latest: bool = False,
-) -> DataFrame:
-    """Keep in a table each key's first row in ``order``, or its latest; return the rows that won.
-
-    The outcome depends neither on arrival order nor on repeats.
-    """
-    rivals = matching(transaction.base.get(name, like=rows), rows, key).select(*key, *order)
-    # A stored row and its redelivery tie on the order, and the stored one must win.
-    contest = union_all(
-        [rows.withColumn("_tie", F.lit(0)), rivals.withColumn("_tie", F.lit(1 if latest else -1))]
-    )
-    best = (last_by if latest else first_by)(contest, key, [*order, "_tie"])
-    winners = materialize(best.where(F.col("_tie") == 0).drop("_tie"))
-    transaction.upsert(name, winners, key)
-    return winners

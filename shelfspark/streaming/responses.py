@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import utc_hour
-from shelfspark.operators.joins import matching, skew_join
+from shelfspark.functions.json_text import read_json
+from shelfspark.operators.joins import skew_join
 from shelfspark.operators.winners import first_new
 from shelfspark.plans.documents import FEEDS, REQUEST, good_responses, is_good
 from shelfspark.plans.ratings import POLL_ORDER, polls
-from shelfspark.sources.store import Store, Transaction
-from shelfspark.streaming.job import StreamJob, keep_winners
+from shelfspark.sources.store import Snapshot, Store, Transaction
+from shelfspark.streaming.job import StreamJob
 
 DOCUMENTS = "documents"
 LATEST_RATINGS = "latest_ratings"
 FETCH_HEALTH = "fetch_health"
 COUNTED_RESPONSES = "counted_responses"
-READY_WORKS = "ready_works"
-LANDED_DOCUMENTS = "landed_documents"
+READINESS = "readiness"
 
 _VERDICTS = ("good", "bad_body", "throttled", "failed")
 
@@ -27,7 +27,7 @@ def first_documents(store: Store, responses: DataFrame) -> StreamJob:
     """Keep in ``DOCUMENTS`` each request's good response with the lowest fetch_seq."""
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        keep_winners(transaction, DOCUMENTS, batch, REQUEST, ["fetch_seq"])
+        transaction.offer(DOCUMENTS, batch, REQUEST, "fetch_seq")
 
     return StreamJob("first_documents", store, good_responses(responses), apply)
 
@@ -36,7 +36,7 @@ def latest_ratings(store: Store, responses: DataFrame) -> StreamJob:
     """Keep in ``LATEST_RATINGS`` each work's latest poll."""
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        keep_winners(transaction, LATEST_RATINGS, batch, ["wid"], POLL_ORDER, latest=True)
+        transaction.offer(LATEST_RATINGS, batch, "wid", POLL_ORDER, latest=True)
 
     return StreamJob("latest_ratings", store, polls(responses), apply)
 
@@ -77,13 +77,12 @@ def fetch_health(store: Store, responses: DataFrame) -> StreamJob:
 
 
 def ready_works(store: Store, responses: DataFrame) -> StreamJob:
-    """Keep in ``READY_WORKS`` whether each fetched work has its ratings and editions documents.
+    """Keep in ``READINESS`` which of each work's three documents have landed, and when.
 
-    ``LANDED_DOCUMENTS`` lists the documents without their bodies. A batch recomputes only the
-    works that its new documents concern.
+    ``readiness_by_work`` shows that table with one row per work.
     """
     feed, works = F.col("feed"), FEEDS["works"]
-    own_id = works.columns(F.from_json("body", works.body_schema))["wid"]
+    own_id = works.columns(read_json(F.col("body"), works.body_schema))["wid"]
     landed = (
         good_responses(responses, "works", "ratings", "editions")
         .withColumn("wid", F.when(feed == "works", own_id).otherwise(F.col("request_key")))
@@ -91,15 +90,14 @@ def ready_works(store: Store, responses: DataFrame) -> StreamJob:
     )
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        news = keep_winners(transaction, LANDED_DOCUMENTS, batch, REQUEST, ["fetch_seq"])
-        concerned = matching(transaction.preview()[LANDED_DOCUMENTS], news, "wid")
-        transaction.upsert(READY_WORKS, _readiness(concerned), ["request_key"])
+        transaction.offer(READINESS, batch, REQUEST, "fetch_seq")
 
     return StreamJob("ready_works", store, landed, apply)
 
 
-def _readiness(landed: DataFrame) -> DataFrame:
-    feed = F.col("feed")
+def readiness_by_work(snapshot: Snapshot) -> DataFrame:
+    """Whether each fetched work has its ratings and editions documents, and since when it has."""
+    landed, feed = snapshot[READINESS], F.col("feed")
     children = ("ratings", "editions")
     landed_at = [F.max(F.when(feed == name, F.col("fetched_at"))).alias(name) for name in children]
     per_work = landed.where(feed.isin(*children)).groupBy("wid").agg(*landed_at)

@@ -11,7 +11,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.joins import skew_join
 from shelfspark.operators.ordering import number_rows
 from shelfspark.plans import edits as edit_plans
 from shelfspark.plans.cascade import Cascade, delete_requests
@@ -29,7 +28,7 @@ RATING_CHANGES = "rating_changes"
 
 
 def _unhandled(transaction: Transaction, edits: DataFrame) -> DataFrame:
-    return skew_join(edits, transaction.base.get(HANDLED, like=edits), "edit_id", "left_anti")
+    return edits.join(transaction.base.get(HANDLED, like=edits), "edit_id", "left_anti")
 
 
 def _commit_edits(
@@ -85,11 +84,7 @@ def append_ratings(store: Store, edits: DataFrame) -> Snapshot:
 def write_cascade(transaction: Transaction, requests: DataFrame) -> Cascade:
     """Take the requested rows and their dependents out of all tables, uncommitted."""
     cascade = Cascade(transaction.base, requests)
-    run_together(
-        transaction.spark,
-        lambda table: transaction.delete(table.name, *cascade.keys(table)),
-        TABLES.values(),
-    )
+    run_together(transaction.spark, lambda each: transaction.delete(*each), cascade.removals())
     return cascade
 
 
@@ -97,8 +92,11 @@ def cascade_delete(store: Store, edits: DataFrame) -> DataFrame:
     """Apply the deletes with their cascades, and list the rows that were removed."""
     transaction = store.begin()
     deletes = _unhandled(transaction, edits.where(edit_plans.is_edit("delete")))
-    transaction.append(HANDLED, deletes.select("edit_id").distinct())
-    cascade = write_cascade(transaction, delete_requests(deletes))
+    cascade, _ = run_all(
+        store.spark,
+        lambda: write_cascade(transaction, delete_requests(deletes)),
+        lambda: transaction.append(HANDLED, deletes.select("edit_id").distinct()),
+    )
     transaction.commit()
     return cascade.removed_rows()
 

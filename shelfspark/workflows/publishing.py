@@ -8,7 +8,9 @@ from shelfspark.catalog import Catalog
 from shelfspark.plans.views import define_views
 from shelfspark.schema import TABLES, Table
 from shelfspark.session import run_together
-from shelfspark.sources.store import Snapshot, Store
+from shelfspark.sources.store import Snapshot, Store, Transaction
+
+_BY_KEY = "laid_out_by_key"
 
 
 def create_catalog(store: Store) -> Snapshot:
@@ -21,12 +23,17 @@ def create_catalog(store: Store) -> Snapshot:
     return transaction.commit()
 
 
-def publish(store: Store, catalog: Catalog) -> Snapshot:
-    """Copy all eight tables into the store in one commit, and define the views on the copy."""
+def publish(store: Store, catalog: Catalog, by_key: bool = False) -> Snapshot:
+    """Copy all eight tables into the store in one commit, and define the views on the copy.
+
+    Works are laid out by title and the other tables by their keys. With ``by_key`` the works are
+    too. ``compact`` keeps the layout.
+    """
     transaction = store.begin()
+    transaction.properties[_BY_KEY] = by_key
 
     def copy(table: Table) -> None:
-        transaction.replace(table.name, _laid_out(catalog[table.name], table))
+        _lay_out(transaction, catalog[table.name], table)
         if table.serial:
             transaction.set_last_id(table, catalog.last_id(table))
 
@@ -37,26 +44,30 @@ def publish(store: Store, catalog: Catalog) -> Snapshot:
 
 
 def compact(store: Store) -> Snapshot:
-    """Rewrite every table into well-sized files, which many small commits wear down."""
+    """Rewrite every table into well-sized files of the store's own, with its deletes applied."""
     transaction = store.begin()
     stored = transaction.base
 
     def rewrite(name: str) -> None:
-        has_lookup = name in TABLES and TABLES[name].lookup
-        rows = stored[name]
-        rows = _laid_out(rows, TABLES[name]) if has_lookup else rows.hint("rebalance")
-        transaction.replace(name, rows)
+        if name in TABLES:
+            _lay_out(transaction, stored[name], TABLES[name])
+        else:
+            transaction.replace(name, stored[name].hint("rebalance"))
 
     run_together(store.spark, rewrite, stored.table_names)
     return transaction.commit()
 
 
-def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
+def _lay_out(transaction: Transaction, rows: DataFrame, table: Table) -> None:
     """Sort by the lookup column, so that Parquet statistics skip all but a few row groups.
 
-    The key joins the sort so that a very frequent lookup value can span several files.
+    The key joins the sort so that a very frequent lookup value can span several files. Other
+    columns that hold a key get Bloom filters, which skip row groups too.
     """
-    if table.lookup is None:
-        return rows
-    order = list(dict.fromkeys([table.lookup, *table.key]))
-    return rows.repartitionByRange(*order).sortWithinPartitions(order)
+    lookup = None if transaction.properties.get(_BY_KEY) else table.lookup
+    order = list(dict.fromkeys(filter(None, [lookup, *table.key])))
+    filtered = {owner.key[0] for owner in (table, *table.parents)} - {order[0]}
+    options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in filtered}
+    options["parquet.bloom.filter.adaptive.enabled"] = "true"
+    laid_out = rows.repartitionByRange(*order).sortWithinPartitions(order)
+    transaction.replace(table.name, laid_out, options)

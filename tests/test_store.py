@@ -10,9 +10,9 @@ import pytest
 
 from shelfspark import DataFolder, Store
 from shelfspark.schema import TABLES
-from shelfspark.scratch import materialize, shared_folder, temporary_tables
+from shelfspark.scratch import discard, materialize, shared_folder, temporary_tables
 from shelfspark.workflows.publishing import compact, publish
-from tests.helpers import assert_same_catalog, assert_same_rows, frame, table
+from tests.helpers import assert_same_catalog, assert_same_rows, frame, land, table
 
 
 def local_files(rows) -> set[Path]:
@@ -59,7 +59,7 @@ def test_omitted_columns_take_defaults_and_nulls_stay(spark, tmp_path):
     assert_same_rows(transaction.commit().ratings, [(1, "W1", 0, None), (2, "W1", None, None)])
 
 
-def test_a_delete_rewrites_only_the_files_that_it_touches(spark, messy, messy_store):
+def test_a_delete_rewrites_no_file(spark, messy, messy_store):
     before = local_files(messy_store.latest().editions)
     left = list(messy["editions"])
     for gone in messy["editions"][0:4:2]:
@@ -68,10 +68,29 @@ def test_a_delete_rewrites_only_the_files_that_it_touches(spark, messy, messy_st
         left.remove(gone)
         editions = transaction.commit().editions
         assert_same_rows(editions, left)
-        assert len(before & local_files(editions)) == len(before) - 1
+        assert before <= local_files(editions)
     assert all(path.exists() for path in before)
 
 
+def test_a_key_can_be_deleted_and_stored_again_any_number_of_times(spark, tmp_path):
+    transaction = Store(spark, str(tmp_path)).begin()
+    for turn in range(20):
+        author = table(spark, "authors", [(f"A{turn % 3}", str(turn))])
+        transaction.upsert("authors", author, ["aid"])
+    snapshot = transaction.commit()
+    assert_same_rows(snapshot.authors, [("A0", "18"), ("A1", "19"), ("A2", "17")])
+    assert len(snapshot.authors.inputFiles()) < 20
+
+
+def test_a_file_added_to_the_input_changes_no_committed_version(spark, tmp_path):
+    data = tmp_path / "my data+é"
+    land(data, "works", [("W1", "Ash", None)])
+    store = Store(spark, str(tmp_path / "store"))
+    store.start_from(DataFolder(spark, str(data)), ["works"])
+    land(data, "works", [("W1", "Ash again", None)])
+    assert_same_rows(store.latest().works, [("W1", "Ash", None)])
+
+
 def test_a_published_store_is_sorted_for_lookups_and_can_be_copied(
     spark, messy, messy_dir, tmp_path, many_partitions
 ):
@@ -101,6 +120,18 @@ def test_only_tables_made_in_the_block_are_removed(spark):
     assert all(path.exists() for path in kept) and not any(path.exists() for path in temporary)
 
 
+def test_a_result_can_outlive_its_block_and_a_step_can_go_early(spark):
+    with temporary_tables(spark):
+        with temporary_tables(spark) as keep:
+            step, result = materialize(spark.range(3)), keep(materialize(spark.range(3)))
+            discard(step)
+            assert not any(path.exists() for path in local_files(step))
+        assert result.count() == 3
+    assert not any(path.exists() for path in local_files(result))
+    with pytest.raises(KeyError):
+        discard(spark.range(3))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, batch sizes and restarts."""
 
+import os
 import shutil
 from dataclasses import replace
 
@@ -8,8 +9,15 @@ from pyspark.errors import StreamingQueryException
 
 from shelfspark import DataFolder, Store
 from shelfspark.queries import streams, streams_sql
-from shelfspark.streaming import responses
-from tests.helpers import assert_same_catalog, assert_same_rows, duckdb_over, land, sql_of
+from shelfspark.streaming import catalog, responses
+from tests.helpers import (
+    assert_same_catalog,
+    assert_same_rows,
+    duckdb_over,
+    land,
+    sql_of,
+    write_folder,
+)
 from tests.one_at_a_time import SequentialCatalog
 
 
@@ -18,12 +26,18 @@ def run_in_three_landings(spark, job, messy: dict, streamed: str, rows: list, tm
     data, store = tmp_path / "data", str(tmp_path / "store")
     for name in messy.keys() - {streamed}:
         land(data, name, messy[name])
-    third = len(rows) // 3
+    third, stored_files = len(rows) // 3, set()
     for part in (rows[:third], rows[third : 2 * third], rows[2 * third :]):
         land(data, streamed, part)
         result = job(spark, str(data), out_dir=store)
         assert_same_rows(result, duckdb_over(str(data)).execute(sql_of(job)).fetchall())
-    return Store(spark, store).latest()
+
+        # No batch rewrites a stored file, except for the small table of hourly counts.
+        latest, earlier = Store(spark, store).latest(), stored_files
+        tables = set(latest.table_names) - {responses.FETCH_HEALTH}
+        stored_files = {path for name in tables for path in latest[name].inputFiles()}
+        assert earlier <= stored_files
+    return latest
 
 
 @pytest.mark.parametrize(
@@ -89,3 +103,25 @@ def test_a_store_copied_without_its_checkpoint_refuses_to_go_on(spark, messy_dir
     shutil.copytree(tmp_path / "store", tmp_path / "copy", ignore=shutil.ignore_patterns("streams"))
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         streams.stream_latest_ratings(spark, messy_dir, out_dir=str(tmp_path / "copy"))
+
+
+def test_list_files_out_of_order_stop_the_load(spark, messy, tmp_path):
+    data = DataFolder(spark, write_folder(tmp_path / "data", {"responses": messy["responses"]}))
+    for seconds, entry in enumerate([(2, "later"), (1, "earlier")], 1):
+        land(tmp_path, "load_list", [entry])
+        os.utime(max((tmp_path / "load_list.parquet").iterdir()), (seconds, seconds))
+    listed = DataFolder(spark, str(tmp_path)).stream("load_list", files_per_batch=1)
+    store = Store(spark, str(tmp_path / "store"))
+    with pytest.raises(StreamingQueryException, match="position 1 arrived after 2"):
+        catalog.ingest_catalog(store, listed, data["responses"]).catch_up()
+    assert store.latest().version == 1
+
+
+def test_a_stream_compacts_its_store_now_and_then(spark, messy, tmp_path):
+    data = write_folder(tmp_path / "data", {"responses": messy["responses"]}, files=4)
+    stream = DataFolder(spark, data).stream("responses", files_per_batch=1)
+    job = responses.first_documents(Store(spark, str(tmp_path / "store")), stream)
+    documents = replace(job, compact_every=2).catch_up()[responses.DOCUMENTS]
+    assert len(documents.inputFiles()) == 2
+    expected = duckdb_over(data).execute(streams_sql.STREAM_FIRST_DOCUMENTS).fetchall()
+    assert_same_rows(documents, expected)
