@@ -36,6 +36,11 @@ def key_text(columns: Iterable[str]) -> Column:
     return F.concat_ws("|", *columns)
 
 
+def field_texts(columns: Iterable[str]) -> Column:
+    """``fields``: a row's values as an array of texts, for reports that span several tables."""
+    return F.array([F.col(column).cast("string") for column in columns]).alias("fields")
+
+
 def looked_up(text: Column, values: Mapping[str, object]) -> Column:
     """The value that a small fixed table has for the text, or null."""
     return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[text]

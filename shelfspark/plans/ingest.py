@@ -17,6 +17,7 @@ from shelfspark.functions.editions import clean_isbn
 from shelfspark.functions.limits import cut, too_long
 from shelfspark.operators.joins import matching, skew_join, union_all
 from shelfspark.operators.ordering import Numbered, number_rows
+from shelfspark.operators.pairs import tiles_by_key
 from shelfspark.operators.winners import first_by, first_new
 from shelfspark.plans.documents import Documents, encyclopedia_bios, isbn_candidates
 from shelfspark.schema import Table
@@ -173,7 +174,7 @@ def new_ratings(
 ) -> Numbered:
     """The ratings to add, numbered in list order, and the last id issued."""
     summaries = documents.by("wid", "ratings", "cnt", "avg_rating")
-    offers = skew_join(accepted.select("wid", "list_pos"), summaries, "wid")
+    offers = skew_join(accepted.select("listed_wid", "wid", "list_pos"), summaries, "wid")
     offers = _cut_to_fit(offers, schema.RATINGS)
     if RatingMode(mode) is RatingMode.KEEP_FIRST:
         offers = first_new(offers, stored.select("wid").distinct(), "wid", "list_pos")
@@ -236,12 +237,18 @@ def rejects(verdicts: DataFrame, documents: Documents) -> DataFrame:
         F.substring_index(outcome, "_", -1).alias("stage"),
         F.lit("quarantined").alias("reason"),
     )
+    left_out = union_all([missing, quarantined, _malformed_isbns(accepted, documents)])
+    return left_out.select("listed_wid", "stage", "item", "reason")
+
+
+def _malformed_isbns(accepted: DataFrame, documents: Documents) -> DataFrame:
+    """Each malformed ISBN of a work, for each of the listed ids that lead to that work."""
     candidates = isbn_candidates(documents.by("wid", "editions", "entries"))
-    malformed = skew_join(accepted, candidates.where(F.col("isbn10").isNull()), "wid").select(
-        "listed_wid",
+    malformed = candidates.where("isbn10 is null")["wid", "entry_pos", "isbn_pos", "raw_isbn"]
+    tiles = tiles_by_key("wid", malformed, accepted.select("wid", "listed_wid"))
+    return tiles.withColumn("item", F.explode("few.raw_isbn")).select(
+        F.explode("many.listed_wid").alias("listed_wid"),
         F.lit("isbn").alias("stage"),
-        F.col("raw_isbn").alias("item"),
+        "item",
         F.lit("invalid_isbn").alias("reason"),
     )
-    left_out = union_all([missing, quarantined, malformed])
-    return left_out.select("listed_wid", "stage", "item", "reason")

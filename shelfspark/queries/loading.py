@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfspark.operators.profile import count_rows
+from shelfspark.operators.joins import union_all
+from shelfspark.operators.profile import count_rows, rows_as_text
 from shelfspark.plans.ingest import RatingMode
 from shelfspark.plans.summaries import stored_formats
 from shelfspark.plans.views import define_views
 from shelfspark.queries.outputs import output_folder, store_to_load
 from shelfspark.schema import TABLES
+from shelfspark.scratch import temporary_tables
 from shelfspark.sources.folder import DataFolder
 from shelfspark.sources.store import Snapshot, Store
-from shelfspark.workflows.loading import REJECTS, REPORT, BatchedLoad, load
+from shelfspark.workflows.loading import REJECTS, REPORT, BatchedLoad, load, retry
 from shelfspark.workflows.publishing import create_catalog
 
 
@@ -45,15 +48,35 @@ def ingest_resume(
     def run() -> BatchedLoad:
         return BatchedLoad(store, data["load_list"], data["responses"], name="load_list")
 
-    stopped = run()
-    ends = stopped.batch_ends(batches)
-    if len(ends) > 1:
-        stopped.write_batch(ends[0]).commit()
-        stopped.write_batch(ends[1], outputs=["works"])
-    after = run().finish(max(batches - 1, 1))
+    with temporary_tables(spark):
+        stopped = run()
+        ends = stopped.batch_ends(batches)
+        if len(ends) > 1:
+            stopped.write_batch(ends[0]).commit()
+            stopped.write_batch(ends[1], outputs=["works"])
+        after = run().finish(max(batches - 1, 1))
     return count_rows("table_name", rows_before=data.tables(), rows_after=after.tables())
 
 
+def ingest_retry(
+    spark: SparkSession, data_dir: str, late_every: int = 5, out_dir: str | None = None
+) -> DataFrame:
+    """Load a list, load it again once late responses have landed, and show what each run added.
+
+    The first run does without the responses whose fetch_seq is divisible by ``late_every``, and the
+    second sees all. Rows are shown as text, without their new ids.
+    """
+    data = DataFolder(spark, data_dir)
+    store = store_to_load(data, out_dir)
+    on_time = data["responses"].where(F.col("fetch_seq") % late_every != 0)
+    runs = [retry(store, data["load_list"], seen) for seen in (on_time, data["responses"])]
+    added = [{name: run.written(name).drop("rid", "bid") for name in TABLES} for run in runs]
+    return union_all(
+        rows_as_text(tables).select(F.lit(number).alias("run"), "*")
+        for number, tables in enumerate(added, 1)
+    )
+
+
 def _load_only(
     spark: SparkSession,
     data_dir: str,

@@ -1,4 +1,4 @@
-"""Loading listed works from landed responses into a store, at once or in restartable batches."""
+"""Loading listed works from landed responses into a store: at once, in batches, or once more."""
 
 from __future__ import annotations
 
@@ -20,11 +20,17 @@ from shelfspark.sources.store import Snapshot, Store, Transaction
 
 REPORT = "load_report"
 REJECTS = "load_rejects"
+# The listed ids that have added a rating. It is written with the ratings.
+RATED = "load_rated"
 ALL_OUTPUTS = (*TABLES, REPORT, REJECTS)
 
 _FEEDS_WITHOUT_BIOS = ("works", "authors", "ratings", "editions")
 
 
+class ListOrderError(ValueError):
+    """A list has entries in a part that has been loaded without them."""
+
+
 @dataclass(frozen=True)
 class _LoadWriter:
     """Writes what some judged works add. Tables that share an input are written from one copy."""
@@ -34,6 +40,7 @@ class _LoadWriter:
     documents: Documents
     outputs: Collection[str]
     rating_mode: RatingMode
+    is_retry: bool
 
     @property
     def stored(self) -> Snapshot:
@@ -80,10 +87,17 @@ class _LoadWriter:
     def _ratings(self) -> None:
         if self._wanted("ratings"):
             last_rid = self.stored.last_id(schema.RATINGS)
+            due = self.accepted
+            if self.is_retry:
+                due = due.join(self.stored.get(RATED, like=due), "listed_wid", "left_anti")
             ratings = ingest.new_ratings(
-                self.accepted, self.documents, self.stored.ratings, last_rid, self.rating_mode
+                due, self.documents, self.stored.ratings, last_rid, self.rating_mode
+            )
+            run_all(
+                self.stored.spark,
+                lambda: self.transaction.append_numbered(schema.RATINGS, ratings),
+                lambda: self.transaction.append(RATED, ratings.rows.select("listed_wid")),
             )
-            self.transaction.append_numbered(schema.RATINGS, ratings)
 
     def _editions(self) -> None:
         if self._wanted("editions", "digital_editions", "physical_editions"):
@@ -105,11 +119,12 @@ def write_load(
     documents: Documents,
     outputs: Collection[str] = ALL_OUTPUTS,
     rating_mode: RatingMode = RatingMode.APPEND,
+    is_retry: bool = False,
 ) -> None:
     """Judge (listed_wid, list_pos) rows and add their outcome to a transaction, uncommitted."""
     with temporary_tables(transaction.spark):
         verdicts = materialize(ingest.judge_works(listed, documents))
-        _LoadWriter(transaction, verdicts, documents, outputs, rating_mode).write()
+        _LoadWriter(transaction, verdicts, documents, outputs, rating_mode, is_retry).write()
 
 
 def load(
@@ -131,11 +146,37 @@ def load(
     return transaction.commit()
 
 
+def retry(
+    store: Store,
+    load_list: DataFrame,
+    responses: DataFrame,
+    rating_mode: RatingMode = RatingMode.APPEND,
+) -> Snapshot:
+    """Load a list again in one commit, to pick up the works and children that were fetched late.
+
+    A listed id that has added a rating in any earlier load adds no other, and stored rows never
+    change, so without new responses nothing is added. The list's rows in the report and the rejects
+    are replaced by this run's.
+    """
+    transaction = store.begin()
+    listed = ingest.listed_works(load_list)
+    with temporary_tables(store.spark):
+        documents, _ = run_all(
+            store.spark,
+            lambda: Documents(responses),
+            lambda: transaction.delete([REPORT, REJECTS], listed.select("listed_wid")),
+        )
+        write_load(transaction, listed, documents, rating_mode=rating_mode, is_retry=True)
+    return transaction.commit()
+
+
 class BatchedLoad:
     """A load that commits batch by batch in list order, and goes on from where it was stopped.
 
     The last list position done is saved under ``name`` in the same commit as the batch's rows and
-    ids. A restart with the same name therefore applies every work exactly once.
+    ids. A restart with the same name therefore applies every work exactly once. A fingerprint of
+    the entries done is saved too: the list may grow at its end, but one that differs in those
+    entries raises ``ListOrderError``. For responses that land after their batch, use ``retry``.
     """
 
     def __init__(
@@ -148,9 +189,17 @@ class BatchedLoad:
     ):
         self._store = store
         self._listed = materialize(ingest.listed_works(load_list))
-        self._documents = Documents(responses)
-        self._progress = f"load:{name}"
+        self._progress, self._entries_done = f"load:{name}", f"load-fingerprint:{name}"
         self._rating_mode = rating_mode
+        saved = store.latest().properties
+        fingerprint = saved.get(self._entries_done)
+        if fingerprint and fingerprint != self._fingerprint(saved[self._progress]):
+            raise ListOrderError(f"Another list was loaded as {name}; give this one a new name.")
+        self._documents = Documents(responses)
+
+    def _fingerprint(self, end: int) -> list[int]:
+        entries = self._listed.where(F.col("list_pos") <= end)
+        return list(entries.agg(F.count("*"), F.bit_xor(F.xxhash64(*entries.columns))).first())
 
     def _remaining(self, snapshot: Snapshot) -> DataFrame:
         done = snapshot.properties.get(self._progress)
@@ -170,8 +219,12 @@ class BatchedLoad:
         """Write the remaining works up to a list position. Nothing shows until it is committed."""
         transaction = self._store.begin()
         batch = self._remaining(transaction.base).where(F.col("list_pos") <= end)
-        write_load(transaction, batch, self._documents, outputs, self._rating_mode)
-        transaction.properties[self._progress] = end
+        fingerprint, _ = run_all(
+            transaction.spark,
+            lambda: self._fingerprint(end),
+            lambda: write_load(transaction, batch, self._documents, outputs, self._rating_mode),
+        )
+        transaction.properties |= {self._progress: end, self._entries_done: fingerprint}
         return transaction
 
     def finish(self, batches: int) -> Snapshot:

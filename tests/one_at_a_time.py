@@ -44,6 +44,7 @@ class SequentialCatalog:
         self.tables = {name: list(tables.get(name, [])) for name in TABLES}
         self.last_rid = max((row[0] for row in self.tables["ratings"]), default=0)
         self.last_bid = max((row[1] for row in self.tables["bios"]), default=0)
+        self._rated: set[str] = set()
 
     def find(self, name: str, key: str) -> tuple | None:
         return next((row for row in self.tables[name] if row[0] == key), None)
@@ -71,7 +72,7 @@ class SequentialCatalog:
                 self.delete(child, child_place, row[0])
 
     def load(self, load_list: list[tuple], responses: list[tuple]) -> dict[str, str]:
-        """Load each listed work in turn, and return the outcomes by listed id."""
+        """Load each listed work in turn, and return the outcomes. An id adds one rating at most."""
         documents = {}
         for _, feed, key, _, status, body in sorted(responses, key=lambda row: row[0]):
             if status == 200 and json_object(body):
@@ -95,7 +96,10 @@ class SequentialCatalog:
             except Unfit:
                 return f"bad_{stage}"
         for name, row in rows:
-            self.insert(name, row)
+            if name != "ratings" or listed not in self._rated:
+                self.insert(name, row)
+            if name == "ratings":
+                self._rated.add(listed)
         return "accepted"
 
     def replay(self, edits: list[tuple]) -> dict[int, str]:

@@ -5,11 +5,12 @@ import pytest
 from shelfspark import DataFolder, Store
 from shelfspark.plans.ingest import RatingMode
 from shelfspark.plans.integrity import orphans
+from shelfspark.queries.loading import ingest_retry
 from shelfspark.queries.loading_sql import INGEST_REJECTS
 from shelfspark.schema import BIOS, RATINGS, TABLES
-from shelfspark.workflows.loading import REJECTS, REPORT, BatchedLoad, load
+from shelfspark.workflows.loading import REJECTS, REPORT, BatchedLoad, ListOrderError, load, retry
 from shelfspark.workflows.publishing import create_catalog
-from tests.helpers import assert_same_catalog, assert_same_rows, duckdb_over, write_folder
+from tests.helpers import assert_same_catalog, assert_same_rows, duckdb_over, table, write_folder
 from tests.messy_data import messy_tables
 from tests.one_at_a_time import SequentialCatalog
 
@@ -71,3 +72,43 @@ def test_a_stopped_load_shows_whole_batches_and_resumes(messy, messy_dir, messy_
 
     again = BatchedLoad(messy_store, *inputs, name="nightly").finish(batches=2)
     assert again.version == finished.version
+
+
+def test_another_list_under_the_same_name_is_refused(spark, messy, messy_store, inputs):
+    entries, responses = sorted(messy["load_list"]), inputs[1]
+
+    def run(listed: list[tuple]) -> BatchedLoad:
+        return BatchedLoad(messy_store, table(spark, "load_list", listed), responses, "nightly")
+
+    run(entries[:10]).write_batch(entries[9][0], outputs=["works"]).commit()
+    with pytest.raises(ListOrderError, match="nightly"):
+        run([(entries[0][0], "another id"), *entries[1:]])
+    assert run(entries).batch_ends(1)
+
+
+def test_a_retry_adds_what_came_late_and_doubles_no_rating(messy, messy_dir, messy_store, inputs):
+    load_list, responses = inputs
+    expected = SequentialCatalog(messy)
+    expected.load(messy["load_list"], [row for row in messy["responses"] if row[0] % 3])
+    outcomes = expected.load(messy["load_list"], messy["responses"])
+
+    load(messy_store, load_list, responses.where("fetch_seq % 3 != 0"))
+    retried = retry(messy_store, load_list, responses)
+    assert_same_catalog(retried, expected.tables)
+    assert not any(retried.written(name).isEmpty() for name in ("works", "ratings", "editions"))
+    assert_same_rows(retried[REPORT].select("listed_wid", "outcome"), outcomes.items())
+    assert_same_rows(retried[REJECTS], duckdb_over(messy_dir).execute(INGEST_REJECTS).fetchall())
+    assert_same_catalog(retry(messy_store, load_list, responses), expected.tables)
+
+
+def test_the_retry_job_shows_what_each_run_added(spark, messy, messy_dir):
+    catalog, expected = SequentialCatalog(messy), []
+    on_time = [row for row in messy["responses"] if row[0] % 5]
+    for run, seen in enumerate((on_time, messy["responses"]), 1):
+        sizes = {name: len(rows) for name, rows in catalog.tables.items()}
+        catalog.load(messy["load_list"], seen)
+        for name, declared in TABLES.items():
+            for row in catalog.tables[name][sizes[name] :]:
+                shown = [v for column, v in zip(declared.columns, row) if column != declared.serial]
+                expected.append((run, name, [None if v is None else str(v) for v in shown]))
+    assert_same_rows(ingest_retry(spark, messy_dir), expected)
