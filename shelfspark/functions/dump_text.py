@@ -14,7 +14,7 @@ _BACKSLASH = "\\"
 # The control characters that a dump writes as a backslash and a letter.
 _ESCAPES = {"\b": "\\b", "\f": "\\f", "\n": "\\n", "\r": "\\r", "\t": "\\t", "\v": "\\v"}
 
-_HEADER = r"\ACOPY public\.([^\t]+?) \([^\t]*\) FROM stdin;\z"
+_HEADER = r"\ACOPY public\.([^\t]+?) \(([^\t]*)\) FROM stdin;\z"
 _COUNTER = r"\ASELECT pg_catalog\.setval\('public\.(\w+)_seq', ([0-9]+)(, \w+)?\);\z"
 
 
@@ -28,10 +28,19 @@ def counter_line(table: Table, last_id: int) -> str:
     return f"SELECT pg_catalog.setval('public.{table.name}_{table.serial}_seq', {last_id}, true);"
 
 
-def block_marker(line: Column) -> Column:
-    """The table that a header opens, the empty string for an end mark, null for any other line."""
-    is_header = line.startswith("COPY ") & line.rlike(_HEADER)
-    return F.when(line == END_MARK, "").when(is_header, F.regexp_extract(line, _HEADER, 1))
+def is_marker(line: Column) -> Column:
+    """Whether a line is a header or an end mark."""
+    return (line == END_MARK) | (line.startswith("COPY ") & line.rlike(_HEADER))
+
+
+def header_parts(header: Column) -> tuple[Column, Column]:
+    """The table that a header names, and the names of its columns."""
+    columns = F.split(F.regexp_extract(header, _HEADER, 2), ",")
+    return F.regexp_extract(header, _HEADER, 1), F.transform(columns, lambda name: F.trim(name))
+
+
+def is_counter(line: Column) -> Column:
+    return line.startswith("SELECT ") & line.rlike(_COUNTER)
 
 
 def counter_of(line: Column) -> tuple[Column, Column]:

@@ -16,7 +16,7 @@ from shelfspark.plans.dump_checks import POSITION, dumped_fields
 from shelfspark.schema import BIOS, GENERATIONS, RATINGS, TABLES, Table
 from shelfspark.scratch import materialize
 from shelfspark.session import run_together
-from shelfspark.sources.dump import TableNames, data_lines, with_fields
+from shelfspark.sources.dump import DumpBlocks, TableNames, with_fields
 
 
 class JudgedDump:
@@ -28,7 +28,11 @@ class JudgedDump:
     """
 
     def __init__(self, lines: DataFrame, table_names: TableNames | None = None):
-        self._lines = materialize(data_lines(lines, table_names), partition_by="table_name")
+        self.blocks = DumpBlocks(lines, table_names)
+        # Lines are decoded once. Only those with an escape cannot be told from their fields.
+        escaped = F.when(F.col("line").contains("\\"), F.col("line"))
+        decoded = with_fields(self.blocks.data_lines()).withColumn("line", escaped)
+        self._lines = materialize(decoded, partition_by="table_name")
         self._judged: dict[Table, DataFrame] = {}
         for tables in GENERATIONS:
             self._judged.update(zip(tables, run_together(lines.sparkSession, self._judge, tables)))
@@ -36,8 +40,9 @@ class JudgedDump:
     def _judge(self, table: Table) -> DataFrame:
         """The table's typed rows; ``defect`` is null for those to restore."""
         values = [stored_value(text, f).alias(f.name) for f, text in dumped_fields(table).items()]
-        typed = with_fields(self._lines.where(F.col("table_name") == table.name)).select(
-            *POSITION, "table_name", "line", _row_defect(table).alias("defect"), *values
+        line = F.coalesce("line", F.array_join("fields", "\t")).alias("line")
+        typed = self._lines.where(F.col("table_name") == table.name).select(
+            *POSITION, "table_name", line, _row_defect(table).alias("defect"), *values
         )
         position = F.struct(POSITION)
         rows = typed

@@ -5,9 +5,10 @@ A block of rows runs from a ``COPY`` header to the next header or end mark in th
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.catalog import Catalog
@@ -15,16 +16,14 @@ from shelfspark.functions import dump_text
 from shelfspark.functions.evaluation import computed_once
 from shelfspark.functions.text import looked_up
 from shelfspark.operators.joins import union_all
-from shelfspark.operators.ordering import TICK_SLICE_BITS, with_nearest
-from shelfspark.schema import SERIAL_TABLES, TABLES, Table
-from shelfspark.scratch import checkpoint, materialize
+from shelfspark.schema import TABLES, Table
+from shelfspark.scratch import materialize
+from shelfspark.session import run_together
 from shelfspark.sources.files import Files
 
-# Block bounds are broadcast only below these counts of headers and end marks.
-_MAX_MARKERS = 200_000
-_MAX_MARKERS_PER_FILE = 128
-# Beyond them, one task sorts at most 2**16 consecutive lines of a file.
+# Blocks are located per slice of 2**16 consecutive line numbers of a file.
 _LINE_SLICE_BITS = 16
+_SLICE = ["file_name", "slice"]
 
 TableNames = Mapping[str, str]
 
@@ -33,22 +32,26 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     """(file_name, line_no, line) for a dump file or a folder of them, with lines numbered from 1.
 
     A large file is still read in parallel: each split numbers its own lines, and adds the number
-    of lines in the splits before it.
+    of lines in the splits before it. A file in a subfolder is named by its path below the folder.
     """
-    split, text = ["file_name", "split_start"], F.col("value")
+    root = Files(spark, path).qualify(path)
+    depth = root.partition("://")[2].count("/") if "://" in root else root.count("/")
+    up_to_root = rf"\A\w+:(//[^/]*)?(/[^/]+){{0,{depth}}}/"
+    split, text = ["file_path", "split_start"], F.col("value")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            F.col("_metadata.file_name").alias("file_name"),
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+            "_metadata.file_path",
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("tick"),
             without_return.alias("line"),
         )
     )
-    in_file = Window.partitionBy("file_name").orderBy("split_start")
+    in_file = Window.partitionBy("file_path").orderBy("split_start")
     shift = F.sum("lines").over(in_file) - F.col("last_tick")
     # Spark reports file names as they appear in a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    name = F.regexp_replace("file_path", up_to_root, "")
+    name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     splits = materialize(
         lines.groupBy(split)
         .agg(F.count("*").alias("lines"), F.max("tick").alias("last_tick"))
@@ -59,15 +62,99 @@ def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def data_lines(lines: DataFrame, table_names: TableNames | None = None) -> DataFrame:
-    """(file_name, line_no, table_name, line) for each line in a block of a catalogue table.
+class DumpBlocks:
+    """Where the blocks of a dump lie, and its id counters, as found in one pass over its lines.
 
-    ``table_names`` maps a dump's names to the catalogue's, where they differ.
+    That pass keeps one row per slice of a file, with the markers in and around it. Lines find their
+    block by an equi-join to that table, so they are never sorted, and not shuffled either where
+    Spark finds the table small. ``table_names`` maps the dump's names to the catalogue's, where
+    they differ.
     """
-    names = _names_in_dump(table_names)
-    in_blocks = _with_block(lines).where(F.col("block").isin(*names))
-    table_name = looked_up(F.col("block"), names).alias("table_name")
-    return in_blocks.select("file_name", "line_no", table_name, "line")
+
+    def __init__(self, lines: DataFrame, table_names: TableNames | None = None):
+        self._names = {**{name: name for name in TABLES}, **(table_names or {})}
+        self._lines = lines.withColumn("slice", F.shiftright("line_no", _LINE_SLICE_BITS))
+        line = F.col("line")
+        marker = F.when(dump_text.is_marker(line), F.struct("line_no", "line"))
+        slices = self._lines.groupBy(_SLICE).agg(
+            F.sort_array(F.collect_set(marker)).alias("markers"),
+            F.collect_set(F.when(dump_text.is_counter(line), line)).alias("counters"),
+        )
+
+        def nearest(place: int, order: Column) -> Column:
+            others = Window.partitionBy("file_name").orderBy(order)
+            others = others.rowsBetween(Window.unboundedPreceding, -1)
+            return F.last(F.try_element_at("markers", F.lit(place)), ignorenulls=True).over(others)
+
+        around = {"before": nearest(-1, F.asc("slice")), "after": nearest(1, F.desc("slice"))}
+        self._slices = materialize(slices.withColumns(around))
+
+    def _spans(self) -> DataFrame:
+        """Each block in each slice that it reaches into, with its ``header`` and its ``end``."""
+        openers = F.posexplode(F.concat(F.array("before"), "markers")).alias("place", "header")
+        spans = self._slices.select("*", openers).where(F.col("header.line") != dump_text.END_MARK)
+        name, columns = dump_text.header_parts(F.col("header.line"))
+        return spans.select(
+            *_SLICE,
+            F.col("header.line_no").alias("header"),
+            F.coalesce(F.get("markers", "place"), "after").alias("end"),
+            name.alias("dumped_name"),
+            looked_up(name, self._names).alias("table_name"),
+            columns.alias("columns"),
+        )
+
+    def _in_blocks(self) -> DataFrame:
+        before_end = F.col("end").isNull() | (F.col("line_no") < F.col("end.line_no"))
+        placed = self._lines.join(self._spans(), _SLICE)
+        return placed.where((F.col("line_no") > F.col("header")) & before_end)
+
+    def data_lines(self) -> DataFrame:
+        """(file_name, line_no, table_name, line) for each line in a block of a catalogue table."""
+        known = self._in_blocks().where(F.col("table_name").isNotNull())
+        return known.select("file_name", "line_no", "table_name", "line")
+
+    def counter(self, table: Table) -> int:
+        """The highest id counter that the dump records for a table's serial column, or 0."""
+        own = [f"{name}_{table.serial}" for name, ours in self._names.items() if ours == table.name]
+        counter, value = dump_text.counter_of(F.col("line"))
+        statements = self._slices.select(F.explode("counters").alias("line"))
+        return statements.where(counter.isin(own)).agg(F.max(value)).first()[0] or 0
+
+    def audit(self) -> DataFrame:
+        """One row per header, to show what a restore would skip or misread.
+
+        ``layout`` is ``declared``, ``reordered``, ``other_columns`` or ``unknown_table``, and
+        ``ending`` is ``end_mark``, ``next_header`` or ``end_of_file``. Of the block's ``row_count``
+        lines, ``ragged_rows`` do not have one field per column of the header.
+        """
+        n_fields = F.regexp_count("line", F.lit("\t")) + 1
+        counts = self._in_blocks().groupBy("file_name", "header")
+        counts = counts.agg(
+            F.count("*").alias("row_count"),
+            F.count_if(n_fields != F.size("columns")).alias("ragged_rows"),
+        )
+        columns_of = {name: table.columns for name, table in TABLES.items()}
+        declared = looked_up(F.col("table_name"), columns_of)
+        layout = (
+            F.when(declared.isNull(), "unknown_table")
+            .when(F.col("columns") == declared, "declared")
+            .when(F.sort_array("columns") == F.sort_array(declared), "reordered")
+            .otherwise("other_columns")
+        )
+        ending = (
+            F.when(F.col("end").isNull(), "end_of_file")
+            .when(F.col("end.line") == dump_text.END_MARK, "end_mark")
+            .otherwise("next_header")
+        )
+        headers = self._spans().where(F.shiftright("header", _LINE_SLICE_BITS) == F.col("slice"))
+        return headers.join(counts, ["file_name", "header"], "left").select(
+            "file_name",
+            F.col("header").alias("line_no"),
+            F.col("dumped_name").alias("table_name"),
+            layout.alias("layout"),
+            ending.alias("ending"),
+            *[F.coalesce(name, F.lit(0)).alias(name) for name in ("row_count", "ragged_rows")],
+        )
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -77,64 +164,47 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 def dump_rows(lines: DataFrame, table_names: TableNames | None = None) -> DataFrame:
     """(file_name, line_no, table_name, fields) for each data line; nothing is typed or checked."""
-    return with_fields(data_lines(lines, table_names)).drop("line")
-
-
-def _names_in_dump(table_names: TableNames | None) -> dict[str, str]:
-    return {**{name: name for name in TABLES}, **(table_names or {})}
-
-
-def _with_block(lines: DataFrame) -> DataFrame:
-    """The lines that are no marker, with the nearest earlier marker of their file as ``block``."""
-    lines = lines.withColumn("marker", dump_text.block_marker(F.col("line")))
-    is_marker = F.col("marker").isNotNull()
-    markers = checkpoint(lines.where(is_marker).select("file_name", "line_no", "marker"))
-    counts = markers.groupBy("file_name").count()
-    total, per_file = counts.agg(F.sum("count"), F.max("count")).first()
-    if total and (total > _MAX_MARKERS or per_file > _MAX_MARKERS_PER_FILE):
-        before = {"block": F.col("marker")}
-        placed = with_nearest(lines, "file_name", "line_no", _LINE_SLICE_BITS, before)
-        return placed.where(~is_marker)
-
-    # The usual case: few blocks, so the lines find theirs without being shuffled.
-    in_file = Window.partitionBy("file_name").orderBy("line_no")
-    blocks = markers.select(
-        F.col("file_name").alias("block_file"),
-        F.col("line_no").alias("opens"),
-        F.lead("line_no").over(in_file).alias("closes"),
-        F.col("marker").alias("block"),
-    )
-    line_no = F.col("line_no")
-    inside = (line_no > F.col("opens")) & (F.col("closes").isNull() | (line_no < F.col("closes")))
-    return lines.join(F.broadcast(blocks), (F.col("file_name") == F.col("block_file")) & inside)
-
-
-def dumped_counter(lines: DataFrame, table: Table, table_names: TableNames | None = None) -> int:
-    """The highest id counter that the dump records for a table's serial column, or 0."""
-    names = _names_in_dump(table_names)
-    own = [f"{dumped}_{table.serial}" for dumped in names if names[dumped] == table.name]
-    counter, value = dump_text.counter_of(F.col("line"))
-    statements = lines.where(F.col("line").startswith("SELECT ") & counter.isin(own))
-    return statements.agg(F.max(value)).first()[0] or 0
+    return with_fields(DumpBlocks(lines, table_names).data_lines()).drop("line")
 
 
 def write_dump(catalog: Catalog, folder: str) -> None:
-    """Write the catalogue to a new folder as dump files, in parallel and without a shuffle.
+    """Write the catalogue to a new folder as dump files, in parallel and with no shuffle or sort.
 
-    Each file holds whole blocks, so the files can be read in any order. ``counters.sql`` records
-    the last ids and is written last.
+    Each table gets a subfolder, and each file is one whole block, so the files can be read in any
+    order. ``counters.sql`` records the last ids and is written last.
     """
-    blocks = union_all(_blocks(catalog[name], table) for name, table in TABLES.items())
-    blocks.write.option("maxRecordsPerFile", 0).text(folder)
-    counters = [dump_text.counter_line(table, catalog.last_id(table)) for table in SERIAL_TABLES]
-    Files(catalog.spark, folder).create_text(f"{folder}/counters.sql", "\n".join([*counters, ""]))
+    files = Files(catalog.spark, folder)
+    if files.exists(folder):
+        raise FileExistsError(folder)
+
+    def write(table: Table) -> str | None:
+        blocks = _blocks(catalog[table.name], table)
+        blocks.write.option("maxRecordsPerFile", 0).text(f"{folder}/{table.name}")
+        return table.serial and dump_text.counter_line(table, catalog.last_id(table))
+
+    counters = filter(None, run_together(catalog.spark, write, TABLES.values()))
+    files.create_text(f"{folder}/counters.sql", "\n".join([*counters, ""]))
 
 
 def _blocks(rows: DataFrame, table: Table) -> DataFrame:
     """The table's lines, with a header before and an end mark after those of each partition."""
-    opens_partition = F.monotonically_increasing_id() % (1 << TICK_SLICE_BITS) == 0
-    header, end_mark = F.lit(dump_text.header_line(table)), F.lit(dump_text.END_MARK)
-    framed = F.when(opens_partition, F.array(header, "row", end_mark))
-    sections = F.posexplode(framed.otherwise(F.array(F.lit(None), "row"))).alias("section", "line")
-    lines = rows.select(dump_text.encode_row(table).alias("row")).select(sections)
-    return lines.dropna().sortWithinPartitions("section").select("line")
+    header, end_mark = dump_text.header_line(table), dump_text.END_MARK
+
+    def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"line": [header]})
+        for batch in batches:
+            yield pa.record_batch({"line": batch["line"].cast(pa.string())})
+        yield pa.record_batch({"line": [end_mark]})
+
+    return rows.select(dump_text.encode_row(table).alias("line")).mapInArrow(frame, "line string")
+
+
+def read_exported_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(table_name, line) for the rows that ``write_dump`` wrote, in one scan of its files."""
+    rows = ~dump_text.is_marker(F.col("line"))
+    return union_all(
+        spark.read.text(f"{folder}/{name}", lineSep="\n")
+        .select(F.lit(name).alias("table_name"), F.col("value").alias("line"))
+        .where(rows)
+        for name in TABLES
+    )

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from shelfspark.catalog import Catalog
 from shelfspark.operators.ordering import number_rows
 from shelfspark.plans.restore import JudgedDump, rows_to_merge
 from shelfspark.plans.views import define_views
-from shelfspark.schema import TABLES
+from shelfspark.schema import SERIAL_TABLES, TABLES, Table
 from shelfspark.scratch import temporary_tables
-from shelfspark.session import run_together
-from shelfspark.sources.dump import TableNames, dumped_counter
+from shelfspark.session import run_all, run_together
+from shelfspark.sources.dump import TableNames
 from shelfspark.sources.store import Snapshot, Store
 
+BLOCKS = "dump_blocks"
 OUTCOMES = "dump_outcomes"
 QUARANTINE = "dump_quarantine"
 
@@ -22,7 +25,8 @@ def restore_dump(store: Store, lines: DataFrame, table_names: TableNames | None
     """Fill a new store with the dump's valid rows, and define the views on it.
 
     Ids continue after both the dumped counters and the restored rows. ``OUTCOMES`` has the fate of
-    every dump row, and ``QUARANTINE`` the lines that failed.
+    every dump row, and ``QUARANTINE`` the lines that failed. ``BLOCKS`` shows which blocks were
+    skipped, have other columns or were cut off.
     """
     transaction = store.begin()
     if transaction.base.version > 0:
@@ -32,14 +36,16 @@ def restore_dump(store: Store, lines: DataFrame, table_names: TableNames | None
         dump = JudgedDump(lines, table_names)
         restored = dump.restored()
         outputs = {**restored.tables(), OUTCOMES: dump.outcomes(), QUARANTINE: dump.quarantine()}
+        outputs[BLOCKS] = dump.blocks.audit()
 
-        def write(name: str) -> None:
-            transaction.append(name, outputs[name])
-            if (table := TABLES.get(name)) and table.serial:
-                counter = dumped_counter(lines, table, table_names)
-                transaction.set_last_id(table, max(counter, restored.last_id(table)))
+        def continue_ids(table: Table) -> None:
+            transaction.set_last_id(table, max(dump.blocks.counter(table), restored.last_id(table)))
 
-        run_together(store.spark, write, outputs)
+        run_all(
+            store.spark,
+            *[partial(transaction.append, name, rows) for name, rows in outputs.items()],
+            *[partial(continue_ids, table) for table in SERIAL_TABLES],
+        )
     snapshot = transaction.commit()
     define_views(snapshot)
     return snapshot
