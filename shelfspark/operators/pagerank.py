@@ -7,76 +7,66 @@ from math import ceil, log, sqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.joins import matching, skew_join, union_all
-from shelfspark.operators.winners import top_per_group
-from shelfspark.scratch import checkpoint, materialize, temporary_tables
+from shelfspark.operators.joins import skew_join, union_all
+from shelfspark.scratch import discard, materialize, temporary_tables
 
 CROWD_SIZE = 64
-_HOMES_PER_NODE = 4
 # The most steps between two looks at the error.
 _UNCHECKED_STEPS = 6
 
 
-class _Neighbourhoods:
+class Neighbourhoods:
     """Sums a value over the distinct neighbours of each node, without pairing up large groups.
 
-    A group of more than ``crowd_size`` nodes is a crowd. A node's neighbours in its largest crowds
-    are summed wholesale: the whole of the first crowd, then what the second adds to it, and so on.
-    Each such part is a *home*, and all nodes with the same crowds share its one total. Only the
-    neighbours outside those crowds are listed, so that each neighbour counts exactly once.
+    A group of more than ``crowd_size`` nodes is a crowd, and nodes with the same crowds form a
+    class. A node's neighbours in its crowds are summed wholesale: the whole of its largest crowd,
+    then what the second adds to it, and so on. Each such *part* consists of whole classes, and all
+    nodes whose crowds start alike share its one total. Only the other neighbours are listed.
+
+    With a given set of crowds, the rows grow in proportion to the nodes. They grow with the square
+    of the number of classes only where nearly every node has a mix of crowds of its own.
     """
 
-    def __init__(self, members: DataFrame, crowd_size: int):
+    def __init__(self, members: DataFrame, crowd_size: int = CROWD_SIZE):
         sizes = members.groupBy("group").count().where(F.col("count") > 1)
         members = materialize(skew_join(members, sizes, "group"))
-        crowded = members.where(F.col("count") > crowd_size)
-        others = members.select("group", F.col("node").alias("other"))
-        self._homes = None
-
-        if crowded.isEmpty():
-            listed = skew_join(members, others, "group")
-        else:
-            parts = materialize(_parts(members, crowded))
-            contents = materialize(_contents(parts.select("part").distinct(), others))
-            self._homes = parts.where("is_home")
-            self._residents = materialize(matching(contents, self._homes, "part"))
-            listed = skew_join(parts.where("not is_home"), contents, "part")
-        listed = listed.where(F.col("node") != F.col("other"))
-        self._listed = materialize(listed.select("node", "other").distinct())
+        small = members.where(F.col("count") <= crowd_size)
+        listed = skew_join(small, small.select("group", F.col("node").alias("other")), "group")
+        listed = listed.where(F.col("node") != F.col("other")).select("node", "other").distinct()
+        self.tables: dict[str, DataFrame] = {}
+
+        if not (crowded := members.where(F.col("count") > crowd_size)).isEmpty():
+            by_size = F.sort_array(F.collect_list(F.struct("count", "group")), asc=False)["group"]
+            crowds = materialize(crowded.groupBy("node").agg(by_size.alias("crowds")))
+            self._add_parts(crowds)
+            listed = skew_join(listed, crowds, "node", "left")
+            listed = skew_join(listed, crowds.toDF("other", "other_crowds"), "other", "left")
+            listed = listed.where(~F.arrays_overlap("crowds", "other_crowds").eqNullSafe(True))
+        self.tables["listed"] = materialize(listed.select("node", "other"))
+
+    def _add_parts(self, crowds: DataFrame) -> None:
+        places = crowds.select("*", F.posexplode("crowds").alias("place", "group")).withColumns(
+            {"class": F.xxhash64("crowds"), "ahead": F.slice("crowds", 1, F.col("place"))}
+        )
+        places = places.withColumn("part", F.xxhash64("ahead", "group"))
+        parts = places.select("part", "group", "ahead").distinct()
+        classes = places.select("class", "group", "crowds").distinct()
+        residents = skew_join(parts, classes, "group").where(~F.arrays_overlap("ahead", "crowds"))
+        self.tables["homes"] = materialize(places.select("node", "class", "part", "place"))
+        self.tables["residents"] = materialize(residents.select("part", "class"))
 
     def terms(self, values: DataFrame) -> DataFrame:
         """From (node, value), rows of (node, value) that add up to the sum over its neighbours."""
-        sent = values.withColumnRenamed("node", "other")
-        terms = [skew_join(self._listed, sent, "other")]
-        if self._homes is not None:
-            totals = skew_join(self._residents, sent, "other").groupBy("part")
-            terms.append(skew_join(self._homes, totals.agg(F.sum("value").alias("value")), "part"))
-            own = values.join(self._homes, "node", "left_semi")
+        terms = [skew_join(self.tables["listed"], values.toDF("other", "value"), "other")]
+        if (homes := self.tables.get("homes")) is not None:
+            total = F.sum("value").alias("value")
+            own = values.join(homes.where("place = 0"), "node")
+            parts = skew_join(self.tables["residents"], own.groupBy("class").agg(total), "class")
+            terms.append(skew_join(homes, parts.groupBy("part").agg(total), "part"))
             terms.append(own.withColumn("value", -F.col("value")))
         return union_all(term.select("node", "value") for term in terms)
 
 
-def _parts(members: DataFrame, crowded: DataFrame) -> DataFrame:
-    """(node, part, is_home): each of a node's groups, less the crowds counted ahead of it."""
-    largest = top_per_group(crowded, "node", [F.desc("count"), F.asc("group")], _HOMES_PER_NODE)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "group")))["group"]
-    per_node = largest.groupBy("node").agg(in_order.alias("crowds"))
-    crowds = F.coalesce("crowds", F.array())
-    place = F.array_position(crowds, F.col("group")).cast("int")
-    ahead = F.when(place > 0, F.slice(crowds, 1, place - 1)).otherwise(crowds)
-    return skew_join(members, per_node, "node", "left").select(
-        "node", F.struct("group", ahead.alias("ahead")).alias("part"), (place > 0).alias("is_home")
-    )
-
-
-def _contents(parts: DataFrame, others: DataFrame) -> DataFrame:
-    """(part, other): the nodes of a part's group that are in none of the groups ahead of it."""
-    in_group = skew_join(parts.withColumn("group", F.col("part.group")), others, "group")
-    to_check = in_group.withColumn("group", F.explode("part.ahead"))
-    counted = skew_join(to_check, others, ["group", "other"], "left_semi")
-    return in_group.drop("group").join(counted, ["part", "other"], "left_anti")
-
-
 def pagerank(
     members: DataFrame,
     group: str,
@@ -92,16 +82,16 @@ def pagerank(
     steps of plain iteration.
     """
     members = members.select(group, member).toDF("group", "node")
-    with temporary_tables(members.sparkSession):
-        graph = _Neighbourhoods(members.distinct(), crowd_size)
+    with temporary_tables(members.sparkSession) as keep:
+        graph = Neighbourhoods(members.distinct(), crowd_size)
         ones = members.select("node", F.lit(1).alias("value")).distinct()
         degrees = graph.terms(ones).groupBy("node").agg(F.sum("value").alias("degree"))
         scores = _converge(graph, degrees, damping, allowed=tolerance / (1 + tolerance))
-        return checkpoint(scores.toDF(member, "degree", "score"))
+        return keep(materialize(scores.toDF(member, "degree", "score")))
 
 
 def _converge(
-    graph: _Neighbourhoods, degrees: DataFrame, damping: float, allowed: float
+    graph: Neighbourhoods, degrees: DataFrame, damping: float, allowed: float
 ) -> DataFrame:
     """Each node with its degree and the first scores whose error bound is at most ``allowed``."""
     state = materialize(degrees.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)}))
@@ -110,7 +100,8 @@ def _converge(
     while True:
         for _ in range(steps):
             weight = _next_weight(weight, damping)
-            state = materialize(_step(graph, state, damping, weight))
+            before, state = state, materialize(_step(graph, state, damping, weight))
+            discard(before)
         error = _error_bound(state, damping)
         if error <= allowed:
             return state.select("node", "degree", "previous")
@@ -134,7 +125,7 @@ def _next_weight(weight: float | None, damping: float) -> float:
     return 1 / (1 - damping**2 * (0.5 if weight == 1.0 else weight / 4))
 
 
-def _step(graph: _Neighbourhoods, state: DataFrame, damping: float, weight: float) -> DataFrame:
+def _step(graph: Neighbourhoods, state: DataFrame, damping: float, weight: float) -> DataFrame:
     """The next scores, with the current ones as ``previous`` and their ``residual``."""
     shares = state.select("node", (F.col("score") / F.col("degree")).alias("value"))
     kept = [F.max(name).alias(name) for name in ("degree", "score", "previous")]

@@ -62,8 +62,8 @@ def tiles_by_key(
     A join would leave a key's whole product to one task, since Spark splits by the size of the
     input. Here each tile is a row: the key; the arrays ``few``, ``many`` and ``parent``, which hold
     the other columns; and ``few_strip``, which numbers the key's parts of ``few`` from 0. Each pair
-    of rows is in one tile, and the ``parent`` rows are in all. An array is empty only if the key has
-    no such rows. A filter on the key reaches all the inputs.
+    of rows is in one tile, and the ``parent`` rows are in all. An array is empty only if the key
+    has no such rows. A filter on the key reaches all the inputs.
     """
     inputs = {"few": few, "many": many} | ({} if parent is None else {"parent": parent})
     tagged = [
@@ -71,9 +71,10 @@ def tiles_by_key(
         for name, rows in inputs.items()
     ]
     side_of = dict(zip(("few", "many"), sides, strict=True))
-    counts = [F.ceil(F.count(name) / side).alias(f"{name}_strips") for name, side in side_of.items()]
+    counts = [F.ceil(F.count(name) / side_of[name]).alias(f"{name}_strips") for name in side_of]
     large = union_all(tagged[:2]).groupBy(key).agg(*counts)
-    rows = skew_join(union_all(tagged), large.where("few_strips > 1 or many_strips > 1"), key, "left")
+    large = large.where("few_strips > 1 or many_strips > 1")
+    rows = skew_join(union_all(tagged), large, key, "left")
 
     filled = F.lit(True)
     for name in side_of:

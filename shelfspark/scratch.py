@@ -57,12 +57,6 @@ def discard(*tables: DataFrame) -> None:
         _remove(table.sparkSession, _path_of.pop(table))
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of a loop's state with a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """On leaving the block, remove the tables that ``materialize`` wrote in it, and only those.

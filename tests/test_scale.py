@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark import Catalog
+from shelfspark import Catalog, DataFolder
 from shelfspark.cli import named_jobs
 from shelfspark.operators.joins import skew_join
 from shelfspark.operators.ordering import TICK_SLICE_BITS, with_ticks
+from shelfspark.operators.pagerank import Neighbourhoods
 from shelfspark.plans import coauthors, summaries, views
 from shelfspark.queries import reports
 
@@ -67,6 +68,36 @@ def test_views_spread_a_work_with_very_many_editions(skewed, like_a_cluster, vie
     assert largest_share(view(skewed)) < 0.05
 
 
+@pytest.mark.parametrize("view", [views.admin_view, views.user_view])
+def test_views_spread_the_product_of_ratings_and_editions(spark, configure, view):
+    configure({"spark.sql.shuffle.partitions": "64", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    catalog = Catalog.of(
+        spark,
+        works=generated(spark, 2, wid="string(id)", title="'Ash'", first_publish_date="''"),
+        ratings=generated(spark, 2000, rid="id", wid="string(id % 2)", cnt="1", avg_rating="4.5"),
+        editions=generated(spark, 10_000, isbn10="string(id)", wid="'0'", publish_date="''"),
+    )
+    assert view(catalog).count() == 10**7 + (1000 if view is views.admin_view else 1)
+    assert largest_share(view(catalog)) < 0.05
+
+
+def test_a_filter_on_the_key_reaches_every_scan_below_a_join(spark, tiny_dir, capsys):
+    data = DataFolder(spark, tiny_dir)
+    for rows in (views.admin_view(data), skew_join(data.editions, data.works, "wid")):
+        plan = plan_of(rows.where("wid = 'W7'"), capsys).splitlines()
+        pushed = [line for line in plan if line.startswith("PushedFilters") and "(wid,W7)" in line]
+        assert len(pushed) == sum(line.startswith("ReadSchema") for line in plan) > 1
+
+
+def test_many_overlapping_huge_works_cost_rows_in_proportion_to_their_authors(spark):
+    def stored_rows(authors: int) -> int:
+        members = generated(spark, 8 * authors, group="id % 8", node="id DIV 8")
+        graph = Neighbourhoods(members.where("pmod(hash(group, node), 3) > 0"))
+        return sum(rows.count() for rows in graph.tables.values())
+
+    assert stored_rows(8000) < 2.1 * stored_rows(4000) < 100_000
+
+
 def test_ordering_cuts_through_a_hot_key(skewed, like_a_cluster):
     ticked = with_ticks(skewed.editions, ["wid", "isbn10"])
     assert largest_share(ticked, F.shiftright("tick", TICK_SLICE_BITS)) < 0.05
