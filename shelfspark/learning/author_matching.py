@@ -5,7 +5,9 @@ title, or nearly the same biography of their own. A name alone never suffices, s
 common. Nor does an encyclopedia biography: it is looked up by name, so namesakes share it.
 
 Records are never compared in pairs. Each gets a few keys made of a form of its name and one piece
-of evidence, and records that share a key are joined, directly or through others.
+of evidence, and records that share a key are joined, directly or through others. A key counts only
+if namesakes are unlikely to share it by chance, given how common the name and the evidence are. On
+one and the same work, a first initial also matches the only full name that it can stand for.
 """
 
 from __future__ import annotations
@@ -34,6 +36,15 @@ _BASE_LETTERS = {
 _MIN_TYPO_LENGTH = 6
 # Texts that share 80% of their word pairs agree in a band 96% of the time; at 20%, once in 400.
 _BANDS, _HASHES_PER_BAND = 8, 5
+# The most pairs of namesakes that may be expected to share a key by chance.
+_MAX_CHANCE_PAIRS = 0.05
+# Shares are taken among this many more records, since a small catalogue makes all look common.
+_UNSEEN_RECORDS = 1000
+# Titles that name only a kind of writing, and so are common however few a catalogue holds.
+_COLLECTIVE_TITLE = (
+    r"\A(the )?((collected|complete|selected|new|short) )*"
+    r"(poems|poetry|works|writings|essays|stories|tales|plays|novels|letters|memoirs)\z"
+)
 
 
 def match_author_records(catalog: Catalog) -> DataFrame:
@@ -42,9 +53,14 @@ def match_author_records(catalog: Catalog) -> DataFrame:
     ``record_count`` is that person's number of records. ``evidence`` is ``work``, ``biography`` or
     ``both`` for a record that matched another, and null otherwise.
     """
-    forms = materialize(_shared_name_forms(catalog.authors))
-    keyed = skew_join(_evidence(catalog, forms), forms, "aid").select(
-        "aid", "kind", F.sha2(F.to_json(F.struct("form", "kind", "clue")), 256).alias("key")
+    named = catalog.authors.withColumn("name", F.array_join(_name_words(F.col("name")), " "))
+    named = materialize(named.where(F.col("name") != ""))
+    forms = materialize(_shared_name_forms(named))
+    links = matching(catalog.work_authors, catalog.works, "wid")
+    same_work = union_all([skew_join(links, forms, "aid"), _initial_forms(named, links)])
+    same_work = same_work.withColumn("kind", F.lit("work"))
+    keyed = union_all([_telling_clues(catalog, forms), same_work]).select(
+        "aid", "kind", F.sha2(F.to_json(F.struct("form", "kind", "clue", "wid")), 256).alias("key")
     )
     keyed = materialize(keyed.distinct())
     persons = linked_components(keyed, "key", "aid")
@@ -77,14 +93,12 @@ def _name_words(name: Column) -> Column:
     return _words(F.regexp_replace(unaccented, r"[\u0300-\u036f'’]", ""))
 
 
-def _shared_name_forms(authors: DataFrame) -> DataFrame:
+def _shared_name_forms(named: DataFrame) -> DataFrame:
     """(aid, form) for the forms of each name that another record has too.
 
     The forms are the name itself, the name with one letter of a long word left out, and the name
     without initials if some record is written that way.
     """
-    named = authors.select("aid", F.array_join(_name_words(F.col("name")), " ").alias("name"))
-    named = materialize(named.where(F.col("name") != ""))
     names = named.groupBy("name").count()
     name, place = F.col("name"), F.col("place")
 
@@ -106,15 +120,45 @@ def _shared_name_forms(authors: DataFrame) -> DataFrame:
     return skew_join(named, useful, "name").select("aid", "form")
 
 
+def _initial_forms(named: DataFrame, links: DataFrame) -> DataFrame:
+    """(aid, wid, form) where a work credits ``J. Vale`` and just one name that this can mean."""
+    name = F.col("name")
+    short = F.concat_ws(" ", F.left(name, F.lit(1)), F.substring_index(name, " ", -1))
+    abbreviated = name.rlike(r"\A\p{L} ")
+    credits = skew_join(links, named.where(name.contains(" ")), "aid")
+    credits = credits.where(~abbreviated | (name == short)).withColumn("form", F.xxhash64(short))
+    full_name = F.when(~abbreviated, name)
+    certain = F.max(abbreviated) & (F.min(full_name) == F.max(full_name))
+    found = credits.groupBy("wid", "form").agg(certain.alias("certain")).where("certain")
+    return skew_join(credits, found, ["wid", "form"], "left_semi").select("aid", "wid", "form")
+
+
+def _telling_clues(catalog: Catalog, forms: DataFrame) -> DataFrame:
+    """(aid, form, kind, clue) where records of one name are unlikely to share a clue by chance."""
+    clue = ["kind", "clue"]
+    evidence = materialize(_evidence(catalog, forms).distinct())
+    held = skew_join(evidence, forms, "aid")
+    keys = held.groupBy("form", *clue).agg(F.count("*").alias("sharing")).where("sharing > 1")
+    keys = skew_join(keys, evidence.groupBy(clue).agg(F.count("*").alias("holders")), clue)
+    keys = skew_join(keys, forms.groupBy("form").agg(F.count("*").alias("namesakes")), "form")
+    # Half a record stands in for the holders of a clue that no other name has been seen with.
+    others = F.col("holders") - F.col("sharing") + 0.5
+    share = others / (catalog.authors.count() + _UNSEEN_RECORDS)
+    pairs = F.col("namesakes") / 2 * (F.col("namesakes") - 1)
+    telling = keys.where(pairs * share <= _MAX_CHANCE_PAIRS)
+    return skew_join(held, telling, ["form", *clue], "left_semi")
+
+
 def _evidence(catalog: Catalog, candidates: DataFrame) -> DataFrame:
-    """(aid, kind, clue): the titles and own biographies of the candidate records."""
-    credits = skew_join(matching(catalog.work_authors, candidates, "aid"), catalog.works, "wid")
+    """(aid, kind, clue): all records' titles, and the own biographies of the candidate records."""
+    credits = skew_join(catalog.work_authors, catalog.works, "wid")
     titles = credits.select("aid", F.lit("work").alias("kind"), plain(F.col("title")).alias("clue"))
     own = matching(catalog.bios, candidates, "aid").where(F.col("source") != ENCYCLOPEDIA_SOURCE)
     worded = own.withColumn("words", _words(F.lower("b_text"))).where(F.size("words") > 1)
     paired = worded.withColumn("pairs", computed_once(_word_pairs(F.col("words"))))
     texts = paired.select("aid", F.lit("biography"), F.explode(_minhash_bands(F.col("pairs"))))
-    return titles.where(F.col("clue") != "").union(texts)
+    specific = (F.col("clue") != "") & ~F.col("clue").rlike(_COLLECTIVE_TITLE)
+    return titles.where(specific).union(texts)
 
 
 def _word_pairs(words: Column) -> Column:

@@ -3,7 +3,7 @@
 Short texts share too few words for k-means to work on the words themselves. So each author is first
 placed along the few directions in which word use varies most (latent semantic analysis), and those
 places are clustered. Words are hashed to a fixed number of *terms*, which bounds the size of the
-model without leaving any word out, and only the model leaves the executors.
+model, and only the model leaves the executors. Both fits run until they have converged.
 """
 
 from __future__ import annotations
@@ -26,17 +26,34 @@ from shelfspark.plans.integrity import bios_with_author
 from shelfspark.schema import ENCYCLOPEDIA_SOURCE
 from shelfspark.scratch import materialize
 
-_TERMS = 2**17
-# A term that more than this share of the texts have says nothing about a theme.
-_MAX_TERM_SHARE = 0.5
 # Directions beyond one per theme, so that a weak theme is not crowded out by noise.
 _SPARE_DIRECTIONS = 4
-_POWER_STEPS = 5
+_UNLIMITED = 2**31 - 1
 _CLUSTERS_PER_THEME = 4
 _WORDS_PER_THEME = 6
 
 
-def cluster_author_bios(catalog: Catalog, themes: int) -> DataFrame:
+@dataclass(frozen=True)
+class ThemeSettings:
+    """How themes are learned.
+
+    Attributes:
+        terms: the number of terms that words are hashed to.
+        min_texts: a term in fewer texts than this ties no authors together, and is left out.
+        max_term_share: a term in more than this share of the texts sets no theme apart.
+        tolerance: the directions are final once a step adds less than this share to the variation
+            that they capture, and the centres once none moves by more than this angle.
+    """
+
+    terms: int = 2**17
+    min_texts: int = 2
+    max_term_share: float = 0.5
+    tolerance: float = 0.01
+
+
+def cluster_author_bios(
+    catalog: Catalog, themes: int, settings: ThemeSettings = ThemeSettings()
+) -> DataFrame:
     """Group the authors who have a biography into at most ``themes`` themes.
 
     Returns (aid, name, theme, theme_words, verified). Themes are numbered from 1, broadest first,
@@ -46,17 +63,20 @@ def cluster_author_bios(catalog: Catalog, themes: int) -> DataFrame:
     """
     if themes < 2:
         raise ValueError(f"There must be at least two themes, not {themes}.")
-    terms = F.array_distinct(F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(_TERMS))))
-    authors = materialize(_author_words(catalog).withColumn("terms", terms))
+    if settings.tolerance <= 0:
+        raise ValueError(f"The tolerance must be positive, not {settings.tolerance}.")
+    terms = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(settings.terms)))
+    authors = materialize(_author_words(catalog).withColumn("terms", F.array_distinct(terms)))
     # A text that many authors share, such as a disambiguation page, is learned from only once.
     texts = materialize(authors.select("terms").distinct())
-    shares = _term_shares(texts)
+    shares = _term_shares(texts, settings)
     if len(shares) == 0:
         no_theme = {"theme": "int", "theme_words": "array<string>"}
         themed = authors.withColumns({name: F.lit(None).cast(to) for name, to in no_theme.items()})
     else:
-        space = _learn_space(texts, shares, themes + _SPARE_DIRECTIONS)
-        assigned = _assign_themes(space.features(texts), space.features(authors), themes)
+        space = _learn_space(texts, shares, themes + _SPARE_DIRECTIONS, settings.tolerance)
+        places = space.features(texts), space.features(authors)
+        assigned = _assign_themes(*places, themes, settings.tolerance)
         themed = materialize(authors.join(assigned, "aid", "left"))
         # One row per theme.
         themed = themed.join(F.broadcast(_theme_words(themed)), "theme", "left")
@@ -78,11 +98,13 @@ def _author_words(catalog: Catalog) -> DataFrame:
     )
 
 
-def _term_shares(texts: DataFrame) -> pa.Table:
-    """(term, share) for the terms that can tell texts apart; at most ``_TERMS`` rows."""
+def _term_shares(texts: DataFrame, settings: ThemeSettings) -> pa.Table:
+    """(term, share) for the terms that can tell texts apart; at most ``settings.terms`` rows."""
     counts = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
-    shares = counts.where(F.col("count") > 1).withColumn("share", F.col("count") / texts.count())
-    return shares.where(F.col("share") <= _MAX_TERM_SHARE).toArrow().sort_by("term")
+    shares = counts.withColumn("share", F.col("count") / texts.count())
+    telling = (F.col("count") >= settings.min_texts) & (F.col("share") <= settings.max_term_share)
+    # A term that every text has would weigh nothing.
+    return shares.where(telling & (F.col("share") < 1)).toArrow().sort_by("term")
 
 
 @dataclass(frozen=True)
@@ -117,22 +139,26 @@ class _Space:
         return placed.withColumn("features", array_to_vector(F.col("place")))
 
 
-def _learn_space(texts: DataFrame, shares: pa.Table, dimensions: int) -> _Space:
+def _learn_space(texts: DataFrame, shares: pa.Table, dimensions: int, tolerance: float) -> _Space:
     """The leading singular vectors of the text-by-term matrix, by subspace iteration."""
     start = np.random.default_rng(0).normal(size=(len(shares), min(dimensions, len(shares))))
+    start = np.linalg.qr(start)[0]
     space = _Space(shares["term"].combine_chunks(), -np.log(shares["share"].to_numpy()), start)
     sums = [F.sum(F.col("place")[axis]) for axis in range(start.shape[1])]
-    for _ in range(_POWER_STEPS):
+    before, captured = -1.0, 0.0
+    while captured - before > tolerance * captured:
         uses = space.placed(texts).select(F.explode("terms").alias("term"), "place")
         pulls = uses.groupBy("term").agg(*sums).toArrow()
         pulled = np.column_stack(pulls.take(pc.index_in(space.terms, pulls["term"])).columns[1:])
-        space = replace(space, directions=np.linalg.qr(pulled * space.weights[:, None])[0])
+        directions, sizes, _ = np.linalg.svd(pulled * space.weights[:, None], full_matrices=False)
+        space, before, captured = replace(space, directions=directions), captured, sizes.sum()
     return space
 
 
-def _assign_themes(texts: DataFrame, authors: DataFrame, themes: int) -> DataFrame:
+def _assign_themes(texts: DataFrame, authors: DataFrame, themes: int, angle: float) -> DataFrame:
     """(aid, theme). K-means often gets stuck with one centre per theme, so it is given more."""
-    learner = KMeans(k=themes * _CLUSTERS_PER_THEME, distanceMeasure="cosine", maxIter=10, seed=0)
+    learner = KMeans(k=themes * _CLUSTERS_PER_THEME, distanceMeasure="cosine", seed=0)
+    learner.setParams(maxIter=_UNLIMITED, tol=1 - np.cos(angle))
     model = learner.fit(materialize(texts.select("features")))
     theme = F.lit(_merged(model, themes))[F.col("prediction")]
     return model.transform(authors).select("aid", theme.alias("theme"))

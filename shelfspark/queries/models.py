@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.learning import author_matching, bio_themes, edition_kind, work_rating
+from shelfspark.learning.bio_themes import ThemeSettings
 from shelfspark.sources.folder import DataFolder
 
 
@@ -18,9 +19,11 @@ def predict_work_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_rating.predict_work_rating(DataFolder(spark, data_dir))
 
 
-def cluster_author_bios(spark: SparkSession, data_dir: str, themes: int = 8) -> DataFrame:
+def cluster_author_bios(
+    spark: SparkSession, data_dir: str, themes: int = 8, settings: ThemeSettings = ThemeSettings()
+) -> DataFrame:
     """Authors grouped into themes learned from their biographies."""
-    return bio_themes.cluster_author_bios(DataFolder(spark, data_dir), themes)
+    return bio_themes.cluster_author_bios(DataFolder(spark, data_dir), themes, settings)
 
 
 def match_author_records(spark: SparkSession, data_dir: str) -> DataFrame:

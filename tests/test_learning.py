@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfspark import Catalog, DataFolder
 from shelfspark.learning.author_matching import match_author_records
-from shelfspark.learning.bio_themes import cluster_author_bios
+from shelfspark.learning.bio_themes import ThemeSettings, cluster_author_bios
 from shelfspark.learning.edition_kind import predict_edition_kind
 from shelfspark.learning.work_rating import predict_work_rating
 from shelfspark.queries import models
@@ -139,3 +139,56 @@ def test_records_match_on_a_similar_name_with_evidence(spark):
         for aid, name, _, _, person, evidence in records
     ]
     assert_same_rows(match_author_records(catalog), expected)
+
+
+def test_theme_settings_decide_which_words_count(spark):
+    authors = [(f"A{number}", "Ada") for number in range(4)]
+    texts = ["sails north", "sails south", "sails east", "bakes bread"]
+    bios = [(aid, 1, text, "OpenLib") for (aid, _), text in zip(authors, texts)]
+    catalog = catalog_of(spark, authors=authors, bios=bios)
+    assert cluster_author_bios(catalog, 2).where("theme > 0").count() == 0
+    every_word = ThemeSettings(min_texts=1, max_term_share=1.0, tolerance=1e-4)
+    assert cluster_author_bios(catalog, 2, every_word).where("theme > 0").count() == 4
+
+
+def persons(spark, credits: list[tuple]) -> dict[str, str]:
+    """From (aid, name, wid, title) rows, the person of each record that matched a lower one."""
+    catalog = catalog_of(
+        spark,
+        authors={(aid, name) for aid, name, _, _ in credits},
+        works={(wid, title, None) for _, _, wid, title in credits},
+        work_authors={(wid, aid) for aid, _, wid, _ in credits},
+    )
+    matched = match_author_records(catalog).where("aid != person_aid")
+    return dict(matched.select("aid", "person_aid").collect())
+
+
+def test_a_collective_title_proves_nothing_and_an_initial_matches_on_one_work(spark):
+    credits = [("A1", "John Smith", "W1", "Poems"), ("A2", "John Smith", "W2", "Poems")]
+    credits += [("B1", "J. Rowland", "W3", "Ash"), ("B2", "Joanne Rowland", "W3", "Ash")]
+    credits += [(f"C{name}", f"{name} Vale", "W4", "Elm") for name in ("A.", "Al", "Ada")]
+    credits += [("D1", "Edda Moss", "W5", "Poems"), ("D2", "Moss, Edda", "W5", "Poems")]
+    assert persons(spark, credits) == {"B2": "B1", "D2": "D1"}
+
+
+def test_planted_duplicates_are_found_among_common_names_and_titles(spark):
+    chance = random.Random(0)
+
+    def made_up() -> str:
+        return " ".join("".join(chance.choices("abdeiklmnorstu", k=7)) for _ in range(2))
+
+    common_names, common_titles = [made_up() for _ in range(10)], [made_up() for _ in range(40)]
+    credits, planted = [], {}
+    for number in range(1500):
+        name = chance.choice(common_names) if number % 3 == 0 else made_up()
+        own_title = made_up()
+        credits.append((f"A{number}", name, f"W{number}", own_title))
+        credits.append((f"A{number}", name, f"V{number}", chance.choice(common_titles)))
+        if number % 10 == 0:
+            # Half of the second records credit the same work, and half a second record of it.
+            wid = f"U{number}" if number % 20 else f"W{number}"
+            credits.append((f"B{number}", name.upper(), wid, own_title))
+            planted[f"B{number}"] = f"A{number}"
+    found = persons(spark, credits)
+    right = len(found.items() & planted.items())
+    assert right >= 0.99 * len(found) and right >= 0.8 * len(planted)
