@@ -9,7 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.plans.ingest import RatingMode
-from shelfspark.plans.views import define_views
+from shelfspark.plans.lookups import lookup
+from shelfspark.plans.views import define_author_view, define_views
 from shelfspark.queries import (
     edits,
     feeds,
@@ -23,12 +24,13 @@ from shelfspark.queries import (
     transfer,
 )
 from shelfspark.schema import TABLES
+from shelfspark.scratch import temporary_tables
 from shelfspark.session import build_session
 from shelfspark.sources.dump import read_dump_files, write_dump
 from shelfspark.sources.folder import read_table
 from shelfspark.sources.store import Snapshot, Store
 from shelfspark.workflows import editing, publishing, restoring
-from shelfspark.workflows.loading import BatchedLoad
+from shelfspark.workflows.loading import BatchedLoad, retry
 
 _MODULES = (reports, loading, feeds, edits, transfer, integrity, summaries, graphs, streams, models)
 
@@ -72,12 +74,23 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job(spark, args.data_dir, **_typed_parameters(job, args.set))
 
 
+def _load_inputs(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+    return [read_table(spark, name, getattr(args, name)) for name in ("load_list", "responses")]
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
-    load_list = read_table(spark, "load_list", args.load_list)
-    responses = read_table(spark, "responses", args.responses)
-    name = args.name or args.load_list
-    run = BatchedLoad(Store(spark, args.store), load_list, responses, name, args.ratings)
-    return run.finish(args.batches)
+    store, name = Store(spark, args.store), args.name or args.load_list
+    with temporary_tables(spark):
+        run = BatchedLoad(store, *_load_inputs(spark, args), name, args.ratings)
+        return run.finish(args.batches)
+
+
+def _retry(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
+    return retry(Store(spark, args.store), *_load_inputs(spark, args), args.ratings)
+
+
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return lookup(Store(spark, args.store).latest(), args.table, *args.key)
 
 
 def _edit(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
@@ -87,7 +100,13 @@ def _edit(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
     lines = read_dump_files(spark, args.dump)
-    return restoring.restore_dump(Store(spark, args.store), lines, dict(args.table))
+    restored = restoring.restore_dump(Store(spark, args.store), lines, dict(args.table))
+    doubtful = "layout != 'declared' or ending != 'end_mark' or ragged_rows > 0"
+    blocks = restored[restoring.BLOCKS].where(doubtful)
+    if count := blocks.count():
+        print(f"{count} blocks were skipped or may be misread; {restoring.BLOCKS} lists them all.")
+        blocks.orderBy("file_name", "line_no").show(truncate=60)
+    return restored
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
@@ -109,6 +128,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     for alias, name in {**own_names, **dict(args.table)}.items():
         snapshot[name].createOrReplaceTempView(alias)
     define_views(snapshot)
+    define_author_view(snapshot, args.aid)
     return spark.sql(args.statement)
 
 
@@ -130,13 +150,18 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "load listed works", "store", "load_list", "responses")
     load.add_argument("--batches", type=int, default=1, help="number of commits")
     load.add_argument("--name", help="name of the saved progress; by default, the list's path")
-    load.add_argument("--ratings", type=RatingMode, choices=list(RatingMode), default="append")
+    again = command("retry", _retry, "load what came late", "store", "load_list", "responses")
+    for each in (load, again):
+        each.add_argument("--ratings", type=RatingMode, choices=list(RatingMode), default="append")
     command("edit", _edit, "apply an edit log", "store", "edits")
     restore = command("restore", _restore, "restore a text dump", "store", "dump")
     merge = command("merge", _merge, "merge a text dump", "store", "dump")
     command("export", _export, "write a text dump to a new folder", "store", "dump")
     command("compact", _compact, "rewrite a store's small files", "store")
     sql = command("sql", _sql, "run SQL on a store's tables and views", "store", "statement")
+    sql.add_argument("--aid", default=reports.DEFAULTS.aid, help="the author of db_workauthors")
+    find = command("lookup", _lookup, "fetch a table's rows by key", "store", "table")
+    find.add_argument("key", type=_assignment, metavar="COLUMN=VALUE")
 
     repeatable = {"type": _assignment, "action": "append", "default": []}
     run.add_argument("--set", metavar="NAME=VALUE", help="a parameter of the job", **repeatable)
@@ -144,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument(
             "--table", metavar="OTHER=OURS", help="another name for a table", **repeatable
         )
-    for subparser in (run, sql):
+    for subparser in (run, sql, find):
         subparser.add_argument("--save", metavar="FOLDER", help="write the result as Parquet")
         subparser.add_argument("--show", type=int, default=20, help="rows to print otherwise")
     return parser

@@ -7,7 +7,7 @@ edges AS (SELECT DISTINCT a.aid AS node, b.aid AS other
     FROM work_authors a JOIN work_authors b USING (wid))"""
 
 # The lowest node that each node of `edges` is connected to, spread one edge at a time.
-_ROOTS = """
+ROOTS = """
 roots(node, root) USING KEY (node) AS (
     SELECT DISTINCT node, node FROM edges
     UNION ALL
@@ -26,7 +26,7 @@ FROM pairs JOIN output a ON a.aid = aid_1 JOIN output b ON b.aid = aid_2
 """
 
 COAUTHOR_COMPONENTS = f"""
-WITH RECURSIVE {_COAUTHORS}, {_ROOTS}
+WITH RECURSIVE {_COAUTHORS}, {ROOTS}
 SELECT node AS aid, root AS circle_aid, count(*) OVER (PARTITION BY root) AS circle_size FROM roots
 """
 
@@ -63,7 +63,7 @@ claims AS (
     WHERE isbn10 <> '0000000000'
 ),
 edges AS (SELECT DISTINCT a.wid AS node, b.wid AS other FROM claims a JOIN claims b USING (isbn10)),
-{_ROOTS}
+{ROOTS}
 SELECT node AS wid, root AS cluster_wid, count(*) OVER (PARTITION BY root) AS cluster_size
 FROM roots QUALIFY cluster_size > 1
 """

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators.profile import count_rows
-from shelfspark.plans import dump_checks, integrity
-from shelfspark.queries.outputs import output_folder, output_store
+from shelfspark.plans import audit, dump_checks, integrity
+from shelfspark.queries.outputs import output_folder, output_store, store_to_load
 from shelfspark.sources.dump import dump_rows
 from shelfspark.sources.folder import DataFolder
+from shelfspark.workflows import merging
 from shelfspark.workflows.repairing import drop_orphans
-from shelfspark.workflows.reporting import split_by_isbn_rule
+from shelfspark.workflows.reporting import save, split_by_isbn_rule
 
 
 def _dump_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,16 @@ def all_null_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return dump_checks.all_null_ratings(_dump_rows(spark, data_dir))
 
 
+def audit_stored_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Check the stored tables' keys, required columns and lengths, and save the rows that fail."""
+    # A folder lists each table's files once, so all checks see the same ones.
+    data = DataFolder(spark, data_dir)
+    save(audit.failing_rows(data), output_folder(data, out_dir))
+    return audit.rule_counts(data)
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows whose parent is missing."""
     return integrity.orphans(DataFolder(spark, data_dir))
@@ -73,6 +84,15 @@ def duplicate_works(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.duplicate_works(DataFolder(spark, data_dir))
 
 
+def merge_duplicate_works(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Fold duplicate or redirected works into one, moving their links, ratings and editions."""
+    data = DataFolder(spark, data_dir)
+    store = store_to_load(data, out_dir)
+    return merging.merge_report(merging.merge_duplicate_works(store, data["responses"]))
+
+
 def suspect_bios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encyclopedia biographies that probably describe someone else."""
     return integrity.suspect_bios(DataFolder(spark, data_dir))

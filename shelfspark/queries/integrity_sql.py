@@ -1,6 +1,7 @@
 """The results of ``integrity``, in DuckDB SQL."""
 
-from shelfspark.queries.common_sql import DUMP, LINKS, plain
+from shelfspark.queries.common_sql import DECLARED, DUMP, LINKS, STORED_ROWS, plain
+from shelfspark.queries.graphs_sql import RESOLVE_WORK_REDIRECTS, ROOTS
 
 CHECK_UNIQUE = f"""
 WITH {DUMP},
@@ -95,3 +96,59 @@ SELECT aid, contains(lower(b_text), lower(name)) AS names_author,
 FROM bios JOIN authors USING (aid) WHERE source = 'Wikipedia' AND b_text <> ''
 QUALIFY NOT names_author OR shared_with > 0
 """
+
+AUDIT_STORED_TABLES = f"""
+WITH {DECLARED}, {STORED_ROWS},
+keys(table_name, column_names, places) AS (
+    SELECT table_name, column_name, [1] FROM declared
+    WHERE place = 1 AND table_name NOT IN ('work_authors', 'bios')
+    UNION ALL VALUES ('work_authors', 'wid|aid', [1, 2]), ('bios', 'aid|bid', [1, 2]),
+        ('bios', 'aid|source', [1, 4])
+),
+copies AS (
+    SELECT table_name, column_names, list_select(fields, places) AS key, count(fields) AS n
+    FROM keys LEFT JOIN stored_rows USING (table_name) GROUP BY ALL
+),
+cells AS (
+    SELECT *, length(rtrim(fields[place], ' ')) AS width
+    FROM declared LEFT JOIN stored_rows USING (table_name)
+)
+SELECT table_name, 'unique' AS rule, column_names, sum(n)::BIGINT AS row_count,
+    coalesce(sum(n) FILTER (n > 1 AND list_count(key) = len(key)), 0)::BIGINT AS bad_rows,
+    max(n) FILTER (list_count(key) = len(key)) AS largest
+FROM copies GROUP BY ALL
+UNION ALL SELECT table_name, 'not_null', column_name, count(fields), count(fields) - count(width),
+    NULL FROM cells WHERE required GROUP BY ALL
+UNION ALL SELECT table_name, 'length', column_name, count(fields),
+    count(*) FILTER (width > max_length), max(width) FROM cells WHERE max_length > 0 GROUP BY ALL
+"""
+
+MERGE_DUPLICATE_WORKS = f"""
+WITH RECURSIVE ends AS (
+    SELECT wid, if(request_key IS NULL, wid, final_wid) AS final_wid,
+        request_key IS NOT NULL AND hops IS DISTINCT FROM 0 AS points
+    FROM works LEFT JOIN ({RESOLVE_WORK_REDIRECTS}) ON request_key = wid
+),
+twins AS ({DUPLICATE_WORKS}),
+edges(node, other) AS (
+    FROM (
+        SELECT wid, wid FROM works
+        UNION SELECT a.wid, b.wid FROM ends a JOIN ends b USING (final_wid)
+        UNION SELECT a.wid, b.wid FROM twins a JOIN twins b USING (aid, plain_title)
+    )
+),
+{ROOTS}
+SELECT wid, first_value(wid) OVER (PARTITION BY root ORDER BY points, wid) AS keep_wid,
+    count(*) OVER (PARTITION BY root) AS group_size,
+    if(wid = keep_wid, coalesce(links, 0), 0) AS link_count,
+    if(wid = keep_wid, coalesce(rated, 0), 0) AS rating_count,
+    if(wid = keep_wid, coalesce(isbns, 0), 0) AS isbn_count
+FROM ends JOIN roots ON node = wid
+LEFT JOIN (
+    SELECT root, count(DISTINCT aid) AS links FROM work_authors JOIN roots ON node = wid GROUP BY 1
+) USING (root)
+LEFT JOIN (SELECT root, count(*) AS rated FROM ratings JOIN roots ON node = wid GROUP BY 1)
+    USING (root)
+LEFT JOIN (SELECT root, count(*) AS isbns FROM editions JOIN roots ON node = wid GROUP BY 1)
+    USING (root)
+"""

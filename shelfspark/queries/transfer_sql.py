@@ -98,3 +98,46 @@ SELECT wid,
     dump_title, dump_date
 FROM works FULL JOIN dumped USING (wid)
 """
+
+AUDIT_DUMP_BLOCKS = rf"""
+WITH {DUMP},
+markers AS (
+    SELECT *, lead(line_no) OVER in_file AS closes, lead(line) OVER in_file AS closer,
+        [trim(name, ' ') FOR name IN string_split(regexp_extract(line, ' \((.*)\) ', 1), ',')]
+            AS names
+    FROM marked_lines WHERE marker IS NOT NULL
+    WINDOW in_file AS (PARTITION BY file_name ORDER BY line_no)
+),
+layouts AS (SELECT table_name, list(column_name ORDER BY place) AS ours FROM declared GROUP BY 1)
+SELECT m.file_name, m.line_no, marker AS table_name,
+    CASE WHEN ours IS NULL THEN 'unknown_table' WHEN names = ours THEN 'declared'
+        WHEN list_sort(names) = list_sort(ours) THEN 'reordered' ELSE 'other_columns' END AS layout,
+    CASE WHEN closer IS NULL THEN 'end_of_file' WHEN closer = '\.' THEN 'end_mark'
+        ELSE 'next_header' END AS ending,
+    count(d.line) AS row_count,
+    count(*) FILTER (len(string_split(d.line, chr(9))) <> len(names)) AS ragged_rows
+FROM markers m LEFT JOIN layouts ON layouts.table_name = marker
+LEFT JOIN dump_lines d ON d.file_name = m.file_name AND d.line_no > m.line_no
+    AND (closes IS NULL OR d.line_no < closes)
+WHERE m.line <> '\.' GROUP BY 1, 2, 3, 4, 5
+"""
+
+LOOKUP_BY_KEY = f"""
+WITH {STORED_ROWS},
+wanted AS (SELECT wid FROM works WHERE wid = 'BK2W')
+SELECT * FROM stored_rows WHERE CASE
+    WHEN table_name IN ('works', 'work_authors') THEN fields[1] IN (FROM wanted)
+    WHEN table_name IN ('ratings', 'editions') THEN fields[2] IN (FROM wanted)
+    WHEN table_name IN ('authors', 'bios')
+        THEN fields[1] IN (SELECT aid FROM work_authors JOIN wanted USING (wid))
+    ELSE fields[1] IN (SELECT isbn10 FROM editions JOIN wanted USING (wid)) END
+"""
+
+IMPORT_DATABASE = f"""
+WITH {DECLARED}, {STORED_ROWS}
+SELECT table_name, count(fields) FILTER (place = 1) AS row_count,
+    count(fields) - count(fields[place]) AS null_count,
+    coalesce(sum(length(fields[place])) FILTER (kind = 'text'), 0)::BIGINT AS char_count,
+    max(try_cast(fields[place] AS BIGINT)) FILTER (column_name IN ('rid', 'bid')) AS last_id
+FROM declared LEFT JOIN stored_rows USING (table_name) GROUP BY table_name
+"""

@@ -25,6 +25,9 @@ def test_run_takes_parameters_and_saves(spark, tiny_dir, tmp_path):
 def test_load_edit_export_restore_and_ask(spark, tiny_dir, tmp_path, capsys):
     store, dump, copy = (str(tmp_path / name) for name in ("store", "dump", "copy"))
     main(["load", store, f"{tiny_dir}/load_list.parquet", f"{tiny_dir}/responses.parquet"])
+    ratings = Store(spark, store).latest().ratings.count()
+    main(["retry", store, f"{tiny_dir}/load_list.parquet", f"{tiny_dir}/responses.parquet"])
+    assert Store(spark, store).latest().ratings.count() == ratings
     main(["edit", store, f"{tiny_dir}/catalog_edits.parquet"])
     main(["compact", store])
     main(["export", store, dump])
@@ -35,3 +38,15 @@ def test_load_edit_export_restore_and_ask(spark, tiny_dir, tmp_path, capsys):
 
     main(["sql", copy, "SELECT concat('n=', count(*)) FROM book", "--table", "book=works"])
     assert f"n={original.works.count()}" in capsys.readouterr().out
+    wid, aid = original.work_authors.first()
+    main(["sql", copy, "SELECT concat('of ', aid) FROM db_workauthors", "--aid", aid])
+    assert f"of {aid}" in capsys.readouterr().out
+    main(["lookup", copy, "works", f"wid={wid}"])
+    assert wid in capsys.readouterr().out
+
+
+def test_restore_shows_the_blocks_that_it_skipped(spark, tmp_path, capsys):
+    # A dump made up for the test.
+    (tmp_path / "old.sql").write_text("COPY public.work (wid, title) FROM stdin;\nW1\tAsh\n")
+    main(["restore", str(tmp_path / "store"), str(tmp_path / "old.sql")])
+    assert "unknown_table|end_of_file" in capsys.readouterr().out

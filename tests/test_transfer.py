@@ -6,10 +6,12 @@ import pytest
 
 from shelfspark import DataFolder, Store
 from shelfspark.plans.integrity import orphans
-from shelfspark.schema import BIOS, RATINGS
+from shelfspark.queries.transfer import SHORT_NAMES
+from shelfspark.schema import BIOS, RATINGS, TABLES, TEXT
 from shelfspark.sources.database import Database, embedded_url
-from shelfspark.sources.dump import dump_rows, read_dump_files, write_dump
+from shelfspark.sources.dump import DumpBlocks, dump_rows, read_dump_files, write_dump
 from shelfspark.workflows import restoring
+from shelfspark.workflows.importing import import_database
 from tests.helpers import assert_same_catalog, assert_same_rows, bag, catalog_of, table
 from tests.one_at_a_time import SequentialCatalog
 
@@ -42,15 +44,17 @@ def test_a_file_of_very_many_blocks_is_read_in_slices(spark):
             lines.append(("a.sql", start + offset, "x\ty"))
             expected += [(start + offset, name)] if name != "shelf_notes" else []
         lines += [("a.sql", start + 700_001, "\\."), ("a.sql", start + 999_999, "outside")]
-    rows = dump_rows(table(spark, "dump_lines", [*lines, ("b.sql", 5, "no block")]))
-    assert_same_rows(rows.select("line_no", "table_name"), expected)
+    lines = table(spark, "dump_lines", [*lines, ("b.sql", 5, "no block")])
+    assert_same_rows(dump_rows(lines).select("line_no", "table_name"), expected)
+    blocks = DumpBlocks(lines).audit().select("ending", "row_count", "ragged_rows")
+    assert_same_rows(blocks, [("end_mark", 3, 0)] * 150)
 
 
 def test_a_restored_export_is_the_same_catalogue(spark, messy, tmp_path):
     valid = SequentialCatalog({})
     valid.load(messy["load_list"], messy["responses"])
     write_dump(catalog_of(spark, **valid.tables), str(tmp_path / "dump"))
-    for path in (tmp_path / "dump").glob("part-*"):
+    for path in (tmp_path / "dump").glob("*/part-*"):
         text = path.read_bytes().decode()
         assert not text or (text.startswith("COPY public.") and text.endswith("\n\\.\n"))
 
@@ -113,3 +117,40 @@ def test_a_second_database_copy_doubles_nothing(spark, messy):
     for _ in range(2):
         database.write_catalog(catalog_of(spark, **tables))
     assert_same_catalog(database.read_catalog(spark), tables)
+
+
+@pytest.fixture
+def foreign_database(spark) -> Database:
+    """A database made with plain SQL, as another program would make it."""
+    url = embedded_url(spark)
+    statement = spark._jvm.java.sql.DriverManager.getConnection(url).createStatement()
+    for name, declared in TABLES.items():
+        types = [each.sql_type.replace(TEXT, "varchar(300)") for each in declared.fields]
+        columns = ", ".join(map(" ".join, zip(declared.columns, types)))
+        statement.execute(f'CREATE TABLE "{SHORT_NAMES.get(name, name).upper()}" ({columns})')
+    values = ", ".join(f"('O''{number}', 'Ada ')" for number in range(40))
+    statement.execute(f"INSERT INTO authors VALUES {values}, (NULL, ''), ('O''1', 'Bo')")
+    statement.execute("INSERT INTO rating VALUES (7, 'W1', NULL, 4.5), (30, 'W1', 2, NULL)")
+    return Database(url, connections=4, table_names=SHORT_NAMES)
+
+
+def test_another_programs_database_is_imported_in_parallel(spark, foreign_database, tmp_path):
+    authors = foreign_database.read_catalog(spark).authors
+    sizes = authors.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()
+    assert len(sizes) == 4 and all(8 <= size <= 13 for _, size in sizes)
+
+    store = Store(spark, str(tmp_path))
+    for _ in range(2):
+        imported = import_database(foreign_database, store, view_aid="A1")
+    expected = [(f"O'{number}", "Ada ") for number in range(40)] + [(None, ""), ("O'1", "Bo")]
+    assert_same_rows(imported.authors, expected)
+    assert (imported.last_id(RATINGS), imported.last_id(BIOS)) == (30, 0)
+    assert spark.table("db_workauthors").isEmpty()
+
+
+def test_an_import_that_lost_rows_shows_nothing(spark, foreign_database, tmp_path, monkeypatch):
+    monkeypatch.setattr(Database, "row_count", lambda *_: 43)
+    store = Store(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="42 rows of authors were copied, of 43"):
+        import_database(foreign_database, store, view_aid="A1")
+    assert store.latest().version == 0
