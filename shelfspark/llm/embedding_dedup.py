@@ -3,7 +3,9 @@
 Equal vectors are folded into one class first. The top level of the tree is spread over the cluster:
 its centres cut the sphere into cells, and a large cell is dealt into shards. A vector visits
 another cell only if that cell's covering radius leaves room for a partner there. Each pair of
-shards that remains is one task's work, a dual traversal of their cover trees.
+shards that remains is one task's work, a dual traversal of their cover trees. The vectors within
+half the linking distance of a centre are its *core*. They all link with each other, so a huge group
+of near copies is counted without being compared.
 
 Clustered vectors prune well. Vectors that are spread evenly over many dimensions do not, in any
 exact method, and then the traversal comes down to matrix products between the shards.
@@ -47,12 +49,12 @@ def embedding_duplicates(
     get equal results. An empty table gives no rows.
     """
     with temporary_tables(vectors.sparkSession) as keep:
-        classes = _classes(vectors)
-        tiles = _tiles(classes, threshold, shard_size, max_cells)
-        linked = tiles.applyInArrow(
+        classes = vector_classes(vectors)
+        cells = Cells(classes, threshold, shard_size, max_cells)
+        linked = cells.tiles(within_cores=False).applyInArrow(
             lambda tile: _Tile(tile, threshold).links(), "node bigint, links bigint, root bigint"
         )
-        linked = materialize(linked)
+        linked = materialize(linked.union(cells.core_links()))
         roots = component_roots(linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
         counts = linked.groupBy("node").agg(F.sum("links").alias("links"))
         results = classes.join(counts, "node", "left").join(roots, "node", "left")
@@ -78,74 +80,101 @@ def similar_pairs(
 
     Equal vectors go by their lowest id. The result grows with the square of a tight group's size.
     """
-    tiles = _tiles(_classes(vectors), threshold, shard_size, max_cells)
+    tiles = Cells(vector_classes(vectors), threshold, shard_size, max_cells).tiles()
     return tiles.applyInArrow(lambda tile: _Tile(tile, threshold).pairs(), "a bigint, b bigint")
 
 
-def _classes(vectors: DataFrame) -> DataFrame:
+def vector_classes(vectors: DataFrame) -> DataFrame:
+    """Each different usable vector, with its lowest id as ``node`` and its number of ``copies``."""
     classes = usable_vectors(vectors).distinct().groupBy("embedding")
     return materialize(classes.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
 
-def _tiles(classes: DataFrame, threshold: float, shard_size: int, max_cells: int) -> GroupedData:
-    """The classes, grouped by the pairs of shards in which they may have a partner."""
-    size, width = classes.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    centres = _centres(classes, min(max_cells, 3 * size // (2 * shard_size) + 1), width or 1)
-    reach = float(chord(threshold)) + MARGIN
-
-    def with_distances(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_AT_ONCE):
-                rows = batch[start : start + _ROWS_AT_ONCE]
-                yield rows, chord(unit(as_matrix(rows["embedding"], width)) @ centres.T)
-
-    def assign(batches: Batches) -> Batches:
-        for rows, distances in with_distances(batches):
-            rows = rows.append_column("cell", pa.array(distances.argmin(axis=1), pa.int32()))
-            yield rows.append_column("distance", pa.array(distances.min(axis=1)))
-
-    placed = classes.mapInArrow(assign, f"{classes.schema.toDDL()}, cell int, distance double")
-    placed = materialize(placed)
-    shards, radii = [0] * len(centres), np.full(len(centres), -np.inf)
-    for cell, rows, radius in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
-        shards[cell], radii[cell] = -(-rows // shard_size), radius
-
-    def route(batches: Batches) -> Batches:
-        for rows, distances in with_distances(batches):
-            # A partner is within its cell's radius, and no farther from its centre than from ours.
-            partner = np.minimum(radii, rows["distance"].to_numpy()[:, None] + reach)
-            visits = distances <= partner + reach
-            cells = list_array(np.nonzero(visits)[1].astype(np.int32), bounds_of(visits.sum(1)))
-            yield rows.append_column("visits", cells)
-
-    shards_of = F.lit(shards)
-    part = F.pmod(F.xxhash64("node"), shards_of[F.col("cell")]).cast("int")
-    own, other = F.array("cell", part), F.array("visit", "part")
-    return (
-        placed.mapInArrow(route, f"{placed.schema.toDDL()}, visits array<int>")
-        .withColumn("visit", F.explode("visits"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), shards_of[F.col("visit")] - 1)))
-        .select(
-            F.concat(F.least(own, other), F.greatest(own, other)).alias("tile"),
-            (own <= other).alias("left"),
-            (own >= other).alias("right"),
-            *classes.columns,
+class Cells:
+    """Classes by nearest centre. Cell ``2c`` is the core of centre ``c``, ``2c + 1`` the rest."""
+
+    def __init__(self, classes: DataFrame, threshold: float, shard_size: int, max_cells: int):
+        size, width = classes.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        self._reach = reach = float(chord(threshold))
+        wanted = min(max_cells, 3 * size // (2 * shard_size) + 1)
+        self._centres = centres = _centres(classes, wanted, width or 1, threshold)
+
+        def assign(batches: Batches) -> Batches:
+            for rows, distances in _with_distances(batches, centres):
+                distance = distances.min(axis=1)
+                cell = 2 * distances.argmin(axis=1) + (distance + MARGIN > reach / 2)
+                rows = rows.append_column("cell", pa.array(cell, pa.int32()))
+                yield rows.append_column("distance", pa.array(distance))
+
+        schema = f"{classes.schema.toDDL()}, cell int, distance double"
+        self._placed = materialize(classes.mapInArrow(assign, schema))
+        self._shards, self._radii = [0] * 2 * len(centres), np.full(2 * len(centres), -np.inf)
+        summary = self._placed.groupBy("cell").agg(F.count("*"), F.max("distance"))
+        for cell, rows, radius in summary.collect():
+            self._shards[cell], self._radii[cell] = -(-rows // shard_size), radius
+
+    def tiles(self, within_cores: bool = True) -> GroupedData:
+        """The classes, grouped by the pairs of shards in which they may have a partner."""
+        centres, radii, reach = self._centres, self._radii, self._reach + MARGIN
+
+        def route(batches: Batches) -> Batches:
+            for rows, distances in _with_distances(batches, centres):
+                # A partner is within its cell's radius, and no farther from its centre than ours.
+                partner = np.minimum(radii, rows["distance"].to_numpy()[:, None] + reach)
+                visits = np.repeat(distances, 2, axis=1) <= partner + reach
+                own = rows["cell"].to_numpy()
+                visits[np.arange(len(own)), own] = within_cores | (own % 2 == 1)
+                cells = list_array(np.nonzero(visits)[1].astype(np.int32), bounds_of(visits.sum(1)))
+                yield rows.append_column("visits", cells)
+
+        shards_of = F.lit(self._shards)
+        part = F.pmod(F.xxhash64("node"), shards_of[F.col("cell")]).cast("int")
+        own, other = F.array("cell", part), F.array("visit", "part")
+        return (
+            self._placed.mapInArrow(route, f"{self._placed.schema.toDDL()}, visits array<int>")
+            .withColumn("visit", F.explode("visits"))
+            .withColumn("part", F.explode(F.sequence(F.lit(0), shards_of[F.col("visit")] - 1)))
+            .select(
+                F.concat(F.least(own, other), F.greatest(own, other)).alias("tile"),
+                (own <= other).alias("left"),
+                (own >= other).alias("right"),
+                "node",
+                "copies",
+                "embedding",
+            )
+            .groupBy("tile")
         )
-        .groupBy("tile")
-    )
-
-
-def _centres(classes: DataFrame, cells: int, width: int) -> np.ndarray:
-    """Well-separated centres from a sample: each is the farthest from those before it."""
-    sample = hash_sample(classes, "node", cells * _SAMPLE_PER_CELL).toArrow().sort_by("sample_rank")
-    if not len(sample):
-        return np.zeros((1, width))
-    points = unit(as_matrix(sample["embedding"], width))
-    chosen, nearest = [0], points @ points[0]
-    while len(chosen) < min(cells, len(points)):
-        chosen.append(int(nearest.argmin()))
-        nearest = np.maximum(nearest, points @ points[chosen[-1]])
-    return points[chosen]
+
+    def core_links(self) -> DataFrame:
+        """(node, links, root) for the links within cores."""
+        cores = self._placed.where(F.col("cell") % 2 == 0)
+        totals = cores.groupBy("cell").agg(F.sum("copies"), F.min("node"))
+        totals = totals.toDF("cell", "all", "root")
+        links = (F.col("all") - F.col("copies")).alias("links")
+        return skew_join(cores, totals, "cell").select("node", links, "root")
+
+
+def _with_distances(
+    batches: Batches, centres: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            rows = batch[start : start + _ROWS_AT_ONCE]
+            yield rows, chord(unit(as_matrix(rows["embedding"], centres.shape[1])) @ centres.T)
+
+
+def _centres(classes: DataFrame, wanted: int, width: int, threshold: float) -> np.ndarray:
+    """A net over a sample: each centre is the middle of a vector's links that are still uncovered.
+
+    Vectors come in random order, so dense regions get more centres, but a tight group gets one.
+    """
+    sample = hash_sample(classes, "node", wanted * _SAMPLE_PER_CELL).toArrow()
+    uncovered, centres = unit(as_matrix(sample.sort_by("sample_rank")["embedding"], width)), []
+    while len(uncovered) and len(centres) < wanted:
+        linked = uncovered @ uncovered[0] >= max(threshold, 0) - MARGIN
+        centres.append(uncovered[linked].mean(axis=0))
+        uncovered = uncovered[~linked]
+    return unit(np.array(centres or [np.ones(width)]))
 
 
 class _Tile:

@@ -7,7 +7,12 @@ import numpy as np
 import pytest
 
 from shelfspark.llm.cover_tree import CoverTree
-from shelfspark.llm.embedding_dedup import embedding_duplicates, similar_pairs
+from shelfspark.llm.embedding_dedup import (
+    Cells,
+    embedding_duplicates,
+    similar_pairs,
+    vector_classes,
+)
 from shelfspark.llm.vectors import chord
 from tests.llm.corpus import all_cosines, embeddings, lowest_reachable
 
@@ -58,6 +63,14 @@ def test_links_and_components_are_exact_across_shards(spark, width):
     assert sorted(similar_pairs(table, shard_size=120).collect()) == pairs
 
 
+def test_the_shards_of_a_huge_tight_group_never_meet(spark):
+    vectors = 1 + 0.03 * np.random.default_rng(0).normal(size=(3000, 16))
+    classes = vector_classes(embeddings(spark, list(enumerate(vectors))))
+    cells = Cells(classes, 0.95, shard_size=50, max_cells=100)
+    assert cells.tiles(within_cores=False).count().isEmpty()
+    assert sorted(cells.core_links().collect()) == [(node, 2999, 0) for node in range(3000)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [0, 0], [1, None], [1, np.nan], [np.inf, 1], []]
     rows = [(1, [1, 0]), (2, [3]), (3, [1, -0.0]), (3, [1, -0.0]), (4, [0, 1]), (None, [1, 0])]

@@ -60,7 +60,7 @@ def test_each_source_spends_its_budget_evenly(spark, rows):
     for source in sources:
         uses = sorted((use.progress, use.n_tokens) for use in mix if use.source == source.source)
         spent = np.cumsum([0, *(tokens for _, tokens in uses)])
-        assert [progress for progress, _ in uses] == pytest.approx(spent[:-1] / source.source_budget)
+        assert [part for part, _ in uses] == pytest.approx(spent[:-1] / source.source_budget)
         assert abs(spent[-1] - source.source_budget) <= 20
         times = {len(epochs[doc_id]) for doc_id, name, _ in rows if name == source.source}
         assert max(times) - min(times) <= 1 and max(times) <= 3
