@@ -54,7 +54,7 @@ class ToxicityModel:
 
     def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
         """From -1 to 1. A missing neighbour has no weight, like one that shares no term."""
-        return float((2 * self.labels[examples] - 1) @ cosines**2) / self.neighbours
+        return float((2 * self.labels[examples] - 1) @ cosines) / self.neighbours
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
