@@ -118,7 +118,8 @@ def scan_secrets(
         .withColumn("rule_versions", F.array_except(rule_versions, F.coalesce("seen", F.array())))
         .where(F.size("rule_versions") > 0)
     )
-    due = contents.withColumn("place", place).join(unseen.hint("shuffle_hash"), ["blob", "place"])
+    # Once it is stored, Spark can see when little is unseen, and then shuffles no text.
+    due = contents.withColumn("place", place).join(materialize(unseen), ["blob", "place"])
     ledger.append(_scan(due, rules))
 
     findings = ledger.read().select("blob", F.inline("findings"))
