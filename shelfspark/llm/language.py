@@ -10,6 +10,7 @@ once, so that scoring a batch of texts is a single matrix product and needs no s
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ UNDETERMINED = "und"
 _GRAM_BITS = 20
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
 _CHUNK = {"max_bytes": 1 << 17, "max_rows": 128}
+_LETTERS_AT_ONCE = 1 << 19
 _EXAMPLES_PER_TASK = 512
 
 
@@ -129,17 +131,24 @@ def spectrum(texts: pa.Array, max_order: int) -> tuple[np.ndarray, np.ndarray]:
     letters = np.frombuffer(letters.encode("utf-32-le"), np.uint32)
     bounds = bounds_of([1 + len(text) + max_order for text in texts])
     prefixes = np.arange(len(texts), dtype=np.uint32) << _GRAM_BITS
-
-    keys = np.empty((max_order, bounds[-1]), np.uint32)
-    hashes = np.zeros(bounds[-1], np.uint32)
-    for order, row in enumerate(keys):
-        hashes += letters[order : order + len(hashes)]
-        hashes *= np.uint32(0x9E3779B1)
-        np.right_shift(hashes, 32 - _GRAM_BITS, out=row)
+    prefix_at = np.repeat(prefixes, np.diff(bounds))
     # N-grams that start in the padding would reach the next text; they repeat the space instead.
-    keys[:, bounds[1:, None] - 1 - np.arange(max_order)] = keys[0, 0]
-    keys |= np.repeat(prefixes, np.diff(bounds))
-    keys = sorted_distinct(keys.ravel())
+    in_padding = (bounds[1:, None] - 1 - np.arange(max_order)).ravel()
+
+    found = []
+    for start in range(0, bounds[-1], _LETTERS_AT_ONCE):
+        stop = min(start + _LETTERS_AT_ONCE, bounds[-1])
+        keys = np.empty((max_order, stop - start), np.uint32)
+        hashes = np.zeros(stop - start, np.uint32)
+        for order, row in enumerate(keys):
+            hashes += letters[start + order : stop + order]
+            hashes *= np.uint32(0x9E3779B1)
+            np.right_shift(hashes, 32 - _GRAM_BITS, out=row)
+        blank = in_padding[(in_padding >= start) & (in_padding < stop)] - start
+        keys[:, blank] = keys[0, blank]
+        keys |= prefix_at[start:stop]
+        found.append(sorted_distinct(keys.ravel()))
+    keys = reduce(lambda a, b: sorted_distinct(np.append(a, b)), found)
     starts = np.append(np.searchsorted(keys, prefixes), len(keys))
     return (keys & ((1 << _GRAM_BITS) - 1)).astype(np.int64), starts
 
