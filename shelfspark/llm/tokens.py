@@ -27,7 +27,7 @@ _PUNCTUATION = ".,;:!?"
 # Lower-casing these changes nothing about how a word is normalised or where it ends.
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _WORDS_PER_CALL = 64
-_BYTES_AT_ONCE = 1 << 24
+_BYTES_AT_ONCE = 1 << 23
 _PROBE = " It's  Plain,\tplain TEXT!?\nÉté; 3.14 (maybe).\r\n"
 
 
@@ -44,6 +44,9 @@ def tokenize(documents: DataFrame, tokenizer_file: str, end_id: int | None = Non
         for chunk in text_chunks(batches, _BYTES_AT_ONCE, max_rows=1 << 16):
             ids = pc.binary_join_element_wise(encoder.encode(chunk["text"]), ending, b"")
             yield chunk.append_column("ids", ids).drop_columns("text")
+        # The worker process outlives its task, and Arrow would hold on to what was freed.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     schema = StructType([*documents.drop("text").schema, StructField("ids", BinaryType())])
     return documents.mapInArrow(encode, schema)
