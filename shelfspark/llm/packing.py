@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.arrays import Batches
 from shelfspark.llm.tokens import ID_BYTES, token_count, tokenize
+from shelfspark.session import shuffle_partitions
 
 # A sequence id holds its pool's number above this many bits.
 _POOL_SHIFT = 32
@@ -59,9 +60,11 @@ def pack_documents(
                 .append_column("offset", pa.array(offsets, pa.int64()))
             )
 
+    drawn_pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)).cast("int")
+    # Pools take turns over the partitions; hashing them would heap several onto one.
     return (
-        pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
-        .repartition("pool")
+        pieces.withColumn("pool", drawn_pool)
+        .repartitionById(min(pools, shuffle_partitions(documents.sparkSession)), F.col("pool"))
         .sortWithinPartitions("pool", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
         .mapInArrow(place, f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint")
     )
