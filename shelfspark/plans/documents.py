@@ -24,7 +24,7 @@ from shelfspark.functions.json_text import (
     string_at,
 )
 from shelfspark.functions.text import key_id, non_empty, strip
-from shelfspark.operators.joins import skew_join
+from shelfspark.operators.joins import matching, skew_join, union_all
 from shelfspark.operators.winners import first_by
 from shelfspark.scratch import materialize
 
@@ -126,6 +126,25 @@ def _miss_reason(answered: Column) -> Column:
     return F.when(answered, "bad_body").otherwise("failed")
 
 
+def responses_for(load_list: DataFrame, responses: DataFrame) -> DataFrame:
+    """Only the responses that a load of this list can use, found by following it through the feeds.
+
+    No other body is validated or parsed, but each feed takes a scan of its own.
+    """
+
+    def requested(feed: str, keys: DataFrame) -> DataFrame:
+        of_feed = responses.where(F.col("feed") == feed)
+        return materialize(matching(of_feed, keys.toDF("request_key"), "request_key"))
+
+    works = requested("works", load_list.select("wid"))
+    named = read_documents(works, "works")
+    authors = requested("authors", named.select(F.explode("aids")))
+    search = requested("search", read_documents(authors, "authors").select("name"))
+    extracts = requested("extracts", read_documents(search, "search").select("page_title"))
+    children = [requested(feed, named.select("wid")) for feed in ("ratings", "editions")]
+    return union_all([works, authors, search, extracts, *children])
+
+
 class Documents:
     """The documents of several feeds, chosen and parsed in one pass and kept for reuse.
 

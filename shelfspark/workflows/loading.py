@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfspark import schema
 from shelfspark.plans import ingest
-from shelfspark.plans.documents import FEEDS, Documents
+from shelfspark.plans.documents import FEEDS, Documents, responses_for
 from shelfspark.plans.ingest import RatingMode
 from shelfspark.plans.integrity import require_valid_isbns
 from shelfspark.schema import TABLES, Table
@@ -25,6 +25,8 @@ RATED = "load_rated"
 ALL_OUTPUTS = (*TABLES, REPORT, REJECTS)
 
 _FEEDS_WITHOUT_BIOS = ("works", "authors", "ratings", "editions")
+# A work takes about ten requests. With far more responses than that, most are for other works.
+_MANY_RESPONSES_PER_WORK = 100
 
 
 class ListOrderError(ValueError):
@@ -113,6 +115,16 @@ class _LoadWriter:
         return ingest.new_formats(offers, kind, self.stored[table.name]).toDF(*table.columns)
 
 
+def _documents_for(
+    load_list: DataFrame, responses: DataFrame, feeds: Collection[str] = FEEDS
+) -> Documents:
+    """The documents that a list needs, without parsing a whole archive for a short list."""
+    listed, landed = run_all(responses.sparkSession, load_list.count, responses.count)
+    if landed > _MANY_RESPONSES_PER_WORK * listed > 0:
+        responses = responses_for(load_list, responses)
+    return Documents(responses, feeds)
+
+
 def write_load(
     transaction: Transaction,
     listed: DataFrame,
@@ -141,7 +153,8 @@ def load(
     """
     transaction = store.begin()
     with temporary_tables(store.spark):
-        documents = Documents(responses, FEEDS if "bios" in outputs else _FEEDS_WITHOUT_BIOS)
+        feeds = FEEDS if "bios" in outputs else _FEEDS_WITHOUT_BIOS
+        documents = _documents_for(load_list, responses, feeds)
         write_load(transaction, ingest.listed_works(load_list), documents, outputs, rating_mode)
     return transaction.commit()
 
@@ -163,7 +176,7 @@ def retry(
     with temporary_tables(store.spark):
         documents, _ = run_all(
             store.spark,
-            lambda: Documents(responses),
+            lambda: _documents_for(load_list, responses),
             lambda: transaction.delete([REPORT, REJECTS], listed.select("listed_wid")),
         )
         write_load(transaction, listed, documents, rating_mode=rating_mode, is_retry=True)
@@ -195,7 +208,7 @@ class BatchedLoad:
         fingerprint = saved.get(self._entries_done)
         if fingerprint and fingerprint != self._fingerprint(saved[self._progress]):
             raise ListOrderError(f"Another list was loaded as {name}; give this one a new name.")
-        self._documents = Documents(responses)
+        self._documents = _documents_for(load_list, responses)
 
     def _fingerprint(self, end: int) -> list[int]:
         entries = self._listed.where(F.col("list_pos") <= end)

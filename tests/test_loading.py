@@ -3,6 +3,7 @@
 import pytest
 
 from shelfspark import DataFolder, Store
+from shelfspark.plans.documents import responses_for
 from shelfspark.plans.ingest import RatingMode
 from shelfspark.plans.integrity import orphans
 from shelfspark.queries.loading import ingest_retry
@@ -49,6 +50,14 @@ def test_a_first_load_keeps_every_constraint_and_a_reload_changes_nothing(
     assert_same_catalog(load(store, *inputs, rating_mode=RatingMode.KEEP_FIRST), first.tables())
 
 
+def test_a_short_list_needs_few_of_the_responses(spark, messy, messy_store, inputs):
+    entries = sorted(messy["load_list"])[:15]
+    load_list = table(spark, "load_list", entries)
+    needed = responses_for(load_list, inputs[1])
+    assert needed.count() < len(messy["responses"]) / 2
+    assert_loaded(load(messy_store, load_list, needed), {**messy, "load_list": entries}, messy)
+
+
 def test_rating_modes(messy_store, inputs):
     rated = {row.wid for row in messy_store.latest().ratings.collect()}
     once = load(messy_store, *inputs, ["ratings"], RatingMode.KEEP_FIRST).written("ratings")
