@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfspark import schema
 from shelfspark.functions.dates import utc_hour, year_of
-from shelfspark.functions.dump_text import block_marker, decode_row
+from shelfspark.functions.dump_text import decode_row, header_parts, is_marker
 from shelfspark.functions.editions import check_character, clean_isbn, format_kind
 from shelfspark.functions.json_text import is_json_object
 from shelfspark.functions.limits import misfit, stored_value
@@ -102,4 +102,5 @@ def test_dump_fields_decode_from_left_to_right(spark):
 def test_markers_are_whole_lines(spark):
     header = "COPY public.works (wid, title) FROM stdin;"
     lookalikes = [f"-- {header}", f"{header} ", header.replace(", ", ",\t"), "\\. ", "\\\\."]
-    check(spark, block_marker, {header: "works", "\\.": ""} | dict.fromkeys(lookalikes))
+    cases = {header: "works", "\\.": ""} | dict.fromkeys(lookalikes)
+    check(spark, lambda line: F.when(is_marker(line), header_parts(line)[0]), cases)
