@@ -11,6 +11,8 @@ the group's heaviest component meets the whole group, block against block, so no
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +23,38 @@ from shelfspark.llm.arrays import Batches, first_equal, run_bounds, sorted_disti
 from shelfspark.operators.graph import component_roots
 from shelfspark.operators.joins import skew_join
 from shelfspark.scratch import materialize, temporary_tables
+from shelfspark.session import shuffle_partitions
 
 # Takes the rows of whole tiles, the tiles' bounds and the rows' roots, and connects linked rows in
 # the roots. It may skip pairs that are connected already.
 Linker = Callable[[pa.Table, np.ndarray, np.ndarray], None]
 
 
-def connect_within_groups(members: DataFrame, link: Linker, block_weight: int) -> DataFrame:
+@dataclass(frozen=True)
+class BlockSize:
+    """Blocks weigh about ``max_weight`` at most, which bounds a task's memory.
+
+    Where that leaves a group with fewer tiles than there are partitions, its blocks shrink towards
+    ``min_members``, so that its comparisons are shared out.
+    """
+
+    max_weight: int
+    min_members: int
+
+    def blocks(self, weight: Column, members: Column, enough: int) -> Column:
+        to_share = F.least(F.ceil(members / self.min_members), F.lit(enough))
+        return F.greatest(F.ceil(weight / self.max_weight), to_share)
+
+
+def connect_within_groups(members: DataFrame, link: Linker, size: BlockSize) -> DataFrame:
     """(node, root) for each linked node; ``root`` is the lowest node of its component.
 
     ``members`` has a ``group``, a ``node`` and a ``weight``, all integers, and whatever ``link``
-    reads. The weights in a block add up to about ``block_weight``.
+    reads.
     """
     with temporary_tables(members.sparkSession) as keep:
-        sizes = members.groupBy("group").agg(_blocks(F.sum("weight"), block_weight).alias("blocks"))
+        count = size.blocks(F.sum("weight"), F.count("*"), shuffle_partitions(members.sparkSession))
+        sizes = members.groupBy("group").agg(count.alias("blocks"))
         large = materialize(sizes.where("blocks > 1"))
         dealt_twice = F.array(_block(0, "blocks"), F.col("blocks") + _block(1, "blocks"))
         blocks = F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(dealt_twice)
@@ -45,29 +65,27 @@ def connect_within_groups(members: DataFrame, link: Linker, block_weight: int) -
 
         placed = skew_join(skew_join(members, large, "group", "left_semi"), roots, "node", "left")
         placed = materialize(placed.withColumn("root", F.coalesce("root", "node")))
-        found = _forests(_remaining_tiles(placed, block_weight), link)
+        found = _forests(_remaining_tiles(placed, size), link)
         return keep(component_roots(found.union(roots)))
 
 
-def _blocks(weight: Column, block_weight: int) -> Column:
-    return F.ceil(weight / block_weight)
-
-
 def _block(deal: int, blocks: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(deal), "group", "node"), blocks)
 
 
-def _remaining_tiles(placed: DataFrame, block_weight: int) -> DataFrame:
+def _remaining_tiles(placed: DataFrame, size: BlockSize) -> DataFrame:
     """Tiles in which every pair meets that is not within its group's heaviest component."""
-    main_weight = F.max("weight")
+    side = isqrt(2 * shuffle_partitions(placed.sparkSession))
+    main = F.max(F.struct("weight", "members", "root"))
+    rest = [F.sum(name) - main[name] for name in ("weight", "members")]
     divided = (
         placed.groupBy("group", "root")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("members"))
         .groupBy("group")
         .agg(
-            F.max(F.struct("weight", "root"))["root"].alias("main"),
-            _blocks(main_weight, block_weight).alias("main_blocks"),
-            _blocks(F.sum("weight") - main_weight, block_weight).alias("open_blocks"),
+            main["root"].alias("main"),
+            size.blocks(main["weight"], main["members"], side).alias("main_blocks"),
+            size.blocks(*rest, side).alias("open_blocks"),
         )
         .where("open_blocks > 0")
     )

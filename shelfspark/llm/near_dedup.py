@@ -36,7 +36,7 @@ from shelfspark.llm.arrays import (
     scramble,
     sorted_distinct,
 )
-from shelfspark.llm.linking import connect_within_groups
+from shelfspark.llm.linking import BlockSize, connect_within_groups
 from shelfspark.llm.words import LOWER_CASE, split_words, text_chunks, translated
 from shelfspark.operators.joins import skew_join
 from shelfspark.scratch import materialize, temporary_tables
@@ -48,6 +48,8 @@ _COMMON_FROM = 256
 # What a document weighs in a block besides its words.
 _DOCUMENT_WEIGHT = 256
 _BYTES_PER_WORD = 6
+# A neighbourhood of more documents than this is compared by several tasks.
+_SHARED_OUT_FROM = 64
 
 
 def near_duplicates(
@@ -79,14 +81,15 @@ def near_duplicates(
         classes = materialize(classes.agg(F.min("doc_id").alias("node")))
 
         postings = _postings(classes, method)
-        near = connect_within_groups(postings, method.link_overlapping, block_documents)
+        list_size = BlockSize(block_documents, block_documents)
+        near = connect_within_groups(postings, method.link_overlapping, list_size)
         # Hashing the neighbourhoods spares the texts a sort.
         near = near.toDF("node", "group").hint("shuffle_hash")
         texts = documents.toDF("node", "text").where(F.col("text").rlike(r"\S"))
         weight = (F.octet_length("text") / _BYTES_PER_WORD + _DOCUMENT_WEIGHT).cast("long")
         members = materialize(texts.join(near, "node").distinct().withColumn("weight", weight))
-        block_weight = block_documents * _DOCUMENT_WEIGHT
-        roots = connect_within_groups(members, method.link_similar, block_weight)
+        tile_size = BlockSize(block_documents * _DOCUMENT_WEIGHT, _SHARED_OUT_FROM)
+        roots = connect_within_groups(members, method.link_similar, tile_size)
 
         components = classes.join(roots, "node", "left").select(
             "fingerprint", F.coalesce("root", "node").alias("root")
