@@ -68,11 +68,12 @@ def even_out_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     A document has a row for each use. The null source is one source, a null text is one token, and
     a repeated row is another document.
     """
-    key = F.struct("doc_id", F.xxhash64("text", "source").alias("content")).alias("key")
-    uses = mix_sources(token_counts(docs.select(key, "doc_id", "source", "text")))
-    uses = uses.groupBy("key").agg(F.count("*").cast("int").alias("uses"))
-    rows = docs.select(key, F.struct("*").alias("row")).repartition("key").dropDuplicates(["key"])
-    used = rows.join(uses.hint("shuffle_hash"), "key")
+    key = ["id_hash", "content_hash"]
+    hashes = [F.xxhash64("doc_id").alias(key[0]), F.xxhash64("text", "source").alias(key[1])]
+    uses = mix_sources(token_counts(docs.select(*hashes, "doc_id", "source", "text")))
+    uses = uses.groupBy(key).agg(F.count("*").cast("int").alias("uses"))
+    rows = docs.select(*hashes, F.struct("*").alias("row")).dropDuplicates(key)
+    used = rows.join(uses.hint("shuffle_hash"), key)
     return used.select(F.inline(F.array_repeat("row", F.col("uses"))))
 
 
