@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import skew_join
@@ -10,18 +10,30 @@ from shelfspark.operators.joins import skew_join
 _DRAWS = 1 << 53
 
 
+def _draw(key: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(_DRAWS)) / _DRAWS
+
+
+def thinned(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, and nearly that many if there are more, by the hash of ``key``.
+
+    Rows are only filtered and counted, so even a large sample passes through no single task.
+    """
+    sample, share = rows, 1.0
+    while (count := sample.count()) > size:
+        share *= 0.99 * size / count
+        sample = rows.where(_draw(key) < share)
+    return sample
+
+
 def hash_sample(rows: DataFrame, key: str, size: int, per: str | None = None) -> DataFrame:
     """The ``size`` rows with the lowest hashes of ``key``, for each value of ``per`` if given.
 
     Adds ``sample_rank``, from 1. Each stratum is first thinned to about twice the size, so no task
     ranks a whole one.
     """
-    drawn = rows.withColumns(
-        {
-            "_stratum": F.xxhash64(per) if per else F.lit(0),
-            "_draw": F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(_DRAWS)) / _DRAWS,
-        }
-    )
+    stratum = F.xxhash64(per) if per else F.lit(0)
+    drawn = rows.withColumns({"_stratum": stratum, "_draw": _draw(key)})
     if per:
         sizes = drawn.groupBy("_stratum").agg(F.count("*").alias("_rows"))
         drawn = skew_join(drawn, sizes, "_stratum")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.arrays import Batches, bounds_of, list_array
 from shelfspark.llm.block_max import BlockMaxIndex
-from shelfspark.llm.sampling import hash_sample
+from shelfspark.llm.sampling import thinned
 from shelfspark.llm.terms import inverse_document_frequencies, term_counts
 from shelfspark.llm.words import ALPHANUMERIC, Words, split_words, text_chunks, translated
 from shelfspark.scratch import materialize, temporary_tables
@@ -117,7 +117,7 @@ def fit_toxicity_model(
     labels = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id")
     labels = labels.agg(F.max("label").cast("int").alias("label"))
     with temporary_tables(documents.sparkSession):
-        chosen = hash_sample(materialize(labels), "doc_id", max_examples)
+        chosen = thinned(materialize(labels), "doc_id", max_examples)
         examples = materialize(
             documents.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfspark.llm import queries
 from shelfspark.llm.arrays import bounds_of
 from shelfspark.llm.block_max import BlockMaxIndex
+from shelfspark.llm.sampling import thinned
 from shelfspark.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.helpers import frame
 from tests.llm.corpus import documents, prose
@@ -48,6 +49,11 @@ def test_block_max_search_is_exact(k):
         assert found.tolist() == best and found_scores.tolist() == scores[best].tolist()
 
 
+def test_the_examples_stay_within_their_bound(spark):
+    assert 950 < thinned(spark.range(30_000), "id", 1000).count() <= 1000
+    assert thinned(spark.range(1000), "id", 1000).count() == 1000
+
+
 def test_odd_rows(spark, model):
     assert sorted(model.tf_idf.vocabulary.to_pylist()) == sorted(INSULTS)
     long = prose("long", 100_000, "abc")
