@@ -14,6 +14,7 @@ exact method, and then the traversal comes down to matrix products between the s
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,10 @@ from shelfspark.llm.vectors import as_matrix, chord, unit, usable_vectors, width
 from shelfspark.operators.graph import component_roots
 from shelfspark.operators.joins import skew_join
 from shelfspark.scratch import materialize, temporary_tables
+from shelfspark.session import shuffle_partitions
 
 _SAMPLE_PER_CELL = 8
+_SMALLEST_CELL = 256
 _ROWS_AT_ONCE = 1024
 
 
@@ -96,7 +99,9 @@ class Cells:
     def __init__(self, classes: DataFrame, threshold: float, shard_size: int, max_cells: int):
         size, width = classes.agg(F.count("*"), F.max(F.size("embedding"))).first()
         self._reach = reach = float(chord(threshold))
-        wanted = min(max_cells, 3 * size // (2 * shard_size) + 1)
+        # Most cells should fit one shard, and their pairs should give every partition some work.
+        to_share = min(isqrt(shuffle_partitions(classes.sparkSession)), size // _SMALLEST_CELL)
+        wanted = min(max_cells, max(3 * size // (2 * shard_size), to_share) + 1)
         self._centres = centres = _centres(classes, wanted, width or 1, threshold)
 
         def assign(batches: Batches) -> Batches:
