@@ -12,7 +12,8 @@ from shelfspark.llm.arrays import owners, run_bounds
 
 # Searches start from the first points, which are a random sample of the shard.
 _ENTRY_POINTS = 16
-SEARCHES_AT_ONCE = 256
+_EXPANDED_PER_STEP = 4
+SEARCHES_AT_ONCE = 128
 
 
 def build_graph(points: np.ndarray, degree: int, beam_width: int, alpha: float) -> np.ndarray:
@@ -43,35 +44,39 @@ def beam_search(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the ``width`` nearest points found and the points expanded on the way.
 
-    The nearest point of the beam that is not yet expanded is expanded next, until there is none.
+    The nearest few points of the beam that are not yet expanded go next, until there are none.
     Rows are filled up with repeats.
     """
-    entries = min(_ENTRY_POINTS, width, len(points))
-    beam = np.zeros((len(queries), width), np.int64)
+    entries, at_once = min(_ENTRY_POINTS, width, len(points)), min(_EXPANDED_PER_STEP, width)
+    beam = np.zeros((len(queries), width), graph.dtype)
     scores = np.full(beam.shape, -np.inf, points.dtype)
     beam[:, :entries], scores[:, :entries] = np.arange(entries), queries @ points[:entries].T
     waiting = scores.copy()
-    seen = np.zeros((len(queries), len(points)), bool)
-    seen[:, :entries] = True
-
-    rows, expanded = np.arange(len(queries)), []
-    while len(rows := rows[waiting[rows].max(axis=1) > -np.inf]):
-        best = waiting[rows].argmax(axis=1)
-        waiting[rows, best] = -np.inf
-        expanded.append(np.zeros(len(queries), np.int64))
-        expanded[-1][rows] = beam[rows, best]
-
-        reached = graph[beam[rows, best]]
-        found = (points[reached] @ queries[rows, :, None])[:, :, 0]
-        found[seen[rows[:, None], reached]] = -np.inf
-        seen[rows[:, None], reached] = True
-        merged = np.hstack([scores[rows], found])
-        kept = np.argpartition(-merged, width - 1, axis=1)[:, :width]
-        kept += np.arange(len(rows))[:, None] * merged.shape[1]
-        scores[rows] = merged.take(kept)
-        beam[rows] = np.hstack([beam[rows], reached]).take(kept)
-        waiting[rows] = np.hstack([waiting[rows], found]).take(kept)
-    return beam, np.column_stack(expanded)
+    # Zero until a query reaches a point; then the number of the edge that led there in that step.
+    seen = np.zeros((len(queries), len(points)), np.uint16)
+    seen[:, :entries] = 1
+
+    rows, expanded = np.arange(len(queries))[:, None], []
+    while waiting.max() > -np.inf:
+        best = np.argpartition(-waiting, at_once - 1, axis=1)[:, :at_once] + rows * width
+        waiting.put(best, -np.inf)
+        expanded.append(beam.take(best))
+
+        reached = graph.take(expanded[-1], axis=0).reshape(len(queries), -1)
+        cells = reached + rows * len(points)
+        new = np.flatnonzero(seen.take(cells) == 0)
+        cells, edges = cells.take(new), new % reached.shape[1] + 1
+        seen.put(cells, edges)
+        new = new[seen.take(cells) == edges]
+        found = np.full(reached.shape, -np.inf, points.dtype)
+        asking = queries.take(new // reached.shape[1], axis=0)
+        found.put(new, np.einsum("ij,ij->i", points.take(reached.take(new), axis=0), asking))
+
+        merged = np.hstack([scores, found])
+        kept = np.argpartition(-merged, width - 1, axis=1)[:, :width] + rows * merged.shape[1]
+        scores, beam = merged.take(kept), np.hstack([beam, reached]).take(kept)
+        waiting = np.hstack([waiting, found]).take(kept)
+    return beam, np.hstack(expanded)
 
 
 def robust_prune(
@@ -84,12 +89,12 @@ def robust_prune(
     """
     rows = np.arange(len(nodes))
     candidates = np.sort(candidates, axis=1)
-    vectors = points[candidates]
+    vectors = points.take(candidates, axis=0)
     # Half the squared distances. They are infinite for the node itself, repeats and chosen ones.
     to_node = np.maximum(1 - (vectors @ points[nodes, :, None])[:, :, 0], 0)
     to_node[candidates == nodes[:, None]] = np.inf
     to_node[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = np.inf
-    between = 1 - vectors @ vectors.transpose(0, 2, 1)
+    cosines = vectors @ vectors.transpose(0, 2, 1).copy()
     to_chosen = np.full(candidates.shape, np.inf, points.dtype)
 
     chosen, taken = np.repeat(nodes[:, None], degree, axis=1), np.zeros(len(nodes), np.int64)
@@ -104,7 +109,7 @@ def robust_prune(
             chosen[active, taken[active]] = candidates[active, pick]
             taken[active] += 1
             to_node[active, pick] = np.inf
-            to_chosen[active] = np.minimum(to_chosen[active], between[active, pick])
+            to_chosen[active] = np.minimum(to_chosen[active], 1 - cosines[active, pick])
     return chosen
 
 
