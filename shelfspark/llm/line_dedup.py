@@ -1,10 +1,14 @@
 """Deleting the blocks of lines that a document shares with an earlier one.
 
-A shared line hash pairs a document with the earliest document that has the line, so a line in a
-billion documents makes a billion pairs and not their square. A document is aligned with its
-partners by patience diff, starting with the one that shares its rarest line, which is most likely
-where the text came from. Commoner lines are followed up only for what is left, so no frequency
-limit lets a much-copied passage escape. Tasks see line hashes only; texts are cut by Spark.
+Documents meet through shared line hashes. A short line is in too many documents to point to any, so
+it is hashed with just enough of its neighbours to make a block; a long line, or such a run, is a
+*seed*. A seed pairs a document with the earliest one that has it, so a seed in a billion documents
+makes a billion pairs and not their square. Every common block is covered by its seeds, so no
+partner that matters is missed, however often a passage has been copied.
+
+A document is aligned with its partners by patience diff, starting with the one that shares its
+rarest seed, which is most likely where the text came from. Tasks see line hashes only; texts are
+cut by Spark.
 """
 
 from __future__ import annotations
@@ -12,33 +16,41 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import filterfalse, groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfspark.llm.arrays import Batches
+from shelfspark.llm.arrays import Batches, bounds_of, owners, slices
 from shelfspark.operators.joins import skew_join
 from shelfspark.scratch import materialize
 
 _ROWS_AT_ONCE = 512
+_LINES_AT_ONCE = 1 << 18
+# An alignment takes in this many lines around the seeds, so that a block has one partner if it can.
+_CONTEXT_LINES = 32
+# Odd, and so invertible in 64-bit arithmetic.
+_RUN_BASE = 0x9E3779B97F4A7C15
 
 
 def remove_repeated_blocks(documents: DataFrame, min_block_chars: int = 40) -> DataFrame:
     """All rows and columns, with ``text`` cut and the column ``removed_blocks`` added or replaced.
 
     A block is a run of lines that stand together, in the same order, in a document with a lower
-    ``doc_id``. Lines are compared without their outer spaces, tabs and carriage returns. A block
-    goes if it has at least ``min_block_chars`` characters, so short lines that agree by chance
-    stay. ``removed_blocks`` lists (start, lines, partner_id), with lines counted from 0.
+    ``doc_id``, and that neither starts nor ends with a blank line. Lines are compared without their
+    outer spaces, tabs and carriage returns. Exactly the lines go that lie in a block of at least
+    ``min_block_chars`` characters, so short lines that agree by chance stay. ``removed_blocks``
+    lists (start, lines, partner_id) for each run lost to one partner, with lines counted from 0.
 
     The earliest document with a line always keeps it. A null or empty text is left as it is, and a
-    whole copy becomes empty. Rows that agree in id and text are one document and get one result.
-    Different texts under one id are taken in an arbitrary but fixed order, and a null id is the
-    earliest. An empty table gives no rows.
+    whole copy that is long enough keeps only its outer blank lines. Rows that agree in id and text
+    are one document and get one result. Different texts under one id are taken in an arbitrary but
+    fixed order, and a null id is the earliest. An empty table gives no rows.
     """
     lines = F.split("text", "\n")
     trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r")))
@@ -52,7 +64,8 @@ def remove_repeated_blocks(documents: DataFrame, min_block_chars: int = 40) -> D
         )
         .distinct()
     )
-    cuts = _aligned(hashed.join(_partners(hashed), "key"), min_block_chars)
+    partners = _partners(hashed, _seeds(hashed, max(min_block_chars, 1)))
+    cuts = _aligned(hashed.join(partners, "key"), min_block_chars)
 
     rest = F.array_join(F.filter(lines, lambda _, number: ~F.col("gone")[number]), "\n")
     no_blocks = F.array().cast(cuts.schema["blocks"].dataType)
@@ -72,35 +85,88 @@ def _key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
 
 
-def _partners(hashed: DataFrame) -> DataFrame:
-    """(key, partners): the earlier documents to align each one with, by rarest shared line."""
-    postings = hashed.select(
-        "key",
-        F.size("hashes").alias("n_lines"),
-        F.posexplode(F.arrays_zip("hashes", "chars")).alias("number", "line"),
+def _seeds(hashed: DataFrame, min_chars: int) -> DataFrame:
+    """(key, start, stop, seed): the bounds and the hash of each seed of each document."""
+
+    def seeds(rows: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, chars = (pc.list_flatten(rows[name]).to_numpy() for name in ("hashes", "chars"))
+        bounds = bounds_of(pc.list_value_length(rows["chars"]).to_numpy())
+        starts, stops = _seed_bounds(chars, min_chars)
+        row = owners(bounds)[starts]
+        inside = stops <= bounds[row + 1]
+        row, starts, stops = row[inside], starts[inside], stops[inside]
+        return pa.record_batch(
+            {
+                "key": rows["key"].take(row),
+                "start": (starts - bounds[row]).astype(np.int32),
+                "stop": (stops - bounds[row]).astype(np.int32),
+                "seed": _run_hashes(hashes, starts, stops),
+            }
+        )
+
+    def list_seeds(batches: Batches) -> Batches:
+        for batch in batches:
+            n_lines = pc.list_value_length(batch["chars"]).to_numpy()
+            yield from (seeds(batch[part]) for part in slices(n_lines, _LINES_AT_ONCE))
+
+    key = hashed.schema["key"].dataType.simpleString()
+    return hashed.mapInArrow(list_seeds, f"key {key}, start int, stop int, seed bigint")
+
+
+def _seed_bounds(chars: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shortest runs of enough characters from each line, up to it, and across blank lines."""
+    before, filled = bounds_of(chars), np.flatnonzero(chars)
+    short = filled[chars[filled] < min_chars]
+    back = np.searchsorted(before, before[short + 1] - min_chars, "right") - 1
+    ahead = np.searchsorted(before, before[filled] + min_chars)
+    above, below = filled[:-1], filled[1:]
+    across = (below > above + 1) & (chars[above] + chars[below] >= min_chars)
+    starts = np.concatenate([filled, back, above[across]])
+    stops = np.concatenate([ahead, short + 1, below[across] + 1])
+    complete = (starts >= 0) & (stops <= len(chars))
+    return starts[complete], stops[complete]
+
+
+def _run_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each run of line hashes, from prefix sums, whatever its length."""
+    powers, inverses = (
+        np.cumprod(np.full(len(hashes), pow(_RUN_BASE, sign, 1 << 64), np.uint64))
+        for sign in (1, -1)
     )
-    postings = postings.where("line.chars > 0").withColumn("line", F.col("line.hashes"))
+    sums = np.append(np.uint64(0), np.cumsum(hashes.view(np.uint64) * powers))
+    return ((sums[stops] - sums[starts]) * inverses[starts]).view(np.int64)
+
+
+def _partners(hashed: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(key, partners): the earlier documents to align each one with, by rarest shared seed.
+
+    Of a partner, only the ``hashes`` around the seeds are fetched, from its line ``first`` on. Each
+    of the ``seeds`` has its bounds in the document, and the line ``there`` at which the partner has
+    it.
+    """
     shared = (
-        postings.groupBy("line")
-        .agg(F.min(F.struct("key", "number")).alias("earliest"), F.count("*").alias("frequency"))
+        seeds.groupBy("seed")
+        .agg(F.min(F.struct("key", "start")).alias("earliest"), F.count("*").alias("frequency"))
         .where("frequency > 1")
     )
-    # Of a partner, only the stretch is fetched that the document covers when their lines meet.
-    shift = F.col("earliest.number") - F.col("number")
+    there = F.col("earliest.start")
     pairs = (
-        skew_join(postings, shared, "line")
+        skew_join(seeds, shared, "seed")
         .where(F.col("earliest.key") != F.col("key"))
         .groupBy("key", F.col("earliest.key").alias("partner"))
         .agg(
             F.min("frequency").alias("frequency"),
-            F.greatest(F.min(shift), F.lit(0)).alias("start"),
-            F.max(shift + F.col("n_lines")).alias("stop"),
+            F.greatest(F.min(there) - _CONTEXT_LINES, F.lit(0)).alias("first"),
+            (F.max(there + F.col("stop") - F.col("start")) + _CONTEXT_LINES).alias("end"),
+            F.collect_list(F.struct("start", "stop", there.alias("there"))).alias("seeds"),
         )
     )
     partner = F.struct(
         "frequency",
         F.col("partner.doc_id").alias("doc_id"),
-        F.slice("hashes", F.col("start") + 1, F.col("stop") - F.col("start")).alias("hashes"),
+        F.sort_array("seeds").alias("seeds"),
+        "first",
+        F.slice("hashes", F.col("first") + 1, F.col("end") - F.col("first")).alias("hashes"),
     )
     return (
         skew_join(pairs, hashed.select(F.col("key").alias("partner"), "hashes"), "partner")
@@ -119,13 +185,10 @@ def _aligned(overlapping: DataFrame, min_block_chars: int) -> DataFrame:
     def cuts(rows: list[dict]) -> Iterator[dict]:
         for row in rows:
             document = LaterDocument(row["hashes"], row["chars"], min_block_chars)
-            blocks = [
-                (block.start, len(block), partner["doc_id"])
-                for partner in row["partners"]
-                for block in document.remove_common(partner["hashes"])
-            ]
-            if blocks:
-                yield {"key": row["key"], "gone": document.gone, "blocks": sorted(blocks)}
+            for partner in row["partners"]:
+                document.remove_common(partner)
+            if document.lost_to:
+                yield {"key": row["key"], "gone": document.gone(), "blocks": document.blocks()}
 
     def align(batches: Batches) -> Batches:
         for batch in batches:
@@ -137,48 +200,47 @@ def _aligned(overlapping: DataFrame, min_block_chars: int) -> DataFrame:
 
 
 class LaterDocument:
-    """The line hashes of a document, and which of its lines have been removed so far."""
+    """The line hashes of a document, and the partner that each removed line was lost to."""
 
     def __init__(self, lines: list[int], chars: list[int], min_block_chars: int):
         self._lines, self._chars, self._min_chars = lines, chars, min_block_chars
-        self._places = _places(lines, range(len(lines)))
-        self.gone = [False] * len(lines)
+        self.lost_to: dict[int, Hashable] = {}
 
-    def remove_common(self, earlier: list[int]) -> Iterator[range]:
-        """Remove the blocks that align with an earlier document, and yield their line numbers.
+    def remove_common(self, partner: dict) -> None:
+        """Remove the blocks that align with an earlier document.
 
-        An alignment cannot cross itself, so what it leaves is aligned again to find moved blocks.
+        An alignment cannot cross itself or use a line twice. Seeds that it leaves belong to moved
+        or repeated blocks, and are aligned on their own, so no order of lines costs a second pass.
         """
-        common = sorted(number for line in set(earlier) for number in self._places.get(line, ()))
-        left = [number for number in common if not self.gone[number]]
-        while left:
-            pairs = patience_diff([self._lines[number] for number in left], earlier)
-            pairs = [(left[index], other) for index, other in pairs]
-            removed = [block for block in _blocks(pairs) if self._remove(block)]
-            yield from removed
-            for block in {tuple(self._lines[b.start : b.stop]): b for b in removed}.values():
-                yield from filter(self._remove, self._repeats(block))
-            aligned = {number for number, _ in pairs}
-            left = [number for number in left if number not in aligned and not self.gone[number]]
-            if not removed:
-                left = [number for number in left if self._chars[number] >= self._min_chars]
-
-    def _remove(self, block: range) -> bool:
-        """Remove a block if it is long enough and still whole."""
-        own = slice(block.start, block.stop)
-        if sum(self._chars[own]) < self._min_chars or any(self.gone[own]):
-            return False
-        self.gone[own] = [True] * len(block)
-        return True
-
-    def _repeats(self, block: range) -> Iterator[range]:
-        """The other places where this document has the block's lines in a row."""
-        lines = self._lines[block.start : block.stop]
-        rarest = min(range(len(lines)), key=lambda index: len(self._places[lines[index]]))
-        for place in self._places[lines[rarest]]:
-            start, stop = place - rarest, place - rarest + len(lines)
-            if start >= 0 and not self.gone[place] and self._lines[start:stop] == lines:
-                yield range(start, stop)
+        seeds, earlier, doc_id = partner["seeds"], partner["hashes"], partner["doc_id"]
+        if all(map(self._is_gone, seeds)):
+            return
+        start = max(seeds[0]["start"] - _CONTEXT_LINES, 0)
+        self._align(start, seeds[-1]["stop"] + _CONTEXT_LINES, earlier, doc_id)
+        for seed in filterfalse(self._is_gone, seeds):
+            start, stop, there = seed["start"], seed["stop"], seed["there"] - partner["first"]
+            self._align(start, stop, earlier[there : there + stop - start], doc_id)
+
+    def gone(self) -> list[bool]:
+        return [number in self.lost_to for number in range(len(self._lines))]
+
+    def blocks(self) -> list[tuple[int, int, Hashable]]:
+        """(start, lines, partner) for each run of lines lost to one partner."""
+        lost = sorted(self.lost_to.items())
+        runs = groupby(range(len(lost)), lambda n: (lost[n][0] - n, lost[n][1]))
+        runs = [(list(run), doc_id) for (_, doc_id), run in runs]
+        return [(lost[run[0]][0], len(run), doc_id) for run, doc_id in runs]
+
+    def _is_gone(self, seed: dict) -> bool:
+        return all(number in self.lost_to for number in range(seed["start"], seed["stop"]))
+
+    def _align(self, start: int, stop: int, earlier: list[int], doc_id: Hashable) -> None:
+        pairs = patience_diff(self._lines[start:stop], earlier)
+        for block in _blocks([(start + here, there) for here, there in pairs]):
+            filled = [number for number in block if self._chars[number]]
+            if filled and sum(self._chars[block.start : block.stop]) >= self._min_chars:
+                for number in range(filled[0], filled[-1] + 1):
+                    self.lost_to.setdefault(number, doc_id)
 
 
 def patience_diff(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int]]:

@@ -2,8 +2,9 @@
 
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -21,6 +22,22 @@ def texts_after(spark, texts: list[list[str]], **options) -> list[list[str]]:
     return [row.text.split("\n") if row.text else [] for row in cut]
 
 
+def brute_force(texts: list[list[str]], min_chars: int) -> list[list[str]]:
+    """Try every run of lines against every run of all earlier texts."""
+    seen, left = set(), []
+    for lines in texts:
+        runs = {(a, b): tuple(lines[a:b]) for a, b in combinations(range(len(lines) + 1), 2)}
+        gone = {
+            number
+            for bounds, run in runs.items()
+            if run in seen and run[0] and run[-1] and sum(map(len, run)) >= min_chars
+            for number in range(*bounds)
+        }
+        left.append([line for number, line in enumerate(lines) if number not in gone])
+        seen.update(runs.values())
+    return [lines if lines != [""] else [] for lines in left]
+
+
 @given(st.text("abcde"), st.text("abcde"))
 def test_an_alignment_pairs_equal_lines_in_order(a, b):
     pairs = patience_diff(a, b)
@@ -74,6 +91,24 @@ def test_with_no_least_size_exactly_the_first_holder_keeps_a_line(spark, many_pa
     assert texts_after(spark, texts, min_block_chars=1) == expected
 
 
+def test_a_block_goes_although_its_lines_first_stood_apart(spark):
+    before = [*([line] for line in VERSE if line), ["first", *VERSE], ["second", *VERSE]]
+    assert texts_after(spark, before) == [*before[:-1], ["second"]]
+
+
+@pytest.mark.parametrize("min_chars", [12, 40])
+def test_few_different_lines_in_any_order(spark, many_partitions, min_chars):
+    draw = random.Random(min_chars)
+    lines = ["", "", "}", "else", "return x", "the next line", "a somewhat longer line", A]
+    texts = [draw.choices(lines, k=draw.randint(1, 30)) for _ in range(300)]
+    assert texts_after(spark, texts, min_block_chars=min_chars) == brute_force(texts, min_chars)
+
+
+def test_a_long_document_in_reverse_order(spark):
+    lines = [prose(number, 20) for number in range(30_000)]
+    assert texts_after(spark, [lines, [*lines[::-1], "end"]]) == [lines, ["end"]]
+
+
 def test_odd_rows(spark):
     long = "\n".join(prose(number, 12) for number in range(20_000))
     rows = [(None, A), (1, None), (2, ""), (3, "\n\n"), (4, "\n\n"), (5, long)]
