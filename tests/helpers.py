@@ -89,10 +89,9 @@ def assert_same_catalog(actual: Catalog, expected: dict) -> None:
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for name in (*TABLES, *INPUT_SCHEMAS):
-        path = Path(folder) / f"{name}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
