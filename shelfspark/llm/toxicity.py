@@ -102,7 +102,6 @@ def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    max_terms: int = 2048,
     min_surprise: float = 10.0,
     neighbours: int = 15,
 ) -> ToxicityModel:
@@ -111,8 +110,8 @@ def fit_toxicity_model(
     At most ``max_examples`` labelled rows are used, drawn by hash, and copies among them count
     once. Labels other than 0 and 1 are ignored, and an id that has both counts as toxic. A term is
     kept if its examples lean at least halfway from the usual share to all toxic, with a chance of
-    under ``exp(-min_surprise)`` of doing so by accident; the ``max_terms`` most surprising are
-    used. With no labels at all, every score is one half.
+    under ``exp(-min_surprise)`` of doing so by accident. Every such term is indexed. With no labels
+    at all, every score is one half.
     """
     labels = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id")
     labels = labels.agg(F.max("label").cast("int").alias("label"))
@@ -124,7 +123,7 @@ def fit_toxicity_model(
             .groupBy("text", "label")
             .agg(F.min("doc_id").cast("long").alias("doc_id"))
         )
-        vocabulary = _telling_terms(examples, max_terms, min_surprise)
+        vocabulary = _telling_terms(examples, min_surprise)
         tf_idf = TfIdf(vocabulary, inverse_document_frequencies(documents, vocabulary, _words))
         vectors = materialize(_example_vectors(examples, tf_idf))
 
@@ -145,7 +144,7 @@ def _words(texts: pa.Array) -> Words:
     return split_words(translated(pc.utf8_lower(spaced), ALPHANUMERIC))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, min_surprise: float) -> pa.StringArray:
+def _telling_terms(examples: DataFrame, min_surprise: float) -> pa.StringArray:
     def count(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             words = _words(chunk["text"])
@@ -169,7 +168,7 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_surprise: float) ->
     usual, toxic = totals.toxic / totals.texts, F.col("toxic")
     surprise = information(toxic, usual) + information(F.col("texts") - toxic, 1 - usual)
     leaning = counts.where((toxic / F.col("texts") >= (1 + usual) / 2) & (surprise >= min_surprise))
-    best = leaning.orderBy(surprise.desc(), "term").limit(max_terms).collect()
+    best = leaning.orderBy(surprise.desc(), "term").collect()
     return pa.array([row.term for row in best], pa.string())
 
 

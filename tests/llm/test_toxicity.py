@@ -12,7 +12,7 @@ from shelfspark.llm.block_max import BlockMaxIndex
 from shelfspark.llm.sampling import thinned
 from shelfspark.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.helpers import frame
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, edited, prose
 
 # Insults made up for the test.
 INSULTS = ["zorg", "wux", "qyx", "jézz"]
@@ -22,6 +22,20 @@ def labels_of(spark, rows):
     return frame(spark, "doc_id bigint, label int", rows).withColumn("text", F.lit("other"))
 
 
+def fit_with_near_copies(spark, text, copies):
+    """A model of 40 toxic and 1,960 clean texts, and of toxic near copies of ``text``."""
+    texts = [f"{prose(n, 200, 'abc')} {INSULTS[n % 4] if n < 40 else ''}" for n in range(2000)]
+    texts += [edited(text, 2, copy) for copy in range(copies)]
+    labels = [(n, int(not 40 <= n < 2000)) for n in range(len(texts))]
+    return fit_toxicity_model(documents(spark, list(enumerate(texts))), labels_of(spark, labels))
+
+
+def scores_of_unseen_texts(spark, model):
+    """The score of a clean text, and then that of the same text with each insult."""
+    rows = [(n, f"{prose('unseen', 200, 'abc')} {word}") for n, word in enumerate(["", *INSULTS])]
+    return [row.score for row in sorted(score_toxicity(documents(spark, rows), model).collect())]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     draw = random.Random(5)
@@ -70,6 +84,13 @@ def test_odd_rows(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_near_copies_of_a_long_toxic_text_crowd_out_no_insult(spark):
+    model = fit_with_near_copies(spark, prose("rant", 3000, "defghiklm"), 20)
+    assert set(INSULTS) <= set(model.tf_idf.vocabulary.to_pylist())
+    clean, *toxic = scores_of_unseen_texts(spark, model)
+    assert clean < 0.05 and min(toxic) >= 0.7
+
+
 def test_without_examples_every_score_is_one_half(spark):
     model = fit_toxicity_model(documents(spark, []), labels_of(spark, []))
     assert score_toxicity(documents(spark, [(1, "zorg")]), model).first().score == 0.5
