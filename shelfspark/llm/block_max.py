@@ -1,19 +1,31 @@
 """Exact top-k cosine search over sparse vectors with a block-max inverted index.
 
-Rows are cut into blocks, and each term keeps its highest weight in every block. The sum of those
-maxima bounds what any row of a block can score, so blocks are read best bound first until none can
-beat the k-th score found (Ding and Suel, SIGIR 2011).
+A query's terms are read in order of what they can add to a score, until the unread ones together
+cannot lift an unseen row to the k-th score found (Turtle and Flood, 1995). Rows are cut into
+blocks, and each term keeps its highest weight in every block. The sum of those maxima bounds what
+any row of a block can score, so blocks that fall short are skipped (Ding and Suel, SIGIR 2011). The
+rows that can still be among the best are then scored over all terms.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
-from shelfspark.llm.arrays import owners, ranges, run_bounds
+from shelfspark.llm.arrays import bounds_of, owners, ranges, slices
+
+# Keeps a bound that was summed in another order from falling short by rounding alone.
+_ROUNDING = 1 - 1e-9
+_SORTED_AT_ONCE = 1 << 19
 
 
 class BlockMaxIndex:
-    """Row ``i`` has the ``terms`` and positive ``weights`` in ``bounds[i]:bounds[i + 1]``."""
+    """Row ``i`` has the ``terms`` and positive ``weights`` in ``bounds[i]:bounds[i + 1]``.
+
+    The rows are inverted at the first search, so an index that is sent to tasks travels as its rows
+    alone. Searches share a buffer, so an index serves one thread at a time.
+    """
 
     def __init__(
         self,
@@ -23,38 +35,101 @@ class BlockMaxIndex:
         n_terms: int,
         block_rows: int = 64,
     ):
-        by_term = np.argsort(terms, stable=True)
-        self._rows, self._weights = owners(bounds)[by_term], weights[by_term]
-        self._n_blocks = (len(bounds) - 1) // block_rows + 1
+        self._terms, self._weights, self._bounds = terms, weights, bounds
+        self._n_terms, self._block_rows = n_terms, block_rows
+
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """The ``k`` best rows that share a term, and their scores; ties go to the lower row."""
+        lists, weights = self._lists, weights.astype(float, copy=False)
+        gains = weights * lists.highest[terms]
+        order = np.argsort(-gains)[: np.count_nonzero(gains)]
+        if not len(order):
+            return np.zeros(0, np.int64), np.zeros(0)
+        terms, weights = terms[order], weights[order]
+        unread = np.append(gains[order[::-1]].cumsum()[::-1], 0)
+        postings_up_to = lists.sizes[terms].cumsum()
+
+        # At least k rows reach the floor. Reading on to half of it leaves few to score in full.
+        floor, read, at_once = 0.0, 0, 1024
+        while read < len(terms) and unread[read] >= floor / 2:
+            read = max(read + 1, postings_up_to.searchsorted(at_once, "right"))
+            rows, scores = lists.read(terms[:read], weights[:read], floor - unread[read])
+            if len(rows) >= k:
+                floor = np.partition(scores, -k)[-k] * _ROUNDING
+            at_once = 4 * max(at_once, postings_up_to[read - 1])
+
+        rows = rows[scores + unread[read] >= floor].astype(np.int64)
+        scores = self._full_scores(rows, terms, weights)
+        best = np.lexsort((rows, -scores))[:k]
+        return rows[best], scores[best]
+
+    def _full_scores(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        first, last = self._bounds[rows], self._bounds[rows + 1]
+        places = ranges(first, last)
+        self._query[terms] = weights
+        products = self._query.take(self._terms[places]) * self._weights[places]
+        self._query[terms] = 0
+        return np.add.reduceat(products, bounds_of(last - first)[:-1])
+
+    @cached_property
+    def _query(self) -> np.ndarray:
+        return np.zeros(self._n_terms)
+
+    @cached_property
+    def _lists(self) -> _InvertedLists:
+        rows = self._terms, self._weights, self._bounds
+        return _InvertedLists(*rows, self._n_terms, self._block_rows)
+
+
+class _InvertedLists:
+    """Each term's postings in order of rows, with their number and their highest weight."""
+
+    def __init__(
+        self,
+        terms: np.ndarray,
+        weights: np.ndarray,
+        bounds: np.ndarray,
+        n_terms: int,
+        block_rows: int,
+    ):
+        n_rows = len(bounds) - 1
+        self._n_blocks = n_rows // block_rows + 1
+        self.sizes = np.bincount(terms, minlength=n_terms)
+        self.highest = np.zeros(n_terms, weights.dtype)
+        np.maximum.at(self.highest, terms, weights)
+
+        self._rows = np.empty(len(terms), np.min_scalar_type(max(n_rows, block_rows)))
+        self._weights = np.empty_like(weights)
+        term_bounds = bounds_of(self.sizes)
+        free = term_bounds[:-1]
+        for part in slices(np.diff(bounds), _SORTED_AT_ONCE):
+            own = slice(bounds[part.start], bounds[part.stop])
+            filled = free + np.bincount(terms[own], minlength=n_terms)
+            places, by_term = ranges(free, filled), np.argsort(terms[own], stable=True)
+            self._rows[places] = part.start + owners(bounds[part.start : part.stop + 1])[by_term]
+            self._weights[places], free = weights[own][by_term], filled
 
         # A segment is the part of one term's postings that lies in one block.
-        keys = terms[by_term].astype(np.int64) * self._n_blocks + self._rows // block_rows
-        self._postings_of = run_bounds(keys)
-        segment_terms, self._block = np.divmod(keys[self._postings_of[:-1]], self._n_blocks)
+        starts = np.zeros(len(terms) + 1, bool)
+        starts[1:-1] = np.diff(self._rows // block_rows) != 0
+        starts[term_bounds] = True
+        place_type = np.promote_types(np.int32, np.min_scalar_type(-len(starts)))
+        self._postings_of = np.flatnonzero(starts).astype(place_type)
         self._maximum = np.maximum.reduceat(self._weights, self._postings_of[:-1])
-        self._segments_of = np.searchsorted(segment_terms, np.arange(n_terms + 1))
+        self._block = self._rows[starts[:-1]] // block_rows
+        self._segments_of = np.searchsorted(self._postings_of, term_bounds.astype(place_type))
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The ``k`` best rows that share a term, and their scores; ties go to the lower row."""
+    def read(self, terms: np.ndarray, weights: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
+        """Rows and their scores over these terms, in the blocks where one may reach ``least``."""
         first, last = self._segments_of[terms], self._segments_of[terms + 1]
-        segments, weights = ranges(first, last), np.repeat(weights, last - first)
-        blocks = self._block[segments]
-        bound = np.bincount(blocks, weights * self._maximum[segments], self._n_blocks)
-        waiting = np.argsort(-bound)[: np.count_nonzero(bound)]
-
-        rows, scores, at_once = np.zeros(0, np.int64), np.zeros(0), 4
-        while len(waiting):
-            due = np.zeros(self._n_blocks, bool)
-            due[waiting[:at_once]] = True
-            read = due[blocks]
-            first, last = self._postings_of[segments[read]], self._postings_of[segments[read] + 1]
-            postings = ranges(first, last)
-            products = np.repeat(weights[read], last - first) * self._weights[postings]
-            found, place = np.unique(self._rows[postings], return_inverse=True)
-            rows, scores = np.append(rows, found), np.append(scores, np.bincount(place, products))
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[best], scores[best]
-            waiting, at_once = waiting[at_once:], 4 * at_once
-            if len(rows) == k:
-                waiting = waiting[bound[waiting] >= scores[-1]]
-        return rows, scores
+        segments, weights = ranges(first, last), weights.repeat(last - first)
+        if least > 0:
+            blocks = self._block[segments]
+            bound = np.bincount(blocks, weights * self._maximum[segments], self._n_blocks)
+            due = bound[blocks] >= least
+            segments, weights = segments[due], weights[due]
+        first, last = self._postings_of[segments], self._postings_of[segments + 1]
+        postings = ranges(first, last)
+        products = weights.repeat(last - first) * self._weights[postings]
+        rows, place = np.unique(self._rows[postings].astype(np.int64), return_inverse=True)
+        return rows, np.bincount(place, products)

@@ -1,10 +1,10 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-A toxic text differs from a clean one in a few words among hundreds, so over all words its nearest
-examples would merely share its topic. Vectors therefore span only the terms that the labels show to
-matter, as is usual for nearest-neighbour text classifiers (Yang and Pedersen, ICML 1997). The
-nearest examples are found exactly. They vote with weights that fall with distance, and a logistic
-curve, fitted on leave-one-out votes, turns the vote into a probability.
+A toxic text differs from a clean one in a few words among hundreds, so by plain TF-IDF its nearest
+examples would merely share its topic. Each word is therefore also weighted by what the labels show
+of it (Debole and Sebastiani, SAC 2003). No weight is zero, so vectors span every word of the
+examples. The nearest examples are found exactly. They vote with weights that fall with distance,
+and a logistic curve, fitted on leave-one-out votes, turns the vote into a probability.
 """
 
 from __future__ import annotations
@@ -14,15 +14,22 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.arrays import Batches, bounds_of, list_array
+from shelfspark.llm.arrays import Batches, bounds_of, list_array, ranges
 from shelfspark.llm.block_max import BlockMaxIndex
+from shelfspark.llm.near_dedup import near_duplicates
 from shelfspark.llm.sampling import thinned
-from shelfspark.llm.terms import inverse_document_frequencies, term_counts
+from shelfspark.llm.terms import term_counts
 from shelfspark.llm.words import ALPHANUMERIC, Words, split_words, text_chunks, translated
-from shelfspark.scratch import materialize, temporary_tables
+from shelfspark.scratch import discard, materialize, temporary_tables
+
+# What a rare word weighs for being shared at all, beside 1 for a word that is surely toxic.
+_BASE_WEIGHT = 1e-3
+# An example is counted in this many parts, so that its texts' shares add up alike in any order.
+_PARTS = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -30,27 +37,32 @@ class TfIdf:
     """Unit vectors over a vocabulary, from logarithmic term counts."""
 
     vocabulary: pa.StringArray
-    idf: np.ndarray
+    term_weights: np.ndarray
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(terms, weights, bounds); text ``i`` has those in ``bounds[i]:bounds[i + 1]``."""
-        rows, terms, counts = term_counts(_words(texts), self.vocabulary)
-        weights = (1 + np.log(counts)) * self.idf[terms]
+        rows, terms, counts = _known_counts(texts, self.vocabulary)
+        weights = (1 + np.log(counts)) * self.term_weights[terms]
         weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
         return terms, weights, np.searchsorted(rows, np.arange(len(texts) + 1))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The indexed examples with their ids and labels, and the curve from votes to scores."""
+    """The indexed examples with their ids and labels, and the curve from votes to scores.
+
+    ``shared`` is all of it but the curve, as sent once to the tasks of the session that fitted it.
+    """
 
     tf_idf: TfIdf
+    telling: np.ndarray
     index: BlockMaxIndex
     doc_ids: np.ndarray
     labels: np.ndarray
     neighbours: int
     intercept: float = 0.0
     slope: float = 0.0
+    shared: Broadcast | None = None
 
     def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
         """From -1 to 1. A missing neighbour has no weight, like one that shares no term."""
@@ -60,15 +72,18 @@ class ToxicityModel:
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score, terms, evidence) for every row, from its whole ``text`` alone.
 
-    ``score`` is the probability of label 1. ``terms`` are the model's terms in the text, and
-    ``evidence`` lists the examples that voted as (doc_id, label, cosine), nearest first and with
-    ties in the index's fixed order. A text without any such term, as a null or empty one is, has no
-    evidence and the score of an even vote. Null ids and repeated rows are kept, and an empty table
-    gives no rows.
+    ``score`` is the probability of label 1. ``evidence`` lists the examples that voted as (doc_id,
+    label, cosine), nearest first and with ties in the index's fixed order. ``terms`` points a
+    reader to the text's clearly toxic words; the score rests on all of its words. A text that
+    shares no word with any example, such as a null or empty one, has no evidence and the score of
+    an even vote. Null ids and repeated rows are kept, and an empty table gives no rows.
     """
     documents = documents.select("doc_id", "text")
+    shared = model.shared or documents.sparkSession.sparkContext.broadcast(model)
+    intercept, slope = model.intercept, model.slope
 
     def score(batches: Batches) -> Batches:
+        model = shared.value
         for chunk in text_chunks(batches):
             terms, weights, bounds = model.tf_idf.vectors(chunk["text"])
             nearest = [(terms[:0], weights[:0])] * len(chunk)
@@ -82,11 +97,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                 [model.doc_ids[examples], model.labels[examples], cosines],
                 ["doc_id", "label", "cosine"],
             )
+            telling = np.flatnonzero(model.telling[terms])
+            named = model.tf_idf.vocabulary.take(terms[telling])
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
-                    "score": _logistic(model.intercept + model.slope * votes),
-                    "terms": list_array(model.tf_idf.vocabulary.take(terms), bounds),
+                    "score": _logistic(intercept + slope * votes),
+                    "terms": list_array(named, np.searchsorted(telling, bounds)),
                     "evidence": list_array(evidence, bounds_of([len(rows) for rows, _ in nearest])),
                 }
             )
@@ -107,35 +124,29 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from (doc_id, label) rows, with inverse document frequencies from all ``documents``.
 
-    At most ``max_examples`` labelled rows are used, drawn by hash, and copies among them count
-    once. Labels other than 0 and 1 are ignored, and an id that has both counts as toxic. A term is
-    kept if its examples lean at least halfway from the usual share to all toxic, with a chance of
-    under ``exp(-min_surprise)`` of doing so by accident. Every such term is indexed. With no labels
+    At most ``max_examples`` labelled rows are used, drawn by hash. Near copies with one label,
+    linked where they are 80% alike in word pairs, are one example: it has their mean vector and
+    lowest id, and counts once. Labels other than 0 and 1 are ignored, and an id that has both
+    counts as toxic. A word weighs more the further its examples lean to toxic, and the less likely
+    that is an accident; at a chance of ``exp(-min_surprise)`` its lean counts half. With no labels
     at all, every score is one half.
     """
     labels = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id")
     labels = labels.agg(F.max("label").cast("int").alias("label"))
     with temporary_tables(documents.sparkSession):
         chosen = thinned(materialize(labels), "doc_id", max_examples)
-        examples = materialize(
-            documents.select("doc_id", "text")
-            .join(F.broadcast(chosen), "doc_id")
-            .groupBy("text", "label")
-            .agg(F.min("doc_id").cast("long").alias("doc_id"))
-        )
-        vocabulary = _telling_terms(examples, min_surprise)
-        tf_idf = TfIdf(vocabulary, inverse_document_frequencies(documents, vocabulary, _words))
+        texts = materialize(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+        examples = _grouped(texts)
+        vocabulary, toxic, held = _term_statistics(examples)
+        weights, telling = _label_weights(toxic, held, min_surprise)
+        tf_idf = TfIdf(vocabulary, weights * _inverse_frequencies(documents, vocabulary))
         vectors = materialize(_example_vectors(examples, tf_idf))
-
-        # Like examples go side by side, so that the blocks' maxima are tight.
-        rows = vectors.toArrow().sort_by([("heaviest", "ascending"), ("doc_id", "ascending")])
-        index = BlockMaxIndex(*_unpacked(rows), len(vocabulary))
-        model = ToxicityModel(
-            tf_idf, index, rows["doc_id"].to_numpy(), rows["label"].to_numpy(), neighbours
-        )
-        votes = _left_out_votes(vectors, model)
+        discard(texts)
+        model = ToxicityModel(tf_idf, telling, *_indexed(vectors, len(vocabulary)), neighbours)
+        shared = documents.sparkSession.sparkContext.broadcast(model)
+        votes = _left_out_votes(vectors, shared)
     intercept, slope = _calibrate(votes["vote"].to_numpy(), votes["label"].to_numpy())
-    return replace(model, intercept=intercept, slope=slope)
+    return replace(model, intercept=intercept, slope=slope, shared=shared)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -144,47 +155,143 @@ def _words(texts: pa.Array) -> Words:
     return split_words(translated(pc.utf8_lower(spaced), ALPHANUMERIC))
 
 
-def _telling_terms(examples: DataFrame, min_surprise: float) -> pa.StringArray:
+def _known_counts(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
+    """(text, term, count), by text. Hashes the texts' words, not the far larger vocabulary."""
+    words = _words(texts)
+    distinct = words.words.unique()
+    places = pc.index_in(vocabulary, distinct)
+    codes = np.full(len(distinct), -1, np.int32)
+    codes[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+    rows, terms, counts = term_counts(words, distinct)
+    known = codes[terms] >= 0
+    return rows[known], codes[terms[known]], counts[known]
+
+
+def _grouped(texts: DataFrame) -> DataFrame:
+    """(doc_id, label, text, copies), where near copies with one label share their lowest id."""
+    components = near_duplicates(texts, shingle_words=2, threshold=0.8)
+    # Texts without words are copies of each other too. Within a struct, their nulls join.
+    component = F.struct(F.when(F.col("n_shingles") > 0, F.col("component_id")))
+    components = components.groupBy("doc_id").agg(F.min(component).alias("component"))
+    members = texts.select("doc_id", "label").join(components, "doc_id")
+    group = ["component", "label"]
+    groups = members.groupBy(group).agg(
+        F.min("doc_id").cast("long").alias("lowest"), F.count("*").alias("copies")
+    )
+    names = materialize(members.distinct().join(F.broadcast(groups), group))
+    named = texts.join(F.broadcast(names), ["doc_id", "label"])
+    return named.select(F.col("lowest").alias("doc_id"), "label", "text", "copies")
+
+
+def _term_statistics(examples: DataFrame) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
+    """Every word, most common first, with how many toxic examples and how many in all hold it.
+
+    An example holds a word to the share of its texts that do.
+    """
+
     def count(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             words = _words(chunk["text"])
             distinct = words.words.unique()
             rows, terms, _ = term_counts(words, distinct)
-            in_toxic = terms[chunk["label"].to_numpy()[rows] == 1]
-            counts = (np.bincount(held, minlength=len(distinct)) for held in (in_toxic, terms))
-            yield pa.record_batch([distinct, *counts], ["term", "toxic", "texts"])
+            parts = _PARTS // chunk["copies"].to_numpy()
+            counts = (
+                np.bincount(terms, shares[rows], len(distinct)).astype(np.int64)
+                for shares in (parts * chunk["label"].to_numpy(), parts)
+            )
+            yield pa.record_batch([distinct, *counts], ["term", "toxic", "held"])
+
+    counts = examples.mapInArrow(count, "term string, toxic bigint, held bigint")
+    sums = [(F.sum(name) / _PARTS).alias(name) for name in ("toxic", "held")]
+    counts = counts.groupBy("term").agg(*sums).toArrow()
+    counts = counts.sort_by([("held", "descending"), ("term", "ascending")])
+    return counts["term"].combine_chunks(), counts["toxic"].to_numpy(), counts["held"].to_numpy()
 
-    sums = [F.sum(name).alias(name) for name in ("toxic", "texts")]
-    counts = examples.mapInArrow(count, "term string, toxic bigint, texts bigint")
-    counts = materialize(counts.groupBy("term").agg(*sums))
-    totals = counts.agg(*sums).first()
-    if not totals.toxic or totals.toxic == totals.texts:
-        return pa.array([], pa.string())
 
-    def information(part: Column, expected: float) -> Column:
-        return F.when(part > 0, part * F.log(part / F.col("texts") / expected)).otherwise(0.0)
+def _label_weights(
+    toxic: np.ndarray, held: np.ndarray, min_surprise: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's positive weight, and whether it is toxic clearly enough to be named as such."""
+    base = _BASE_WEIGHT / (1 + held)
+    if not 0 < toxic.sum() < held.sum():
+        return base, np.zeros(len(held), bool)
 
-    # Chernoff's bound on the chance of so many toxic texts is exp(-surprise).
-    usual, toxic = totals.toxic / totals.texts, F.col("toxic")
-    surprise = information(toxic, usual) + information(F.col("texts") - toxic, 1 - usual)
-    leaning = counts.where((toxic / F.col("texts") >= (1 + usual) / 2) & (surprise >= min_surprise))
-    best = leaning.orderBy(surprise.desc(), "term").collect()
-    return pa.array([row.term for row in best], pa.string())
+    def information(part: np.ndarray, expected: float) -> np.ndarray:
+        return part * np.log(np.where(part > 0, part / held / expected, 1))
+
+    # Chernoff's bound on the chance of so many toxic examples is exp(-surprise).
+    usual = toxic.sum() / held.sum()
+    surprise = information(toxic, usual) + information(held - toxic, 1 - usual)
+    # From 0 at the usual share to 1 for all toxic. One more usual example tempers a rare word's.
+    lean = np.maximum(toxic / held - usual, 0) / (1 - usual)
+    weights = base + (lean * held / (1 + held)) ** 2 * _logistic(surprise - min_surprise)
+    return weights, (lean >= 0.5) & (surprise >= min_surprise)
+
+
+def _inverse_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+    """The smoothed IDF of each word. Most are rare, so a task hands on only those that it saw."""
+    size = len(vocabulary)
+
+    def count(batches: Batches) -> Batches:
+        # The extra last entry counts the documents themselves.
+        counts = np.zeros(size + 1, np.int64)
+        for chunk in text_chunks(batches):
+            np.add.at(counts, _known_counts(chunk["text"], vocabulary)[1], 1)
+            counts[size] += len(chunk)
+        yield pa.record_batch({"term": np.flatnonzero(counts), "texts": counts[counts > 0]})
+
+    counted = documents.select("text").mapInArrow(count, "term bigint, texts bigint")
+    totals = counted.groupBy("term").agg(F.sum("texts").alias("texts")).toArrow()
+    frequencies = np.bincount(totals["term"].to_numpy(), totals["texts"].to_numpy(), size + 1)
+    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
 
 
 def _example_vectors(examples: DataFrame, tf_idf: TfIdf) -> DataFrame:
+    """One unit vector for each example, in the mean direction of its texts."""
+
     def vectorise(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             terms, weights, bounds = tf_idf.vectors(chunk["text"])
             yield (
                 chunk.select(["doc_id", "label"])
                 .append_column("terms", list_array(terms, bounds))
-                .append_column("weights", list_array(weights, bounds))
+                .append_column("weights", list_array(weights.astype(np.float32), bounds))
             )
 
-    schema = "doc_id bigint, label int, terms array<bigint>, weights array<double>"
+    schema = "doc_id bigint, label int, terms array<int>, weights array<float>"
+    lone = examples.where("copies = 1").mapInArrow(vectorise, schema)
+    copied = examples.where("copies > 1").mapInArrow(vectorise, schema)
+    # Decimals add up alike in any order.
+    total = F.sum(F.col("weights").cast("decimal(28, 27)")).cast("double")
+    length = F.sqrt(F.aggregate("sums.weights", F.lit(0.0), lambda so_far, x: so_far + x * x))
+    lengths = F.array_repeat(length, F.size("sums"))
+    unit = F.zip_with("sums.weights", lengths, lambda x, whole: (x / whole).cast("float"))
+    means = (
+        copied.select("doc_id", "label", F.inline(F.arrays_zip("terms", "weights")))
+        .groupBy("doc_id", "label", "terms")
+        .agg(total.alias("weights"))
+        .groupBy("doc_id", "label")
+        .agg(F.sort_array(F.collect_list(F.struct("terms", "weights"))).alias("sums"))
+        .select("doc_id", "label", "sums.terms", unit.alias("weights"))
+    )
     heaviest = F.array_max(F.arrays_zip("weights", "terms"))["terms"]
-    return examples.mapInArrow(vectorise, schema).withColumn("heaviest", heaviest)
+    return lone.unionByName(means).withColumn("heaviest", heaviest)
+
+
+def _indexed(vectors: DataFrame, n_terms: int) -> tuple[BlockMaxIndex, np.ndarray, np.ndarray]:
+    """The index of the examples, and the id and the label of each of its rows."""
+    rows = vectors.toArrow()
+    # Like examples go side by side, so that the blocks' maxima are tight.
+    order = pc.sort_indices(rows, [("heaviest", "ascending"), ("doc_id", "ascending")]).to_numpy()
+    bounds = bounds_of(pc.list_value_length(rows["terms"]).to_numpy()[order])
+    terms, weights = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.float32)
+    waiting = np.argsort(order)
+    for batch in rows.to_batches(1024):
+        own, waiting = np.split(waiting, [len(batch)])
+        places = ranges(bounds[own], bounds[own + 1])
+        terms[places], weights[places], _ = _unpacked(batch)
+    doc_ids, labels = (rows[name].to_numpy()[order] for name in ("doc_id", "label"))
+    return BlockMaxIndex(terms, weights, bounds, n_terms), doc_ids, labels
 
 
 def _unpacked(vectors: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -192,10 +299,11 @@ def _unpacked(vectors: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarra
     return terms, weights, bounds_of(pc.list_value_length(vectors["terms"]).to_numpy())
 
 
-def _left_out_votes(vectors: DataFrame, model: ToxicityModel) -> pa.Table:
+def _left_out_votes(vectors: DataFrame, shared: Broadcast) -> pa.Table:
     """(label, vote) for each example, as the other examples vote on it."""
 
     def vote(batches: Batches) -> Batches:
+        model = shared.value
         for batch in batches:
             terms, weights, bounds = _unpacked(batch)
             own_ids, votes = batch["doc_id"].to_numpy(), np.zeros(len(batch))

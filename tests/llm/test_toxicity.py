@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.llm import queries
-from shelfspark.llm.arrays import bounds_of
+from shelfspark.llm.arrays import bounds_of, owners
 from shelfspark.llm.block_max import BlockMaxIndex
 from shelfspark.llm.sampling import thinned
 from shelfspark.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -69,15 +70,18 @@ def test_the_examples_stay_within_their_bound(spark):
 
 
 def test_odd_rows(spark, model):
-    assert sorted(model.tf_idf.vocabulary.to_pylist()) == sorted(INSULTS)
+    assert sorted(model.tf_idf.vocabulary.filter(model.telling).to_pylist()) == sorted(INSULTS)
     long = prose("long", 100_000, "abc")
     rows = [(1, None), (2, ""), (3, long), (4, f"{long} «JÉZZ», wux!"), (None, "wux jézz")]
     found = score_toxicity(documents(spark, [*rows, rows[3]]), model).collect()
     assert len(found) == 6
     found = {row.doc_id: row for row in found}
-    assert found[1][1:] == found[2][1:] == found[3][1:] == (found[1].score, [], [])
+    assert found[1][1:] == found[2][1:] == (found[1].score, [], [])
+    assert found[3].terms == [] and 0 < found[3].score < found[1].score
+    assert [example.label for example in found[3].evidence] == [0] * 15
     assert 0 < found[1].score < 0.05 and 0.9 < found[4].score < 1
-    assert found[4][1:] == found[None][1:] and sorted(found[4].terms) == ["jézz", "wux"]
+    assert 0 < found[None].score - found[4].score < 0.002
+    assert sorted(found[4].terms) == sorted(found[None].terms) == ["jézz", "wux"]
     cosines = [example.cosine for example in found[4].evidence]
     assert len(cosines) == 15 and cosines == sorted(cosines, reverse=True)
     assert all(example.label == 1 and example.doc_id % 5 == 0 for example in found[4].evidence)
@@ -91,6 +95,34 @@ def test_near_copies_of_a_long_toxic_text_crowd_out_no_insult(spark):
     assert clean < 0.05 and min(toxic) >= 0.7
 
 
+def test_a_hot_group_of_near_copies_is_one_example(spark):
+    text = f"{prose('hot', 350, 'abc')} {INSULTS[0]}"
+    model = fit_with_near_copies(spark, text, 1000)
+    assert sorted(model.doc_ids) == list(range(2001))
+    vocabulary = model.tf_idf.vocabulary
+    assert sorted(vocabulary.filter(model.telling).to_pylist()) == sorted(INSULTS)
+    assert set(edited(text, 2, 999).split()) <= set(vocabulary.to_pylist())
+    clean, *toxic = scores_of_unseen_texts(spark, model)
+    assert clean < 0.05 and min(toxic) >= 0.7
+
+
+def test_neighbours_are_the_nearest_over_all_words(spark):
+    texts = [f"{prose(n, 150, 'abc')} {INSULTS[n % 2] if n < 40 else ''}" for n in range(300)]
+    labels = labels_of(spark, [(n, int(n < 40)) for n in range(300)])
+    model = fit_toxicity_model(documents(spark, list(enumerate(texts))), labels)
+    assert set(model.tf_idf.vocabulary.to_pylist()) == set(" ".join(texts).split())
+
+    asked = ["ab", "ab zorg", *(prose(-n, 10 * n, "abc") for n in range(1, 20))]
+    terms, weights, bounds = model.tf_idf.vectors(pa.array(texts + asked))
+    dense = np.zeros((len(bounds) - 1, len(model.tf_idf.vocabulary)))
+    dense[owners(bounds), terms] = weights
+    for row in score_toxicity(documents(spark, list(enumerate(asked, 300))), model).collect():
+        cosines = dense[:300] @ dense[row.doc_id]
+        best = pytest.approx(np.sort(cosines)[::-1][:15])
+        assert [example.cosine for example in row.evidence] == best
+        assert [cosines[example.doc_id] for example in row.evidence] == best
+
+
 def test_without_examples_every_score_is_one_half(spark):
     model = fit_toxicity_model(documents(spark, []), labels_of(spark, []))
     assert score_toxicity(documents(spark, [(1, "zorg")]), model).first().score == 0.5
