@@ -42,7 +42,8 @@ def component_roots(edges: DataFrame, edges_at_once: int = 1_000_000) -> DataFra
     lowest hash that it is seen to be connected to, and edges within a name vanish. A node's
     neighbours alone shrink the graph by a constant factor in expectation, so even a path needs only
     a logarithmic number of steps (Bögeholz, Brand and Todor, ICDE 2020). Each task also follows the
-    ``edges_at_once`` edges that it holds, so the step in which no more are left is the last.
+    ``edges_at_once`` edges that it holds. The first step always runs over the edges' partitions,
+    and one task finishes the contracted graph once no more than that many edges are left.
     Edges from a node to itself are ignored.
     """
     schema = "node {0}, label {0}, hash bigint".format(edges.schema["a"].dataType.simpleString())
@@ -50,7 +51,7 @@ def component_roots(edges: DataFrame, edges_at_once: int = 1_000_000) -> DataFra
     with temporary_tables(edges.sparkSession) as keep:
         renamings = []
         edges = _simplified(edges)
-        while edges.count() > edges_at_once:
+        while not renamings or edges.count() > edges_at_once:
             hashes = {f"{end}_hash": F.xxhash64(F.lit(len(renamings)), end) for end in "ab"}
             choices = edges.withColumns(hashes).mapInArrow(task, schema).groupBy("node")
             names = materialize(choices.agg(F.min_by("label", "hash").alias("label")))
@@ -63,9 +64,8 @@ def component_roots(edges: DataFrame, edges_at_once: int = 1_000_000) -> DataFra
         labels = edges.withColumns(equal).coalesce(1).mapInArrow(task, schema).drop("hash")
         for names in reversed(renamings):
             labels = materialize(_renamed(names, "label", labels))
-        if renamings:
-            lowest = labels.groupBy(F.col("label").alias("node")).agg(F.min("node").alias("label"))
-            labels = _renamed(labels, "label", lowest)
+        lowest = labels.groupBy(F.col("label").alias("node")).agg(F.min("node").alias("label"))
+        labels = _renamed(labels, "label", lowest)
         return keep(materialize(labels.select("node", F.col("label").alias("root"))))
 
 

@@ -118,6 +118,23 @@ def test_components_of_a_long_chain_and_a_large_group(
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("n_edges", [0, 900])
+def test_only_a_contracted_graph_goes_to_one_task(spark, many_partitions, monkeypatch, n_edges):
+    rows = [(n // 9, 1000 + n) for n in range(n_edges)]
+    edges = frame(spark, "a bigint, b bigint", rows)
+    coalesce, gathered = type(edges).coalesce, []
+
+    def counting(table, partitions):
+        if partitions == 1:
+            gathered.append(table.count())
+        return coalesce(table, partitions)
+
+    monkeypatch.setattr(type(edges), "coalesce", counting)
+    expected = {(node, hub) for hub, leaf in rows for node in (hub, leaf)}
+    assert_same_rows(graph.component_roots(edges), list(expected))
+    assert sum(gathered) <= 0.75 * n_edges
+
+
 def test_distances_take_the_shorter_way_about_a_ring(spark):
     ring = [*chain("a", 25), ("closing", "a0000"), ("closing", "a0024")]
     members = frame(spark, MEMBERS, [*ring, *chain("b", 3), ("lone", "c")])
