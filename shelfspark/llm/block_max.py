@@ -2,22 +2,33 @@
 
 A query's terms are read in order of what they can add to a score, until the unread ones together
 cannot lift an unseen row to the k-th score found (Turtle and Flood, 1995). Rows are cut into
-blocks, and each term keeps its highest weight in every block. The sum of those maxima bounds what
-any row of a block can score, so blocks that fall short are skipped (Ding and Suel, SIGIR 2011). The
-rows that can still be among the best are then scored over all terms.
+blocks, and each term with more postings than there are blocks keeps its highest weight in every
+block. Those maxima bound what any row of a block can score, so blocks that fall short are skipped
+(Ding and Suel, SIGIR 2011). Postings serve only to bound scores, so their weights have 16 bits. The
+rows that can still be among the best are then scored over all terms, with their exact weights.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
+from typing import Protocol
 
 import numpy as np
 
-from shelfspark.llm.arrays import bounds_of, owners, ranges, slices
+from shelfspark.llm.arrays import bounds_of, owners, ranges, run_bounds, slices
 
-# Keeps a bound that was summed in another order from falling short by rounding alone.
-_ROUNDING = 1 - 1e-9
-_SORTED_AT_ONCE = 1 << 19
+# Keeps a bound that was summed in another order or precision from falling short by rounding alone.
+_ROUNDING = 1 - 1e-6
+# A weight in 16 bits is at least this share of the exact one.
+_NARROWING = 1 - 2**-8
+_LEAST_SCORE = np.finfo(float).smallest_subnormal
+_POSTINGS_AT_ONCE = 1 << 17
+
+
+class Weights(Protocol):
+    """An array of weights, or anything that works them out for an array of places."""
+
+    def __getitem__(self, places: np.ndarray, /) -> np.ndarray: ...
 
 
 class BlockMaxIndex:
@@ -30,7 +41,7 @@ class BlockMaxIndex:
     def __init__(
         self,
         terms: np.ndarray,
-        weights: np.ndarray,
+        weights: Weights,
         bounds: np.ndarray,
         n_terms: int,
         block_rows: int = 64,
@@ -38,27 +49,38 @@ class BlockMaxIndex:
         self._terms, self._weights, self._bounds = terms, weights, bounds
         self._n_terms, self._block_rows = n_terms, block_rows
 
+    def row(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """The terms and weights of one row."""
+        places = np.arange(self._bounds[number], self._bounds[number + 1])
+        return self._terms[places], self._weights[places]
+
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """The ``k`` best rows that share a term, and their scores; ties go to the lower row."""
         lists, weights = self._lists, weights.astype(float, copy=False)
-        gains = weights * lists.highest[terms]
-        order = np.argsort(-gains)[: np.count_nonzero(gains)]
+        gains = weights * lists.highest.take(terms)
+        order = (-gains).argsort()[: np.count_nonzero(gains)]
         if not len(order):
             return np.zeros(0, np.int64), np.zeros(0)
-        terms, weights = terms[order], weights[order]
-        unread = np.append(gains[order[::-1]].cumsum()[::-1], 0)
-        postings_up_to = lists.sizes[terms].cumsum()
+        terms, weights = terms[order].astype(np.int64), weights[order]
+        unread = np.zeros(len(order) + 1)
+        gains[order[::-1]].cumsum(out=unread[-2::-1])
+        postings_up_to = (lists.bounds[terms + 1] - lists.bounds[terms]).cumsum()
 
         # At least k rows reach the floor. Reading on to half of it leaves few to score in full.
-        floor, read, at_once = 0.0, 0, 1024
+        floor, read, at_once = _LEAST_SCORE, 0, 4096
+        so_far = np.zeros(lists.n_blocks * self._block_rows)
         while read < len(terms) and unread[read] >= floor / 2:
-            read = max(read + 1, postings_up_to.searchsorted(at_once, "right"))
-            rows, scores = lists.read(terms[:read], weights[:read], floor - unread[read])
-            if len(rows) >= k:
-                floor = np.partition(scores, -k)[-k] * _ROUNDING
+            useful = np.count_nonzero(unread > floor / 5)
+            new = slice(read, min(useful, max(read + 1, postings_up_to.searchsorted(at_once))))
+            read = new.stop
+            lists.add(so_far, terms[new], weights[new], (floor - unread[read]) * _NARROWING)
+            leading = so_far[so_far >= floor]
+            if len(leading) >= k:
+                leading.partition(-k)
+                floor = max(floor, leading[-k] * _ROUNDING)
             at_once = 4 * max(at_once, postings_up_to[read - 1])
 
-        rows = rows[scores + unread[read] >= floor].astype(np.int64)
+        (rows,) = (so_far >= max((floor - unread[read]) * _NARROWING, _LEAST_SCORE)).nonzero()
         scores = self._full_scores(rows, terms, weights)
         best = np.lexsort((rows, -scores))[:k]
         return rows[best], scores[best]
@@ -67,9 +89,11 @@ class BlockMaxIndex:
         first, last = self._bounds[rows], self._bounds[rows + 1]
         places = ranges(first, last)
         self._query[terms] = weights
-        products = self._query.take(self._terms[places]) * self._weights[places]
+        products = self._query.take(self._terms.take(places))
         self._query[terms] = 0
-        return np.add.reduceat(products, bounds_of(last - first)[:-1])
+        (shared,) = (products > 0).nonzero()
+        products[shared] *= self._weights[places[shared]]
+        return np.add.reduceat(products, places.searchsorted(first))
 
     @cached_property
     def _query(self) -> np.ndarray:
@@ -82,54 +106,85 @@ class BlockMaxIndex:
 
 
 class _InvertedLists:
-    """Each term's postings in order of rows, with their number and their highest weight."""
+    """Each term's postings in order of rows, with their ``bounds`` and their ``highest`` weight."""
 
     def __init__(
         self,
         terms: np.ndarray,
-        weights: np.ndarray,
+        weights: Weights,
         bounds: np.ndarray,
         n_terms: int,
         block_rows: int,
     ):
         n_rows = len(bounds) - 1
-        self._n_blocks = n_rows // block_rows + 1
-        self.sizes = np.bincount(terms, minlength=n_terms)
-        self.highest = np.zeros(n_terms, weights.dtype)
-        np.maximum.at(self.highest, terms, weights)
-
-        self._rows = np.empty(len(terms), np.min_scalar_type(max(n_rows, block_rows)))
-        self._weights = np.empty_like(weights)
-        term_bounds = bounds_of(self.sizes)
-        free = term_bounds[:-1]
-        for part in slices(np.diff(bounds), _SORTED_AT_ONCE):
-            own = slice(bounds[part.start], bounds[part.stop])
-            filled = free + np.bincount(terms[own], minlength=n_terms)
-            places, by_term = ranges(free, filled), np.argsort(terms[own], stable=True)
+        self.n_blocks = n_rows // block_rows + 1
+        # Working part by part needs no temporary array as long as the postings.
+        parts = list(slices(np.diff(bounds), _POSTINGS_AT_ONCE))
+        sizes = np.zeros(n_terms, np.int64)
+        for part in parts:
+            np.add.at(sizes, terms[bounds[part.start] : bounds[part.stop]], 1)
+        self.bounds = bounds_of(sizes)
+        self._long_terms = np.flatnonzero(sizes > self.n_blocks)
+
+        self.highest = np.zeros(n_terms, np.float32)
+        self._rows = np.empty(len(terms), np.min_scalar_type(n_rows))
+        self._weights = np.empty(len(terms), np.uint16)
+        for part in parts:
+            own = np.arange(bounds[part.start], bounds[part.stop])
+            own_terms, own_weights = terms[own].astype(np.int64), weights[own].astype(np.float32)
+            np.maximum.at(self.highest, own_terms, own_weights)
+            by_term = np.sort(own_terms << 32 | np.arange(len(own))) & 0xFFFFFFFF
+            runs = run_bounds(own_terms[by_term])
+            present, counts = own_terms[by_term[runs[:-1]]], np.diff(runs)
+            free = self.bounds[present + 1] - sizes[present]
+            sizes[present] -= counts
+            places = ranges(free, free + counts)
             self._rows[places] = part.start + owners(bounds[part.start : part.stop + 1])[by_term]
-            self._weights[places], free = weights[own][by_term], filled
-
-        # A segment is the part of one term's postings that lies in one block.
-        starts = np.zeros(len(terms) + 1, bool)
-        starts[1:-1] = np.diff(self._rows // block_rows) != 0
-        starts[term_bounds] = True
-        place_type = np.promote_types(np.int32, np.min_scalar_type(-len(starts)))
-        self._postings_of = np.flatnonzero(starts).astype(place_type)
-        self._maximum = np.maximum.reduceat(self._weights, self._postings_of[:-1])
-        self._block = self._rows[starts[:-1]] // block_rows
-        self._segments_of = np.searchsorted(self._postings_of, term_bounds.astype(place_type))
-
-    def read(self, terms: np.ndarray, weights: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
-        """Rows and their scores over these terms, in the blocks where one may reach ``least``."""
-        first, last = self._segments_of[terms], self._segments_of[terms + 1]
-        segments, weights = ranges(first, last), weights.repeat(last - first)
-        if least > 0:
-            blocks = self._block[segments]
-            bound = np.bincount(blocks, weights * self._maximum[segments], self._n_blocks)
-            due = bound[blocks] >= least
-            segments, weights = segments[due], weights[due]
-        first, last = self._postings_of[segments], self._postings_of[segments + 1]
-        postings = ranges(first, last)
-        products = weights.repeat(last - first) * self._weights[postings]
-        rows, place = np.unique(self._rows[postings].astype(np.int64), return_inverse=True)
-        return rows, np.bincount(place, products)
+            self._weights[places] = _narrowed(own_weights[by_term])
+
+        # For each long list, where each block starts in it, and the block's highest weight.
+        self._block_bounds = np.empty((len(self._long_terms), self.n_blocks + 1), self._rows.dtype)
+        self._maxima = np.zeros((len(self._long_terms), self.n_blocks), np.uint16)
+        first_rows = np.arange(self.n_blocks + 1) * block_rows
+        for term, cuts, maxima in zip(self._long_terms, self._block_bounds, self._maxima):
+            own = slice(self.bounds[term], self.bounds[term + 1])
+            cuts[:] = self._rows[own].searchsorted(first_rows)
+            filled = cuts[1:] > cuts[:-1]
+            maxima[filled] = np.maximum.reduceat(self._weights[own], cuts[:-1][filled])
+
+    def add(self, scores: np.ndarray, terms: np.ndarray, weights: np.ndarray, least: float) -> None:
+        """Add these terms to the rows' ``scores``, in every block where one may reach ``least``."""
+        first, last = self.bounds[terms], self.bounds[terms + 1]
+        sizes = last - first
+        # Choosing blocks looks at every row, which pays only against many postings.
+        if least > 0 and 2 * sizes.sum() > len(scores) and (long := sizes > self.n_blocks).any():
+            self._add_postings(scores, first, np.where(long, first, last), weights)
+            lists, weights = self._long_terms.searchsorted(terms[long]), weights[long]
+            lacking = least - (weights[:, None] * _widened(self._maxima[lists])).sum(0)
+            due = np.zeros(self.n_blocks + 2, bool)
+            due[1:-1] = (scores.reshape(self.n_blocks, -1) >= lacking[:, None]).any(1)
+            # Due blocks that lie side by side are read as one range.
+            (edges,) = (due[1:] != due[:-1]).nonzero()
+            cuts = (first[long, None] + self._block_bounds[lists].take(edges, 1)).ravel()
+            first, last, weights = cuts[::2], cuts[1::2], weights.repeat(len(edges) // 2)
+        self._add_postings(scores, first, last, weights)
+
+    def _add_postings(
+        self, scores: np.ndarray, first: np.ndarray, last: np.ndarray, weights: np.ndarray
+    ) -> None:
+        sizes = last - first
+        few = sizes.sum() <= _POSTINGS_AT_ONCE
+        for part in [slice(None)] if few else slices(sizes, _POSTINGS_AT_ONCE):
+            postings = ranges(first[part], last[part])
+            products = _widened(self._weights.take(postings)).astype(float)
+            products *= weights[part].repeat(sizes[part])
+            np.add.at(scores, self._rows.take(postings).astype(np.intp), products)
+
+
+def _narrowed(weights: np.ndarray) -> np.ndarray:
+    """Positive 32-bit floats, rounded down to their exponent and 8 bits of fraction."""
+    return (weights.view(np.uint32) >> 15).astype(np.uint16)
+
+
+def _widened(narrow: np.ndarray) -> np.ndarray:
+    return (narrow.astype(np.uint32) << 15).view(np.float32)

@@ -9,6 +9,8 @@ and a logistic curve, fitted on leave-one-out votes, turns the vote into a proba
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.arrays import Batches, bounds_of, list_array, ranges
+from shelfspark.llm.arrays import Batches, bounds_of, list_array, owners, ranges
 from shelfspark.llm.block_max import BlockMaxIndex
 from shelfspark.llm.near_dedup import near_duplicates
 from shelfspark.llm.sampling import thinned
@@ -30,6 +32,8 @@ from shelfspark.scratch import discard, materialize, temporary_tables
 _BASE_WEIGHT = 1e-3
 # An example is counted in this many parts, so that its texts' shares add up alike in any order.
 _PARTS = 1 << 32
+# The factor of each term count that fits a signed byte.
+_LOG_COUNTS = np.append(0, 1 + np.log(np.arange(1, 128)))
 
 
 @dataclass(frozen=True)
@@ -41,10 +45,39 @@ class TfIdf:
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(terms, weights, bounds); text ``i`` has those in ``bounds[i]:bounds[i + 1]``."""
+        return self.counted_vectors(texts)[:3]
+
+    def counted_vectors(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """The ``vectors``, then each term's count and each vector's length before scaling."""
         rows, terms, counts = _known_counts(texts, self.vocabulary)
         weights = (1 + np.log(counts)) * self.term_weights[terms]
-        weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-        return terms, weights, np.searchsorted(rows, np.arange(len(texts) + 1))
+        lengths = np.sqrt(np.bincount(rows, weights**2, len(texts)))
+        weights /= lengths[rows]
+        return terms, weights, np.searchsorted(rows, np.arange(len(texts) + 1)), counts, lengths
+
+
+@dataclass(frozen=True)
+class _CountedWeights:
+    """The examples' weights, worked out from counts of one byte, since every task holds them all.
+
+    The weights of mean vectors and of larger counts have the count 0, and are ``listed`` instead.
+    """
+
+    terms: np.ndarray
+    counts: np.ndarray
+    bounds: np.ndarray
+    lengths: np.ndarray
+    term_weights: np.ndarray
+    listed_places: np.ndarray
+    listed: np.ndarray
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        counts = self.counts.take(places)
+        weights = _LOG_COUNTS.take(counts) * self.term_weights.take(self.terms.take(places))
+        weights /= self.lengths.take(self.bounds[1:].searchsorted(places, "right"))
+        if (listed := counts == 0).any():
+            weights[listed] = self.listed[self.listed_places.searchsorted(places[listed])]
+        return weights.astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -137,18 +170,32 @@ def fit_toxicity_model(
         chosen = thinned(materialize(labels), "doc_id", max_examples)
         texts = materialize(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
         examples = _grouped(texts)
-        vocabulary, toxic, held = _term_statistics(examples)
-        weights, telling = _label_weights(toxic, held, min_surprise)
-        tf_idf = TfIdf(vocabulary, weights * _inverse_frequencies(documents, vocabulary))
-        vectors = materialize(_example_vectors(examples, tf_idf))
+        vocabulary, weights, telling = _weighted_terms(examples, min_surprise)
+        # Arrow would keep the memory of the statistics, where the index cannot use it.
+        pa.default_memory_pool().release_unused()
+        with _sent(documents, vocabulary) as sent:
+            weights *= _inverse_frequencies(documents, sent, len(vocabulary))
+        tf_idf = TfIdf(vocabulary, weights)
+        with _sent(documents, tf_idf) as sent:
+            vectors = materialize(_example_vectors(examples, sent))
         discard(texts)
-        model = ToxicityModel(tf_idf, telling, *_indexed(vectors, len(vocabulary)), neighbours)
-        shared = documents.sparkSession.sparkContext.broadcast(model)
-        votes = _left_out_votes(vectors, shared)
+        model = ToxicityModel(tf_idf, telling, *_indexed(vectors, tf_idf), neighbours)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    votes = _left_out_votes(documents.sparkSession.range(len(model.labels)), shared)
     intercept, slope = _calibrate(votes["vote"].to_numpy(), votes["label"].to_numpy())
     return replace(model, intercept=intercept, slope=slope, shared=shared)
 
 
+@contextmanager
+def _sent(rows: DataFrame, value: object) -> Iterator[Broadcast]:
+    """A broadcast in the session of ``rows`` whose memory is freed on leaving the block."""
+    shared = rows.sparkSession.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def _words(texts: pa.Array) -> Words:
     """Lower-cased runs of letters, marks and digits in any script."""
     spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " ")
@@ -183,6 +230,13 @@ def _grouped(texts: DataFrame) -> DataFrame:
     return named.select(F.col("lowest").alias("doc_id"), "label", "text", "copies")
 
 
+def _weighted_terms(
+    examples: DataFrame, min_surprise: float
+) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
+    vocabulary, toxic, held = _term_statistics(examples)
+    return vocabulary, *_label_weights(toxic, held, min_surprise)
+
+
 def _term_statistics(examples: DataFrame) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
     """Every word, most common first, with how many toxic examples and how many in all hold it.
 
@@ -228,15 +282,14 @@ def _label_weights(
     return weights, (lean >= 0.5) & (surprise >= min_surprise)
 
 
-def _inverse_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+def _inverse_frequencies(documents: DataFrame, vocabulary: Broadcast, size: int) -> np.ndarray:
     """The smoothed IDF of each word. Most are rare, so a task hands on only those that it saw."""
-    size = len(vocabulary)
 
     def count(batches: Batches) -> Batches:
         # The extra last entry counts the documents themselves.
         counts = np.zeros(size + 1, np.int64)
         for chunk in text_chunks(batches):
-            np.add.at(counts, _known_counts(chunk["text"], vocabulary)[1], 1)
+            np.add.at(counts, _known_counts(chunk["text"], vocabulary.value)[1], 1)
             counts[size] += len(chunk)
         yield pa.record_batch({"term": np.flatnonzero(counts), "texts": counts[counts > 0]})
 
@@ -246,19 +299,32 @@ def _inverse_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarr
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
 
 
-def _example_vectors(examples: DataFrame, tf_idf: TfIdf) -> DataFrame:
-    """One unit vector for each example, in the mean direction of its texts."""
+def _example_vectors(examples: DataFrame, shared: Broadcast) -> DataFrame:
+    """One unit vector for each example, in the mean direction of its texts.
+
+    ``weights`` holds only those of the terms with the count 0; see ``_CountedWeights``.
+    """
 
     def vectorise(batches: Batches) -> Batches:
+        tf_idf = shared.value
         for chunk in text_chunks(batches):
-            terms, weights, bounds = tf_idf.vectors(chunk["text"])
+            terms, weights, bounds, counts, lengths = tf_idf.counted_vectors(chunk["text"])
+            copied = (chunk["copies"].to_numpy() > 1).repeat(np.diff(bounds))
+            listed = np.flatnonzero(copied | (counts >= len(_LOG_COUNTS)))
+            counts[listed], weights = 0, weights.astype(np.float32)
             yield (
                 chunk.select(["doc_id", "label"])
                 .append_column("terms", list_array(terms, bounds))
-                .append_column("weights", list_array(weights.astype(np.float32), bounds))
+                .append_column("weights", list_array(weights[listed], listed.searchsorted(bounds)))
+                .append_column("counts", list_array(counts.astype(np.int8), bounds))
+                .append_column("length", pa.array(lengths))
+                .append_column("heaviest", _heaviest(terms, weights, bounds))
             )
 
-    schema = "doc_id bigint, label int, terms array<int>, weights array<float>"
+    schema = (
+        "doc_id bigint, label int, terms array<int>, weights array<float>, "
+        "counts array<tinyint>, length double, heaviest int"
+    )
     lone = examples.where("copies = 1").mapInArrow(vectorise, schema)
     copied = examples.where("copies > 1").mapInArrow(vectorise, schema)
     # Decimals add up alike in any order.
@@ -273,48 +339,73 @@ def _example_vectors(examples: DataFrame, tf_idf: TfIdf) -> DataFrame:
         .groupBy("doc_id", "label")
         .agg(F.sort_array(F.collect_list(F.struct("terms", "weights"))).alias("sums"))
         .select("doc_id", "label", "sums.terms", unit.alias("weights"))
+        .withColumn("counts", F.array_repeat(F.lit(0).cast("tinyint"), F.size("terms")))
+        .withColumn("length", F.lit(1.0))
+        .withColumn("heaviest", F.array_max(F.arrays_zip("weights", "terms"))["terms"])
     )
-    heaviest = F.array_max(F.arrays_zip("weights", "terms"))["terms"]
-    return lone.unionByName(means).withColumn("heaviest", heaviest)
+    return lone.unionByName(means).withColumn("example", F.monotonically_increasing_id())
 
 
-def _indexed(vectors: DataFrame, n_terms: int) -> tuple[BlockMaxIndex, np.ndarray, np.ndarray]:
+def _heaviest(terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each vector's term of most weight, the highest among equals; null for an empty vector."""
+    rows = owners(bounds)
+    most, heaviest = np.zeros(len(bounds) - 1, weights.dtype), np.full(len(bounds) - 1, -1)
+    np.maximum.at(most, rows, weights)
+    leading = weights == most[rows]
+    np.maximum.at(heaviest, rows[leading], terms[leading])
+    return pa.array(heaviest, pa.int32(), mask=heaviest < 0)
+
+
+def _indexed(vectors: DataFrame, tf_idf: TfIdf) -> tuple[BlockMaxIndex, np.ndarray, np.ndarray]:
     """The index of the examples, and the id and the label of each of its rows."""
-    rows = vectors.toArrow()
+    sizes = [F.size(name).alias(name) for name in ("terms", "weights")]
+    rows = vectors.select("example", "doc_id", "label", "length", "heaviest", *sizes).toArrow()
     # Like examples go side by side, so that the blocks' maxima are tight.
-    order = pc.sort_indices(rows, [("heaviest", "ascending"), ("doc_id", "ascending")]).to_numpy()
-    bounds = bounds_of(pc.list_value_length(rows["terms"]).to_numpy()[order])
-    terms, weights = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.float32)
-    waiting = np.argsort(order)
-    for batch in rows.to_batches(1024):
-        own, waiting = np.split(waiting, [len(batch)])
+    rows = rows.sort_by([(name, "ascending") for name in ("heaviest", "doc_id")])
+    doc_ids, labels, lengths = (rows[name].to_numpy() for name in ("doc_id", "label", "length"))
+    bounds, listed_bounds = (bounds_of(rows[name].to_numpy()) for name in ("terms", "weights"))
+    terms, counts = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.int8)
+    listed = np.empty(listed_bounds[-1], np.float32)
+    for batch in _streamed(vectors.select("example", "terms", "counts", "weights")):
+        own = pc.index_in(batch["example"], rows["example"]).to_numpy()
         places = ranges(bounds[own], bounds[own + 1])
-        terms[places], weights[places], _ = _unpacked(batch)
-    doc_ids, labels = (rows[name].to_numpy()[order] for name in ("doc_id", "label"))
-    return BlockMaxIndex(terms, weights, bounds, n_terms), doc_ids, labels
+        terms[places], counts[places] = batch["terms"].flatten(), batch["counts"].flatten()
+        listed[ranges(listed_bounds[own], listed_bounds[own + 1])] = batch["weights"].flatten()
+    weights = _CountedWeights(
+        terms, counts, bounds, lengths, tf_idf.term_weights, np.flatnonzero(counts == 0), listed
+    )
+    return BlockMaxIndex(terms, weights, bounds, len(tf_idf.vocabulary)), doc_ids, labels
 
 
-def _unpacked(vectors: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    terms, weights = (pc.list_flatten(vectors[name]).to_numpy() for name in ("terms", "weights"))
-    return terms, weights, bounds_of(pc.list_value_length(vectors["terms"]).to_numpy())
+def _streamed(rows: DataFrame, batch_rows: int = 512) -> Batches:
+    """The rows in small batches, fetched one partition at a time."""
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            for start in range(0, len(batch), batch_rows):
+                parts = batch.schema, batch[start : start + batch_rows]
+                packed = [pa.array([part.serialize().to_pybytes()]) for part in parts]
+                yield pa.record_batch(packed, ["schema", "batch"])
+
+    for row in rows.mapInArrow(pack, "schema binary, batch binary").toLocalIterator():
+        schema, batch = map(pa.py_buffer, row)
+        yield pa.ipc.read_record_batch(batch, pa.ipc.read_schema(schema))
 
 
-def _left_out_votes(vectors: DataFrame, shared: Broadcast) -> pa.Table:
-    """(label, vote) for each example, as the other examples vote on it."""
+def _left_out_votes(examples: DataFrame, shared: Broadcast) -> pa.Table:
+    """(label, vote) for each example, given as its row's ``id``, as the others vote on it."""
 
     def vote(batches: Batches) -> Batches:
         model = shared.value
         for batch in batches:
-            terms, weights, bounds = _unpacked(batch)
-            own_ids, votes = batch["doc_id"].to_numpy(), np.zeros(len(batch))
-            for row in np.flatnonzero(np.diff(bounds)):
-                own = slice(bounds[row], bounds[row + 1])
-                found, cosines = model.index.search(terms[own], weights[own], model.neighbours + 1)
-                others = np.flatnonzero(model.doc_ids[found] != own_ids[row])[: model.neighbours]
-                votes[row] = model.vote(found[others], cosines[others])
-            yield pa.record_batch({"label": batch["label"], "vote": votes})
-
-    votes = vectors.mapInArrow(vote, "label int, vote double").toArrow()
+            rows, votes = batch["id"].to_numpy(), np.zeros(len(batch))
+            for place, (row, own_id) in enumerate(zip(rows, model.doc_ids[rows])):
+                found, cosines = model.index.search(*model.index.row(row), model.neighbours + 1)
+                others = np.flatnonzero(model.doc_ids[found] != own_id)[: model.neighbours]
+                votes[place] = model.vote(found[others], cosines[others])
+            yield pa.record_batch({"label": model.labels[rows], "vote": votes})
+
+    votes = examples.mapInArrow(vote, "label int, vote double").toArrow()
     return votes.sort_by([("label", "ascending"), ("vote", "ascending")])
 
 

@@ -1,6 +1,8 @@
 """Block-max search against brute force, and toxicity scores by held-out accuracy."""
 
+import pickle
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +66,45 @@ def test_block_max_search_is_exact(k):
         assert found.tolist() == best and found_scores.tolist() == scores[best].tolist()
 
 
+def test_inverting_an_index_takes_few_bytes_for_each_posting():
+    draw = np.random.default_rng(0)
+    terms = (draw.integers(0, 300, (20_000, 300)) + 300 * np.arange(300)).astype(np.int32).ravel()
+    weights = draw.uniform(0.1, 1, len(terms)).astype(np.float32)
+    index = BlockMaxIndex(terms, weights, bounds_of(np.full(20_000, 300)), 90_000)
+    tracemalloc.start()
+    try:
+        found, _ = index.search(terms[:300], weights[:300], 1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.tolist() == [0] and peak < 8 * len(terms)
+
+
+def test_weights_that_differ_only_in_late_digits_are_told_apart():
+    draw = np.random.default_rng(1)
+    dense = draw.uniform(1, 1.01, (20_000, 12)) * (draw.random((20_000, 12)) < 0.5)
+    dense *= 0.5 ** np.arange(12)
+    rows, terms = np.nonzero(dense)
+    index = BlockMaxIndex(terms, dense[rows, terms], bounds_of((dense > 0).sum(1)), 12, 16)
+    for query in draw.uniform(0.5, 1, (20, 12)):
+        found, _ = index.search(np.arange(12), query, 30)
+        assert found.tolist() == np.argsort(-(dense @ query))[:30].tolist()
+
+
+def test_the_index_travels_in_few_bytes_for_each_posting(model):
+    postings = sum(len(set(prose(number, 150, "abc").split())) for number in range(400))
+    own_size = len(pickle.dumps((model.tf_idf, model.index))) - len(pickle.dumps(model.tf_idf))
+    assert own_size < 6 * postings
+
+
+def test_an_example_keeps_the_weight_of_a_word_that_it_repeats_often(spark):
+    counts = [1, 127, 128, 256, 70_000]
+    texts = documents(spark, [(n, prose(n, 50, "abc") + " zorg" * n) for n in counts])
+    model = fit_toxicity_model(texts, labels_of(spark, [(n, n % 2) for n in counts]))
+    for row in score_toxicity(texts, model).collect():
+        assert (row.evidence[0].doc_id, row.evidence[0].cosine) == (row.doc_id, pytest.approx(1))
+
+
 def test_the_examples_stay_within_their_bound(spark):
     assert 950 < thinned(spark.range(30_000), "id", 1000).count() <= 1000
     assert thinned(spark.range(1000), "id", 1000).count() == 1000
