@@ -44,10 +44,29 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = fresh_path(spark, "table")
     rows.write.parquet(path, partitionBy=partition_by)
+    return _tracked(spark.read.schema(rows.schema).parquet(path), path)
+
+
+def bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize``, but tables with equally many buckets join on ``key`` unshuffled.
+
+    One task reads a whole bucket, so the key should have no very frequent value.
+    """
+    spark = rows.sparkSession
+    path, name = fresh_path(spark, "buckets"), f"shelfspark_{uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    try:
+        writer.saveAsTable(name, "parquet", path=path, compression="zstd")
+        return _tracked(spark.table(name), path)
+    finally:
+        # The scan keeps the layout, and dropping an external table leaves its files.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _tracked(table: DataFrame, own_path: str) -> DataFrame:
     if (made := _temporary_paths.get()) is not None:
-        made.append(path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _path_of[table] = path
+        made.append(own_path)
+    _path_of[table] = own_path
     return table
 
 

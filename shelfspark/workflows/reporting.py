@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from decimal import Decimal
+from math import ceil
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +12,13 @@ from shelfspark.catalog import Catalog
 from shelfspark.plans import reports
 from shelfspark.plans.integrity import require_valid_isbns, with_isbn_validity
 from shelfspark.plans.views import define_author_view
+from shelfspark.scratch import bucketed, temporary_tables
 from shelfspark.session import run_together
 
+_ISBN_TABLES = ("editions", "digital_editions", "physical_editions")
+# Few enough for a task to sort in memory.
+_BUCKET_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class ReportParameters:
@@ -41,8 +47,24 @@ def save_json_lines(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(folder, mode="FAILFAST")
 
 
-def standard_reports(catalog: Catalog, asked: ReportParameters) -> dict[str, DataFrame]:
-    """The answers to the standard questions, by name."""
+def bucketed_by_isbn(catalog: Catalog) -> Catalog:
+    """The same catalogue, with its edition tables shuffled once for all joins on the ISBN."""
+    spark, tables = catalog.spark, [catalog[name] for name in _ISBN_TABLES]
+    row_count = sum(run_together(spark, lambda rows: rows.count(), tables))
+    buckets = max(spark.sparkContext.defaultParallelism, ceil(row_count / _BUCKET_ROWS))
+    copies = run_together(spark, lambda rows: bucketed(rows, "isbn10", buckets), tables)
+    copy_of = dict(zip(_ISBN_TABLES, copies))
+    return Catalog(spark, lambda name: copy_of[name] if name in copy_of else catalog[name])
+
+
+def standard_reports(
+    catalog: Catalog, asked: ReportParameters, by_isbn: Catalog | None = None
+) -> dict[str, DataFrame]:
+    """The answers to the standard questions, by name.
+
+    Those that join on the ISBN read ``by_isbn`` if it is given; see ``bucketed_by_isbn``.
+    """
+    by_isbn = by_isbn or catalog
     wids = asked.first_wid, asked.second_wid
     return {
         "works_published_after": reports.works_published_after(catalog, asked.date_text),
@@ -50,19 +72,19 @@ def standard_reports(catalog: Catalog, asked: ReportParameters) -> dict[str, Dat
         "isbn_count_per_work": reports.isbn_count_per_work(catalog),
         "prolific_authors": reports.prolific_authors(catalog, asked.min_works),
         "work_editions_by_title": reports.work_editions_by_title(catalog),
-        "edition_digital_inner": reports.editions_with_digital(catalog, "inner"),
-        "edition_digital_left": reports.editions_with_digital(catalog, "left"),
-        "edition_digital_right": reports.editions_with_digital(catalog, "right"),
-        "edition_digital_full": reports.editions_with_digital(catalog, "full"),
+        "edition_digital_inner": reports.editions_with_digital(by_isbn, "inner"),
+        "edition_digital_left": reports.editions_with_digital(by_isbn, "left"),
+        "edition_digital_right": reports.editions_with_digital(by_isbn, "right"),
+        "edition_digital_full": reports.editions_with_digital(by_isbn, "full"),
         "unrated_works": reports.unrated_works(catalog),
-        "works_with_format": reports.works_with_format(catalog, asked.physical_type),
+        "works_with_format": reports.works_with_format(by_isbn, asked.physical_type),
         "works_with_rating": reports.works_with_rating(catalog, asked.average),
         "shared_authors": reports.shared_authors(catalog, *wids),
         "either_authors": reports.either_authors(catalog, *wids),
         "either_authors_bag": reports.credits_of(catalog, *wids),
         "other_works": reports.other_works(catalog, asked.aid, asked.first_wid),
-        "edition_overlap": reports.edition_overlap(catalog),
-        "edition_coverage": reports.edition_coverage(catalog),
+        "edition_overlap": reports.edition_overlap(by_isbn),
+        "edition_coverage": reports.edition_coverage(by_isbn),
         "divide_by_author_name": reports.divide_by_author_name(catalog, asked.author_name),
     }
 
@@ -74,12 +96,13 @@ def save_reports(catalog: Catalog, asked: ReportParameters, folder: str) -> dict
     view ``db_workauthors`` for the author asked about.
     """
     define_author_view(catalog, asked.aid)
-    answers = standard_reports(catalog, asked)
+    with temporary_tables(catalog.spark):
+        answers = standard_reports(catalog, asked, bucketed_by_isbn(catalog))
 
-    def save_one(name: str) -> DataFrame:
-        return save(answers[name], f"{folder}/{name}")
+        def save_one(name: str) -> DataFrame:
+            return save(answers[name], f"{folder}/{name}")
 
-    return dict(zip(answers, run_together(catalog.spark, save_one, answers)))
+        return dict(zip(answers, run_together(catalog.spark, save_one, answers)))
 
 
 def split_by_isbn_rule(editions: DataFrame, folder: str, strict: bool = False) -> DataFrame:

@@ -4,12 +4,14 @@ from decimal import Decimal
 
 import pytest
 
+from shelfspark import DataFolder
 from shelfspark.plans import reports, summaries, views
 from shelfspark.plans.integrity import InvalidIsbnError
 from shelfspark.queries.integrity import validate_isbn10
-from shelfspark.queries.reports import report_suite
+from shelfspark.queries.reports import DEFAULTS, report_suite
+from shelfspark.workflows import reporting
 from shelfspark.workflows.reporting import split_by_isbn_rule
-from tests.helpers import assert_same_rows, catalog_of, table
+from tests.helpers import assert_same_rows, catalog_of, table, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +109,35 @@ def test_the_suite_saves_each_report_in_its_own_folder(spark, messy_dir, tmp_pat
     assert column(spark.sql("SELECT DISTINCT aid FROM db_workauthors")) == ["BK1A"]
 
 
+def test_the_suite_shuffles_editions_once_for_all_joins_on_the_isbn(
+    spark, tmp_path, configure, monkeypatch, capsys
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = {
+        "works": [("W1", "Ash", None)],
+        "editions": [(isbn, "W1", None) for isbn in ("1", "1", "2", "3", "4", None)],
+        "digital_editions": [("1", "pdf"), ("1", None), ("2", None), ("5", "pdf"), (None, "cd")],
+        "physical_editions": [(isbn, "paperback") for isbn in ("1", "1", "3", "5", None)],
+    }
+    data = DataFolder(spark, write_folder(tmp_path, tables))
+    save, answers = reporting.save, {}
+
+    def noting_save(rows, folder):
+        answers[folder.rpartition("/")[2]] = rows
+        return save(rows, folder)
+
+    monkeypatch.setattr(reporting, "save", noting_save)
+    saved = reporting.save_reports(data, DEFAULTS, str(tmp_path / "reports"))
+    expected = reporting.standard_reports(data, DEFAULTS)
+    for name in [name for name in expected if name.startswith("edition_")]:
+        answers[name].explain()
+        plan = capsys.readouterr().out
+        assert "Join" in plan and "Exchange" not in plan, name
+        assert_same_rows(saved[name], list(map(tuple, expected[name].collect())))
+    assert column(saved["works_with_format"]) == ["Ash"]
+    assert not spark.catalog.listTables(pattern="shelfspark_*")
+
+
 def test_the_strict_isbn_check_writes_all_or_nothing(spark, catalog, messy_dir, tmp_path):
     with pytest.raises(InvalidIsbnError):
         validate_isbn10(spark, messy_dir, strict=True, out_dir=str(tmp_path / "refused"))
