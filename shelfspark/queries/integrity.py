audit_stored_tables: find repeated keys once, reread only faulty tables

Symptom: The audit read every table five times (bios eight) and shuffled whole tables even when no rule was broken.
Evidence: Counts and failing rows each grouped every key and scanned for the row rules on their own; on 0.08 GB, listing zero failing rows took 20.4 million rows read and 298 MB of shuffle.
Fix: Store the repeated keys once and use them for both outputs. Count first, then read a table for failing rows only where the counts show a fault.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 987 -> 430 s, shuffle 3.70 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 1.12 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 638 MB; at 6 GB of input CPU 3932 -> 1833 s, shuffle 22.61 -> 4.89 GB, spill 0.00 -> 0.09 GB, read 19.86 -> 6.69 GB, longest task 14 -> 23 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 1044 -> 585 s, shuffle 3.71 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 1.10 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 638 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.operators.profile import count_rows
 from shelfspark.plans import audit, dump_checks, integrity
 from shelfspark.queries.outputs import output_folder, output_store, store_to_load
+from shelfspark.scratch import materialize, temporary_tables
 from shelfspark.sources.dump import dump_rows
 from shelfspark.sources.folder import DataFolder
 from shelfspark.workflows import merging
@@ -44,8 +45,11 @@ def audit_stored_tables(
     """Check the stored tables' keys, required columns and lengths, and save the rows that fail."""
     # A folder lists each table's files once, so all checks see the same ones.
     data = DataFolder(spark, data_dir)
-    save(audit.failing_rows(data), output_folder(data, out_dir))
-    return audit.rule_counts(data)
+    with temporary_tables(spark) as keep:
+        repeated = materialize(audit.repeated_keys(data))
+        counts = materialize(audit.rule_counts(data, repeated))
+        save(audit.failing_rows(data, repeated, counts), output_folder(data, out_dir))
+        return keep(counts)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

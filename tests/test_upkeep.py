@@ -7,9 +7,10 @@ from shelfspark import Catalog, Store
 from shelfspark.plans import audit
 from shelfspark.plans.integrity import orphans
 from shelfspark.plans.lookups import lookup, work_record
+from shelfspark.queries import integrity
 from shelfspark.workflows import merging
 from shelfspark.workflows.publishing import compact, publish
-from tests.helpers import assert_same_catalog, assert_same_rows, catalog_of, table
+from tests.helpers import assert_same_catalog, assert_same_rows, catalog_of, table, write_folder
 
 
 def test_every_planted_fault_is_counted_and_listed(spark):
@@ -34,6 +35,52 @@ def test_every_planted_fault_is_counted_and_listed(spark):
     assert ("bios", "length", "source", ["A1", "2", None, "Encyclopædia"]) in failing
 
 
+def test_the_audit_reads_again_only_the_tables_with_faults(spark, tmp_path, monkeypatch):
+    tables = {
+        "authors": [("A1", "Ada"), ("A1", "Ada"), ("A2", "Bo"), (None, "Cy"), (None, "Cy")],
+        "works": [("W1", "Ash", None), ("W2", "", None)],
+        "bios": [("A1", 1, None, "OpenLib"), ("A1", 2, "", "OpenLib"), ("A2", 1, None, "OpenLib")],
+        "editions": [("1", "W1", None), ("2", "W1", None)],
+        "digital_editions": [(None, "pdf")],
+        "physical_editions": [("1", "paperback")],
+    }
+    save, plans = integrity.save, []
+
+    def noting_save(rows, folder):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return save(rows, folder)
+
+    monkeypatch.setattr(integrity, "save", noting_save)
+    out_dir = str(tmp_path / "failing")
+    counts = integrity.audit_stored_tables(spark, write_folder(tmp_path, tables), out_dir)
+    # Two tables for their nulls, and two with the stored repeats of one key each.
+    assert plans[0].count("Relation [") == 6 and "Aggregate" not in plans[0]
+    assert_same_rows(
+        counts.where("rule = 'unique'").drop("rule"),
+        [
+            ("authors", "aid", 5, 2, 2),
+            ("works", "wid", 2, 0, 1),
+            ("work_authors", "wid|aid", 0, 0, None),
+            ("bios", "aid|bid", 3, 0, 1),
+            ("bios", "aid|source", 3, 2, 2),
+            ("ratings", "rid", 0, 0, None),
+            ("editions", "isbn10", 2, 0, 1),
+            ("digital_editions", "isbn10", 1, 0, None),
+            ("physical_editions", "isbn10", 1, 0, 1),
+        ],
+    )
+    assert_same_rows(
+        spark.read.parquet(out_dir),
+        [
+            *2 * [("authors", "unique", "aid", ["A1", "Ada"])],
+            *2 * [("authors", "not_null", "aid", [None, "Cy"])],
+            ("bios", "unique", "aid|source", ["A1", "1", None, "OpenLib"]),
+            ("bios", "unique", "aid|source", ["A1", "2", "", "OpenLib"]),
+            ("digital_editions", "not_null", "isbn10", [None, "pdf"]),
+        ],
+    )
+
+
 def rows_scanned(rows) -> int:
     rows.collect()
     scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
