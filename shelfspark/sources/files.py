@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def stored_bytes(rows: DataFrame) -> int | None:
+    """The size of the files that the rows come from, as listed when they were opened.
+
+    None if any of them come from elsewhere, such as a database or an RDD.
+    """
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    if any(scan.getClass().getSimpleName() != "FileSourceScanExec" for scan in scans):
+        return None
+    return sum(scan.relation().location().sizeInBytes() for scan in scans)
 
 
 class Files:

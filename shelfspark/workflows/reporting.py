@@ -6,18 +6,21 @@ from dataclasses import dataclass
 from decimal import Decimal
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfspark.catalog import Catalog
 from shelfspark.plans import reports
 from shelfspark.plans.integrity import require_valid_isbns, with_isbn_validity
 from shelfspark.plans.views import define_author_view
-from shelfspark.scratch import bucketed, temporary_tables
-from shelfspark.session import run_together
+from shelfspark.scratch import bucketed, materialize, temporary_tables
+from shelfspark.session import run_all, run_together
+from shelfspark.sources.files import stored_bytes
 
 _ISBN_TABLES = ("editions", "digital_editions", "physical_editions")
-# Few enough for a task to sort in memory.
+# Few enough for a task to sort in memory, even if a row is compressed to five bytes.
 _BUCKET_ROWS = 1_000_000
+_BUCKET_BYTES = 5 * _BUCKET_ROWS
 
 
 @dataclass(frozen=True)
@@ -47,24 +50,44 @@ def save_json_lines(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(folder, mode="FAILFAST")
 
 
+def _with_tables(catalog: Catalog, tables: dict[str, DataFrame]) -> Catalog:
+    return Catalog(catalog.spark, lambda name: tables[name] if name in tables else catalog[name])
+
+
+def _buckets_filled(rows: DataFrame) -> float:
+    """Judged by the size of the table's files, so that only a table without files is counted."""
+    size = stored_bytes(rows)
+    return rows.count() / _BUCKET_ROWS if size is None else size / _BUCKET_BYTES
+
+
 def bucketed_by_isbn(catalog: Catalog) -> Catalog:
     """The same catalogue, with its edition tables shuffled once for all joins on the ISBN."""
     spark, tables = catalog.spark, [catalog[name] for name in _ISBN_TABLES]
-    row_count = sum(run_together(spark, lambda rows: rows.count(), tables))
-    buckets = max(spark.sparkContext.defaultParallelism, ceil(row_count / _BUCKET_ROWS))
+    filled = sum(run_together(spark, _buckets_filled, tables))
+    buckets = max(spark.sparkContext.defaultParallelism, ceil(filled))
     copies = run_together(spark, lambda rows: bucketed(rows, "isbn10", buckets), tables)
-    copy_of = dict(zip(_ISBN_TABLES, copies))
-    return Catalog(spark, lambda name: copy_of[name] if name in copy_of else catalog[name])
+    return _with_tables(catalog, dict(zip(_ISBN_TABLES, copies)))
+
+
+def _narrowed(catalog: Catalog, name: str, wanted: Column) -> Catalog:
+    """The same catalogue with only the wanted rows of one table, which are picked out once."""
+    return _with_tables(catalog, {name: materialize(catalog[name].where(wanted))})
 
 
 def standard_reports(
-    catalog: Catalog, asked: ReportParameters, by_isbn: Catalog | None = None
+    catalog: Catalog,
+    asked: ReportParameters,
+    by_isbn: Catalog | None = None,
+    two_works: Catalog | None = None,
+    namesakes: Catalog | None = None,
 ) -> dict[str, DataFrame]:
     """The answers to the standard questions, by name.
 
-    Those that join on the ISBN read ``by_isbn`` if it is given; see ``bucketed_by_isbn``.
+    Those that join on the ISBN read ``by_isbn`` if it is given; see ``bucketed_by_isbn``. Likewise
+    ``two_works`` need hold only the links of the works asked about, and ``namesakes`` only the
+    authors of the name asked about.
     """
-    by_isbn = by_isbn or catalog
+    by_isbn, two_works, namesakes = by_isbn or catalog, two_works or catalog, namesakes or catalog
     wids = asked.first_wid, asked.second_wid
     return {
         "works_published_after": reports.works_published_after(catalog, asked.date_text),
@@ -79,13 +102,13 @@ def standard_reports(
         "unrated_works": reports.unrated_works(catalog),
         "works_with_format": reports.works_with_format(by_isbn, asked.physical_type),
         "works_with_rating": reports.works_with_rating(catalog, asked.average),
-        "shared_authors": reports.shared_authors(catalog, *wids),
-        "either_authors": reports.either_authors(catalog, *wids),
-        "either_authors_bag": reports.credits_of(catalog, *wids),
+        "shared_authors": reports.shared_authors(two_works, *wids),
+        "either_authors": reports.either_authors(two_works, *wids),
+        "either_authors_bag": reports.credits_of(two_works, *wids),
         "other_works": reports.other_works(catalog, asked.aid, asked.first_wid),
         "edition_overlap": reports.edition_overlap(by_isbn),
         "edition_coverage": reports.edition_coverage(by_isbn),
-        "divide_by_author_name": reports.divide_by_author_name(catalog, asked.author_name),
+        "divide_by_author_name": reports.divide_by_author_name(namesakes, asked.author_name),
     }
 
 
@@ -97,7 +120,14 @@ def save_reports(catalog: Catalog, asked: ReportParameters, folder: str) -> dict
     """
     define_author_view(catalog, asked.aid)
     with temporary_tables(catalog.spark):
-        answers = standard_reports(catalog, asked, bucketed_by_isbn(catalog))
+        of_two_works = F.col("wid").isin(asked.first_wid, asked.second_wid)
+        prepared = run_all(
+            catalog.spark,
+            lambda: bucketed_by_isbn(catalog),
+            lambda: _narrowed(catalog, "work_authors", of_two_works),
+            lambda: _narrowed(catalog, "authors", F.col("name") == asked.author_name),
+        )
+        answers = standard_reports(catalog, asked, *prepared)
 
         def save_one(name: str) -> DataFrame:
             return save(answers[name], f"{folder}/{name}")

@@ -138,6 +138,50 @@ def test_the_suite_shuffles_editions_once_for_all_joins_on_the_isbn(
     assert not spark.catalog.listTables(pattern="shelfspark_*")
 
 
+def test_buckets_grow_with_the_tables_and_files_are_not_counted(spark, tmp_path, monkeypatch):
+    tables = {"editions": [(str(number), "W1", None) for number in range(40)]}
+    data = DataFolder(spark, write_folder(tmp_path, tables, files=2))
+    size = sum(file.stat().st_size for file in tmp_path.glob("*editions.parquet/*"))
+    chosen, many = [], spark.sparkContext.defaultParallelism + 40
+    monkeypatch.setattr(reporting, "bucketed", lambda rows, key, buckets: chosen.append(buckets))
+    monkeypatch.setattr(reporting, "_BUCKET_ROWS", 40 / (many - 0.5))
+    reporting.bucketed_by_isbn(catalog_of(spark, **tables))
+
+    monkeypatch.setattr(reporting, "_BUCKET_BYTES", size / (many - 0.5))
+    monkeypatch.setattr(type(data.editions), "count", lambda rows: pytest.fail("counted"))
+    reporting.bucketed_by_isbn(data)
+    assert chosen == 6 * [many]
+
+
+def test_the_suite_picks_out_the_links_and_authors_asked_about_once(spark, tmp_path, monkeypatch):
+    links = [("BK1W", "A1"), ("BK1W", "A1"), ("BK1W", None), ("BK2W", None), ("BK2W", "A2")]
+    tables = {
+        "authors": [("A1", DEFAULTS.author_name), ("A2", None), (None, "")],
+        "works": [("BK1W", "Ash", None), ("BK2W", "Elm", None), ("BK3W", "Oak", None)],
+        "work_authors": [*links, ("BK3W", "A1"), ("BK3W", "BK1A"), (None, "A1")],
+    }
+    data = DataFolder(spark, write_folder(tmp_path, tables))
+    save, files = reporting.save, {}
+
+    def noting_save(rows, folder):
+        files[folder.rpartition("/")[2]] = set(rows.inputFiles())
+        return save(rows, folder)
+
+    monkeypatch.setattr(reporting, "save", noting_save)
+    saved = reporting.save_reports(data, DEFAULTS, str(tmp_path / "reports"))
+    expected = {
+        "shared_authors": [None],
+        "either_authors": ["A1", "A2", None],
+        "either_authors_bag": [aid for _, aid in links],
+    }
+    for name, aids in expected.items():
+        assert files[name].isdisjoint(data.work_authors.inputFiles()), name
+        assert_same_rows(saved[name], [(aid,) for aid in aids], name)
+    assert files["divide_by_author_name"].isdisjoint(data.authors.inputFiles())
+    assert_same_rows(saved["divide_by_author_name"], [("Ash",), ("Oak",)])
+    assert_same_rows(saved["other_works"], [("BK3W",)])
+
+
 def test_the_strict_isbn_check_writes_all_or_nothing(spark, catalog, messy_dir, tmp_path):
     with pytest.raises(InvalidIsbnError):
         validate_isbn10(spark, messy_dir, strict=True, out_dir=str(tmp_path / "refused"))
