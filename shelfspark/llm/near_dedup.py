@@ -58,6 +58,7 @@ def near_duplicates(
     threshold: float = 0.8,
     sketch_size: int = 64,
     block_documents: int = 4096,
+    bounded: bool = False,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row.
 
@@ -66,6 +67,9 @@ def near_duplicates(
     ``component_id`` is the lowest id that links lead to, and that document is ``kept``. A task
     compares about ``2 * block_documents`` documents at a time at most, and fewer long ones.
 
+    Pass ``bounded`` only for documents whose number has a small fixed limit, such as a sample. Ids
+    are then broadcast to pick out sketches and texts, which spares both a shuffle.
+
     A null text, or one without words, has no shingles and no links. Nor has a row with a null id
     any links; it is kept. Repeated rows get equal results, and different texts under one id may tie
     their components together. An empty table gives no rows.
@@ -75,16 +79,18 @@ def near_duplicates(
     method = BottomK(shingle_words, Fraction(threshold).limit_denominator(), sketch_size)
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     with temporary_tables(documents.sparkSession) as keep:
-        sketches = materialize(documents.mapInArrow(method.sketch, BottomK.SCHEMA))
+        sketches = documents.mapInArrow(method.sketch, BottomK.SCHEMA)
+        if bounded:
+            sketches = sketches.withColumn("row", F.monotonically_increasing_id())
+        sketches = materialize(sketches)
         linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-        classes = sketches.where(linkable).groupBy("fingerprint", "n_shingles", "sketch", "bitmap")
-        classes = materialize(classes.agg(F.min("doc_id").alias("node")))
+        classes = materialize(_classes(sketches.where(linkable), bounded))
 
         postings = _postings(classes, method)
         list_size = BlockSize(block_documents, block_documents)
         near = connect_within_groups(postings, method.link_overlapping, list_size)
         # Hashing the neighbourhoods spares the texts a sort.
-        near = near.toDF("node", "group").hint("shuffle_hash")
+        near = near.toDF("node", "group").hint("broadcast" if bounded else "shuffle_hash")
         texts = documents.toDF("node", "text").where(F.col("text").rlike(r"\S"))
         weight = (F.octet_length("text") / _BYTES_PER_WORD + _DOCUMENT_WEIGHT).cast("long")
         members = materialize(texts.join(near, "node").distinct().withColumn("weight", weight))
@@ -105,6 +111,16 @@ def near_duplicates(
         return keep(materialize(result))
 
 
+def _classes(sketches: DataFrame, bounded: bool) -> DataFrame:
+    """One sketch for each distinct set of shingles, with its documents' lowest id as ``node``."""
+    shared, node = ["fingerprint", "n_shingles", "sketch", "bitmap"], F.min("doc_id").alias("node")
+    if not bounded:
+        return sketches.groupBy(shared).agg(node)
+    # Equal sets have equal sketches, so any one row stands for its class.
+    chosen = sketches.groupBy("fingerprint").agg(node, F.min("row").alias("row"))
+    return sketches.join(F.broadcast(chosen.select("row", "node")), "row").select(*shared, "node")
+
+
 def _postings(classes: DataFrame, method: BottomK) -> DataFrame:
     """A row for each value under which a sketch is listed, with the value as its ``group``.
 

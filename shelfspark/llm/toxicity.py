@@ -216,7 +216,7 @@ def _known_counts(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, ..
 
 def _grouped(texts: DataFrame) -> DataFrame:
     """(doc_id, label, text, copies), where near copies with one label share their lowest id."""
-    components = near_duplicates(texts, shingle_words=2, threshold=0.8)
+    components = near_duplicates(texts, shingle_words=2, threshold=0.8, bounded=True)
     # Texts without words are copies of each other too. Within a struct, their nulls join.
     component = F.struct(F.when(F.col("n_shingles") > 0, F.col("component_id")))
     components = components.groupBy("doc_id").agg(F.min(component).alias("component"))

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from shelfspark.llm import near_dedup
 from shelfspark.llm.near_dedup import near_duplicates
 from tests.llm.corpus import documents, edited, lowest_reachable, prose
 
@@ -69,5 +70,24 @@ def test_odd_rows(spark):
     assert found(spark, [*rows, (None, "one")], 2) == brute_force(rows, 2) + without_id
 
 
+def test_a_bounded_input_finds_the_same_without_shuffling_all_texts(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    base = prose("base", 120)
+    rows = [(1, None), (2, ""), (3, base), (3, base), (4, base), (5, edited(base, 2, 1))]
+    rows += [(None, base), (6, prose("one", 50)), (6, prose("two", 50)), (7, prose("two", 50))]
+    expected = found(spark, rows, 2)
+    materialize, plans = near_dedup.materialize, {}
+
+    def noting_materialize(table):
+        plans[tuple(table.columns)] = table._jdf.queryExecution().sparkPlan().toString()
+        return materialize(table)
+
+    monkeypatch.setattr(near_dedup, "materialize", noting_materialize)
+    assert found(spark, rows, 2, bounded=True) == expected
+    assert "BroadcastHashJoin" in plans["node", "text", "group", "weight"]
+    assert "BroadcastHashJoin" in plans["fingerprint", "n_shingles", "sketch", "bitmap", "node"]
+
+
 def test_no_documents(spark):
     assert not found(spark, [], 5)
+    assert not found(spark, [], 5, bounded=True)
